@@ -3,6 +3,9 @@
 Cells are small enough that all points of a cell are neighbours. A cell with ``min_points`` points is therefore all
 core, and only the few points of sparse cells count their neighbours. Clusters are the connected components of the
 cells, not of the points, so a city costs no more pairs than a village.
+
+A key of ordinary size takes one shuffle and is clustered within a task. For a larger key the same steps run as joins
+and aggregations over its cells.
 """
 
 from collections.abc import Sequence
@@ -11,16 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.geometry import xy_sql
+from arpent.kernels import density
+from arpent.kernels.columns import kernel_column
 from arpent.operators.components import connected_components
-from arpent.operators.partitioning import attach, union_all
+from arpent.operators.partitioning import attach, split_crowded, spread_by, union_all
 from arpent.operators.pyramid import LEAF_ITEMS, Pyramid, distance_sql, norm_sql
 from arpent.storage import materialize
 
+POINTS_PER_TASK = 50_000
+
 _DIRECTIONS = ("a.x", "a.y", "a.x + a.y", "a.x - a.y")
 
 
 def _cell_side_sql(radius: str) -> str:
-    return f"({radius} / 1.4143D)"
+    return f"({radius} / {density.CELLS_PER_RADIUS}D)"
 
 
 def _near(seekers: DataFrame, others: DataFrame, groups: list[str], radius: str) -> DataFrame:
@@ -34,12 +41,12 @@ def _near(seekers: DataFrame, others: DataFrame, groups: list[str], radius: str)
 
 
 def _with_core_flags(points: DataFrame, groups: list[str], radius: str, min_points: str) -> DataFrame:
-    placed = points.where("a IS NOT NULL").selectExpr(*groups, "cell", "a")
+    placed = points.selectExpr(*groups, "cell", "a")
     sparse_cells = placed.groupBy(*groups, "cell").count().where(f"count < {min_points}")
     sparse = attach(placed, sparse_cells, [*groups, "cell"], "left_semi")
     lonely = _near(sparse, placed, groups, radius).groupBy(*groups, "at").count().where(f"count < {min_points}")
     flagged = attach(points, lonely.withColumnsRenamed({"at": "a", "count": "_few"}), [*groups, "a"], "left")
-    return flagged.selectExpr(*points.columns, "a IS NOT NULL AND _few IS NULL AS _core")
+    return flagged.selectExpr(*points.columns, "_few IS NULL AS is_core")
 
 
 def _gap_sql(low: str, high: str, other_low: str, other_high: str) -> str:
@@ -92,28 +99,14 @@ def _cell_links(cores: DataFrame, pairs: DataFrame, groups: list[str], radius: s
     return union_all(found.selectExpr(*groups, "source", "target") for found in links).distinct()
 
 
-def dbscan(
-    points: DataFrame,
-    keys: Sequence[str],
-    radius: float | str,
-    min_points: int | str,
-    x: str = "easting",
-    y: str = "northing",
-    separate_by: Sequence[str] = (),
-    leaf_items: int = LEAF_ITEMS,
+def _cluster_by_joins(
+    points: DataFrame, keys: list[str], separate_by: list[str], radius: str, min_points: str, leaf_items: int
 ) -> DataFrame:
-    """Adds ``point_role`` (core, border or noise) and ``cid`` to every row, clustering each key on its own.
-
-    Points that differ in ``separate_by`` are never neighbours. Within a key, ``cid`` numbers the clusters from 0 by
-    ``separate_by`` and then by their smallest core point; a border point takes the lowest one in reach.
-    ``radius`` and ``min_points`` are numbers or the names of key columns.
-    """
-    radius, groups = f"double({radius})", [*keys, *separate_by]
-    cell = xy_sql(*(f"floor({value} / {_cell_side_sql(radius)})" for value in (x, y)))
-    position = f"IF({x} IS NULL OR {y} IS NULL, NULL, {xy_sql(f'{x} + 0D', f'{y} + 0D')})"
-    gridded = materialize(points.selectExpr(*groups, "struct(*) AS _row", f"{position} AS a", f"{cell} AS cell"))
-    flagged = materialize(_with_core_flags(gridded, groups, radius, str(min_points)))
-    cores = flagged.where("_core").selectExpr(*groups, "cell", "a")
+    groups = keys + separate_by
+    cell = xy_sql(*(f"floor(a.{axis} / {_cell_side_sql(radius)})" for axis in "xy"))
+    gridded = materialize(points.selectExpr(*groups, "_row", "a", f"{cell} AS cell"))
+    flagged = materialize(_with_core_flags(gridded, groups, radius, min_points))
+    cores = flagged.where("is_core").selectExpr(*groups, "cell", "a")
 
     def node(of: str) -> str:
         return f"to_json(array({', '.join(f'string({part})' for part in (*groups, f'{of}.x', f'{of}.y'))}))"
@@ -131,10 +124,54 @@ def dbscan(
     numbered = attach(cells, seeds.selectExpr("component", f"{number} AS cid"), ["component"])
     cell_ids = materialize(numbered.selectExpr(*groups, "cell", "cid"))
 
-    members = attach(flagged.where("_core"), cell_ids, [*groups, "cell"])
-    others = flagged.where("NOT _core")
-    reached = _near(others.where("a IS NOT NULL"), members.selectExpr(*groups, "cell", "a", "cid"), groups, radius)
+    members, others = attach(flagged.where("is_core"), cell_ids, [*groups, "cell"]), flagged.where("NOT is_core")
+    reached = _near(others, members.selectExpr(*groups, "cell", "a", "cid"), groups, radius)
     lowest = reached.groupBy(*groups, "at").agg(F.expr("min(cid) AS cid")).withColumnRenamed("at", "a")
-    return members.selectExpr("_row.*", "'core' AS point_role", "cid").union(
-        attach(others, lowest, [*groups, "a"], "left").selectExpr("_row.*", "IF(cid IS NULL, 'noise', 'border')", "cid")
+    return members.unionByName(attach(others, lowest, [*groups, "a"], "left")).select("_row", "is_core", "cid")
+
+
+def _cluster_in_tasks(points: DataFrame, keys: list[str], separate_by: list[str], radius: str, min_points: str) -> DataFrame:
+    space = ", ".join(separate_by) or "0"
+    member = f"struct(struct({space}) AS rank, struct(xxhash64({space}) AS space, a.x, a.y) AS point, _row)"
+    roles = kernel_column(
+        density.cluster, "array<struct<is_core:boolean,cid:int>>", *map(F.expr, ("members.point", radius, min_points))
     )
+    return (
+        spread_by(points, keys)
+        .groupBy(keys)
+        .agg(F.expr(f"sort_array(collect_list({member})) AS members"))
+        .withColumn("roles", roles)
+        .selectExpr("inline(arrays_zip(members._row, roles)) AS (_row, role)")
+        .select("_row", "role.*")
+    )
+
+
+def dbscan(
+    points: DataFrame,
+    keys: Sequence[str],
+    radius: float | str,
+    min_points: int | str,
+    x: str = "easting",
+    y: str = "northing",
+    separate_by: Sequence[str] = (),
+    capacity: int = POINTS_PER_TASK,
+    leaf_items: int = LEAF_ITEMS,
+) -> DataFrame:
+    """Adds ``point_role`` (core, border or noise) and ``cid`` to every row, clustering each key on its own.
+
+    Points that differ in ``separate_by`` are never neighbours. Within a key, ``cid`` numbers the clusters from 0 by
+    ``separate_by`` and then by their smallest core point; a border point takes the lowest one in reach.
+    ``radius`` and ``min_points`` are numbers or the names of key columns.
+    """
+    arguments = list(keys), list(separate_by), f"double({radius})", str(min_points)
+    position = f"IF({x} IS NULL OR {y} IS NULL, NULL, {xy_sql(f'{x} + 0D', f'{y} + 0D')})"
+    points = materialize(points.selectExpr(*keys, *separate_by, "struct(*) AS _row", f"{position} AS a"))
+    calm, crowded = split_crowded(points.where("a IS NOT NULL"), keys, capacity)
+    parts = [
+        _cluster_in_tasks(calm, *arguments),
+        points.where("a IS NULL").selectExpr("_row", "false AS is_core", "int(NULL) AS cid"),
+    ]
+    if crowded is not None:
+        parts.append(_cluster_by_joins(crowded, *arguments, leaf_items))
+    role = "CASE WHEN is_core THEN 'core' WHEN cid IS NOT NULL THEN 'border' ELSE 'noise' END"
+    return union_all(parts).selectExpr("_row.*", f"{role} AS point_role", "cid")

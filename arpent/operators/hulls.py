@@ -49,6 +49,20 @@ def convex_hulls(points: DataFrame, keys: Sequence[str], capacity: int = POINTS_
     return _wrapped(union_all([*ready, remaining]), keys)
 
 
+def rounded_hulls(points: DataFrame, keys: Sequence[str], rim: float) -> DataFrame:
+    """Convex hulls widened by ``rim`` degrees of latitude, or a quarter of their diameter if that is less.
+
+    Every hull then has an area, even around collinear positions or a single one.
+    """
+    corners = convex_hulls(points, keys).selectExpr(
+        *keys, f"least({rim}D, nullif(diameter, 0) / 4) AS width", f"inline({vertices_sql()})"
+    )
+    circles = corners.selectExpr("*", "explode(sequence(0, 330, 30)) AS bearing").selectExpr(
+        *keys, "x + width * sin(radians(bearing)) / cos(radians(y)) AS lon", "y + width * cos(radians(bearing)) AS lat"
+    )
+    return _wrapped(circles, keys).drop("diameter")
+
+
 def _exposed(points: DataFrame, keys: Sequence[str], ratio: float, capacity: int) -> DataFrame:
     """A subset of distinct points that has the same Delaunay triangles wherever a side is long enough to erode.
 

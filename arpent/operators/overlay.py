@@ -88,9 +88,10 @@ def union_by_key(shapes: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -
 
 
 def erase_pairs(targets: DataFrame, masks: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:
-    """Every target, made valid, minus the masks that carry its ``keys``."""
-    paired = attach(targets, gather_shapes(masks, keys, fan_in), keys, "left")
-    return paired.withColumn("geom", difference_of("geom", "parts")).drop("parts")
+    """Every target minus the masks that carry its ``keys``. Targets without any pass through as they are."""
+    paired = spread_by(attach(targets, gather_shapes(masks, keys, fan_in), keys, "left"))
+    cut = paired.withColumn("_rest", difference_of(F.expr("IF(parts IS NULL, NULL, geom)"), "parts"))
+    return cut.withColumn("geom", F.coalesce("_rest", "geom")).drop("parts", "_rest")
 
 
 def _mask_pieces(masks: DataFrame, limit: int) -> DataFrame:
@@ -111,7 +112,7 @@ def _ring_boxes(shapes: DataFrame, key: str) -> DataFrame:
 
 
 def erase(targets: DataFrame, masks: DataFrame, fan_in: int = FAN_IN, mask_vertices: int = MASK_VERTICES) -> DataFrame:
-    """Every target row, made valid, minus the regions of all masks. A covered target stays, as EMPTY."""
+    """Every valid target minus the regions of all masks. A covered target stays, as EMPTY."""
     targets = targets.withColumn("target_id", fingerprint())
     pieces = materialize(_mask_pieces(masks, mask_vertices))
     nearby = box_join(_ring_boxes(targets, "target_id").distinct(), _ring_boxes(pieces, "mask_id")).distinct()

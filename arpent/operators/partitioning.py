@@ -27,8 +27,8 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(tasks) if len(files) < tasks and size < cores * _SMALL_INPUT_BYTES_PER_CORE else df
 
 
-def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle on ``keys`` into partitions that adaptive execution, which weighs only bytes, will not merge."""
+def spread_by(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Shuffle on ``keys``, or evenly, into partitions that adaptive execution, which weighs only bytes, will not merge."""
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 

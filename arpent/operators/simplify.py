@@ -68,16 +68,20 @@ def _arcs(shapes: DataFrame) -> DataFrame:
 
 
 def _obstacles(arcs: DataFrame) -> DataFrame:
-    """Per arc, the vertices within its box of its owners' other arcs, and whether one of those has the same ends."""
-    boxed = arcs.selectExpr("owner", "arc_id", f"{box_sql('arc')} AS box", "array(arc[0], element_at(arc, -1)) AS ends", "arc")
-    hosts = boxed.selectExpr("owner", "arc_id", "box", "box AS frame", "ends")
-    guests = boxed.selectExpr("owner", "arc_id AS guest_id", "box", "ends AS guest_ends", "arc AS guest")
+    """Per arc, the vertices within its box of its owners' other arcs, and whether it must stay ``bent``.
+
+    Of several arcs between the same two junctions, only the shortest may become straight.
+    """
+    length = "aggregate(sequence(1, size(arc) - 1), 0D, (sum, i) -> sum + hypot(arc[i].x - arc[i - 1].x, arc[i].y - arc[i - 1].y))"
+    boxed = arcs.selectExpr("owner", "arc_id", f"{box_sql('arc')} AS box", "array(arc[0], element_at(arc, -1)) AS ends", "arc", f"struct({length} AS length, size(arc) AS size, arc_id) AS rank")
+    hosts = boxed.selectExpr("owner", "arc_id", "box", "box AS frame", "ends", "rank")
+    guests = boxed.selectExpr("owner", "arc_id AS guest_id", "box", "ends AS guest_ends", "arc AS guest", "rank AS guest_rank")
     within = " AND ".join(f"v.{axis} >= frame.min_{axis} AND v.{axis} <= frame.max_{axis}" for axis in "xy")
     return (
         box_join(hosts, guests, ["owner"])
         .where("arc_id != guest_id")
         .groupBy("arc_id")
-        .agg(F.expr(f"flatten(collect_list(filter(guest, v -> {within}))) AS obstacles"), F.expr("any(ends = guest_ends) AS bent"))
+        .agg(F.expr(f"flatten(collect_list(filter(guest, v -> {within}))) AS obstacles"), F.expr("any(ends = guest_ends AND guest_rank < rank) AS bent"))
     )
 
 

@@ -8,7 +8,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions.geometry import point
@@ -81,10 +81,15 @@ def registry_centroids(registry: DataFrame) -> DataFrame:
     )
 
 
+def third_tier(registry: DataFrame, *covered: DataFrame) -> DataFrame:
+    """A point, or null without any position, for each registry code that no ``covered`` table has."""
+    centroids = registry_centroids(uncovered(registry, *covered))
+    return centroids.select("code_postal", F.lit(3).alias("tier"), point("lon", "lat").alias("geom"))
+
+
 def _lower_tiers(existing: DataFrame, hulls: DataFrame, registry: DataFrame) -> DataFrame:
     outlines = union_by_key(hulls, CODE).selectExpr("code_postal", "2 AS tier", "geom")
-    centroids = registry_centroids(uncovered(registry, existing, hulls))
-    return outlines.union(centroids.select("code_postal", F.lit(3), point("lon", "lat")))
+    return outlines.union(third_tier(registry, existing, hulls))
 
 
 def complete_table(table: Versions, sources: Sources, settings: Settings = Settings()) -> DataFrame:
@@ -112,6 +117,10 @@ class BoundaryBuild:
     settings: Settings = Settings()
     existing: DataFrame | None = None
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str, settings: Settings = Settings()) -> "BoundaryBuild":
+        return cls(Sources.read(spark, folder), settings)
+
     @cached_property
     def labelled_zones(self) -> DataFrame:
         return materialize(label_zones(self.sources.zones, self.sources.postal_registry, self.sources.addresses))

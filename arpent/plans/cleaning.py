@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from arpent.functions.geometry import area, fingerprint, has_polygons, perimeter, polygon
 from arpent.operators.adjacency import border_sides, shared_borders
 from arpent.operators.coverage import enclosed_gaps, overlaps
-from arpent.operators.hulls import convex_hulls
+from arpent.operators.hulls import rounded_hulls
+from arpent.operators.labeling import winners
 from arpent.operators.overlay import erase, erase_pairs, union_by_key
 from arpent.operators.partitioning import attach, union_all
-from arpent.plans.boundaries import CODE, BoundaryBuild, cluster_points
+from arpent.plans.boundaries import CODE, BoundaryBuild, cluster_points, third_tier
 from arpent.session import side_by_side
 from arpent.storage import materialize
 
 SLIVER_WIDTH = 2e-4
 SLIVER_COMPACTNESS = 0.3
-SETTLEMENT_RADIUS_M = 250.0
-CRUMB_SHARE = 0.05
+SETTLEMENT_GAP_M = 500.0
+PATCH_RIM = 5e-4
 
 
 def compactness(geom: str = "geom") -> Column:
@@ -63,39 +64,24 @@ def clean_coverage(
     return ledger.join(gained, key, "left").fillna(0, ["slivers_filled", "sliver_area"]).join(cleaned, key)
 
 
-def _settlement_hulls(build: BoundaryBuild, radius_m: float) -> DataFrame:
-    """Convex hulls of the tight groups within each code's clusters. A code without one keeps its largest hull."""
+def _settlements(build: BoundaryBuild, gap_m: float) -> DataFrame:
+    """The clustered points that belong to a settlement, numbered within their code by ``cid``."""
     members = build.clustered.where("cid IS NOT NULL").drop("cid", "point_role")
-    tight = cluster_points(members, build.sources.crs_definitions, replace(build.settings, radius_m=radius_m))
-    hulls = materialize(convex_hulls(materialize(tight.where("cid IS NOT NULL")), [*CODE, "cid"]).where(has_polygons()))
-    scattered = attach(build.hulls, hulls.select(CODE), CODE, "left_anti")
-    largest = scattered.groupBy(CODE).agg(F.max_by("geom", F.struct(area(), "cid")).alias("geom"))
-    return hulls.select(*CODE, "geom").union(largest)
+    chained = replace(build.settings, radius_m=gap_m, min_points=1)
+    points = materialize(cluster_points(members, build.sources.crs_definitions, chained))
+    sizes = points.groupBy(*CODE, "cid").agg(F.expr("count(*) AS votes"))
+    kept = sizes.where(f"votes >= {build.settings.min_points}").union(winners(sizes, CODE, label="cid"))
+    return attach(points, kept, [*CODE, "cid"], "left_semi")
 
 
-def tidy_boundaries(
-    build: BoundaryBuild, settlement_radius_m: float = SETTLEMENT_RADIUS_M, crumb_share: float = CRUMB_SHARE
-) -> DataFrame:
-    """The codes and tiers of a build, with compact areas that do not overlap.
+def tidy_boundaries(build: BoundaryBuild, gap_m: float = SETTLEMENT_GAP_M, rim: float = PATCH_RIM) -> DataFrame:
+    """The codes and tiers of a build, with compact hulls and no two areas overlapping.
 
-    Stray addresses stretch a hull across its neighbours, so hulls are redrawn around the settlements alone and the
-    ground in between returns to the zones. Overlaps go to the smaller area. A piece that a hull cuts off, of less
-    than ``crumb_share`` of its code's area and of the hull's, joins that hull.
+    A few scattered addresses can stretch a hull across several neighbours. Each cluster is therefore split into
+    settlements wherever its addresses are more than ``gap_m`` apart. Those as large as a cluster must be, and always
+    the code's largest, become convex patches with a rounded ``rim``; all other ground returns to the zones.
     """
-    hulls = materialize(union_by_key(_settlement_hulls(build, settlement_radius_m), CODE).selectExpr("*", "2 AS tier"))
-    zones, hulls = side_by_side(
-        hulls.sparkSession,
-        lambda: materialize(remove_overlaps(materialize(erase(build.first_tier, hulls)), "code_postal")),
-        lambda: materialize(remove_overlaps(hulls, "code_postal")),
-    )
-    pieces = zones.select(*CODE, area().alias("whole"), F.explode("geom.polygons").alias("rings"))
-    small = pieces.withColumn("geom", polygon("rings")).where(area() < crumb_share * F.col("whole"))
-    offers = _longest_neighbours(small.selectExpr("code_postal AS giver", "geom"), hulls, "code_postal")
-    crumbs = materialize(offers.join(hulls.select(*CODE, area().alias("whole")), CODE).where(area() < crumb_share * F.col("whole")))
-    return union_all(
-        [
-            erase_pairs(zones, crumbs.selectExpr("giver AS code_postal", "geom"), CODE),
-            union_by_key(union_all(part.select(*CODE, "geom") for part in (hulls, crumbs)), CODE).selectExpr("*", "2 AS tier"),
-            build.boundaries.where("tier = 3"),
-        ]
-    )
+    patches = rounded_hulls(_settlements(build, gap_m), [*CODE, "cid"], rim)
+    second_tier = union_by_key(materialize(patches), CODE).selectExpr("*", "2 AS tier")
+    areas = materialize(build.first_tier.unionByName(second_tier))
+    return remove_overlaps(areas, "code_postal").unionByName(third_tier(build.sources.postal_registry, areas))

@@ -28,8 +28,8 @@ def _write_zone_file(zones: DataFrame, folder: str, problems: DataFrame, what: s
         log.warning("%d %s; see %s/problems.csv", count, what, folder)
 
 
-def read_zone_file(spark: SparkSession, root: str) -> DataFrame:
-    return read_csv(spark, f"{Versions(spark, root).current()}/zones.csv", TABLES["zones"])
+def zone_file_path(spark: SparkSession, root: str) -> str:
+    return f"{Versions(spark, root).current()}/zones.csv"
 
 
 def prepare_zone_file(features: DataFrame, crs_definitions: DataFrame, root: str) -> DataFrame:
@@ -43,7 +43,7 @@ def prepare_zone_file(features: DataFrame, crs_definitions: DataFrame, root: str
         )
         with output.new() as folder:
             _write_zone_file(zones, folder, problems, "features could not be converted")
-    return read_zone_file(features.sparkSession, root)
+    return read_csv(output.spark, zone_file_path(output.spark, root), TABLES["zones"])
 
 
 def merge_documents(spark: SparkSession, document_folder: str, root: str) -> DataFrame:

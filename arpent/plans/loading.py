@@ -37,14 +37,17 @@ def _store_zones(zones: DataFrame, folder: str, strict: bool) -> None:
     parsed.drop("wkt").write.parquet(f"{folder}/zones")
 
 
-def load_sources(source_folder: str, folder: str, crs_lookup: DataFrame, strict: bool = False) -> None:
+def load_sources(
+    source_folder: str, folder: str, crs_lookup: DataFrame, strict: bool = False, zone_file: str | None = None
+) -> None:
     """Store ``<source_folder>/<table>.csv``, a file or a folder, gzipped or not, as ``<folder>/<table>``.
 
     A malformed record fails the load. Malformed WKT does so only if ``strict``, and is otherwise listed in
-    ``<folder>/malformed_zones``.
+    ``<folder>/malformed_zones``. ``zone_file`` names zones that lie outside the source folder.
     """
     spark = crs_lookup.sparkSession
     paths = {name: f"{source_folder}/{name}.{{csv,csv.gz}}" for name in SOURCE_TABLES}
+    paths["zones"] = zone_file or paths["zones"]
     tables = {
         source.table: read_csv(spark, paths[source.table], source.schema, source.separator)
         for source in SOURCE_FORMATS.values()

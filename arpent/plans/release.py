@@ -10,9 +10,9 @@ from arpent.operators.labeling import label_zones
 from arpent.operators.projection import standard_crs_definitions, standard_crs_lookup
 from arpent.plans.boundaries import BoundaryBuild, Settings, merge_zones
 from arpent.plans.exports import ALL_EXPORTS, Export, write_exports
-from arpent.plans.loading import load_sources, loaded_sources
-from arpent.sources.tables import Sources
-from arpent.storage import Versions
+from arpent.plans.loading import SOURCE_TABLES, load_sources, loaded_sources, write_source_files
+from arpent.sources.tables import Sources, read_table
+from arpent.storage import Versions, work_folder
 
 STAGES = ("load", "label", "dissolve", "complete", "export")
 
@@ -40,9 +40,18 @@ class Release:
     settings: Settings = Settings()
     exports: tuple[Export, ...] = ALL_EXPORTS
     strict_wkt: bool = False
+    zone_file: str | None = None
     crs_lookup: DataFrame | None = None
     crs_definitions: DataFrame | None = None
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, folder: str) -> "Release":
+        """A release in a new work folder, whose source files are a folder's Parquet tables in their shipping format."""
+        root = work_folder(spark, "release")
+        write_source_files({name: read_table(spark, folder, name) for name in SOURCE_TABLES}, f"{root}/sources")
+        projections = {name: read_table(spark, folder, name) for name in ("crs_lookup", "crs_definitions")}
+        return cls(spark, f"{root}/sources", f"{root}/results", **projections)
+
     def output(self, stage: str) -> Versions:
         if stage not in STAGES:
             raise ValueError(f"There is no stage '{stage}'; the stages are {', '.join(STAGES)}")
@@ -76,7 +85,7 @@ class Release:
 
     def _load(self, folder: str) -> None:
         lookup = standard_crs_lookup(self.spark) if self.crs_lookup is None else self.crs_lookup
-        load_sources(self.source_folder, folder, lookup, self.strict_wkt)
+        load_sources(self.source_folder, folder, lookup, self.strict_wkt, self.zone_file)
 
     def _label(self, folder: str) -> None:
         sources = self.sources()

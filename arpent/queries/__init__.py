@@ -1,5 +1,5 @@
 """Ready-made jobs and reports. Each takes a session and a folder of Parquet tables and returns a DataFrame.
 
-Where plain SQL can state a result, a ``*_SQL`` constant beside the job does so for DuckDB, and the tests
-compare the two.
+Where plain SQL can state a result, the ``*_sql`` module beside the job does so for DuckDB, and the tests compare
+the two.
 """

@@ -13,7 +13,6 @@ from arpent.plans.boundaries import CODE, BoundaryBuild, Settings, complete_tabl
 from arpent.plans.changes import apply_changes, last_changes, refresh_table
 from arpent.plans.exports import CSV, GEOJSON, Export, replace_exports
 from arpent.plans.layers import prepare_zone_file
-from arpent.plans.loading import SOURCE_TABLES, write_source_files
 from arpent.plans.release import Release
 from arpent.schemas import ADDRESS_VALUES
 from arpent.session import side_by_side
@@ -27,7 +26,7 @@ def _zone_rows(build: BoundaryBuild) -> DataFrame:
 
 def zone_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the labelled zones into one stored first-tier boundary per postal code."""
-    build = BoundaryBuild(Sources.read(spark, folder))
+    build = BoundaryBuild.from_folder(spark, folder)
     require_keys(build.first_tier, "code_postal")
     stored = Versions(spark, work_folder(spark, "boundaries")).write(build.first_tier)
     return stored.join(_zone_rows(build), CODE).select(
@@ -37,21 +36,21 @@ def zone_boundaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_hulls(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """One concave hull per address cluster of each code that won no zone."""
-    build, cluster = BoundaryBuild(Sources.read(spark, folder), settings), [*CODE, "cid"]
+    build, cluster = BoundaryBuild.from_folder(spark, folder, settings), [*CODE, "cid"]
     sizes = build.clustered.groupBy(cluster).agg(F.expr("count(*) AS point_count"))
     return build.hulls.join(sizes, cluster).select(*cluster, "point_count", "geom.kind", area().alias("area"), to_wkt().alias("wkt"))
 
 
 def fallback_points(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The mean registry position of each code that has neither a zone nor a cluster."""
-    build = BoundaryBuild(Sources.read(spark, folder), settings)
+    build = BoundaryBuild.from_folder(spark, folder, settings)
     clustered = build.clustered.where("cid IS NOT NULL")
     return registry_centroids(uncovered(build.sources.postal_registry, build.zone_codes, clustered))
 
 
 def build_boundaries(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Build and store one geometry per postal code: from zones, else address clusters, else the registry."""
-    boundaries = BoundaryBuild(Sources.read(spark, folder), settings).boundaries
+    boundaries = BoundaryBuild.from_folder(spark, folder, settings).boundaries
     stored = Versions(spark, work_folder(spark, "boundaries")).write(boundaries)
     return stored.select(
         *CODE,
@@ -86,21 +85,13 @@ def export_boundaries_geojson(spark: SparkSession, folder: str, single_file: boo
 
 
 def _exported(spark: SparkSession, folder: str, export: Export, text: str) -> DataFrame:
-    written = replace_exports(BoundaryBuild(Sources.read(spark, folder)).boundaries, work_folder(spark, "export"), (export,))
+    written = replace_exports(BoundaryBuild.from_folder(spark, folder).boundaries, work_folder(spark, "export"), (export,))
     return export.read(spark, written).select(*CODE, state().alias("geom_state"), area().alias("area"), text)
 
 
-def release_from_tables(spark: SparkSession, folder: str) -> Release:
-    """A release, not yet run, whose source files are the folder's tables in their shipping format."""
-    root = work_folder(spark, "release")
-    write_source_files({name: read_table(spark, folder, name) for name in SOURCE_TABLES}, f"{root}/sources")
-    projections = {name: read_table(spark, folder, name) for name in ("crs_lookup", "crs_definitions")}
-    return Release(spark, f"{root}/sources", f"{root}/results", **projections)
-
-
 def publish_release(spark: SparkSession, folder: str) -> DataFrame:
     """Go from source files to both exports and their compressed copies, and measure each by reading it back."""
-    release = release_from_tables(spark, folder)
+    release = Release.from_tables(spark, folder)
     release.run()
     published = release.output("export").current()
     return union_all(

@@ -23,7 +23,7 @@ def _all_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def clustering_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct address positions of the codes that won no zone, with their region and metric projection."""
-    return BoundaryBuild(Sources.read(spark, folder)).candidates
+    return BoundaryBuild.from_folder(spark, folder).candidates
 
 
 def address_density_clusters(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
@@ -47,7 +47,7 @@ def cluster_parameter_sweep(
     spark: SparkSession, folder: str, radii_m: Sequence[int] = (500, 1000, 2000, 4000), minimums: Sequence[int] = (3, 5, 10)
 ) -> DataFrame:
     """For each radius and minimum, how many codes without a zone would get an outline. All run in one pass."""
-    build, setting = BoundaryBuild(Sources.read(spark, folder)), ["radius_m", "min_points"]
+    build, setting = BoundaryBuild.from_folder(spark, folder), ["radius_m", "min_points"]
     listed = ", ".join(f"struct({radius}, {minimum})" for radius in radii_m for minimum in minimums)
     settings = f"inline(array({listed})) AS (radius_m, min_points)"
     points = project_points(build.candidates.where("lon IS NOT NULL"), build.sources.crs_definitions)

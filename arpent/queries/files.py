@@ -10,7 +10,7 @@ from arpent.operators.overlay import with_region_area
 from arpent.operators.partitioning import union_all
 from arpent.plans import layers
 from arpent.plans.loading import SOURCE_TABLES
-from arpent.queries.boundaries import release_from_tables
+from arpent.plans.release import Release
 from arpent.schemas import ZONE_ATTRIBUTES
 from arpent.sources.deliveries import faulty_lines, read_delivery, unpack_delivery
 from arpent.sources.geojson import unpack_documents
@@ -32,7 +32,7 @@ def _profile(name: str, table: DataFrame) -> DataFrame:
 
 def load_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load the four source files into stored tables with geometry, and account for every column."""
-    release = release_from_tables(spark, folder)
+    release = Release.from_tables(spark, folder)
     release.run(until="load")
     loaded = release.output("load").current()
     return union_all(_profile(name, spark.read.parquet(f"{loaded}/{name}")) for name in SOURCE_TABLES)

@@ -21,7 +21,7 @@ from arpent.storage import Versions, materialize, work_folder
 
 def boundary_density(spark: SparkSession, folder: str) -> DataFrame:
     """Each boundary's true area in square kilometres, and its code's addresses per square kilometre."""
-    build = BoundaryBuild(Sources.read(spark, folder))
+    build = BoundaryBuild.from_folder(spark, folder)
     counts = build.sources.addresses.groupBy(CODE).agg(F.expr("count(*) AS address_rows"))
     measured = build.boundaries.select(*CODE, "tier", geometry.area_km2().alias("area_km2")).join(counts, CODE, "left")
     return measured.fillna(0, "address_rows").selectExpr("*", "try_divide(address_rows, area_km2) AS addresses_per_km2")
@@ -29,7 +29,7 @@ def boundary_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def boundary_label_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each area's centroid and bounding box, and a point for its label that is sure to lie inside it."""
-    areas = BoundaryBuild(Sources.read(spark, folder)).boundaries.where(geometry.has_polygons())
+    areas = BoundaryBuild.from_folder(spark, folder).boundaries.where(geometry.has_polygons())
     return with_label_point(areas).select(
         *CODE,
         geometry.centroid("x").alias("centre_lon"),
@@ -42,7 +42,7 @@ def boundary_label_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def boundary_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     """Which zone-based areas border each other, and for what length and share of their perimeters."""
-    areas = BoundaryBuild(Sources.read(spark, folder)).first_tier
+    areas = BoundaryBuild.from_folder(spark, folder).first_tier
     pairs = shared_borders(border_sides(areas, "code_postal"))
     for side in "ab":
         pairs = attach(pairs, areas.select(F.col("code_postal").alias(side), geometry.perimeter().alias(f"length_{side}")), [side])
@@ -52,7 +52,7 @@ def boundary_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 
 def code_municipality_crosswalk(spark: SparkSession, folder: str, min_area: float = 1e-8) -> DataFrame:
     """Area weights for moving figures between postal codes and municipalities."""
-    build = BoundaryBuild(Sources.read(spark, folder))
+    build = BoundaryBuild.from_folder(spark, folder)
     pairs = crosswalk(build.boundaries, "struct(code_postal AS code, tier)", build.sources.zones.dropna(subset="code_insee"), "struct(code_insee AS code, 0 AS tier)")
     return pairs.where(f"shared_area >= {min_area}D").selectExpr(
         "a.code AS code_postal", "b.code AS code_insee", "a.tier", "shared_area", "share_a AS code_share", "share_b AS municipality_share"
@@ -61,13 +61,13 @@ def code_municipality_crosswalk(spark: SparkSession, folder: str, min_area: floa
 
 def boundary_map_tiles(spark: SparkSession, folder: str, zoom: int = ZOOM) -> DataFrame:
     """Cut the boundaries into web map tiles and store them for reading tile by tile."""
-    boundaries = BoundaryBuild(Sources.read(spark, folder)).boundaries
+    boundaries = BoundaryBuild.from_folder(spark, folder).boundaries
     return write_tiles(map_tiles(boundaries, zoom), Versions(spark, work_folder(spark, "tiles")))
 
 
 def simplify_boundaries(spark: SparkSession, folder: str, tolerance: float = 0.001) -> DataFrame:
     """Thin the zone-based boundaries into a light GeoJSON layer in which neighbours still fit together."""
-    areas = BoundaryBuild(Sources.read(spark, folder)).first_tier
+    areas = BoundaryBuild.from_folder(spark, folder).first_tier
     thinned = materialize(simplify_layer(areas, "code_postal", tolerance))
     with Versions(spark, work_folder(spark, "light-layer")).new() as output:
         write_feature_collections(thinned.select(to_feature(CODE, decimals=None).alias("feature")), output)
@@ -82,7 +82,7 @@ def simplify_boundaries(spark: SparkSession, folder: str, tolerance: float = 0.0
 
 def tidy_cluster_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """All boundaries with compact hulls and no overlaps, and how each one's shape changed."""
-    build = BoundaryBuild(Sources.read(spark, folder))
+    build = BoundaryBuild.from_folder(spark, folder)
 
     def measures(moment: str) -> list:
         named = {"area": geometry.area(), "compactness": compactness(), "polygons": geometry.polygon_count(), "holes": geometry.hole_count()}

@@ -26,7 +26,7 @@ def _covering(points: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 def boundary_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The share of its own addresses that each boundary covers (recall), and their share of all it covers (purity)."""
-    build = BoundaryBuild(Sources.read(spark, folder))
+    build = BoundaryBuild.from_folder(spark, folder)
     addresses = build.sources.addresses.select(*CODE, *POSITION).dropna()
     own = addresses.groupBy(CODE).agg(F.expr("count(*) AS own_addresses"))
     covered = (
@@ -43,7 +43,7 @@ def boundary_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_missing_codes(spark: SparkSession, folder: str) -> DataFrame:
     """A code for each address that lacks one, from the boundaries that cover it. Hulls go before zones."""
-    build = BoundaryBuild(Sources.read(spark, folder))
+    build = BoundaryBuild.from_folder(spark, folder)
     uncoded = build.sources.addresses.where("code_postal IS NULL OR code_postal = ''").select("id", *POSITION)
     choices = (
         _covering(uncoded.select(POSITION).distinct(), build.boundaries)
@@ -58,7 +58,7 @@ def assign_missing_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_boundary(spark: SparkSession, folder: str) -> DataFrame:
     """The closest boundary to each address position that none covers."""
-    build = BoundaryBuild(Sources.read(spark, folder))
+    build = BoundaryBuild.from_folder(spark, folder)
     positions = materialize(build.sources.addresses.dropna(subset=POSITION).groupBy(POSITION).agg(F.expr("count(*) AS address_rows")))
     stranded = materialize(positions.join(_covering(positions.select(POSITION), build.boundaries), POSITION, "left_anti"))
     nearest = nearest_shape(stranded, build.boundaries, "code_postal", COVER_MARGIN)
@@ -67,7 +67,7 @@ def nearest_boundary(spark: SparkSession, folder: str) -> DataFrame:
 
 def boundary_overlaps(spark: SparkSession, folder: str, min_area: float = 1e-8) -> DataFrame:
     """The pairs of codes whose boundaries claim the same ground."""
-    boundaries = BoundaryBuild(Sources.read(spark, folder)).boundaries
+    boundaries = BoundaryBuild.from_folder(spark, folder).boundaries
     pairs = overlaps(boundaries, "struct(code_postal, tier)").where(f"shared_area >= {min_area}D")
     return pairs.selectExpr(
         "a.code_postal AS code_a", "b.code_postal AS code_b", "a.tier AS tier_a", "b.tier AS tier_b", "shared_area", "share_a", "share_b"
@@ -76,7 +76,7 @@ def boundary_overlaps(spark: SparkSession, folder: str, min_area: float = 1e-8)
 
 def boundary_fragmentation(spark: SparkSession, folder: str, min_area: float = 1e-10) -> DataFrame:
     """How far the address hulls pierced and broke up each zone-based boundary, and whose hulls did."""
-    build = BoundaryBuild(Sources.read(spark, folder))
+    build = BoundaryBuild.from_folder(spark, folder)
     after, before = (
         table.select(
             *CODE,
@@ -107,7 +107,7 @@ def boundary_fragmentation(spark: SparkSession, folder: str, min_area: float = 1
 
 def coverage_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Per department and overall, how many codes got an outline, only a point, or nothing."""
-    build = BoundaryBuild(Sources.read(spark, folder))
+    build = BoundaryBuild.from_folder(spark, folder)
     used = build.sources.addresses.groupBy(CODE).agg(F.expr("count(*) AS address_rows"))
     listed = build.sources.postal_registry.groupBy(CODE).agg(F.expr("count(*) AS registry_rows"))
     outcomes = build.boundaries.select(*CODE, "tier", state().alias("state"), has_polygons().alias("has_area"))

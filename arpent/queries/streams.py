@@ -26,7 +26,7 @@ def stream_unknown_code_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_locate_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every upsert with its zone, and whether its code agrees with that zone's label."""
-    zones = BoundaryBuild(Sources.read(spark, folder)).labelled_zones
+    zones = BoundaryBuild.from_folder(spark, folder).labelled_zones
     return locate_changes(_feed(spark, folder), zones, work_folder(spark, "located-changes"))
 
 

@@ -103,7 +103,7 @@ def clean_zone_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def _zone_graph(spark: SparkSession, folder: str) -> list[DataFrame]:
     """The zones as nodes with their label, and the links between those that share a border."""
-    build = BoundaryBuild(Sources.read(spark, folder))
+    build = BoundaryBuild.from_folder(spark, folder)
 
     def nodes() -> DataFrame:
         coded = build.labelled_zones.where("code_iris IS NOT NULL")

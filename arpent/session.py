@@ -18,7 +18,9 @@ _SETTINGS = {
 
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. The library works in any other classic session too."""
+    """The active session, or a new one with the recommended settings. No result depends on them."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("arpent").config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -3,9 +3,11 @@
 import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ OPENING, CLOSING = '{"type":"FeatureCollection","features":[', "]}"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def _framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _framed(batches: Iterator[pa.RecordBatch], in_folders: bool) -> Iterator[pa.RecordBatch]:
     """Numbered lines of one collection for each run of equal ``folder`` values, produced as the features pass."""
     written = 0
 
@@ -45,6 +47,9 @@ def _framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 features = features[1:]
             yield lines(folder, pc.binary_join_element_wise(",", features, ""))
         yield lines(folder, pa.array([CLOSING]))
+    # Spark creates the first task's file even when it has no rows.
+    if not written and not in_folders and TaskContext.get().partitionId() == 0:
+        yield lines("", pa.array([OPENING + CLOSING]))
 
 
 def write_feature_collections(
@@ -65,12 +70,12 @@ def write_feature_collections(
     features = features.selectExpr(f"{folder_by or repr('')} AS folder", "feature")
     if single_file:
         features = features.repartition("folder") if folder_by else features.repartition(1)
-    schema = "folder string, place bigint, value string"
+    frame, schema = partial(_framed, in_folders=bool(folder_by)), "folder string, place bigint, value string"
     if folder_by:
-        lines = features.sortWithinPartitions("folder").mapInArrow(_framed, schema).withColumnRenamed("folder", folder_by)
+        lines = features.sortWithinPartitions("folder").mapInArrow(frame, schema).withColumnRenamed("folder", folder_by)
         writer = lines.sortWithinPartitions(folder_by, "place").drop("place").write.partitionBy(folder_by)
     else:
-        writer = features.mapInArrow(_framed, schema).select("value").write
+        writer = features.mapInArrow(frame, schema).select("value").write
     writer.option("maxRecordsPerFile", 0).text(path, compression)
 
 

@@ -76,7 +76,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     location = work_folder(spark, "step")
-    df.write.parquet(location)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(location)
     files, path = _resolve(spark, location)
     files.deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(location)

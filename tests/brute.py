@@ -8,6 +8,8 @@ from fractions import Fraction
 
 import numpy as np
 
+_GAUSS_NODES, _GAUSS_WEIGHTS = np.polynomial.legendre.leggauss(16)
+
 
 def box(x0, y0, x1, y1):
     return [(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]
@@ -82,7 +84,7 @@ def _odd(point, edges):
 
 
 def _exact(point):
-    return Fraction(point[0]), Fraction(point[1])
+    return int(point[0] * 2**150), int(point[1] * 2**150)
 
 
 def distances(points, rings):
@@ -148,7 +150,7 @@ def _properly_nested(rings, touches):
         stops = [sorted({a, b, *(p for p in touches if _on(p, a, b))}) for a, b in edges]
         pieces = [piece for run in stops for piece in itertools.pairwise(run)]
         pieces = pieces[:1] + [(a, b) for a, b in pieces if a in touches or b in touches]
-        middles = [((a[0] + b[0]) / 2, (a[1] + b[1]) / 2) for a, b in pieces]
+        middles = [((a[0] + b[0]) // 2, (a[1] + b[1]) // 2) for a, b in pieces]
         found = {frozenset(s for s, (_, other) in enumerate(rings) if s != r and _odd(m, other)) for m in middles}
         around.append(found.pop())
         is_shell = shell.setdefault(n, r) == r
@@ -166,7 +168,7 @@ def delaunay_triangles(points):
         a, b = pending.pop()
         p, q = exact[a], exact[b]
         cotangents = [
-            (((p[0] - r[0]) * (q[0] - r[0]) + (p[1] - r[1]) * (q[1] - r[1])) / height, c)
+            (Fraction((p[0] - r[0]) * (q[0] - r[0]) + (p[1] - r[1]) * (q[1] - r[1]), height), c)
             for c, r in enumerate(exact)
             if (height := turn(p, q, r)) > 0
         ]
@@ -199,7 +201,7 @@ def concave_hull_area(points, ratio):
 def dbscan(points, radius, min_points):
     """(role, smallest core point of the cluster) for each point, from all pairwise distances."""
     xy = np.array(points, dtype=float)
-    near = np.hypot(*(xy[:, None] - xy[None]).T) <= radius
+    near = np.array([np.hypot(*(xy - point).T) <= radius for point in xy])
     core = near.sum(axis=1) >= min_points
     seeds = [None] * len(points)
     for first in sorted(np.flatnonzero(core), key=points.__getitem__):
@@ -210,3 +212,127 @@ def dbscan(points, radius, min_points):
             for member in np.flatnonzero(members):
                 seeds[member] = seeds[member] or points[first]
     return [("core" if is_core else "border" if seed else "noise", seed) for is_core, seed in zip(core, seeds)]
+
+
+def great_circle(lon, lat, other_lon, other_lat):
+    lon, lat, other_lon, other_lat = map(np.radians, (lon, lat, other_lon, other_lat))
+    haversine = np.sin((lat - other_lat) / 2) ** 2 + np.cos(lat) * np.cos(other_lat) * np.sin((lon - other_lon) / 2) ** 2
+    return 2 * 6_371_008.8 * np.arcsin(np.sqrt(haversine))
+
+
+def project(lon, lat, crs):
+    """Metres by the classic formulas of Snyder (1987), which for transverse Mercator hold near the meridian."""
+    a, flattening = crs["semi_major_axis"] * crs["scale_factor"], 1 / crs["inverse_flattening"]
+    e2 = flattening * (2 - flattening)
+    phi, phi0, turned = math.radians(lat), math.radians(crs["origin_lat"]), math.radians(lon - crs["origin_lon"])
+
+    def m(angle):
+        return math.cos(angle) / math.sqrt(1 - e2 * math.sin(angle) ** 2)
+
+    def t(angle):
+        e_sin = math.sqrt(e2) * math.sin(angle)
+        return math.tan(math.pi / 4 - angle / 2) / ((1 - e_sin) / (1 + e_sin)) ** (math.sqrt(e2) / 2)
+
+    if crs["projection"] == "lambert_conformal_conic":
+        first, second = math.radians(crs["parallel_1"]), math.radians(crs["parallel_2"])
+        n = math.log(m(first) / m(second)) / math.log(t(first) / t(second))
+        rho, rho0 = (a * m(first) / n * (t(angle) / t(first)) ** n for angle in (phi, phi0))
+        x, y = rho * math.sin(n * turned), rho0 - rho * math.cos(n * turned)
+    else:
+        angles = phi0 + (_GAUSS_NODES + 1) / 2 * (phi - phi0)
+        arc = (phi - phi0) / 2 * (1 - e2) * float(_GAUSS_WEIGHTS @ (1 - e2 * np.sin(angles) ** 2) ** -1.5)
+        g, nu, w = e2 / (1 - e2), m(phi) / math.cos(phi), turned * math.cos(phi)
+        k, c = math.tan(phi) ** 2, g * math.cos(phi) ** 2
+        x = a * nu * (w + (1 - k + c) * w**3 / 6 + (5 - 18 * k + k * k + 72 * c - 58 * g) * w**5 / 120)
+        bend = w**2 / 2 + (5 - k + 9 * c + 4 * c * c) * w**4 / 24 + (61 - 58 * k + k * k + 600 * c - 330 * g) * w**6 / 720
+        y = a * (arc + nu * math.tan(phi) * bend)
+    return crs["false_easting"] + x, crs["false_northing"] + y
+
+
+class BoxIndex:
+    """Finds the WKT texts whose polygons lie near another's."""
+
+    def __init__(self, wkts):
+        self.wkts = [text for text in wkts if rings_of(text)]
+        self.boxes = np.array([self._box(text) for text in self.wkts]).reshape(-1, 2, 2)
+
+    @staticmethod
+    def _box(text):
+        vertices = np.concatenate(rings_of(text))
+        return vertices.min(axis=0) - 1e-9, vertices.max(axis=0) + 1e-9
+
+    def around(self, text):
+        if not rings_of(text):
+            return []
+        low, high = self._box(text)
+        return list(itertools.compress(self.wkts, ((self.boxes[:, 0] <= high) & (self.boxes[:, 1] >= low)).all(axis=1)))
+
+
+def shared_lengths(rings_by_key):
+    """The length of border that each two keys have in common, if it is at least 1e-6."""
+    edges = sorted((*min(side), *max(side), key) for key, rings in rings_by_key.items() for side in sides(rings))
+    a, b = (np.array([complex(*edge[start : start + 2]) for edge in edges]) for start in (0, 2))
+    lengths = defaultdict(float)
+    for i, end in enumerate(np.searchsorted(a.real, b.real + 1e-10)):
+        length = abs(b[i] - a[i])
+        p, q = ((ends[i + 1 : end] - a[i]) * length / (b[i] - a[i]) for ends in (a, b))
+        overlap = abs(p.real.clip(0, length) - q.real.clip(0, length))
+        for j in np.flatnonzero((np.maximum(abs(p.imag), abs(q.imag)) < 1e-10) & (overlap > 0)):
+            lengths[tuple(sorted((edges[i][4], edges[i + 1 + j][4])))] += overlap[j]
+    return {pair: length for pair, length in lengths.items() if pair[0] != pair[1] and length >= 1e-6}
+
+
+def unproject(x, y, crs, guess=None):
+    """The position that ``project`` takes to the given metres, found by successive correction."""
+    lon, lat = guess if guess and math.dist(project(*guess, crs), (x, y)) < 1e5 else (crs["origin_lon"], crs["origin_lat"])
+    while math.dist(reached := project(lon, lat, crs), (x, y)) > 1e-5:
+        lon, lat = lon + (x - reached[0]) / 111_000 / math.cos(math.radians(lat)), lat + (y - reached[1]) / 111_000
+    return lon, lat
+
+
+def vertices_of(wkt):
+    return [(float(x), float(y)) for x, y in re.findall(r"([-+.\d]\S*)\s+([-+.\d][^\s,)]*)", wkt)]
+
+
+def _is_ring(path):
+    return len(path) >= 4 and path[0] == path[-1]
+
+
+_KINDS = {
+    "Point": lambda body: len(body) == 1,
+    "LineString": lambda body: len(body) >= 2,
+    "Polygon": lambda body: all(map(_is_ring, body)),
+    "MultiPoint": bool,
+    "MultiLineString": lambda body: min(map(len, body)) >= 2,
+    "MultiPolygon": lambda body: all(map(_is_ring, itertools.chain(*body))),
+    "GeometryCollection": bool,
+}
+
+
+def parse_wkt(wkt):
+    """WKT as a GeoJSON geometry, by recursive descent, or None if it is malformed."""
+    tokens = re.findall(r"[(),]|[^\s(),]+", (wkt or "").upper())[::-1]
+
+    def member():
+        if tokens[-1].isalpha():
+            kind = {name.upper(): name for name in _KINDS}[tokens.pop()]
+            body = [] if tokens[-1] == "EMPTY" and tokens.pop() else member()
+            if body and not _KINDS[kind](body):
+                raise ValueError(kind)
+            if body and kind.endswith("Point"):
+                body = np.reshape(body, 2 if kind == "Point" else (-1, 2)).tolist()
+            return {"type": kind, "geometries" if kind == "GeometryCollection" else "coordinates": body}
+        if tokens[-1] != "(":
+            return [float(tokens.pop()), float(tokens.pop())]
+        members = []
+        while (mark := tokens.pop()) != ")":
+            if mark != ("," if members else "("):
+                raise ValueError(mark)
+            members.append(member())
+        return members
+
+    try:
+        shape = member()
+    except (LookupError, ValueError):
+        return None
+    return None if tokens else shape
