@@ -94,14 +94,14 @@ def bounds(vertices: str, x: str = "lon", y: str = "lat") -> list[Column]:
     ]
 
 
-def _sum_sql(items: str, item: str, term: str) -> str:
+def sum_sql(items: str, item: str, term: str) -> str:
     return f"aggregate({items}, 0D, (total, {item}) -> total + ({term}))"
 
 
-def _along_ring_sql(ring: str, term: str) -> str:
+def along_ring_sql(ring: str, term: str) -> str:
     """Sums ``term`` over a ring's sides, which run from ``{a}`` to ``{b}``; ``{o}`` is the ring's first vertex."""
     side = term.format(a=f"{ring}[i - 1]", b=f"{ring}[i]", o=f"{ring}[0]")
-    return _sum_sql(f"sequence(1, size({ring}) - 1)", "i", side)
+    return sum_sql(f"sequence(1, size({ring}) - 1)", "i", side)
 
 
 _PLANAR_AREA = "({a}.x - {b}.x) * (({a}.y - {o}.y) + ({b}.y - {o}.y)) / 2"
@@ -112,31 +112,31 @@ _SPHERICAL_AREA = (
 
 
 def ring_area_sql(ring: str, side_term: str = _PLANAR_AREA) -> str:
-    return f"abs({_along_ring_sql(ring, side_term)})"
+    return f"abs({along_ring_sql(ring, side_term)})"
 
 
 def polygon_area_sql(rings: str, side_term: str = _PLANAR_AREA) -> str:
     signed = f"transform({rings}, (ring, place) -> IF(place = 0, 1, -1) * {ring_area_sql('ring', side_term)})"
-    return _sum_sql(signed, "signed", "signed")
+    return sum_sql(signed, "signed", "signed")
 
 
 def area(geom: str = "geom") -> Column:
-    return F.expr(_sum_sql(f"{geom}.polygons", "rings", polygon_area_sql("rings")))
+    return F.expr(sum_sql(f"{geom}.polygons", "rings", polygon_area_sql("rings")))
 
 
 def area_km2(geom: str = "geom") -> Column:
     """The area on a sphere, with sides that are straight in longitude and latitude."""
-    steradians = _sum_sql(f"{geom}.polygons", "rings", polygon_area_sql("rings", _SPHERICAL_AREA))
+    steradians = sum_sql(f"{geom}.polygons", "rings", polygon_area_sql("rings", _SPHERICAL_AREA))
     return F.expr(f"{(EARTH_RADIUS_M / 1000) ** 2}D * {steradians}")
 
 
 def perimeter(geom: str = "geom") -> Column:
-    length = _along_ring_sql("ring", "hypot({b}.x - {a}.x, {b}.y - {a}.y)")
-    return F.expr(_sum_sql(f"flatten({geom}.polygons)", "ring", length))
+    length = along_ring_sql("ring", "hypot({b}.x - {a}.x, {b}.y - {a}.y)")
+    return F.expr(sum_sql(f"flatten({geom}.polygons)", "ring", length))
 
 
 def line_length(geom: str = "geom") -> Column:
-    return F.expr(_sum_sql(f"{geom}.lines", "line", _along_ring_sql("line", "hypot({b}.x - {a}.x, {b}.y - {a}.y)")))
+    return F.expr(sum_sql(f"{geom}.lines", "line", along_ring_sql("line", "hypot({b}.x - {a}.x, {b}.y - {a}.y)")))
 
 
 def polygon_count(geom: str = "geom", min_area: float = 0.0) -> Column:
@@ -161,9 +161,9 @@ def centroid(axis: str, geom: str = "geom") -> Column:
     origin = f"{geom}.polygons[0][0][0].{axis}"
     triangle = "(({a}.x - {o}.x) * ({b}.y - {o}.y) - ({a}.y - {o}.y) * ({b}.x - {o}.x)) / 2"
     corners = " + ".join(f"({{{corner}}}.{axis} - {origin})" for corner in "oab")
-    moment = _along_ring_sql("ring", f"{triangle} * ({corners}) / 3")
-    signed = f"transform(rings, (ring, place) -> IF(place = 0, 1, -1) * sign({_along_ring_sql('ring', triangle)}) * {moment})"
-    moments = _sum_sql(f"{geom}.polygons", "rings", _sum_sql(signed, "signed", "signed"))
+    moment = along_ring_sql("ring", f"{triangle} * ({corners}) / 3")
+    signed = f"transform(rings, (ring, place) -> IF(place = 0, 1, -1) * sign({along_ring_sql('ring', triangle)}) * {moment})"
+    moments = sum_sql(f"{geom}.polygons", "rings", sum_sql(signed, "signed", "signed"))
     return F.expr(origin) + F.expr(moments) / area(geom)
 
 

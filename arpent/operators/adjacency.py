@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from arpent.functions.geometry import sides
 from arpent.kernels.noding import SNAP_DISTANCE
-from arpent.operators.box_join import box_pairs
 from arpent.operators.labeling import winners
 from arpent.operators.partitioning import attach
 from arpent.storage import materialize
@@ -13,6 +12,9 @@ from arpent.storage import materialize
 MIN_SHARED_LENGTH = 1e-6
 ON_LINE = 4 * SNAP_DISTANCE
 
+_STRIP = 2.0**-8
+_SPOT = 2.0**-18
+
 
 def border_sides(shapes: DataFrame, key: str) -> DataFrame:
     """One row per side of each ring: its ``owner`` and its ends ``a`` and ``b``."""
@@ -34,22 +36,38 @@ def _in_line_sql(side: str, other: str) -> str:
     )
 
 
-def overlapping_sides(edges: DataFrame) -> DataFrame:
-    """Each pair of sides of different owners that run along each other: ``item``, ``other`` and ``overlap``."""
-    box = ", ".join(
-        f"{pick}(a.{axis}, b.{axis}) {sign} {ON_LINE}D AS {end}_{axis}"
-        for end, pick, sign in (("min", "least", "-"), ("max", "greatest", "+"))
-        for axis in "xy"
-    )
-    items = edges.where("a != b").selectExpr(
-        "struct(owner, a, b, hypot(b.x - a.x, b.y - a.y) AS length) AS item", f"struct({box}) AS box"
+def _by_line(edges: DataFrame) -> DataFrame:
+    """Each side (``item``) under the keys (``line``) that it shares with any side that runs along it.
+
+    A key is a strip across the side's main direction, and the spot where the side's line passes a mark within that
+    strip. Sides that merely lie close together almost never share one.
+    """
+    item = "struct(owner, a, b, hypot(b.x - a.x, b.y - a.y) AS length) AS item"
+    views = ", ".join(f"'{u}', a.{u}, a.{v}, b.{u} - a.{u}, b.{v} - a.{v}" for u, v in ("xy", "yx"))
+    view = f"stack(2, {views}) AS (axis, u, v, du, dv)"
+    strips = f"sequence(floor(least(u, u + du) / {_STRIP}D), floor(greatest(u, u + du) / {_STRIP}D))"
+    passes = f"v + ((strip + 0.382D) * {_STRIP}D - u) * dv / du"
+    doubt = f"{4 * ON_LINE}D * (1 + {_STRIP}D / abs(du))"
+    spots = ", ".join(f"floor(({passes} {sign} {doubt}) / {_SPOT}D + 0.382D)" for sign in "-+")
+    return (
+        edges.selectExpr(item, view)
+        .where(f"abs(du) > {ON_LINE / 2}D AND abs(du) >= abs(dv) - {4 * ON_LINE}D")
+        .selectExpr("*", f"explode({strips}) AS strip")
+        .selectExpr("*", f"explode(sequence({spots})) AS spot")
+        .selectExpr("item", "xxhash64(axis, strip, spot) AS line")
     )
+
+
+def overlapping_sides(edges: DataFrame) -> DataFrame:
+    """Each pair of sides that run along each other: ``item``, ``other`` of a greater owner, and their ``overlap``."""
+    keyed = _by_line(edges)
     feet = f"{along_sql('item', 'other.a')}, {along_sql('item', 'other.b')}"
     return (
-        box_pairs(items)
-        .where(f"item.owner != other.owner AND ({_in_line_sql('item', 'other')} OR {_in_line_sql('other', 'item')})")
-        .selectExpr("*", f"least(greatest({feet}), item.length) - greatest(least({feet}), 0D) AS overlap")
+        keyed.join(keyed.withColumnRenamed("item", "other").hint("merge"), "line")
+        .where(f"item.owner < other.owner AND ({_in_line_sql('item', 'other')} OR {_in_line_sql('other', 'item')})")
+        .selectExpr("item", "other", f"least(greatest({feet}), item.length) - greatest(least({feet}), 0D) AS overlap")
         .where(f"overlap > {ON_LINE}D")
+        .distinct()
     )
 
 
@@ -60,7 +78,7 @@ def shared_borders(edges: DataFrame, min_length: float = MIN_SHARED_LENGTH) -> D
     """
     return (
         overlapping_sides(edges)
-        .groupBy(F.expr("least(item.owner, other.owner) AS a"), F.expr("greatest(item.owner, other.owner) AS b"))
+        .groupBy(F.expr("item.owner AS a"), F.expr("other.owner AS b"))
         .agg(F.expr("sum(overlap) AS shared_length"))
         .where(f"shared_length >= {min_length - 1e-13}D")
     )

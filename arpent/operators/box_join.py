@@ -7,52 +7,36 @@ the larger, and only in the cell that holds the lower left corner of their overl
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_HOME = "int(ceil(log(4, greatest(box.max_x - box.min_x, box.max_y - box.min_y, 1E-6))))"
-
-
-def _home_levels(df: DataFrame) -> str:
-    levels = sorted(level for (level,) in df.selectExpr(_HOME).distinct().collect())
-    return f"array({', '.join(map(str, levels or [0]))})"
+_HOME = "int(ceil(log(4, greatest(box.max_x - box.min_x, box.max_y - box.min_y, 1E-6)))) AS _home"
 
 
 def _slab_sql(value: str) -> str:
     return f"floor({value} / pow(4, _level))"
 
 
-def _in_cells(df: DataFrame, levels: str) -> DataFrame:
+def _in_cells(df: DataFrame, levels: list[int]) -> DataFrame:
     """Each row in every cell that it covers, in its home grid and all coarser ones."""
-    placed = df.selectExpr("*", f"{_HOME} AS _home").selectExpr("*", f"explode({levels}) AS _level")
-    placed = placed.where("_level >= _home")
+    placed = df.selectExpr("*", _HOME).withColumn("_level", F.explode(F.lit(levels))).where("_level >= _home")
     for axis in "xy":
         slabs = f"sequence({_slab_sql(f'box.min_{axis}')}, {_slab_sql(f'box.max_{axis}')})"
         placed = placed.selectExpr("*", f"explode({slabs}) AS _{axis}")
     return placed
 
 
-def _meeting(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    right = right.withColumnsRenamed({"box": "_other", "_home": "_other_home"})
-    # The sides are far larger than the planner's estimate of their sources, so neither may be broadcast.
-    pairs = left.join(right.hint("merge"), [*on, "_level", "_x", "_y"])
-    for axis in "xy":
-        corner = f"greatest(box.min_{axis}, _other.min_{axis})"
-        pairs = pairs.where(f"{corner} <= least(box.max_{axis}, _other.max_{axis}) AND {_slab_sql(corner)} = _{axis}")
-    return pairs
-
-
 def box_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Pairs with equal ``keys`` whose ``box`` columns overlap or touch. Other column names must differ."""
-    levels = _home_levels(left.select("box").union(right.select("box")))
+    homes = left.selectExpr(_HOME).union(right.selectExpr(_HOME)).distinct()
+    levels = sorted(level for (level,) in homes.collect()) or [0]
     lefts = _in_cells(left, levels).selectExpr("*", "_level = _home AS _left_at_home")
     rights = _in_cells(right, levels).selectExpr(
         "*", "explode(IF(_level = _home, array(true, false), array(true))) AS _left_at_home"
     )
-    columns = dict.fromkeys(name for name in left.columns + right.columns if name != "box")
-    return _meeting(lefts, rights, [*keys, "_left_at_home"]).selectExpr(*columns)
-
-
-def box_pairs(items: DataFrame) -> DataFrame:
-    """Each unordered pair of distinct ``item`` values whose boxes meet, as ``item`` and ``other``."""
-    placed = _in_cells(items.select("item", "box"), _home_levels(items))
-    pairs = _meeting(placed.where("_level = _home"), placed.withColumnRenamed("item", "other"), [])
-    return pairs.where("_other_home < _home OR item < other").select("item", "other")
+    # The sides are far larger than the planner's estimate of their sources, so neither may be broadcast.
+    rights = rights.withColumnRenamed("box", "_other").hint("merge")
+    pairs = lefts.join(rights, [*keys, "_left_at_home", "_level", "_x", "_y"])
+    for axis in "xy":
+        corner = f"greatest(box.min_{axis}, _other.min_{axis})"
+        pairs = pairs.where(f"{corner} <= least(box.max_{axis}, _other.max_{axis}) AND {_slab_sql(corner)} = _{axis}")
+    return pairs.selectExpr(*dict.fromkeys(name for name in left.columns + right.columns if name != "box"))

@@ -1,9 +1,10 @@
 """The point-in-polygon join, as two equi-joins that never leave the JVM.
 
 Points first meet the shapes that share their grid cell. Each shape chooses a cell size that suits it, so city
-blocks and whole forests both get a few dozen cells. Candidates then meet only the handful of sides in their
-horizontal band of the shape, which decide containment by crossing parity (Hormann and Agathos, 2001). The work per
-point therefore does not grow with the size of a shape, and a busy shape is spread over its cells and bands.
+blocks and whole forests both get a few dozen cells. Each shape is also divided into plots, low and wide, that hold a
+handful of its sides. A candidate meets only its own plot and counts the sides that a ray to the east crosses
+(Hormann and Agathos, 2001); what the ray would cross beyond the plot is summed up in advance. The work per point
+therefore does not grow with the size of a shape, and a busy shape is spread over its cells and plots.
 """
 
 from dataclasses import dataclass, replace
@@ -11,24 +12,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions.geometry import box_sql, distance_to_side_sql, has_polygons, sides
+from arpent.functions.geometry import along_ring_sql, box_sql, distance_to_side_sql, has_polygons, sides, sum_sql
 from arpent.session import side_by_side
 from arpent.storage import materialize
 
-BROADCAST_VERTICES = 500_000
+BROADCAST_VERTICES = 1_000_000
 
 # Far enough to absorb rounding on a slanted side; sides along an axis are compared exactly.
 _ON_SIDE = 1e-13
-
-
-def _slab_sql(value: str, level: str) -> str:
-    return f"floor(({value}) / pow(8, {level}))"
-
-
-def _cell_sql(level: str, column: str, row: str) -> str:
-    """A cell as one number. Far-apart cells may share it, which only adds candidates."""
-    mask = 2**29 - 1
-    return f"shiftleft(bigint({level}), 58) | shiftleft({column} & {mask}, 29) | ({row} & {mask})"
+_RING_WIDTH, _RING_HEIGHT = (f"(array_max(ring.{axis}) - array_min(ring.{axis}))" for axis in "xy")
 
 
 @dataclass(frozen=True)
@@ -37,7 +29,7 @@ class ShapeIndex:
 
     key: str
     cells: DataFrame
-    bands: DataFrame
+    plots: DataFrame
     levels: list[int]
     margin: float
     join_strategy: str
@@ -45,52 +37,106 @@ class ShapeIndex:
     def materialized(self) -> "ShapeIndex":
         """The same index, computed once, for jobs that query it repeatedly."""
         spark = self.cells.sparkSession
-        cells, bands = side_by_side(spark, lambda: materialize(self.cells), lambda: materialize(self.bands))
-        return replace(self, cells=cells, bands=bands)
+        cells, plots = side_by_side(spark, lambda: materialize(self.cells), lambda: materialize(self.plots))
+        return replace(self, cells=cells, plots=plots)
 
 
-def index_shapes(
-    shapes: DataFrame, key: str = "shape_id", margin: float = 0.0, broadcast_vertices: int = BROADCAST_VERTICES
-) -> ShapeIndex:
-    """Index the ``geom`` of each ``key``; rows with equal keys must hold equal shapes and count once.
+def _slab_sql(value: str, level: int | str) -> str:
+    return f"floor(({value}) / pow(8, {level}))"
+
+
+def _cell_sql(level: int | str, column: str, row: str) -> str:
+    """A cell as one number. Far-apart cells may share it, which only adds candidates."""
+    mask = 2**29 - 1
+    return f"shiftleft(bigint({level}), 58) | shiftleft({column} & {mask}, 29) | ({row} & {mask})"
+
+
+def _with_plot_sizes(shapes: DataFrame, margin: float) -> DataFrame:
+    """Plots are two mean sides high and at least 16 wide, and a shape has no more of them than vertices."""
+    vertices, padding = "size(flatten(rings))", f"{margin + 1e-9}D"
+    run, climb = (
+        sum_sql("rings", "ring", along_ring_sql("ring", f"abs({{b}}.{axis} - {{a}}.{axis})")) for axis in "xy"
+    )
+    ground = sum_sql("rings", "ring", f"{_RING_WIDTH} * {_RING_HEIGHT}")
+    return shapes.selectExpr("*", f"2 * {climb} / {vertices} + {padding} AS _height").selectExpr(
+        "*", f"greatest(16 * {run}, {ground} / _height) / {vertices} + {padding} AS _width"
+    )
 
-    Positions within ``margin`` of a ring count as lying on it.
-    """
-    span = "greatest(array_max(ring.x) - array_min(ring.x), array_max(ring.y) - array_min(ring.y))"
-    level = f"int(floor(log(8, array_max(transform(rings, ring -> {span})) + {2 * margin + 1e-5}D))) AS level"
-    ringed = shapes.where(has_polygons()).selectExpr(key, "flatten(geom.polygons) AS rings").selectExpr("*", level)
-    vertices = dict(ringed.groupBy("level").agg(F.expr("sum(size(flatten(rings)))")).collect())
-    distinct = ringed.dropDuplicates([key])
 
-    column, row = (
+def _cells(shapes: DataFrame, key: str, margin: float) -> DataFrame:
+    columns, rows = (
         f"sequence({_slab_sql(f'array_min(ring.{axis}) - {margin}D', 'level')}, "
         f"{_slab_sql(f'array_max(ring.{axis}) + {margin}D', 'level')})"
         for axis in "xy"
     )
-    ring_cells = f"flatten(transform({column}, i -> transform({row}, j -> {_cell_sql('level', 'i', 'j')})))"
-    climb = "aggregate(sequence(1, size(ring) - 1), total, (sum, i) -> sum + abs(ring[i].y - ring[i - 1].y))"
-    # Bands twice as high as the mean side hold each side one and a half times on average.
-    height = f"2 * aggregate(rings, 0D, (total, ring) -> {climb}) / size(flatten(rings)) + {margin + 1e-9}D"
-    measured = distinct.selectExpr("*", f"{height} AS _band_height")
-
-    cells = measured.selectExpr("*", f"{box_sql('flatten(rings)')} AS _box").selectExpr(
-        key, "_box", "_band_height", f"explode(array_distinct(flatten(transform(rings, ring -> {ring_cells})))) AS _cell"
+    ring_cells = f"flatten(transform({columns}, i -> transform({rows}, j -> {_cell_sql('level', 'i', 'j')})))"
+    cell = f"explode(array_distinct(flatten(transform(rings, ring -> {ring_cells})))) AS _cell"
+    return shapes.selectExpr("*", f"{box_sql('flatten(rings)')} AS _box").selectExpr(
+        key, "_box", "_height", "_width", cell
     )
-    bands = (
-        measured.selectExpr(key, "_band_height", "explode(rings) AS ring")
-        .select(key, "_band_height", sides("ring"))
-        .selectExpr(key, "_band_height", "IF(a.y <= b.y, struct(a, b), struct(b AS a, a AS b)) AS side")
-        .selectExpr(
-            "*",
-            f"explode(sequence(floor((side.a.y - {margin}D) / _band_height), "
-            f"floor((side.b.y + {margin}D) / _band_height))) AS band",
+
+
+def _plots(shapes: DataFrame, key: str, margin: float) -> DataFrame:
+    """Each plot's ``_sides``, pointing north, and the heights (``_flips``) where the parity east of it changes.
+
+    Sides wholly east of a plot change the parity at each of their ends. Within the plot's band these ends cancel in
+    pairs, except where they join one of the plot's own sides; ends below the band only need counting.
+    """
+
+    def slab(value: str, sign: str, size: str) -> str:
+        return f"floor(({value} {sign} {margin}D) / {size})"
+
+    bands = f"sequence({slab('a.y', '-', '_height')}, {slab('b.y', '+', '_height')})"
+    first, last = slab("least(a.x, b.x)", "-", "_width"), slab("greatest(a.x, b.x)", "+", "_width")
+    ends_below = "int(floor(a.y / _height) < band) + int(floor(b.y / _height) < band)"
+    ends_beyond = (
+        f"collect_list(IF({slab(f'{end}.x', '-', '_width')} > place AND floor({end}.y / _height) = band, {end}.y, NULL))"
+        for end in "ab"
+    )
+    westwards = f"OVER (PARTITION BY {key}, band ORDER BY place DESC)"
+    walled = (
+        shapes.selectExpr(key, "_height", "_width", "explode(rings) AS ring")
+        .select(key, "_height", "_width", sides("ring"))
+        .selectExpr(key, "_height", "_width", "IF(a.y <= b.y, a, b) AS a", "IF(a.y <= b.y, b, a) AS b")
+        .selectExpr("*", f"explode({bands}) AS band")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS place")
+        .groupBy(key, "band", "place")
+        .agg(
+            F.expr("collect_list(struct(a, b)) AS sides"),
+            F.expr(f"{' || '.join(ends_beyond)} AS flips"),
+            F.expr(f"sum(IF(place = {first}, {ends_below}, 0)) AS below"),
         )
-        .groupBy(key, "band")
-        .agg(F.expr("collect_list(side) AS _sides"))
-        .selectExpr(f"struct({key}, band) AS _band", "_sides")
+        .selectExpr("*", f"sum(below) {westwards} AS passed", f"lead(place) {westwards} AS neighbour")
+    )
+    # An odd count means that the empty plots up to the western neighbour lie inside the shape.
+    filled = walled.selectExpr("*", "explode(sequence(IF(passed % 2 = 1, neighbour + 1, place), place)) AS plot")
+    always = "int((passed - IF(plot = place, below, 0)) % 2)"
+    return filled.selectExpr(
+        f"struct({key}, band, plot) AS _plot",
+        "IF(plot = place, sides, array()) AS _sides",
+        f"IF(plot = place, flips, array()) || array_repeat(double('-Infinity'), {always}) AS _flips",
     )
+
+
+def index_shapes(
+    shapes: DataFrame, key: str = "shape_id", margin: float = 0.0, broadcast_vertices: int = BROADCAST_VERTICES
+) -> ShapeIndex:
+    """Index the ``geom`` of each ``key``; rows with equal keys must hold equal shapes and count once.
+
+    Positions within ``margin`` of a ring count as lying on it. The index is broadcast if the shapes have at most
+    ``broadcast_vertices``, and joined by shuffle otherwise.
+    """
+    span = f"array_max(transform(rings, ring -> greatest({_RING_WIDTH}, {_RING_HEIGHT})))"
+    ringed = (
+        shapes.where(has_polygons())
+        .selectExpr(key, "flatten(geom.polygons) AS rings")
+        .selectExpr("*", f"int(floor(log(8, {span} + {2 * margin + 1e-5}D))) AS level")
+    )
+    vertices = dict(ringed.groupBy("level").agg(F.expr("sum(size(flatten(rings)))")).collect())
     strategy = "broadcast" if sum(vertices.values()) <= broadcast_vertices else "merge"
-    return ShapeIndex(key, cells, bands, sorted(vertices) or [0], margin, strategy)
+    distinct = _with_plot_sizes(ringed.dropDuplicates([key]), margin)
+    cells, plots = _cells(distinct, key, margin), _plots(distinct, key, margin)
+    return ShapeIndex(key, cells, plots, sorted(vertices) or [0], margin, strategy)
 
 
 def points_in_polygons(
@@ -100,19 +146,20 @@ def points_in_polygons(
 
     ``with_rings`` also matches the points on a ring, and tells them apart in the column ``on_ring``.
     """
-    cells = ", ".join(_cell_sql(level, _slab_sql(x, level), _slab_sql(y, level)) for level in map(str, index.levels))
-    margin = f"{index.margin}D"
+    cells = ", ".join(_cell_sql(level, _slab_sql(x, level), _slab_sql(y, level)) for level in index.levels)
+    margin, columns = f"{index.margin}D", [*points.columns, index.key]
     candidates = (
         points.where(f"{x} IS NOT NULL AND {y} IS NOT NULL")
         .selectExpr("*", f"explode(array({cells})) AS _cell")
         .join(index.cells.hint(index.join_strategy), "_cell")
         .where(f"{x} >= _box.min_x - {margin} AND {x} <= _box.max_x + {margin}")
         .where(f"{y} >= _box.min_y - {margin} AND {y} <= _box.max_y + {margin}")
-        .selectExpr(*points.columns, index.key, f"struct({index.key}, floor({y} / _band_height) AS band) AS _band")
-        .join(index.bands.hint(index.join_strategy), "_band")
+        .selectExpr(*columns, f"struct({index.key}, floor({y} / _height) band, floor({x} / _width) plot) AS _plot")
+        .join(index.plots.hint(index.join_strategy), "_plot")
     )
     turn = f"(_s.b.x - _s.a.x) * ({y} - _s.a.y) - (_s.b.y - _s.a.y) * ({x} - _s.a.x)"
-    enclosed = f"aggregate(_sides, false, (_odd, _s) -> _odd != (_s.a.y <= {y} AND {y} < _s.b.y AND {turn} > 0))"
+    beyond = f"aggregate(_flips, false, (_odd, _flip) -> _odd != (_flip <= {y}))"
+    enclosed = f"aggregate(_sides, {beyond}, (_odd, _s) -> _odd != (_s.a.y <= {y} AND {y} < _s.b.y AND {turn} > 0))"
     if index.margin:
         touches = f"{distance_to_side_sql(x, y, '_s.a', '_s.b')} <= {margin}"
     else:
@@ -120,5 +167,5 @@ def points_in_polygons(
     on_ring = f"""exists(_sides, _s -> _s.a.y - {margin} <= {y} AND {y} <= _s.b.y + {margin}
         AND least(_s.a.x, _s.b.x) - {margin} <= {x} AND {x} <= greatest(_s.a.x, _s.b.x) + {margin} AND {touches})"""
     if with_rings:
-        return candidates.where(f"{enclosed} OR {on_ring}").selectExpr(*points.columns, index.key, f"{on_ring} AS on_ring")
-    return candidates.where(f"{enclosed} AND NOT {on_ring}").selectExpr(*points.columns, index.key)
+        return candidates.where(f"{enclosed} OR {on_ring}").selectExpr(*columns, f"{on_ring} AS on_ring")
+    return candidates.where(f"{enclosed} AND NOT {on_ring}").selectExpr(*columns)

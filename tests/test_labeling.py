@@ -55,6 +55,20 @@ def test_a_margin_reaches_across_cells_and_bands(spark, points):
     assert bag(found.collect()) == bag(expected)
 
 
+@pytest.mark.parametrize("margin", [0, 0.3])
+def test_a_wide_shape_with_many_holes_is_divided_into_small_plots(spark, margin):
+    random = np.random.default_rng(0)
+    corners = (random.integers(0, 12, (500, 1, 2)) + random.integers(0, 4, (500, 3, 2))) * 1.0
+    corners[:, :, 0] += random.choice([*range(0, 150, 10), *range(400, 600, 10)], (500, 1))
+    rings = [[(-2, 1), (620, 0), (610, 13), (0, 12), (-2, 1)], *([*hole, hole[0]] for hole in corners.tolist())]
+    places = (random.integers([-10, -2], [1260, 32], (6000, 2)) / 2).tolist()
+    index = index_shapes(shapes(spark, [("k", polygon_text(*rings))]), "key", margin)
+    found = points_in_polygons(frame(spark, places, "lon double, lat double"), index)
+    inside = brute.inside(places, rings) & (brute.distances(places, rings) > margin)
+    assert bag(found.drop("key").collect()) == bag(itertools.compress(places, inside))
+    assert index.plots.selectExpr("max(size(_sides))").first()[0] < 100
+
+
 def test_label_rules(spark, make_tables):
     # Each case: the zone's municipality, the registry's spelling of it and its codes, the votes, and the outcome.
     cases = [
