@@ -17,6 +17,7 @@ from arpent.queries import addresses, boundaries, clusters, files, labels, maps,
 from arpent.schemas import ZONE_ATTRIBUTES
 from arpent.session import start_session
 from arpent.sources.geopackage import read_geopackages
+from arpent.storage import OUTPUT_SETTING, Versions, job_output
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -33,8 +34,9 @@ def _release(options: argparse.Namespace) -> None:
     spark, zone_file = start_session(), None
     if options.layers:
         features = read_geopackages(spark, options.layers, ZONE_ATTRIBUTES).features
-        prepare_zone_file(features, standard_crs_definitions(spark), f"{options.results}/zones")
-        zone_file = zone_file_path(spark, f"{options.results}/zones")
+        prepared = Versions(spark, f"{options.results}/zones")
+        prepare_zone_file(features, standard_crs_definitions(spark), prepared)
+        zone_file = zone_file_path(prepared)
     release = Release(
         spark,
         options.sources,
@@ -52,11 +54,12 @@ def _release(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    result = jobs()[options.job](start_session(), options.tables)
+    spark, job = start_session(), jobs()[options.job]
     if options.output:
-        result.write.parquet(options.output)
+        spark.conf.set(OUTPUT_SETTING, options.output)
+        job_output(spark, options.job).write(job(spark, options.tables))
     else:
-        result.show()
+        job(spark, options.tables).show()
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -70,7 +73,9 @@ def _parser() -> argparse.ArgumentParser:
 
     release = commands.add_parser("release", help="build and export the boundaries, resuming after any stop")
     release.set_defaults(command=_release)
-    release.add_argument("sources", help="folder with addresses, zones, postal_registry and municipalities as .csv[.gz]")
+    release.add_argument(
+        "sources", help="folder with addresses, zones, postal_registry and municipalities as .csv[.gz]"
+    )
     release.add_argument("results", help="folder for the output of every stage")
     release.add_argument("--layers", help="folder of regional GeoPackage layers, in place of zones.csv")
     release.add_argument("--stage", choices=STAGES, help="run only this stage, even if it is finished")
@@ -84,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("tables")
-    run.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    run.add_argument("--output", help="folder for the result and all that the job stores; without it, show some rows")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list)
     return parser

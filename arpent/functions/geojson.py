@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from arpent.functions.binding import let_sql
-from arpent.functions.geometry import geometry_sql, xy_sql
+from arpent.functions.geometry import geometry_sql, vertices_sql, xy_sql
 from arpent.functions.wkt import fill_layout_sql, layout_sql, rewrite_sql
 
 DEFAULT_DECIMALS = 9
@@ -50,8 +50,10 @@ def _members_sql(kind: str, depth: int) -> str:
     converted = xy_sql("get(level0, 0)", "get(level0, 1)")
     for level in range(depth):
         converted = f"transform(level{level + 1}, level{level} -> {converted})"
-    listed = f"CASE o.type WHEN 'Multi{kind}' THEN o.coordinates WHEN '{kind}' THEN '[' || o.coordinates || ']' ELSE '[]' END"
-    parsed = f"flatten(transform(objects, o -> from_json({listed}, '{'array<' * (depth + 2)}double{' >' * (depth + 2)}')))"
+    listed = f"""CASE o.type WHEN 'Multi{kind}' THEN o.coordinates
+        WHEN '{kind}' THEN '[' || o.coordinates || ']' ELSE '[]' END"""
+    nested_numbers = "array<" * (depth + 2) + "double" + " >" * (depth + 2)
+    parsed = f"flatten(transform(objects, o -> from_json({listed}, '{nested_numbers}')))"
     return f"transform(filter({parsed}, member -> size(member) > 0), level{depth} -> {converted})"
 
 
@@ -66,8 +68,8 @@ def from_geojson(text: str) -> Column:
             "root.type", _members_sql("Point", 0), _members_sql("LineString", 1), _members_sql("Polygon", 2)
         ),
     }
-    sound = """shape.kind RLIKE '^((Multi)?(Point|LineString|Polygon)|GeometryCollection)$'
+    sound = f"""shape.kind RLIKE '^((Multi)?(Point|LineString|Polygon)|GeometryCollection)$'
         AND forall(shape.lines, line -> size(line) >= 2)
         AND forall(flatten(shape.polygons), ring -> size(ring) >= 2 AND ring[0] = element_at(ring, -1))
-        AND forall(shape.points || flatten(shape.lines) || flatten(flatten(shape.polygons)), v -> v.x + v.y IS NOT NULL)"""
+        AND forall({vertices_sql("shape")}, v -> v.x + v.y IS NOT NULL)"""
     return F.expr(let_sql(steps, f"IF({sound}, shape, NULL)"))

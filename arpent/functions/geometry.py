@@ -52,8 +52,10 @@ def rectangle(left: str, bottom: str, right: str, top: str) -> Column:
 
 def fingerprint(geom: str = "geom") -> Column:
     """A 128-bit key that copies of a shape have in common."""
-    sizes = f"transform({geom}.lines, l -> size(l)), transform({geom}.polygons, p -> transform(p, r -> size(r)) || array(0))"
-    halves = (f"lpad(hex(xxhash64({seed}, {geom}, {sizes})), 16, '0')" for seed in (1, 2))
+    # Spark's hash sees only the flattened values, so the lengths of the lists go in as well.
+    line_sizes = f"transform({geom}.lines, line -> size(line))"
+    ring_sizes = f"transform({geom}.polygons, rings -> transform(rings, ring -> size(ring)) || array(0))"
+    halves = (f"lpad(hex(xxhash64({seed}, {geom}, {line_sizes}, {ring_sizes})), 16, '0')" for seed in (1, 2))
     return F.expr(f"unhex({' || '.join(halves)})")
 
 
@@ -111,48 +113,51 @@ _SPHERICAL_AREA = (
 )
 
 
-def ring_area_sql(ring: str, side_term: str = _PLANAR_AREA) -> str:
-    return f"abs({along_ring_sql(ring, side_term)})"
+def _shell_less_holes_sql(measure: str) -> str:
+    """A ``measure`` of each ``ring``, totalled over the polygon ``rings``."""
+    return sum_sql(f"transform(rings, (ring, place) -> IF(place = 0, 1, -1) * {measure})", "signed", "signed")
 
 
-def polygon_area_sql(rings: str, side_term: str = _PLANAR_AREA) -> str:
-    signed = f"transform({rings}, (ring, place) -> IF(place = 0, 1, -1) * {ring_area_sql('ring', side_term)})"
-    return sum_sql(signed, "signed", "signed")
+_RING_AREA = f"abs({along_ring_sql('ring', _PLANAR_AREA)})"
+_POLYGON_AREA = _shell_less_holes_sql(_RING_AREA)
 
 
 def area(geom: str = "geom") -> Column:
-    return F.expr(sum_sql(f"{geom}.polygons", "rings", polygon_area_sql("rings")))
+    return F.expr(sum_sql(f"{geom}.polygons", "rings", _POLYGON_AREA))
 
 
 def area_km2(geom: str = "geom") -> Column:
     """The area on a sphere, with sides that are straight in longitude and latitude."""
-    steradians = sum_sql(f"{geom}.polygons", "rings", polygon_area_sql("rings", _SPHERICAL_AREA))
-    return F.expr(f"{(EARTH_RADIUS_M / 1000) ** 2}D * {steradians}")
+    steradians = _shell_less_holes_sql(f"abs({along_ring_sql('ring', _SPHERICAL_AREA)})")
+    return F.expr(f"{(EARTH_RADIUS_M / 1000) ** 2}D * {sum_sql(f'{geom}.polygons', 'rings', steradians)}")
+
+
+def length_sql(path: str) -> str:
+    return along_ring_sql(path, "hypot({b}.x - {a}.x, {b}.y - {a}.y)")
 
 
 def perimeter(geom: str = "geom") -> Column:
-    length = along_ring_sql("ring", "hypot({b}.x - {a}.x, {b}.y - {a}.y)")
-    return F.expr(sum_sql(f"flatten({geom}.polygons)", "ring", length))
+    return F.expr(sum_sql(f"flatten({geom}.polygons)", "ring", length_sql("ring")))
 
 
 def line_length(geom: str = "geom") -> Column:
-    return F.expr(sum_sql(f"{geom}.lines", "line", along_ring_sql("line", "hypot({b}.x - {a}.x, {b}.y - {a}.y)")))
+    return F.expr(sum_sql(f"{geom}.lines", "line", length_sql("line")))
 
 
 def polygon_count(geom: str = "geom", min_area: float = 0.0) -> Column:
-    return F.expr(f"array_size(filter({geom}.polygons, rings -> {polygon_area_sql('rings')} >= {min_area}D))")
+    return F.expr(f"array_size(filter({geom}.polygons, rings -> {_POLYGON_AREA} >= {min_area}D))")
 
 
 def hole_count(geom: str = "geom", min_area: float = 0.0) -> Column:
     """Inner rings of at least ``min_area``, in polygons of at least that area."""
-    pieces = f"filter({geom}.polygons, rings -> {polygon_area_sql('rings')} >= {min_area}D)"
-    holes = f"filter(rings, (ring, place) -> place > 0 AND {ring_area_sql('ring')} >= {min_area}D)"
+    pieces = f"filter({geom}.polygons, rings -> {_POLYGON_AREA} >= {min_area}D)"
+    holes = f"filter(rings, (ring, place) -> place > 0 AND {_RING_AREA} >= {min_area}D)"
     return F.expr(f"array_size(flatten(transform({pieces}, rings -> {holes})))")
 
 
 def largest_polygon(geom: str = "geom") -> Column:
     """The ``area`` and ``rings`` of the largest polygon, or null without one."""
-    measured = f"named_struct('area', {polygon_area_sql('rings')}, 'rings', rings)"
+    measured = f"named_struct('area', {_POLYGON_AREA}, 'rings', rings)"
     return F.expr(f"array_max(transform({geom}.polygons, rings -> {measured}))")
 
 
@@ -162,8 +167,8 @@ def centroid(axis: str, geom: str = "geom") -> Column:
     triangle = "(({a}.x - {o}.x) * ({b}.y - {o}.y) - ({a}.y - {o}.y) * ({b}.x - {o}.x)) / 2"
     corners = " + ".join(f"({{{corner}}}.{axis} - {origin})" for corner in "oab")
     moment = along_ring_sql("ring", f"{triangle} * ({corners}) / 3")
-    signed = f"transform(rings, (ring, place) -> IF(place = 0, 1, -1) * sign({along_ring_sql('ring', triangle)}) * {moment})"
-    moments = sum_sql(f"{geom}.polygons", "rings", sum_sql(signed, "signed", "signed"))
+    unsigned = f"sign({along_ring_sql('ring', triangle)}) * {moment}"
+    moments = sum_sql(f"{geom}.polygons", "rings", _shell_less_holes_sql(unsigned))
     return F.expr(origin) + F.expr(moments) / area(geom)
 
 
@@ -177,4 +182,4 @@ def distance_to_side_sql(x: str, y: str, a: str, b: str) -> str:
     """The distance from a position to the segment between the vertices ``a`` and ``b``."""
     dx, dy, px, py = f"({b}.x - {a}.x)", f"({b}.y - {a}.y)", f"({x} - {a}.x)", f"({y} - {a}.y)"
     share = f"greatest(0D, least(1D, ({px} * {dx} + {py} * {dy}) / greatest({dx} * {dx} + {dy} * {dy}, 1E-300)))"
-    return f"hypot({px} - {share} * {dx}, {py} - {share} * {dy})"
+    return f"sqrt(pow({px} - {share} * {dx}, 2) + pow({py} - {share} * {dy}, 2))"

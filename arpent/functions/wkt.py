@@ -125,4 +125,6 @@ def fill_layout_sql(geom: str, layout: str, vertex: str, point: str, sequence: s
 def to_wkt(geom: str = "geom", decimals: int | None = None) -> Column:
     """WKT in capitals, without needless spaces or exponents, unrounded unless ``decimals`` is given."""
     bracketed = "'(' || {} || ')'"
-    return F.expr(fill_layout_sql(geom, f"upper({layout_sql(geom)})", "{} || ' ' || {}", bracketed, bracketed, decimals))
+    return F.expr(
+        fill_layout_sql(geom, f"upper({layout_sql(geom)})", "{} || ' ' || {}", bracketed, bracketed, decimals)
+    )

@@ -70,6 +70,8 @@ def kmeans_centres(groups: pa.Array, counts: pa.Array) -> pa.Array:
     points, sizes = unnest(groups)
     x, y, weight = numbers(points, "x", "y", "weight")
     ends = offsets(sizes)
-    found = [_kmeans(x[a:b] + 1j * y[a:b], weight[a:b], count) for a, b, count in zip(ends, ends[1:], counts.to_pylist())]
+    found = [
+        _kmeans(x[a:b] + 1j * y[a:b], weight[a:b], count) for a, b, count in zip(ends, ends[1:], counts.to_pylist())
+    ]
     centres = np.concatenate(found)
     return nest(structs(x=centres.real, y=centres.imag), [len(group) for group in found])

@@ -56,7 +56,11 @@ def _in_reach(seekers: np.ndarray, blocks: np.ndarray, members: _Members, positi
 def _any_in_reach(these: np.ndarray, those: np.ndarray) -> bool:
     """Compares two full cells, starting with the points nearest to the other cell's box."""
     for _ in range(2):
-        gap = abs(these - these.real.clip(those.real.min(), those.real.max()) - 1j * these.imag.clip(those.imag.min(), those.imag.max()))
+        gap = abs(
+            these - these.real.clip(those.real.min(), those.real.max()) - 1j * these.imag.clip(
+                those.imag.min(), those.imag.max()
+            )
+        )
         these, those = those, these[np.argsort(gap)[: np.count_nonzero(gap <= 1)]]
         if not len(those):
             return False

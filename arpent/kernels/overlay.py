@@ -12,12 +12,11 @@ from arpent.kernels.paths import Paths, join_paths, nest, null_where, read_paths
 _SHAPES_PER_PASS = 16
 
 
-def _loose_lines(faces: Faces, is_line: np.ndarray, covered: np.ndarray) -> Paths:
-    """Line segments with no covered face on either side, once each, joined up in their written order."""
+def _loose_lines(faces: Faces, is_line: np.ndarray, is_free: np.ndarray) -> Paths:
+    """The line segments on free edges, once each, joined up in their written order."""
     segments, edge = faces.segments, faces.edge_of_segment
-    free_edge = ~covered[faces.face_of_side].reshape(-1, 2).any(axis=1)
     chosen = np.flatnonzero(is_line & (edge >= 0))
-    chosen = chosen[free_edge[edge[chosen]]]
+    chosen = chosen[is_free[edge[chosen]]]
     chosen = np.sort(chosen[distinct(edge[chosen])[0]])
     tail, head = segments.tail[chosen], segments.head[chosen]
     starts = run_starts(segments.source[chosen]) | (tail != np.roll(head, 1))
@@ -25,10 +24,14 @@ def _loose_lines(faces: Faces, is_line: np.ndarray, covered: np.ndarray) -> Path
     return Paths(faces.x[vertex], faces.y[vertex], run_sizes(starts) + 1, faces.job[tail[starts]])
 
 
-def _loose_points(faces: Faces, is_line: np.ndarray, shape_of_ring: np.ndarray) -> Paths:
+def _loose_points(faces: Faces, is_line: np.ndarray, is_free: np.ndarray, shape_of_ring: np.ndarray) -> Paths:
+    """The points, which are lines of no length here, that lie on no line, border or region."""
+    drawn = ~is_free
+    drawn[faces.edge_of_segment[is_line & (faces.edge_of_segment >= 0)]] = True
     vertex = np.unique(faces.segments.tail[is_line])
-    vertex = vertex[faces.degree[vertex] == 0]
-    vertex = np.delete(vertex, faces.cover(shape_of_ring, vertex)[0])
+    vertex = vertex[~np.isin(vertex, faces.origin.reshape(-1, 2)[drawn])]
+    lone = vertex[faces.degree[vertex] == 0]
+    vertex = np.setdiff1d(vertex, lone[faces.cover(shape_of_ring, lone)[0]])
     return Paths(faces.x[vertex], faces.y[vertex], np.ones_like(vertex), faces.job[vertex])
 
 
@@ -48,7 +51,8 @@ def _combine(geoms: pa.Array, job: np.ndarray, jobs: int, is_mask: np.ndarray) -
     owner[face[is_mask[shape]]] = -1
     outline, is_shell, _ = faces.outline(owner)
     is_line = faces.segments.source >= len(rings.sizes)
-    lines, points = _loose_lines(faces, is_line, covered), _loose_points(faces, is_line, rings.owner)
+    is_free = ~covered[faces.face_of_side].reshape(-1, 2).any(axis=1)
+    lines, points = _loose_lines(faces, is_line, is_free), _loose_points(faces, is_line, is_free, rings.owner)
     return write_geometry(jobs, outline, is_shell, lines, points)
 
 

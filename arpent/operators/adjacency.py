@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from arpent.functions.geometry import sides
 from arpent.kernels.noding import SNAP_DISTANCE
 from arpent.operators.labeling import winners
-from arpent.operators.partitioning import attach
 from arpent.storage import materialize
 
 MIN_SHARED_LENGTH = 1e-6
@@ -14,6 +13,8 @@ ON_LINE = 4 * SNAP_DISTANCE
 
 _STRIP = 2.0**-8
 _SPOT = 2.0**-18
+# An odd fraction, because real vertices favour round numbers.
+_MARK = 0.382
 
 
 def border_sides(shapes: DataFrame, key: str) -> DataFrame:
@@ -30,10 +31,8 @@ def along_sql(side: str, vertex: str) -> str:
 
 def _in_line_sql(side: str, other: str) -> str:
     dx, dy = f"({side}.b.x - {side}.a.x)", f"({side}.b.y - {side}.a.y)"
-    return " AND ".join(
-        f"abs({dx} * ({other}.{end}.y - {side}.a.y) - {dy} * ({other}.{end}.x - {side}.a.x)) <= {ON_LINE}D * {side}.length"
-        for end in "ab"
-    )
+    turns = (f"{dx} * ({other}.{end}.y - {side}.a.y) - {dy} * ({other}.{end}.x - {side}.a.x)" for end in "ab")
+    return " AND ".join(f"abs({turn}) <= {ON_LINE}D * {side}.length" for turn in turns)
 
 
 def _by_line(edges: DataFrame) -> DataFrame:
@@ -46,9 +45,9 @@ def _by_line(edges: DataFrame) -> DataFrame:
     views = ", ".join(f"'{u}', a.{u}, a.{v}, b.{u} - a.{u}, b.{v} - a.{v}" for u, v in ("xy", "yx"))
     view = f"stack(2, {views}) AS (axis, u, v, du, dv)"
     strips = f"sequence(floor(least(u, u + du) / {_STRIP}D), floor(greatest(u, u + du) / {_STRIP}D))"
-    passes = f"v + ((strip + 0.382D) * {_STRIP}D - u) * dv / du"
+    passes = f"v + ((strip + {_MARK}D) * {_STRIP}D - u) * dv / du"
     doubt = f"{4 * ON_LINE}D * (1 + {_STRIP}D / abs(du))"
-    spots = ", ".join(f"floor(({passes} {sign} {doubt}) / {_SPOT}D + 0.382D)" for sign in "-+")
+    spots = ", ".join(f"floor(({passes} {sign} {doubt}) / {_SPOT}D + {_MARK}D)" for sign in "-+")
     return (
         edges.selectExpr(item, view)
         .where(f"abs(du) > {ON_LINE / 2}D AND abs(du) >= abs(dv) - {4 * ON_LINE}D")
@@ -100,7 +99,9 @@ def spread_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
         wave += 1
         offers = arrows.join(givers.selectExpr("node AS giver", "label"), "giver")
         votes = offers.groupBy("node", "label").agg(F.expr("count(*) AS votes"))
-        elected = winners(votes, ["node"], label="label").selectExpr("node", f"struct(label, {wave} AS wave, votes) AS won")
+        elected = winners(votes, ["node"], label="label").selectExpr(
+            "node", f"struct(label, {wave} AS wave, votes) AS won"
+        )
         updated = state.join(elected, "node", "left").selectExpr(
             "node", "IF(label IS NULL, won, struct(label, wave, votes)) AS outcome"
         )

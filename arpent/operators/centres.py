@@ -34,12 +34,16 @@ def _summaries(points: DataFrame, poles: DataFrame, key: str, spokes: int) -> Da
     ring = f"floor(ln(greatest(hypot(lon - pole.x, lat - pole.y), 1E-15)) / {step})"
     spoke = f"floor(atan2(lat - pole.y, lon - pole.x) / {step})"
     centroid = "struct(pole.x + avg(lon - pole.x) AS x, pole.y + avg(lat - pole.y) AS y, double(count(*)) AS weight)"
-    cells = attach(points, poles, [key]).groupBy(key, "pole", F.expr(ring), F.expr(spoke)).agg(F.expr(f"{centroid} AS cell"))
+    cells = (
+        attach(points, poles, [key])
+        .groupBy(key, "pole", F.expr(ring), F.expr(spoke))
+        .agg(F.expr(f"{centroid} AS cell"))
+    )
     return spread_by(cells, [key]).groupBy(key).agg(F.expr("sort_array(collect_list(cell)) AS cells"))
 
 
 def geometric_medians(points: DataFrame, key: str, tolerance: float = 0.001, spokes: int = SPOKES) -> DataFrame:
-    """Per key, the position (``lon``, ``lat``) whose ``mean_distance`` to its ``points`` is least, within ``tolerance``.
+    """Per key, the ``lon`` and ``lat`` whose ``mean_distance`` to its ``points`` is least, within ``tolerance``.
 
     Replacing positions by their centroid never lengthens their mean distance to any point, so the summary's
     optimum is a floor under the true one and certifies the result.
@@ -48,7 +52,7 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float = 0.001, spo
     poles = _middles(points, key)
     solve = kernel_column(centres.geometric_medians, "struct<x:double,y:double,floor:double>", "cells")
     for attempt in range(_MAX_PASSES):
-        medians = _summaries(points, poles, key, spokes * (attempt + 1)).select(key, solve.alias("pole"))
+        medians = materialize(_summaries(points, poles, key, spokes * (attempt + 1)).select(key, solve.alias("pole")))
         measured = materialize(
             attach(points, medians, [key])
             .groupBy(key, "pole")
@@ -97,7 +101,11 @@ def kmeans_sectors(
             F.expr("max_by(straggler, error) AS straggler"),
         )
         stepped = materialize(models.join(means, key))
-        moved = _assign(points, stepped.selectExpr(key, "means AS centres"), key).groupBy(key).agg(F.expr("sum(cost) AS moved"))
+        moved = (
+            _assign(points, stepped.selectExpr(key, "means AS centres"), key)
+            .groupBy(key)
+            .agg(F.expr("sum(cost) AS moved"))
+        )
         settled = f"size(means) = sectors AND (sectors = 1 OR moved >= {1 - tolerance / 2}D * error) AS settled"
         judged = materialize(stepped.join(moved, key).selectExpr("*", settled))
         finished.append(judged.where("settled").select(key, "sectors", "centres", "means"))

@@ -93,9 +93,12 @@ def _cell_links(cores: DataFrame, pairs: DataFrame, groups: list[str], radius: s
     hard = pairs.where(f"NOT sure AND small.points > {leaf_items}")
     if not hard.isEmpty():
         boxes, members = Pyramid(cores.drop("cell"), _cell_side_sql(radius), groups, leaf_items=leaf_items).search(
-            facing(hard), lambda met: met.where(f"nearest <= {radius}").selectExpr("*", f"sampled <= {radius} AS settled")
+            facing(hard), radius, settled=f"sampled <= {radius}"
         )
-        links += [boxes.where("settled"), attach(boxes.where("NOT settled"), members, [*groups, "depth", "cell"]).where(in_reach)]
+        links += [
+            boxes.where("settled"),
+            attach(boxes.where("NOT settled"), members, [*groups, "depth", "cell"]).where(in_reach),
+        ]
     return union_all(found.selectExpr(*groups, "source", "target") for found in links).distinct()
 
 
@@ -130,7 +133,9 @@ def _cluster_by_joins(
     return members.unionByName(attach(others, lowest, [*groups, "a"], "left")).select("_row", "is_core", "cid")
 
 
-def _cluster_in_tasks(points: DataFrame, keys: list[str], separate_by: list[str], radius: str, min_points: str) -> DataFrame:
+def _cluster_in_tasks(
+    points: DataFrame, keys: list[str], separate_by: list[str], radius: str, min_points: str
+) -> DataFrame:
     space = ", ".join(separate_by) or "0"
     member = f"struct(struct({space}) AS rank, struct(xxhash64({space}) AS space, a.x, a.y) AS point, _row)"
     roles = kernel_column(

@@ -77,10 +77,10 @@ def _cells(shapes: DataFrame, key: str, margin: float) -> DataFrame:
 
 
 def _plots(shapes: DataFrame, key: str, margin: float) -> DataFrame:
-    """Each plot's ``_sides``, pointing north, and the heights (``_flips``) where the parity east of it changes.
+    """Each plot's ``_sides``, pointing north, and what the sides wholly east of it add to the parity.
 
-    Sides wholly east of a plot change the parity at each of their ends. Within the plot's band these ends cancel in
-    pairs, except where they join one of the plot's own sides; ends below the band only need counting.
+    Those change the parity at the height of each of their ends. Ends below the plot's band only need counting
+    (``_odd_beyond``). Ends within it cancel in pairs, except where they join one of the plot's sides (its ``flip``).
     """
 
     def slab(value: str, sign: str, size: str) -> str:
@@ -89,8 +89,8 @@ def _plots(shapes: DataFrame, key: str, margin: float) -> DataFrame:
     bands = f"sequence({slab('a.y', '-', '_height')}, {slab('b.y', '+', '_height')})"
     first, last = slab("least(a.x, b.x)", "-", "_width"), slab("greatest(a.x, b.x)", "+", "_width")
     ends_below = "int(floor(a.y / _height) < band) + int(floor(b.y / _height) < band)"
-    ends_beyond = (
-        f"collect_list(IF({slab(f'{end}.x', '-', '_width')} > place AND floor({end}.y / _height) = band, {end}.y, NULL))"
+    joints = " ".join(
+        f"WHEN {slab(f'{end}.x', '-', '_width')} > place AND floor({end}.y / _height) = band THEN {end}.y"
         for end in "ab"
     )
     westwards = f"OVER (PARTITION BY {key}, band ORDER BY place DESC)"
@@ -102,19 +102,17 @@ def _plots(shapes: DataFrame, key: str, margin: float) -> DataFrame:
         .selectExpr("*", f"explode(sequence({first}, {last})) AS place")
         .groupBy(key, "band", "place")
         .agg(
-            F.expr("collect_list(struct(a, b)) AS sides"),
-            F.expr(f"{' || '.join(ends_beyond)} AS flips"),
+            F.expr(f"collect_list(struct(a, b, CASE {joints} ELSE double('Infinity') END AS flip)) AS sides"),
             F.expr(f"sum(IF(place = {first}, {ends_below}, 0)) AS below"),
         )
         .selectExpr("*", f"sum(below) {westwards} AS passed", f"lead(place) {westwards} AS neighbour")
     )
     # An odd count means that the empty plots up to the western neighbour lie inside the shape.
     filled = walled.selectExpr("*", "explode(sequence(IF(passed % 2 = 1, neighbour + 1, place), place)) AS plot")
-    always = "int((passed - IF(plot = place, below, 0)) % 2)"
     return filled.selectExpr(
         f"struct({key}, band, plot) AS _plot",
         "IF(plot = place, sides, array()) AS _sides",
-        f"IF(plot = place, flips, array()) || array_repeat(double('-Infinity'), {always}) AS _flips",
+        "(passed - IF(plot = place, below, 0)) % 2 = 1 AS _odd_beyond",
     )
 
 
@@ -158,8 +156,8 @@ def points_in_polygons(
         .join(index.plots.hint(index.join_strategy), "_plot")
     )
     turn = f"(_s.b.x - _s.a.x) * ({y} - _s.a.y) - (_s.b.y - _s.a.y) * ({x} - _s.a.x)"
-    beyond = f"aggregate(_flips, false, (_odd, _flip) -> _odd != (_flip <= {y}))"
-    enclosed = f"aggregate(_sides, {beyond}, (_odd, _s) -> _odd != (_s.a.y <= {y} AND {y} < _s.b.y AND {turn} > 0))"
+    crosses = f"(_s.a.y <= {y} AND {y} < _s.b.y AND {turn} > 0)"
+    enclosed = f"aggregate(_sides, _odd_beyond, (_odd, _s) -> _odd != ({crosses} != (_s.flip <= {y})))"
     if index.margin:
         touches = f"{distance_to_side_sql(x, y, '_s.a', '_s.b')} <= {margin}"
     else:

@@ -35,7 +35,9 @@ def cut_into_tiles(shapes: DataFrame, size: float = TILE_SIZE, capacity: int = T
     finished, crowded = [], shapes.where(has_polygons())
     while crowded is not None:
         pieces = materialize(cut_by_grid(crowded.selectExpr(*shapes.columns, f"{size}D AS tile_size")))
-        calm, crowded = split_crowded(pieces, TILE, capacity, inner_vertices) if size > _SMALLEST_TILE else (pieces, None)
+        calm, crowded = (
+            split_crowded(pieces, TILE, capacity, inner_vertices) if size > _SMALLEST_TILE else (pieces, None)
+        )
         finished.append(calm)
         size /= 4
     return union_all(finished)
@@ -86,7 +88,9 @@ def enclosed_gaps(shapes: DataFrame, size: float = TILE_SIZE, capacity: int = TI
         slabs = f"sequence(floor(array_min(ring.{axis}) / {size}D), floor(array_max(ring.{axis}) / {size}D))"
         rings = rings.selectExpr("*", f"explode({slabs}) AS tile_{axis}")
     inner = materialize(_spanned_tiles(rings.select("tile_x", "tile_y").distinct()))
-    steps = ", ".join(f"struct(tile_x + {dx} AS tile_x, tile_y + {dy} AS tile_y)" for dx, dy in ((1, 0), (-1, 0), (0, 1), (0, -1)))
+    steps = ", ".join(
+        f"struct(tile_x + {dx} AS tile_x, tile_y + {dy} AS tile_y)" for dx, dy in ((1, 0), (-1, 0), (0, 1), (0, -1))
+    )
     outer = inner.selectExpr(f"inline(array({steps}))").distinct().join(inner, ["tile_x", "tile_y"], "left_anti")
     ground, outside = (
         tiles.selectExpr("*", f"{size}D AS tile_size").withColumn("geom", tile_shape()) for tiles in (inner, outer)
@@ -141,5 +145,7 @@ def crosswalk(first: DataFrame, first_key: str, second: DataFrame, second_key: s
         shapes.where(f"{key} IS NOT NULL").selectExpr(f"struct({layer} AS layer, {key} AS key) AS owner", "geom")
         for layer, (shapes, key) in enumerate(((first, first_key), (second, second_key)))
     )
-    pairs = _pair_areas(ground_by_owners(owned), *(f"filter(owners, owner -> owner.layer = {layer})" for layer in (0, 1)))
+    pairs = _pair_areas(
+        ground_by_owners(owned), *(f"filter(owners, owner -> owner.layer = {layer})" for layer in (0, 1))
+    )
     return pairs.withColumns({"a": F.expr("a.key"), "b": F.expr("b.key")})

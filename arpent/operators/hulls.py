@@ -72,21 +72,19 @@ def _exposed(points: DataFrame, keys: Sequence[str], ratio: float, capacity: int
     out, except for one in each cell of the coarsest grid, which stops their absence from opening new large circles.
     """
     longest = "array_max(transform(corners, (p, i) -> hypot(p.x - get(corners, i + 1).x, p.y - get(corners, i + 1).y)))"
-    counts = points.groupBy(*keys).count()
-    grids = (
-        attach(convex_hulls(points, keys, capacity), counts, keys)
+    refinements = f"int(greatest(0, least({_MAX_REFINEMENTS}, 2 + ceil(log2(pitch / sqrt(area / count))))))"
+    outlines = materialize(
+        attach(convex_hulls(points, keys, capacity), points.groupBy(*keys).count(), keys)
         .select(*keys, "count", area().alias("area"), F.expr(f"{vertices_sql()} AS corners"))
-        .selectExpr(*keys, "sqrt(area / count) AS spacing", f"{ratio}D * {longest} / 13 AS pitch")
-        .where("pitch > 1E-10")
-        .selectExpr(
-            *keys,
-            "pitch",
-            f"int(greatest(0, least({_MAX_REFINEMENTS}, 2 + ceil(log2(try_divide(pitch, spacing)))))) AS finest",
-        )
+        .selectExpr("*", f"{ratio}D * {longest} / 13 AS pitch")
+    )
+    line_ends = outlines.where("area = 0").selectExpr(*keys, "inline(corners) AS (lon, lat)")
+    grids = outlines.where("area > 0").selectExpr(
+        *keys, "IF(pitch > 1E-10, pitch, NULL) AS pitch", f"{refinements} AS finest"
     )
     fine = [f"floor({value} / pitch * pow(2, finest)) AS {axis}" for value, axis in (("lon", "i"), ("lat", "j"))]
-    gridded = materialize(attach(points, grids, keys, "left").selectExpr(*keys, "lon", "lat", "finest", *fine))
-    placed = gridded.where("finest IS NOT NULL")
+    gridded = materialize(attach(points, grids, keys).selectExpr(*keys, "lon", "lat", "finest", *fine))
+    placed = gridded.where("i IS NOT NULL")
 
     cell = [*keys, "shift", "u", "v"]
     ancestors = (
@@ -102,7 +100,7 @@ def _exposed(points: DataFrame, keys: Sequence[str], ratio: float, capacity: int
 
     coarsest = placed.groupBy(*keys, F.expr("shiftright(i, finest)"), F.expr("shiftright(j, finest)"))
     delegates = coarsest.agg(F.expr("min(struct(lon, lat)) AS first")).selectExpr(*keys, "first.*")
-    kept = [attach(placed, buried, [*keys, "i", "j"], "left_anti"), delegates, gridded.where("finest IS NULL")]
+    kept = [attach(placed, buried, [*keys, "i", "j"], "left_anti"), delegates, line_ends, gridded.where("i IS NULL")]
     return union_all(part.select(*keys, "lon", "lat") for part in kept)
 
 
@@ -123,7 +121,9 @@ def concave_hulls(
         crowded = materialize(crowded.drop("group_size").distinct())
         gaps = kth_neighbour_distances(crowded, keys, 1, "lon", "lat")
         closest = gaps.groupBy(*keys).agg(F.expr("min(distance) AS closest"))
-        groups = groups.unionByName(attach(_listed(_exposed(crowded, keys, min(ratios), capacity), keys), closest, keys))
+        groups = groups.unionByName(
+            attach(_listed(_exposed(crowded, keys, min(ratios), capacity), keys), closest, keys)
+        )
     hulls = kernel_column(delaunay.concave_hulls, f"array<{SHAPE}>", "members", "closest", ratios=list(ratios))
     by_ratio = f"inline(arrays_zip(array({', '.join(f'{ratio}D' for ratio in ratios)}), hulls)) AS (ratio, geom)"
     return groups.withColumn("hulls", hulls).selectExpr(*keys, by_ratio)

@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.binding import once
-from arpent.functions.geometry import area, box_sql, fingerprint, has_polygons, largest_polygon, vertex_count, vertices_sql
+from arpent.functions.geometry import (
+    area,
+    box_sql,
+    fingerprint,
+    has_polygons,
+    largest_polygon,
+    vertex_count,
+    vertices_sql,
+)
 from arpent.kernels import clipping, overlay
 from arpent.kernels.columns import SHAPE, kernel_column
 from arpent.operators.box_join import box_join
@@ -40,7 +48,9 @@ def with_region_area(df: DataFrame, name: str = "area") -> DataFrame:
 def with_label_point(df: DataFrame) -> DataFrame:
     """Adds ``label_point``, strictly inside the largest polygon of each shape. All shapes must have an area."""
     label_point = kernel_column(overlay.interior_points, XY.simpleString(), "_rings")
-    return df.withColumn("_rings", once(largest_polygon()["rings"])).withColumn("label_point", label_point).drop("_rings")
+    return df.withColumn(
+        "_rings", once(largest_polygon()["rings"])
+    ).withColumn("label_point", label_point).drop("_rings")
 
 
 def union_of(shapes: Column | str) -> Column:
@@ -108,7 +118,9 @@ def _mask_pieces(masks: DataFrame, limit: int) -> DataFrame:
 
 
 def _ring_boxes(shapes: DataFrame, key: str) -> DataFrame:
-    return shapes.selectExpr(key, "explode(flatten(geom.polygons)) AS ring").selectExpr(key, f"{box_sql('ring')} AS box")
+    return shapes.selectExpr(key, "explode(flatten(geom.polygons)) AS ring").selectExpr(
+        key, f"{box_sql('ring')} AS box"
+    )
 
 
 def erase(targets: DataFrame, masks: DataFrame, fan_in: int = FAN_IN, mask_vertices: int = MASK_VERTICES) -> DataFrame:

@@ -28,8 +28,10 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def spread_by(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Shuffle on ``keys``, or evenly, into partitions that adaptive execution, which weighs only bytes, will not merge."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Shuffle on ``keys``, or evenly, for costly work: adaptive execution weighs only bytes and would merge it."""
+    spark = df.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return df.repartition(int(partitions), *keys)
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,7 +58,9 @@ def split_crowded(
 def with_blocks(df: DataFrame, keys: Sequence[str], x: str, y: str, size: int) -> DataFrame:
     """Adds ``block``, which divides each group into sets of at most ``size`` rows that lie close together."""
     extents = df.groupBy(*keys).agg(
-        F.expr(f"struct(min({x}) AS x, min({y}) AS y, greatest(max({x}) - min({x}), max({y}) - min({y}), 1E-9) AS span)")
+        F.expr(
+            f"struct(min({x}) AS x, min({y}) AS y, greatest(max({x}) - min({x}), max({y}) - min({y}), 1E-9) AS span)"
+        )
         .alias("_extent")
     )
     # Reading binary digits as base 4 spaces them out, so that the two axes interleave into a Z-order value.

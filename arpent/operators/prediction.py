@@ -56,6 +56,10 @@ class GridVoteModel:
         inputs = ["lon", "lat", self.area]
         cells = _in_cells(rows.select(inputs).distinct(), self.area)
         # Whole numbers add up the same in any order, which keeps ties, and so predictions, reproducible.
-        votes = attach(cells, self.shares, ["cell"]).groupBy(*inputs, "label").agg(F.expr("sum(bigint(1E9 * weight * share)) AS votes"))
+        votes = (
+            attach(cells, self.shares, ["cell"])
+            .groupBy(*inputs, "label")
+            .agg(F.expr("sum(bigint(1E9 * weight * share)) AS votes"))
+        )
         elected = winners(votes, inputs, label="label").selectExpr(*inputs, f"label AS {column}")
         return attach(rows, elected, inputs, "left").withColumn(column, F.coalesce(column, F.lit(self.commonest)))

@@ -94,18 +94,23 @@ def projection_constants(definitions: DataFrame) -> DataFrame:
     for name, rows in _SERIES.items():
         terms = (" + ".join(f"{c}D * pow(n, {power})" for power, c in enumerate(row, 1) if c) for row in rows)
         steps[name] = f"array({', '.join(terms)})"
-    girth = [f"(cos(radians({lat})) / sqrt(1 - pow(e * sin(radians({lat})), 2)))" for lat in ("parallel_1", "parallel_2")]
-    origin, first, second = (_isometric_sql(lat, "e") for lat in ("origin_lat", "parallel_1", "parallel_2"))
+    for name, lat in (("0", "origin_lat"), ("1", "parallel_1"), ("2", "parallel_2")):
+        steps[f"psi{name}"] = _isometric_sql(lat, "e")
+        steps[f"m{name}"] = f"cos(radians({lat})) / sqrt(1 - pow(e * sin(radians({lat})), 2))"
     steps |= {
-        "cone": f"IF(parallel_1 = parallel_2, sin(radians(parallel_1)), ln({girth[0]} / {girth[1]}) / ({second} - {first}))",
-        "scale": f"""scale_factor * semi_major_axis
-            * IF(conic, try_divide({girth[0]} * exp(cone * {first}), cone), (1 + n * n / 4 + pow(n, 4) / 64) / (1 + n))""",
-        "chi": f"atan(sinh({origin}))",
-        "y0": f"false_northing + scale * IF(conic, exp(-cone * {origin}), -chi - {_series_sql('to_plane', 'sin({k} * chi)')})",
+        "cone": "IF(parallel_1 = parallel_2, sin(radians(parallel_1)), ln(m1 / m2) / (psi2 - psi1))",
+        "unit": "IF(conic, try_divide(m1 * exp(cone * psi1), cone), (1 + n * n / 4 + pow(n, 4) / 64) / (1 + n))",
+        "scale": "scale_factor * semi_major_axis * unit",
+        "xi0": f"atan(sinh(psi0)) + {_series_sql('to_plane', 'sin({k} * atan(sinh(psi0)))')}",
+        "y0": "false_northing + scale * IF(conic, exp(-cone * psi0), -xi0)",
     }
-    usable = "projection = 'transverse_mercator' OR projection = 'lambert_conformal_conic' AND parallel_1 + parallel_2 != 0"
     constants = f"struct(conic, e, cone, scale, origin_lon, false_easting AS x0, y0, {', '.join(_SERIES)})"
-    return _with_steps(definitions.where(usable), steps).groupBy("srid").agg(F.expr(f"min_by({constants}, crs_name) AS _crs"))
+    return (
+        _with_steps(definitions.coalesce(1), steps)
+        .where("projection = 'transverse_mercator' OR conic AND parallel_1 + parallel_2 != 0")
+        .groupBy("srid")
+        .agg(F.expr(f"min_by({constants}, crs_name) AS _crs"))
+    )
 
 
 def attach_srid(
@@ -113,7 +118,7 @@ def attach_srid(
 ) -> DataFrame:
     """Adds the ``srid`` of each row's region. Region codes must match exactly unless ``ignore_padding`` is set."""
     spelling = unpadded if ignore_padding else F.expr
-    srids = lookup.groupBy(spelling("region_code").alias("_region")).agg(F.expr("min(srid) AS srid"))
+    srids = lookup.coalesce(1).groupBy(spelling("region_code").alias("_region")).agg(F.expr("min(srid) AS srid"))
     joined = df.withColumn("_region", spelling(region)).join(srids, "_region", "left")
     return joined.selectExpr(*df.columns, f"coalesce(srid, {default}) AS srid")
 
@@ -151,7 +156,9 @@ def _degrees(easting: str, northing: str) -> tuple[dict[str, str], str, str]:
     return steps, lon, f"degrees(_chi + {_series_sql('_crs.to_latitude', 'sin({k} * _chi)')})"
 
 
-def unproject_points(df: DataFrame, definitions: DataFrame, easting: str, northing: str, lon: str, lat: str) -> DataFrame:
+def unproject_points(
+    df: DataFrame, definitions: DataFrame, easting: str, northing: str, lon: str, lat: str
+) -> DataFrame:
     """Adds the columns ``lon`` and ``lat`` from metres in each row's ``srid``; null where that is undefined."""
     steps, longitude, latitude = _degrees(easting, northing)
     stepped = _with_steps(df.join(projection_constants(definitions), "srid", "left"), steps)
@@ -170,4 +177,6 @@ def shapes_to_wgs84(df: DataFrame, definitions: DataFrame) -> DataFrame:
         layout="geom.layout",
     )
     converted = once(F.expr(f"IF(geom IS NULL OR _crs IS NULL, NULL, {shape})"))
-    return df.join(projection_constants(definitions), "srid", "left").withColumn("geom", converted).selectExpr(*df.columns)
+    return df.join(
+        projection_constants(definitions), "srid", "left"
+    ).withColumn("geom", converted).selectExpr(*df.columns)

@@ -40,7 +40,8 @@ def labels_within_radius(
         probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
     boxes, members = Pyramid(items, f"2 * {reach}", axes="xyz", leaf_items=leaf_items).search(
         probes.selectExpr("lon", "lat", "at", "struct(x, y, z) AS cell"),
-        lambda met: met.where(f"nearest <= {reach}").selectExpr("*", f"farthest <= {reach} AND _items > 1 AS settled"),
+        reach,
+        settled=f"farthest <= {reach}",
     )
     totals = members.groupBy("depth", "cell", label).agg(F.expr("sum(points) AS points"))
     whole = attach(boxes.where("settled"), totals, ["depth", "cell"])
@@ -58,7 +59,11 @@ def possibly_isolated(points: DataFrame, label: str, radius_m: float) -> DataFra
     cube = ", ".join(f"floor({_ON_SPHERE}.{axis} / {side}D)" for axis in "xyz")
     return (
         points.groupBy(label, F.expr(f"array({cube})"))
-        .agg(F.expr("min(lon) AS lon"), F.expr("min(lat) AS lat"), F.expr("struct(max(lon) AS lon, max(lat) AS lat) AS far"))
+        .agg(
+            F.expr("min(lon) AS lon"),
+            F.expr("min(lat) AS lat"),
+            F.expr("struct(max(lon) AS lon, max(lat) AS lat) AS far"),
+        )
         .where("lon = far.lon AND lat = far.lat")
         .select(label, "lon", "lat")
     )
@@ -74,18 +79,17 @@ def nearest_shape(
     edges = shapes.selectExpr(key, "explode(flatten(geom.polygons)) AS ring").select(key, sides("ring"))
     quadrants = ", ".join(xy_sql(f"{x}L", f"{y}L") for x in (-1, 0) for y in (-1, 0))
     probes = positions.selectExpr("lon", "lat", f"{xy_sql('lon', 'lat')} AS at", f"explode(array({quadrants})) AS cell")
-
-    def contenders(met: DataFrame, least: str, known: str) -> DataFrame:
-        bound = f"min({known}) OVER (PARTITION BY lon, lat) AS _bound"
-        return met.selectExpr("*", bound).where(f"{least} <= _bound + {tolerance}D")
-
-    boxes, members = Pyramid(edges, "256D", far_end="b", leaf_items=leaf_items).search(
-        probes, lambda met: contenders(met, "nearest", "sampled").selectExpr("*", "false AS settled")
+    pyramid = Pyramid(edges, "256D", far_end="b", leaf_items=leaf_items)
+    boxes, members = pyramid.search(probes, f"{tolerance}D", from_nearest=True)
+    return (
+        attach(boxes, members, ["depth", "cell"])
+        .groupBy("lon", "lat", key)
+        .agg(F.expr(f"min({distance_to_side_sql('lon', 'lat', 'a', 'b')}) AS gap"))
+        .selectExpr("*", "min(gap) OVER (PARTITION BY lon, lat) AS distance")
+        .where(f"gap <= distance + {tolerance}D")
+        .groupBy("lon", "lat")
+        .agg(F.expr(f"min({key}) AS {key}"), F.expr("min(distance) AS distance"))
     )
-    distance = f"{distance_to_side_sql('lon', 'lat', 'a', 'b')}"
-    measured = attach(boxes, members, ["depth", "cell"]).groupBy("lon", "lat", key).agg(F.expr(f"min({distance}) AS gap"))
-    closest = contenders(measured, "gap", "gap").groupBy("lon", "lat")
-    return closest.agg(F.expr(f"min({key}) AS {key}"), F.expr("min(gap) AS distance"))
 
 
 def kth_neighbour_distances(
@@ -100,6 +104,7 @@ def kth_neighbour_distances(
         return kernel_column(neighbours.nearest_distances, "array<array<double>>", F.expr(seekers), others, count=k + 1)
 
     unlimited = "1E12"
+    bounded = f"struct(p.x, p.y, coalesce(get(found, {k}), {unlimited}) AS reach)"
     block = [*keys, "block"]
     blocked = with_blocks(points.selectExpr(*keys, f"{x} AS x", f"{y} AS y"), keys, "x", "y", block_points)
     blocks = materialize(
@@ -107,11 +112,7 @@ def kth_neighbour_distances(
         .groupBy(*block)
         .agg(F.expr(f"sort_array(collect_list(struct(x, y, {unlimited} AS reach))) AS points"))
         .withColumn("own", nearest("points", "points"))
-        .selectExpr(
-            *block,
-            "own",
-            f"zip_with(points, own, (p, found) -> struct(p.x, p.y, coalesce(get(found, {k}), {unlimited}) AS reach)) AS points",
-        )
+        .selectExpr(*block, "own", f"zip_with(points, own, (p, found) -> {bounded}) AS points")
     )
     corners = ", ".join(xy_sql(f"p.x {sign} p.reach", f"p.y {sign} p.reach") for sign in "-+")
     reaches = blocks.selectExpr(*block, f"flatten(transform(points, p -> array({corners}))) AS corners")

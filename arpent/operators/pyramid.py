@@ -4,13 +4,13 @@ Each step joins the probes to the bounding boxes of the occupied sub-cells of th
 Most boxes are then accepted or ruled out whole, so a probe meets single items only in small, undecided boxes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.operators.partitioning import attach, union_all
+from arpent.operators.partitioning import attach, spread_by, union_all
 from arpent.storage import materialize
 
 LEAF_ITEMS = 128
@@ -45,7 +45,8 @@ class Pyramid:
 
     def _boxes(self, depth: int) -> DataFrame:
         def corner(template: str) -> str:
-            return f"struct({', '.join(template.format(axis=axis, b=self.far_end) + f' AS {axis}' for axis in self.axes)})"
+            fields = (f"{template.format(axis=axis, b=self.far_end)} AS {axis}" for axis in self.axes)
+            return f"struct({', '.join(fields)})"
 
         return (
             self.items.groupBy(*self.keys, F.expr(f"{self._cell_sql(depth)} AS child"))
@@ -58,24 +59,36 @@ class Pyramid:
             .selectExpr("*", corner("shiftright(child.{axis}, 3)") + " AS cell")
         )
 
-    def search(self, probes: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-        """Follow probes, each with a position ``at`` and a ``cell`` of depth 0, down to small or settled boxes.
-
-        ``judge`` gets each probe with its ``nearest``, ``farthest`` and ``sampled`` distance to a box, the last
-        being that of one real item. It drops the boxes that do not matter and adds ``settled`` to the others.
-        Returns the probes with their final ``depth`` and ``cell``, and the items with the same two columns.
+    def _meet(self, probes: DataFrame, depth: int) -> DataFrame:
+        nearest = norm_sql([f"greatest(_low.{k} - at.{k}, at.{k} - _high.{k}, 0D)" for k in self.axes])
+        farthest = norm_sql([f"greatest(at.{k} - _low.{k}, _high.{k} - at.{k})" for k in self.axes])
+        sampled = distance_sql("at", "_sample", self.axes)
+        met = attach(probes, self._boxes(depth), [*self.keys, "cell"])
+        return met.selectExpr("*", f"{nearest} AS nearest", f"{farthest} AS farthest", f"{sampled} AS sampled")
+
+    def search(
+        self, probes: DataFrame, reach: str, settled: str = "false", from_nearest: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
+        """Follow probes, each with a position ``at`` and a ``cell`` of depth 0, to the boxes within ``reach``.
+
+        With ``from_nearest``, the reach is added to the distance of the nearest item seen so far. A box is opened
+        until it is small or ``settled``: a condition on the probe's ``farthest`` distance to it, or on its
+        ``sampled`` distance to one real item. Returns the probes with the ``depth`` and ``cell`` of their final
+        boxes, and the items with the same two columns.
         """
-        columns = [name for name in probes.columns if name != "cell"]
-        distances = [
-            norm_sql([f"greatest(_low.{k} - at.{k}, at.{k} - _high.{k}, 0D)" for k in self.axes]) + " AS nearest",
-            norm_sql([f"greatest(at.{k} - _low.{k}, _high.{k} - at.{k})" for k in self.axes]) + " AS farthest",
-            distance_sql("at", "_sample", self.axes) + " AS sampled",
-        ]
+        columns, seeker = [name for name in probes.columns if name != "cell"], [*self.keys, "at"]
         finished = []
         for depth in range(1, _MAX_DEPTH + 1):
-            met = judge(attach(probes, self._boxes(depth), [*self.keys, "cell"]).selectExpr("*", *distances))
-            crowded = f"NOT settled AND _items > {self.leaf_items} AND {depth} < {_MAX_DEPTH} AS crowded"
-            met = materialize(met.selectExpr(*columns, "child AS cell", f"{depth} AS depth", "settled", crowded))
+            if from_nearest:
+                seen = self._meet(probes, depth).groupBy(seeker).agg(F.expr("min(sampled) AS _base"))
+                probes = spread_by(probes.join(seen, seeker))
+            else:
+                probes = probes.selectExpr("*", "0D AS _base")
+            met = self._meet(probes, depth).where(f"nearest <= _base + {reach}")
+            crowded = f"NOT ({settled}) AND _items > {self.leaf_items} AND {depth} < {_MAX_DEPTH} AS crowded"
+            met = materialize(
+                met.selectExpr(*columns, "child AS cell", f"{depth} AS depth", f"{settled} AS settled", crowded)
+            )
             finished.append(met.where("NOT crowded").drop("crowded"))
             probes = met.where("crowded").selectExpr(*columns, "cell")
             if probes.isEmpty():

@@ -8,7 +8,7 @@ border thus get the very same vertices.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions.geometry import box_sql, geometry_sql, sides
+from arpent.functions.geometry import box_sql, geometry_sql, length_sql, sides, xy_sql
 from arpent.kernels import thinning
 from arpent.kernels.columns import kernel_column
 from arpent.operators.adjacency import ON_LINE, along_sql, border_sides, overlapping_sides
@@ -43,7 +43,10 @@ def _arcs(shapes: DataFrame) -> DataFrame:
         "owner", "polygon_no", "posexplode(rings) AS (ring_no, ring)"
     )
     steps = materialize(
-        rings.selectExpr(*_RING, "inline(transform(sequence(1, size(ring) - 1), i -> struct(i, ring[i - 1], ring[i]))) AS (place, a, b)")
+        rings.selectExpr(
+            *_RING,
+            "inline(transform(sequence(1, size(ring) - 1), i -> struct(i, ring[i - 1], ring[i]))) AS (place, a, b)",
+        )
         .join(_stops(shapes), ["a", "b"], "left")
         .selectExpr(*_RING, "place", "a AS start", "array(a) || coalesce(stops, array()) || array(b) AS path")
         .select(*_RING, "place", "start", sides("path"))
@@ -55,13 +58,24 @@ def _arcs(shapes: DataFrame) -> DataFrame:
         .agg(F.expr("count(DISTINCT b) > 2 AS is_junction"))
         .where("is_junction")
     )
-    walks = steps.join(junctions, "a", "left").groupBy(*_RING).agg(F.expr(f"{_in_order('struct(a, is_junction)', 'place, along')} AS walk"))
+    walks = (
+        steps.join(junctions, "a", "left")
+        .groupBy(*_RING)
+        .agg(F.expr(f"{_in_order('struct(a, is_junction)', 'place, along')} AS walk"))
+    )
     junction_places = "filter(transform(walk, (step, i) -> IF(step.is_junction, i + 1, NULL)), i -> i IS NOT NULL)"
     return (
         walks.selectExpr(*_RING, "walk.a AS ring", f"{junction_places} AS cuts")
-        .selectExpr(*_RING, "ring", "IF(size(cuts) > 0, cuts, array(int(array_position(ring, array_min(ring))))) AS cuts")
-        .selectExpr(*_RING, "ring || ring AS twice", "cuts", "slice(cuts, 2, size(cuts)) || array(cuts[0] + size(ring)) AS ends")
-        .selectExpr(*_RING, "posexplode(zip_with(cuts, ends, (i, j) -> transform(sequence(i, j), k -> twice[k - 1]))) AS (place, arc)")
+        .selectExpr(
+            *_RING, "ring", "IF(size(cuts) > 0, cuts, array(int(array_position(ring, array_min(ring))))) AS cuts"
+        )
+        .selectExpr(
+            *_RING, "ring || ring AS twice", "cuts", "slice(cuts, 2, size(cuts)) || array(cuts[0] + size(ring)) AS ends"
+        )
+        .selectExpr(
+            *_RING,
+            "posexplode(zip_with(cuts, ends, (i, j) -> transform(sequence(i, j), k -> twice[k - 1]))) AS (place, arc)",
+        )
         .selectExpr(*_RING, "place", "least(arc, reverse(arc)) AS arc", "reverse(arc) < arc AS flipped")
         .selectExpr("*", "struct(arc[0].x, arc[0].y, arc[1].x AS next_x, arc[1].y AS next_y) AS arc_id")
     )
@@ -72,24 +86,43 @@ def _obstacles(arcs: DataFrame) -> DataFrame:
 
     Of several arcs between the same two junctions, only the shortest may become straight.
     """
-    length = "aggregate(sequence(1, size(arc) - 1), 0D, (sum, i) -> sum + hypot(arc[i].x - arc[i - 1].x, arc[i].y - arc[i - 1].y))"
-    boxed = arcs.selectExpr("owner", "arc_id", f"{box_sql('arc')} AS box", "array(arc[0], element_at(arc, -1)) AS ends", "arc", f"struct({length} AS length, size(arc) AS size, arc_id) AS rank")
+    boxed = arcs.selectExpr(
+        "owner",
+        "arc_id",
+        f"{box_sql('arc')} AS box",
+        "array(arc[0], element_at(arc, -1)) AS ends",
+        "arc",
+        f"struct({length_sql('arc')} AS length, size(arc) AS size, arc_id) AS rank",
+    )
     hosts = boxed.selectExpr("owner", "arc_id", "box", "box AS frame", "ends", "rank")
-    guests = boxed.selectExpr("owner", "arc_id AS guest_id", "box", "ends AS guest_ends", "arc AS guest", "rank AS guest_rank")
+    guests = boxed.selectExpr(
+        "owner", "arc_id AS guest_id", "box", "ends AS guest_ends", "arc AS guest", "rank AS guest_rank"
+    )
     within = " AND ".join(f"v.{axis} >= frame.min_{axis} AND v.{axis} <= frame.max_{axis}" for axis in "xy")
     return (
         box_join(hosts, guests, ["owner"])
         .where("arc_id != guest_id")
         .groupBy("arc_id")
-        .agg(F.expr(f"flatten(collect_list(filter(guest, v -> {within}))) AS obstacles"), F.expr("any(ends = guest_ends AND guest_rank < rank) AS bent"))
+        .agg(
+            F.expr(f"flatten(collect_list(filter(guest, v -> {within}))) AS obstacles"),
+            F.expr("any(ends = guest_ends AND guest_rank < rank) AS bent"),
+        )
     )
 
 
 def simplify_layer(shapes: DataFrame, key: str, tolerance: float) -> DataFrame:
     """Per key, valid polygons whose border is within ``tolerance`` of the old one and uses only points of it."""
-    arcs = materialize(_arcs(shapes.selectExpr(f"{key} AS owner", "geom")))
+    # A crossing that two neighbours each computed may differ in its last digits.
+    rounded = xy_sql("rint(v.x * 1E12) / 1E12", "rint(v.y * 1E12) / 1E12")
+    polygons = f"transform(geom.polygons, rings -> transform(rings, ring -> transform(ring, v -> {rounded})))"
+    arcs = materialize(_arcs(shapes.selectExpr(f"{key} AS owner", f"struct({polygons} AS polygons) AS geom")))
     thin = kernel_column(
-        thinning.thin_arcs, "array<struct<x:double,y:double>>", "arc", "obstacles", F.expr("bent IS TRUE"), tolerance=tolerance
+        thinning.thin_arcs,
+        "array<struct<x:double,y:double>>",
+        "arc",
+        "obstacles",
+        F.expr("bent IS TRUE"),
+        tolerance=tolerance,
     )
     distinct = spread_by(arcs.select("arc_id", "arc"), ["arc_id"]).dropDuplicates(["arc_id"])
     thinned = distinct.join(_obstacles(arcs), "arc_id", "left").select("arc_id", thin.alias("thin"))
@@ -103,5 +136,8 @@ def simplify_layer(shapes: DataFrame, key: str, tolerance: float) -> DataFrame:
         .agg(F.expr(f"{_in_order('array_append(ring, ring[0])', 'ring_no')} AS rings"))
         .groupBy("owner")
         .agg(F.expr(f"{_in_order('rings', 'polygon_no')} AS polygons"))
-        .selectExpr(f"owner AS {key}", geometry_sql("IF(size(polygons) > 1, 'MultiPolygon', 'Polygon')", polygons="polygons") + " AS geom")
+        .selectExpr(
+            f"owner AS {key}",
+            geometry_sql("IF(size(polygons) > 1, 'MultiPolygon', 'Polygon')", polygons="polygons") + " AS geom",
+        )
     )

@@ -18,7 +18,9 @@ _MAX_REFINEMENTS = 12
 def _divide(regions: DataFrame, sites: DataFrame, keys: list[str]) -> DataFrame:
     listed = sites.groupBy(*keys).agg(F.expr("sort_array(collect_list(site)) AS sites"))
     shares = kernel_column(delaunay.territories, f"array<struct<label:string,geom:{SHAPE}>>", "geom", "sites")
-    return spread_by(regions.join(listed, keys), keys).withColumn("shares", shares).selectExpr(keys[0], "inline(shares)")
+    return spread_by(regions.join(listed, keys), keys).withColumn("shares", shares).selectExpr(
+        keys[0], "inline(shares)"
+    )
 
 
 def _contenders(sites: DataFrame, key: str) -> DataFrame:
@@ -45,7 +47,9 @@ def _divide_by_tiles(regions: DataFrame, sites: DataFrame, key: str, capacity: i
         parents = regions.join(sites.select(key, "tile").distinct(), [key, "tile"], "left_semi")
         pieces = materialize(cut_by_grid(parents.selectExpr(key, "tile", "geom", "tile.size / 4 AS tile_size")))
         pieces = pieces.selectExpr("*", "struct(tile_size AS size, tile_x AS x, tile_y AS y) AS child")
-        offered = sites.join(pieces.select(key, "tile", "child"), [key, "tile"]).selectExpr(key, "child AS tile", "site")
+        offered = sites.join(pieces.select(key, "tile", "child"), [key, "tile"]).selectExpr(
+            key, "child AS tile", "site"
+        )
         regions = pieces.selectExpr(key, "child AS tile", "geom")
         kept = materialize(_contenders(offered, key))
         calm, sites = split_crowded(kept, [key, "tile"], capacity) if refinement < _MAX_REFINEMENTS else (kept, None)

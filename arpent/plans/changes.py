@@ -1,15 +1,13 @@
-"""Keeps the stored address table and the stored boundaries current as addresses change."""
+"""Applies a feed of upserts and deletes to the addresses."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions.geometry import area
-from arpent.operators.overlay import difference_of
-from arpent.operators.partitioning import attach, spread_by
+from arpent.operators.partitioning import attach
 from arpent.schemas import ADDRESS_VALUES
-from arpent.storage import Versions, exists, materialize
+from arpent.storage import Versions, exists
 
 _CHANGE = ["changed_at", "change_id", "change_type", *ADDRESS_VALUES]
 
@@ -23,7 +21,15 @@ def apply_changes(addresses: DataFrame, last: DataFrame) -> DataFrame:
     """The addresses without the rows of changed ids, plus one row per upsert. ``last`` has one change per id."""
     # Rows without an id cannot match, and would all meet in one partition of the join.
     kept = attach(addresses.where("id IS NOT NULL"), last.select("id"), ["id"], "left_anti")
-    return kept.union(addresses.where("id IS NULL")).union(last.where("change_type = 'upsert'").select(addresses.columns))
+    return kept.union(addresses.where("id IS NULL")).union(
+        last.where("change_type = 'upsert'").select(addresses.columns)
+    )
+
+
+def touched_addresses(addresses: DataFrame, last: DataFrame) -> DataFrame:
+    """The rows that ``apply_changes`` removes and those that it adds."""
+    removed = attach(addresses.where("id IS NOT NULL"), last.select("id"), ["id"], "left_semi")
+    return removed.union(last.where("change_type = 'upsert'").select(addresses.columns))
 
 
 @dataclass(frozen=True)
@@ -57,35 +63,3 @@ class AddressTable:
             applied = spark.read.schema(applied.schema).parquet(f"{folder}/applied")
             apply_changes(untouched, applied).write.parquet(f"{folder}/addresses")
         return self.read()
-
-
-def refresh_table(table: Versions, rebuilt: DataFrame) -> DataFrame:
-    """Upsert the codes whose row differs in ``rebuilt`` and delete those that it lacks. No difference, no write.
-
-    Returns the differing codes with their tier and area before and after, and the area that changed hands.
-    """
-    stored = table.read()
-    before, after = (
-        rows.selectExpr("code_postal", f"tier AS tier_{moment}", f"geom AS {moment}")
-        for rows, moment in ((stored, "before"), (rebuilt, "after"))
-    )
-    # A mean position depends in its last digits on the order of summing.
-    same_point = "tier_after = 3 AND hypot(before.points[0].x - after.points[0].x, before.points[0].y - after.points[0].y) < 1E-11"
-    same = f"tier_before = tier_after AND (before <=> after OR IF(tier_before = 3, {same_point}, false))"
-    differing = materialize(before.join(after, "code_postal", "full").where(f"({same}) IS NOT TRUE"))
-    if not differing.isEmpty():
-        upserts = differing.where("tier_after IS NOT NULL").selectExpr("code_postal", "tier_after AS tier", "after AS geom")
-        table.write(stored.join(differing, "code_postal", "left_anti").unionByName(upserts))
-    return (
-        spread_by(differing, ["code_postal"])
-        .withColumn("lost", difference_of("before", F.array("after")))
-        .withColumn("gained", difference_of("after", F.array("before")))
-        .select(
-            "code_postal",
-            "tier_before",
-            "tier_after",
-            area("before").alias("area_before"),
-            area("after").alias("area_after"),
-            (F.zeroifnull(area("lost")) + F.zeroifnull(area("gained"))).alias("changed_area"),
-        )
-    )

@@ -5,13 +5,13 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions.geometry import area, fingerprint, has_polygons, perimeter, polygon
+from arpent.functions.geometry import area, fingerprint, perimeter
 from arpent.operators.adjacency import border_sides, shared_borders
 from arpent.operators.coverage import enclosed_gaps, overlaps
 from arpent.operators.hulls import rounded_hulls
 from arpent.operators.labeling import winners
-from arpent.operators.overlay import erase, erase_pairs, union_by_key
-from arpent.operators.partitioning import attach, union_all
+from arpent.operators.overlay import erase_pairs, union_by_key
+from arpent.operators.partitioning import attach
 from arpent.plans.boundaries import CODE, BoundaryBuild, cluster_points, third_tier
 from arpent.session import side_by_side
 from arpent.storage import materialize
@@ -37,9 +37,13 @@ def remove_overlaps(shapes: DataFrame, key: str) -> DataFrame:
 def _longest_neighbours(scraps: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     """The scraps that border a shape, each with the key of the one that it shares most border with."""
     scraps = scraps.withColumn("scrap", F.hex(fingerprint()))
-    edges = border_sides(scraps, "struct(0 AS layer, scrap AS name)").union(border_sides(shapes, f"struct(1 AS layer, {key} AS name)"))
+    edges = border_sides(scraps, "struct(0 AS layer, scrap AS name)").union(
+        border_sides(shapes, f"struct(1 AS layer, {key} AS name)")
+    )
     borders = shared_borders(edges, min_length=0).where("a.layer = 0 AND b.layer = 1")
-    takers = borders.groupBy(F.expr("a.name AS scrap")).agg(F.expr(f"min_by(b.name, (round(-shared_length, 12), b.name)) AS {key}"))
+    takers = borders.groupBy(F.expr("a.name AS scrap")).agg(
+        F.expr(f"min_by(b.name, (round(-shared_length, 12), b.name)) AS {key}")
+    )
     return scraps.join(takers, "scrap").drop("scrap")
 
 
@@ -59,7 +63,9 @@ def clean_coverage(
     )
     gains = materialize(_longest_neighbours(slivers, trimmed, key))
     gained = gains.groupBy(key).agg(F.expr("count(*) AS slivers_filled"), F.sum(area()).alias("sliver_area"))
-    ledger = trimmed.select(key, "area_before", F.greatest(F.col("area_before") - area(), F.lit(0.0)).alias("overlap_area"))
+    ledger = trimmed.select(
+        key, "area_before", F.greatest(F.col("area_before") - area(), F.lit(0.0)).alias("overlap_area")
+    )
     cleaned = union_by_key(trimmed.select(key, "geom").unionByName(gains), [key])
     return ledger.join(gained, key, "left").fillna(0, ["slivers_filled", "sliver_area"]).join(cleaned, key)
 

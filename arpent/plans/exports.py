@@ -37,12 +37,16 @@ class Export:
             write_csv(rows.repartition(1) if self.single_file else rows, self.folder(parent), compression=compression)
         else:
             features = boundaries.select(to_feature(["code_postal"]).alias("feature"))
-            write_feature_collections(features, self.folder(parent), single_file=self.single_file, compression=compression)
+            write_feature_collections(
+                features, self.folder(parent), single_file=self.single_file, compression=compression
+            )
 
     def read(self, spark: SparkSession, parent: str) -> DataFrame:
         """The written ``code_postal``, the geometry's text, and the ``geom`` that this text holds."""
         if self.file_format == "csv":
-            return with_geometry(read_csv(spark, self.folder(parent), "code_postal string, wkt_geom string"), "wkt_geom")
+            return with_geometry(
+                read_csv(spark, self.folder(parent), "code_postal string, wkt_geom string"), "wkt_geom"
+            )
         return read_feature_lines(spark, self.folder(parent), ["code_postal"]).select("code_postal", "geometry", "geom")
 
 
@@ -51,11 +55,13 @@ ALL_EXPORTS = (CSV, GEOJSON, Export("csv", compressed=True), Export("geojson", c
 
 
 def write_exports(boundaries: DataFrame, parent: str, exports: tuple[Export, ...]) -> None:
-    side_by_side(boundaries.sparkSession, *(lambda export=export: export.write(boundaries, parent) for export in exports))
+    side_by_side(
+        boundaries.sparkSession, *(lambda export=export: export.write(boundaries, parent) for export in exports)
+    )
 
 
-def replace_exports(boundaries: DataFrame, root: str, exports: tuple[Export, ...] = ALL_EXPORTS) -> str:
-    """Publish the exports as the next version of ``root``, superseding earlier ones as a whole; return its folder."""
-    with Versions(boundaries.sparkSession, root).new() as folder:
+def replace_exports(boundaries: DataFrame, output: Versions, exports: tuple[Export, ...] = ALL_EXPORTS) -> str:
+    """Publish the exports as a new version, which supersedes earlier ones as a whole, and return its folder."""
+    with output.new() as folder:
         write_exports(boundaries, folder, exports)
     return folder

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.geojson import to_feature
@@ -28,13 +28,12 @@ def _write_zone_file(zones: DataFrame, folder: str, problems: DataFrame, what: s
         log.warning("%d %s; see %s/problems.csv", count, what, folder)
 
 
-def zone_file_path(spark: SparkSession, root: str) -> str:
-    return f"{Versions(spark, root).current()}/zones.csv"
+def zone_file_path(output: Versions) -> str:
+    return f"{output.current()}/zones.csv"
 
 
-def prepare_zone_file(features: DataFrame, crs_definitions: DataFrame, root: str) -> DataFrame:
-    """Merge the layers' features into one zone file below ``root``, unless a finished one is there, and read it."""
-    output = Versions(features.sparkSession, root)
+def prepare_zone_file(features: DataFrame, crs_definitions: DataFrame, output: Versions) -> DataFrame:
+    """Merge the layers' features into one zone file, unless a finished one is there, and read it."""
     if not output.number():
         decoded = decode_geometry(spread(features).selectExpr("*", "geom IS NOT NULL AS delivered"))
         zones = materialize(shapes_to_wgs84(decoded.selectExpr("*", "geom IS NOT NULL AS readable"), crs_definitions))
@@ -43,33 +42,35 @@ def prepare_zone_file(features: DataFrame, crs_definitions: DataFrame, root: str
         )
         with output.new() as folder:
             _write_zone_file(zones, folder, problems, "features could not be converted")
-    return read_csv(output.spark, zone_file_path(output.spark, root), TABLES["zones"])
+    return read_csv(output.spark, zone_file_path(output), TABLES["zones"])
 
 
-def merge_documents(spark: SparkSession, document_folder: str, root: str) -> DataFrame:
-    """Merge all GeoJSON files of a folder into a new zone file below ``root``, and return their features."""
-    documents = read_documents(spark, document_folder, ZONE_ATTRIBUTES)
+def merge_documents(document_folder: str, output: Versions) -> DataFrame:
+    """Merge all GeoJSON files of a folder into a new zone file, and return their features."""
+    documents = read_documents(output.spark, document_folder, ZONE_ATTRIBUTES)
     zones = materialize(documents.features.drop("geometry", "feature_id"))
-    with Versions(spark, root).new() as folder:
+    with output.new() as folder:
         _write_zone_file(zones, folder, documents.unreadable, "documents are unreadable")
     return zones
 
 
-def write_geojson_layers(features: DataFrame, crs_definitions: DataFrame, root: str) -> None:
+def write_geojson_layers(features: DataFrame, crs_definitions: DataFrame, output: Versions) -> None:
     """Write each layer as unrounded GeoJSON in a folder of its own, superseding that layer's earlier output."""
     zones = shapes_to_wgs84(decode_geometry(spread(features)), crs_definitions)
-    rendered = zones.select("layer_name", to_feature(LAYER_ATTRIBUTES, decimals=None, feature_id="feature_id").alias("feature"))
-    with Versions(features.sparkSession, root).new() as folder:
+    rendered = zones.select(
+        "layer_name", to_feature(LAYER_ATTRIBUTES, decimals=None, feature_id="feature_id").alias("feature")
+    )
+    with output.new() as folder:
         write_feature_collections(rendered, folder, folder_by="layer_name")
 
 
-def read_geojson_layers(spark: SparkSession, root: str) -> DataFrame:
-    """The features of the newest output of every layer below ``root``."""
+def read_geojson_layers(output: Versions) -> DataFrame:
+    """The features of the newest output of every layer."""
     newest = {
         layer: f"{version}/{layer}"
-        for version in reversed(Versions(spark, root).history())
-        for layer in subfolders(spark, version)
+        for version in reversed(output.history())
+        for layer in subfolders(output.spark, version)
     }
-    features = read_feature_lines(spark, list(newest.values()), LAYER_ATTRIBUTES)
+    features = read_feature_lines(output.spark, list(newest.values()), LAYER_ATTRIBUTES)
     named = {"layer_name": F.expr(folder_value_sql("path", "layer_name")), "feature_id": F.expr("bigint(feature_id)")}
     return features.withColumns(named).drop("path")

@@ -22,7 +22,13 @@ log = logging.getLogger(__name__)
 def write_source_files(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Lay the four source tables out in their shipping format, as ``<folder>/<table>.csv``."""
     writes = (
-        partial(write_csv, spread(tables[source.table]), f"{folder}/{source.table}.csv", source.separator, source.compression)
+        partial(
+            write_csv,
+            spread(tables[source.table]),
+            f"{folder}/{source.table}.csv",
+            source.separator,
+            source.compression,
+        )
         for source in SOURCE_FORMATS.values()
     )
     side_by_side(tables["zones"].sparkSession, *writes)

@@ -42,7 +42,9 @@ def map_tiles(boundaries: DataFrame, zoom: int = ZOOM, min_area: float = MIN_PIE
 def write_tiles(tiles: DataFrame, store: Versions) -> DataFrame:
     """Store the pieces in one folder per block of tiles, sorted by tile, and return the stored table."""
     blocked = tiles.selectExpr("*", *(f"shiftright(tile_{axis}, {_ZOOMS_PER_PASS}) AS block_{axis}" for axis in "xy"))
-    ordered = blocked.hint("rebalance", "block_x", "block_y").sortWithinPartitions("block_x", "block_y", "tile_x", "tile_y")
+    ordered = blocked.hint("rebalance", "block_x", "block_y").sortWithinPartitions(
+        "block_x", "block_y", "tile_x", "tile_y"
+    )
     with store.new() as folder:
         ordered.write.partitionBy("block_x", "block_y").parquet(folder)
     return store.spark.read.schema(blocked.schema).parquet(folder).select(tiles.columns)

@@ -18,7 +18,7 @@ from arpent.operators.projection import attach_srid, project_points, unproject_p
 from arpent.operators.proximity import labels_within_radius, possibly_isolated
 from arpent.plans.changes import AddressTable
 from arpent.sources.tables import read_table
-from arpent.storage import Versions, materialize, work_folder
+from arpent.storage import job_output, materialize
 
 
 def _placed(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
@@ -42,14 +42,20 @@ def project_addresses(spark: SparkSession, folder: str) -> DataFrame:
 def address_coordinate_audit(spark: SparkSession, folder: str, max_gap: float = 0.0001) -> DataFrame:
     """Addresses whose reported metres disagree with their longitude and latitude, or that lack either pair."""
     definitions = read_table(spark, folder, "crs_definitions")
-    layers = read_table(spark, folder, "zone_layers").where("code_insee IS NOT NULL").join(definitions, "srid", "left_semi")
+    layers = read_table(spark, folder, "zone_layers").where("code_insee IS NOT NULL").join(
+        definitions, "srid", "left_semi"
+    )
     srids = layers.groupBy("code_insee").agg(F.expr("min(srid) AS srid"))
-    addresses = attach(read_table(spark, folder, "addresses").select("id", "code_insee", "x", "y", "lon", "lat"), srids, ["code_insee"])
+    addresses = attach(
+        read_table(spark, folder, "addresses").select("id", "code_insee", "x", "y", "lon", "lat"), srids, ["code_insee"]
+    )
     fault = f"""CASE WHEN x + y IS NULL THEN IF(lon + lat IS NULL, 'unplaced', 'no_xy')
         WHEN lon + lat IS NULL THEN 'recoverable'
         WHEN hypot(lon - xy_lon, lat - xy_lat) > {max_gap}D THEN 'mismatch' END"""
     converted = unproject_points(addresses, definitions, "x", "y", "xy_lon", "xy_lat")
-    audited = converted.select("id", "code_insee", "srid", once(F.expr(fault)).alias("fault"), "lon", "lat", "xy_lon", "xy_lat")
+    audited = converted.select(
+        "id", "code_insee", "srid", once(F.expr(fault)).alias("fault"), "lon", "lat", "xy_lon", "xy_lat"
+    )
     return audited.where("fault IS NOT NULL")
 
 
@@ -83,12 +89,14 @@ def registry_address_reconciliation(spark: SparkSession, folder: str) -> DataFra
     )
     return used.join(listed, ["match_key", "code_postal"], "full").fillna(0).selectExpr(
         "*",
-        "CASE WHEN registry_rows = 0 THEN 'addresses' WHEN address_rows = 0 THEN 'registry' ELSE 'both' END AS found_in",
+        "IF(registry_rows = 0, 'addresses', IF(address_rows = 0, 'registry', 'both')) AS found_in",
         "try_divide(address_rows, sum(address_rows) OVER (PARTITION BY match_key)) AS address_share",
     )
 
 
-def isolated_address_codes(spark: SparkSession, folder: str, radius_m: float = 100.0, min_neighbours: int = 5) -> DataFrame:
+def isolated_address_codes(
+    spark: SparkSession, folder: str, radius_m: float = 100.0, min_neighbours: int = 5
+) -> DataFrame:
     """Addresses whose code none of their close neighbours share, with the code that most of those have."""
     points = materialize(_placed(spark, folder, "code_postal").distinct())
     suspects = materialize(possibly_isolated(points, "code_postal", radius_m))
@@ -112,10 +120,17 @@ def addresses_within_radius(spark: SparkSession, folder: str, radius_m: float =
     registry = read_table(spark, folder, "postal_registry")
     centres = registry.selectExpr("code_postal", "longitude AS lon", "latitude AS lat").dropna().distinct()
     nearby = materialize(labels_within_radius(centres, read_table(spark, folder, "addresses"), "code_postal", radius_m))
-    totals = nearby.groupBy("lon", "lat").agg(F.expr("sum(points) AS nearby_addresses"), F.expr("count(code_postal) AS nearby_codes"))
+    totals = nearby.groupBy("lon", "lat").agg(
+        F.expr("sum(points) AS nearby_addresses"), F.expr("count(code_postal) AS nearby_codes")
+    )
     counted = centres.join(totals, ["lon", "lat"], "left").join(nearby, centres.columns, "left").fillna(0)
     return counted.selectExpr(
-        "code_postal", "lon AS longitude", "lat AS latitude", "nearby_addresses", "points AS own_addresses", "nearby_codes"
+        "code_postal",
+        "lon AS longitude",
+        "lat AS latitude",
+        "nearby_addresses",
+        "points AS own_addresses",
+        "nearby_codes",
     )
 
 
@@ -132,11 +147,34 @@ def street_multipoints(spark: SparkSession, folder: str) -> DataFrame:
     return streets.withColumn("wkt", to_wkt()).drop("geom")
 
 
+def split_streets(spark: SparkSession, folder: str) -> DataFrame:
+    """Streets with several postal codes, and each code's house numbers. Boundaries can only approximate these."""
+    street = ["code_insee", "nom_voie"]
+    whole_street = f"OVER (PARTITION BY {', '.join(street)})"
+    return (
+        read_table(spark, folder, "addresses")
+        .dropna(subset=[*street, "code_postal"])
+        .withColumn("number", F.expr("try_cast(regexp_extract(numero, '^([0-9]+)') AS INT)"))
+        .groupBy(*street, "code_postal")
+        .agg(
+            F.expr("count(*) AS address_rows"),
+            F.expr("min(number) AS first_number"),
+            F.expr("max(number) AS last_number"),
+        )
+        .selectExpr(
+            "*", f"count(*) {whole_street} AS street_codes", f"address_rows / sum(address_rows) {whole_street} AS share"
+        )
+        .where("street_codes > 1")
+    )
+
+
 def code_convex_hulls(spark: SparkSession, folder: str) -> DataFrame:
     """A convex hull around all addresses of each code; its diameter exposes far-flung ones."""
     points = _placed(spark, folder, "code_postal")
     hulls = convex_hulls(points, ["code_postal"]).join(_position_counts(points, ["code_postal"]), "code_postal")
-    return hulls.select("code_postal", "positions", "geom.kind", area().alias("area"), "diameter", to_wkt().alias("wkt"))
+    return hulls.select(
+        "code_postal", "positions", "geom.kind", area().alias("area"), "diameter", to_wkt().alias("wkt")
+    )
 
 
 def locality_concave_hulls(spark: SparkSession, folder: str, ratios: Sequence[float] = (0.4, 0.8, 1.0)) -> DataFrame:
@@ -144,16 +182,25 @@ def locality_concave_hulls(spark: SparkSession, folder: str, ratios: Sequence[fl
     hamlet = ["code_insee", "nom_ld"]
     points = _placed(spark, folder, *hamlet)
     return concave_hulls(points, hamlet, ratios).join(_position_counts(points, hamlet), hamlet).select(
-        *hamlet, F.expr("int(round(100 * ratio)) AS ratio_percent"), "positions", "geom.kind", area().alias("area"), to_wkt().alias("wkt")
+        *hamlet,
+        F.expr("int(round(100 * ratio)) AS ratio_percent"),
+        "positions",
+        "geom.kind",
+        area().alias("area"),
+        to_wkt().alias("wkt"),
     )
 
 
 def code_median_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each code's geometric median: a central point that far-off addresses cannot drag away."""
-    return geometric_medians(_placed(spark, folder, "code_postal"), "code_postal").withColumnRenamed("points", "address_rows")
+    return geometric_medians(
+        _placed(spark, folder, "code_postal"), "code_postal"
+    ).withColumnRenamed("points", "address_rows")
 
 
-def learn_code_sectors(spark: SparkSession, folder: str, points_per_sector: int = 100, max_sectors: int = 8) -> DataFrame:
+def learn_code_sectors(
+    spark: SparkSession, folder: str, points_per_sector: int = 100, max_sectors: int = 8
+) -> DataFrame:
     """Each code's address positions in a few compact sectors, for door-to-door work."""
     return kmeans_sectors(_placed(spark, folder, "code_postal"), "code_postal", points_per_sector, max_sectors)
 
@@ -163,7 +210,9 @@ def learn_postal_codes(spark: SparkSession, folder: str) -> DataFrame:
     addresses = read_table(spark, folder, "addresses").dropna(subset=["code_postal", "lon", "lat"])
     held_out = "(right(numero, 1) IN ('0', '5')) IS TRUE"
     training = addresses.where(f"NOT ({held_out})").select("code_postal", "code_insee", "lon", "lat")
-    votes = training.where("code_insee IS NOT NULL").groupBy("code_insee", "code_postal").agg(F.expr("count(*) AS votes"))
+    votes = training.where("code_insee IS NOT NULL").groupBy("code_insee", "code_postal").agg(
+        F.expr("count(*) AS votes")
+    )
     baseline = winners(votes, ["code_insee"]).selectExpr("code_insee", "code_postal AS baseline_code")
     tested = attach(addresses.where(held_out).select("id", *training.columns), baseline, ["code_insee"], "left")
     predicted = GridVoteModel.fit(spread(training), "code_postal", "code_insee").predict(tested, "predicted_code")
@@ -172,6 +221,6 @@ def learn_postal_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_address_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Store the addresses, merge the feed of upserts and deletes into them, and return the stored table."""
-    table = AddressTable(Versions(spark, work_folder(spark, "addresses")))
+    table = AddressTable(job_output(spark, "addresses"))
     table.create(read_table(spark, folder, "addresses"))
     return table.merge(read_table(spark, folder, "address_changes"))

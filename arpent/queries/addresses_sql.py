@@ -29,14 +29,14 @@ SELECT code_postal, lon, lat, sum(votes)::BIGINT AS neighbours,
 FROM near GROUP BY code_postal, lon, lat HAVING neighbours >= 5 AND NOT bool_or(other = code_postal)
 """
 
-PROJECTION_CHOICES = """
+_PROJECTION_CHOICES = """
 SELECT reg, count(DISTINCT com) AS municipality_codes, count(code_insee) AS address_rows,
     count(DISTINCT code_postal) AS postal_codes,
     coalesce((SELECT min(srid) FROM crs_lookup WHERE region_code = reg), 2154) AS srid_exact,
     coalesce((SELECT min(srid) FROM crs_lookup WHERE ltrim(region_code, '0') = ltrim(reg, '0')), 2154) AS srid_unpadded
 FROM (SELECT DISTINCT com, reg FROM municipalities) LEFT JOIN addresses ON code_insee = com GROUP BY reg
 """
-PROJECTION_CHOICE_AUDIT = f"SELECT *, srid_exact != srid_unpadded AS differs FROM ({PROJECTION_CHOICES})"
+PROJECTION_CHOICE_AUDIT = f"SELECT *, srid_exact != srid_unpadded AS differs FROM ({_PROJECTION_CHOICES})"
 
 REGISTRY_RECONCILIATION = """
 WITH pair AS (
@@ -50,6 +50,17 @@ counted AS (
 SELECT *, address_rows / nullif(sum(address_rows) OVER (PARTITION BY match_key), 0) AS address_share FROM counted
 """
 
+SPLIT_STREETS = """
+WITH stretch AS (
+    SELECT code_insee, nom_voie, code_postal, count(*) AS address_rows,
+        min(try_cast(regexp_extract(numero, '^[0-9]+') AS INT)) AS first_number,
+        max(try_cast(regexp_extract(numero, '^[0-9]+') AS INT)) AS last_number
+    FROM addresses WHERE code_postal IS NOT NULL GROUP BY ALL),
+street AS (SELECT code_insee, nom_voie, count(*) AS street_codes, sum(address_rows) AS total FROM stretch GROUP BY ALL)
+SELECT stretch.*, street_codes, address_rows / total AS share
+FROM stretch JOIN street USING (code_insee, nom_voie) WHERE street_codes > 1
+"""
+
 MERGED_ADDRESSES = """
 WITH last_change AS (
     SELECT * FROM address_changes

@@ -9,15 +9,23 @@ from arpent.functions.geometry import area, perimeter, state
 from arpent.functions.wkt import to_wkt
 from arpent.operators.keys import require_keys
 from arpent.operators.partitioning import union_all
-from arpent.plans.boundaries import CODE, BoundaryBuild, Settings, complete_table, merge_zones, registry_centroids, uncovered
-from arpent.plans.changes import apply_changes, last_changes, refresh_table
+from arpent.plans.boundaries import (
+    CODE,
+    BoundaryBuild,
+    Settings,
+    complete_table,
+    merge_zones,
+    registry_centroids,
+    uncovered,
+)
+from arpent.plans.changes import apply_changes, last_changes, touched_addresses
 from arpent.plans.exports import CSV, GEOJSON, Export, replace_exports
 from arpent.plans.layers import prepare_zone_file
+from arpent.plans.refresh import StoredBuild
 from arpent.plans.release import Release
 from arpent.schemas import ADDRESS_VALUES
-from arpent.session import side_by_side
 from arpent.sources.tables import Sources, as_shapes, read_table
-from arpent.storage import Versions, work_folder
+from arpent.storage import job_output, materialize
 
 
 def _zone_rows(build: BoundaryBuild) -> DataFrame:
@@ -28,7 +36,7 @@ def zone_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the labelled zones into one stored first-tier boundary per postal code."""
     build = BoundaryBuild.from_folder(spark, folder)
     require_keys(build.first_tier, "code_postal")
-    stored = Versions(spark, work_folder(spark, "boundaries")).write(build.first_tier)
+    stored = job_output(spark, "first-tier").write(build.first_tier)
     return stored.join(_zone_rows(build), CODE).select(
         *CODE, "zone_rows", area().alias("area"), perimeter().alias("perimeter"), to_wkt().alias("wkt")
     )
@@ -38,7 +46,9 @@ def cluster_hulls(spark: SparkSession, folder: str, settings: Settings = Setting
     """One concave hull per address cluster of each code that won no zone."""
     build, cluster = BoundaryBuild.from_folder(spark, folder, settings), [*CODE, "cid"]
     sizes = build.clustered.groupBy(cluster).agg(F.expr("count(*) AS point_count"))
-    return build.hulls.join(sizes, cluster).select(*cluster, "point_count", "geom.kind", area().alias("area"), to_wkt().alias("wkt"))
+    return build.hulls.join(sizes, cluster).select(
+        *cluster, "point_count", "geom.kind", area().alias("area"), to_wkt().alias("wkt")
+    )
 
 
 def fallback_points(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
@@ -51,7 +61,7 @@ def fallback_points(spark: SparkSession, folder: str, settings: Settings = Setti
 def build_boundaries(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Build and store one geometry per postal code: from zones, else address clusters, else the registry."""
     boundaries = BoundaryBuild.from_folder(spark, folder, settings).boundaries
-    stored = Versions(spark, work_folder(spark, "boundaries")).write(boundaries)
+    stored = job_output(spark, "boundaries").write(boundaries)
     return stored.select(
         *CODE,
         "tier",
@@ -65,13 +75,15 @@ def build_boundaries(spark: SparkSession, folder: str, settings: Settings = Sett
 
 def complete_boundaries(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Store the first tier, update it with hulls and fallback points, and say what happened to each code."""
-    sources, table = Sources.read(spark, folder), Versions(spark, work_folder(spark, "boundaries"))
+    sources, table = Sources.read(spark, folder), job_output(spark, "boundaries")
     before = table.write(merge_zones(BoundaryBuild(sources).labelled_zones)).select(*CODE, area().alias("area_before"))
     after = complete_table(table, sources, settings).select(*CODE, "tier", area().alias("area_after"))
     outcome = """CASE WHEN tier = 2 THEN 'hull' WHEN tier = 3 THEN 'point'
         WHEN area_before > 0 AND area_after = 0 THEN 'emptied'
         WHEN area_before - area_after > 1E-14 THEN 'cut' ELSE 'kept' END AS outcome"""
-    return after.join(before, CODE, "left").selectExpr(*CODE, outcome, "area_before", "least(area_before, area_after) AS area_after")
+    return after.join(before, CODE, "left").selectExpr(
+        *CODE, outcome, "area_before", "least(area_before, area_after) AS area_after"
+    )
 
 
 def export_boundaries_csv(spark: SparkSession, folder: str, single_file: bool = False) -> DataFrame:
@@ -85,7 +97,11 @@ def export_boundaries_geojson(spark: SparkSession, folder: str, single_file: boo
 
 
 def _exported(spark: SparkSession, folder: str, export: Export, text: str) -> DataFrame:
-    written = replace_exports(BoundaryBuild.from_folder(spark, folder).boundaries, work_folder(spark, "export"), (export,))
+    written = replace_exports(
+        BoundaryBuild.from_folder(spark, folder).boundaries,
+        job_output(spark, f"export-{export.file_format}"),
+        (export,),
+    )
     return export.read(spark, written).select(*CODE, state().alias("geom_state"), area().alias("area"), text)
 
 
@@ -113,22 +129,26 @@ def publish_release(spark: SparkSession, folder: str) -> DataFrame:
 def build_from_layers(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Build and export the boundaries for a new zone edition, delivered as regional layers."""
     layers, definitions = (read_table(spark, folder, name) for name in ("zone_layers", "crs_definitions"))
-    root = work_folder(spark, "edition")
-    zones = as_shapes(prepare_zone_file(layers, definitions, f"{root}/zones"))
+    zones = as_shapes(prepare_zone_file(layers, definitions, job_output(spark, "zone-file")))
     build = BoundaryBuild(Sources.read(spark, folder, zones), settings)
-    replace_exports(build.boundaries, f"{root}/export", (CSV, GEOJSON))
+    replace_exports(build.boundaries, job_output(spark, "edition-export"), (CSV, GEOJSON))
     counted = build.boundaries.join(_zone_rows(build), CODE, "left").fillna(0, "zone_rows")
-    return counted.select(*CODE, "tier", "zone_rows", state().alias("geom_state"), area().alias("area"), to_wkt().alias("wkt"))
+    return counted.select(
+        *CODE, "tier", "zone_rows", state().alias("geom_state"), area().alias("area"), to_wkt().alias("wkt")
+    )
 
 
 def refresh_boundaries(spark: SparkSession, folder: str, min_changed_area: float = 1e-8) -> DataFrame:
     """Bring stored boundaries up to date with the address changes, and list the codes that changed."""
-    before = Sources.read(spark, folder)
-    changes = last_changes(read_table(spark, folder, "address_changes"))
-    after = replace(before, addresses=apply_changes(before.addresses.select("id", *ADDRESS_VALUES), changes))
-    table = Versions(spark, work_folder(spark, "boundaries"))
-    _, rebuilt = side_by_side(spark, lambda: table.write(BoundaryBuild(before).boundaries), lambda: BoundaryBuild(after).boundaries)
+    before, stored = BoundaryBuild.from_folder(spark, folder), StoredBuild(job_output(spark, "build"))
+    stored.save(before)
+    addresses = before.sources.addresses.select("id", *ADDRESS_VALUES)
+    changes = materialize(last_changes(read_table(spark, folder, "address_changes")))
+    sources = replace(before.sources, addresses=apply_changes(addresses, changes))
+    differing = stored.refresh(sources, touched_addresses(addresses, changes))
     kind = f"""CASE WHEN tier_before IS NULL THEN 'added' WHEN tier_after IS NULL THEN 'removed'
-        WHEN tier_before != tier_after THEN 'tier_changed' WHEN changed_area >= {min_changed_area}D THEN 'reshaped' END"""
-    differing = refresh_table(table, rebuilt)
-    return differing.selectExpr(*CODE, f"{kind} AS change_kind", *differing.columns[1:]).where("change_kind IS NOT NULL")
+        WHEN tier_before != tier_after THEN 'tier_changed'
+        WHEN changed_area >= {min_changed_area}D THEN 'reshaped' END"""
+    return differing.selectExpr(*CODE, f"{kind} AS change_kind", *differing.columns[1:]).where(
+        "change_kind IS NOT NULL"
+    )

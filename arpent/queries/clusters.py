@@ -13,12 +13,14 @@ from arpent.operators.overlay import union_by_key
 from arpent.operators.projection import project_points
 from arpent.operators.proximity import kth_neighbour_distances
 from arpent.plans.boundaries import CODE, BoundaryBuild, Settings, cluster_points, outline_clusters, points_to_cluster
-from arpent.sources.tables import Sources, read_table
+from arpent.sources.tables import read_table
 from arpent.storage import materialize
 
 
 def _all_points(spark: SparkSession, folder: str) -> DataFrame:
-    return points_to_cluster(*(read_table(spark, folder, name) for name in ("addresses", "municipalities", "crs_lookup")))
+    return points_to_cluster(
+        *(read_table(spark, folder, name) for name in ("addresses", "municipalities", "crs_lookup"))
+    )
 
 
 def clustering_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +46,12 @@ def address_only_boundaries(spark: SparkSession, folder: str, settings: Settings
 
 
 def cluster_parameter_sweep(
-    spark: SparkSession, folder: str, radii_m: Sequence[int] = (500, 1000, 2000, 4000), minimums: Sequence[int] = (3, 5, 10)
+    spark: SparkSession, folder: str, radii_m: Sequence[int] = (
+        500,
+        1000,
+        2000,
+        4000,
+    ), minimums: Sequence[int] = (3, 5, 10)
 ) -> DataFrame:
     """For each radius and minimum, how many codes without a zone would get an outline. All run in one pass."""
     build, setting = BoundaryBuild.from_folder(spark, folder), ["radius_m", "min_points"]
@@ -86,11 +93,16 @@ def approx_distinct_positions(spark: SparkSession, folder: str) -> DataFrame:
     The addresses are read once, into one sketch per code; the larger groups merge those sketches.
     """
     addresses = read_table(spark, folder, "addresses").select(*CODE, "lon", "lat").dropna()
-    sketches = addresses.groupBy(CODE).agg(F.expr("count(*) AS address_rows"), F.expr("theta_sketch_agg(xxhash64(lon, lat), 14) AS sketch"))
+    sketches = addresses.groupBy(CODE).agg(
+        F.expr("count(*) AS address_rows"), F.expr("theta_sketch_agg(xxhash64(lon, lat), 14) AS sketch")
+    )
     groups = "stack(3, 'code', code_postal, 'department', department, 'all', 'ALL') AS (group_level, group_key)"
     return (
         sketches.withColumn("department", department("code_postal"))
         .selectExpr(groups, "address_rows", "sketch")
         .groupBy("group_level", "group_key")
-        .agg(F.expr("sum(address_rows) AS address_rows"), F.expr("theta_sketch_estimate(theta_union_agg(sketch, 14)) AS positions"))
+        .agg(
+            F.expr("sum(address_rows) AS address_rows"),
+            F.expr("theta_sketch_estimate(theta_union_agg(sketch, 14)) AS positions"),
+        )
     )

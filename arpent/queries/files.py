@@ -16,7 +16,7 @@ from arpent.sources.deliveries import faulty_lines, read_delivery, unpack_delive
 from arpent.sources.geojson import unpack_documents
 from arpent.sources.geopackage import decode_geometry, read_geopackages, write_geopackages
 from arpent.sources.tables import read_table, with_geometry
-from arpent.storage import Versions, work_folder
+from arpent.storage import job_output, work_folder
 
 
 def _profile(name: str, table: DataFrame) -> DataFrame:
@@ -40,14 +40,16 @@ def load_source_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def malformed_source_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every delivered line that would abort a load, with its text and the reason."""
-    quarantine = Versions(spark, work_folder(spark, "quarantine"))
+    quarantine = job_output(spark, "quarantine")
     return quarantine.write(faulty_lines(read_table(spark, folder, "source_lines"))).drop("line_text")
 
 
 def _delivered(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     files = work_folder(spark, dataset)
     unpack_delivery(read_table(spark, folder, "source_lines"), dataset, files)
-    return read_delivery(spark, files, dataset).records
+    delivery = read_delivery(spark, files, dataset)
+    job_output(spark, f"rejected-{dataset}-files").write(delivery.rejected)
+    return delivery.records
 
 
 def read_address_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +59,9 @@ def read_address_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_registry_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all sound registry files, where latitude comes before longitude."""
-    return _delivered(spark, folder, "registry").selectExpr("*", "latitude IS NOT NULL AND longitude IS NOT NULL AS has_position")
+    return _delivered(spark, folder, "registry").selectExpr(
+        "*", "latitude IS NOT NULL AND longitude IS NOT NULL AS has_position"
+    )
 
 
 def read_municipality_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,29 +95,37 @@ def read_geopackage_layers(spark: SparkSession, folder: str) -> DataFrame:
 def prepare_zone_table(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the regional layers into one zone file in degrees, and return what it holds."""
     features, definitions = (read_table(spark, folder, name) for name in ("zone_layers", "crs_definitions"))
-    zones = with_geometry(layers.prepare_zone_file(features, definitions, work_folder(spark, "zone-file")))
+    zones = with_geometry(layers.prepare_zone_file(features, definitions, job_output(spark, "zone-file")))
     return zones.select(*ZONE_ATTRIBUTES, vertex_count().alias("vertices"), *bounds(vertices_sql()), "wkt")
 
 
 def layers_to_geojson(spark: SparkSession, folder: str) -> DataFrame:
     """Convert each regional layer to a GeoJSON layer in degrees, and return what the files hold."""
-    root = work_folder(spark, "geojson-layers")
-    layers.write_geojson_layers(read_table(spark, folder, "zone_layers"), read_table(spark, folder, "crs_definitions"), root)
+    output = job_output(spark, "geojson-layers")
+    layers.write_geojson_layers(
+        read_table(spark, folder, "zone_layers"), read_table(spark, folder, "crs_definitions"), output
+    )
     corners = "flatten(transform(flatten(geom.polygons), ring -> slice(ring, 2, size(ring)))) AS corners"
     means = (
         f"try_divide(aggregate(corners.{axis}, 0D, (total, value) -> total + value), size(corners)) AS mean_{name}"
         for axis, name in (("x", "lon"), ("y", "lat"))
     )
-    return layers.read_geojson_layers(spark, root).selectExpr("*", corners).selectExpr(
+    return layers.read_geojson_layers(output).selectExpr("*", corners).selectExpr(
         "feature_id", "layer_name", "code_iris", "geom.kind", "array_size(corners) AS vertices", *means, "geometry"
     )
 
 
 def merge_geojson_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Merge GeoJSON documents with differing properties into one flat zone file."""
-    root = work_folder(spark, "documents")
-    unpack_documents(read_table(spark, folder, "layer_documents"), f"{root}/delivered")
-    zones = with_region_area(layers.merge_documents(spark, f"{root}/delivered", f"{root}/merged"))
+    files = work_folder(spark, "documents")
+    unpack_documents(read_table(spark, folder, "layer_documents"), files)
+    zones = with_region_area(layers.merge_documents(files, job_output(spark, "merged-documents")))
     return zones.select(
-        "file_name", "feature_no", *ZONE_ATTRIBUTES, "geom.kind", vertex_count().alias("vertices"), "area", to_wkt().alias("wkt")
+        "file_name",
+        "feature_no",
+        *ZONE_ATTRIBUTES,
+        "geom.kind",
+        vertex_count().alias("vertices"),
+        "area",
+        to_wkt().alias("wkt"),
     )

@@ -10,14 +10,14 @@ from arpent.operators.containment import index_shapes, points_in_polygons
 from arpent.operators.overlay import repair_polygons
 from arpent.operators.partitioning import attach, spread
 from arpent.sources.tables import Sources, read_shapes, read_table
-from arpent.storage import Versions, materialize, work_folder
+from arpent.storage import job_output, materialize
 
 
 def label_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Label every zone from the registry or by address vote, and store the labelled zones with their shapes."""
     sources = Sources.read(spark, folder)
     labelled = labeling.label_zones(sources.zones, sources.postal_registry, sources.addresses)
-    stored = Versions(spark, work_folder(spark, "labelled-zones")).write(labelled)
+    stored = job_output(spark, "labelled-zones").write(labelled)
     return stored.select("code_iris", "code_insee", "code_postal", "label_rule")
 
 
@@ -78,13 +78,21 @@ def label_rule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     sources = Sources.read(spark, folder)
     zones = labeling.with_registry_code(sources.zones, sources.postal_registry).where("registry_code IS NOT NULL")
     votes = materialize(labeling.count_votes(zones, sources.addresses.where("code_postal IS NOT NULL")))
-    leaders = labeling.winners(votes, ["shape_id"]).selectExpr("shape_id", "code_postal AS address_code", "votes AS address_votes")
+    leaders = labeling.winners(votes, ["shape_id"]).selectExpr(
+        "shape_id", "code_postal AS address_code", "votes AS address_votes"
+    )
     own = votes.selectExpr("shape_id", "code_postal AS registry_code", "votes AS registry_votes")
     listed = sources.postal_registry.selectExpr("code_postal AS address_code", "true AS listed").distinct()
     counted = attach(attach(zones, leaders, ["shape_id"]), own, ["shape_id", "registry_code"], "left")
     conflicts = counted.fillna(0, "registry_votes").where("address_votes > registry_votes")
     return attach(conflicts, listed, ["address_code"], "left").selectExpr(
-        "code_iris", "code_insee", "registry_code", "registry_votes", "address_code", "address_votes", "listed IS TRUE AS listed"
+        "code_iris",
+        "code_insee",
+        "registry_code",
+        "registry_votes",
+        "address_code",
+        "address_votes",
+        "listed IS TRUE AS listed",
     )
 
 
@@ -99,7 +107,9 @@ def misplaced_addresses(spark: SparkSession, folder: str) -> DataFrame:
     )
     columns, place = ["id", "code_insee", "code_postal", "lon", "lat"], ["lon", "lat", "match_key"]
     addresses = read_table(spark, folder, "addresses").select(*columns, unpadded("code_insee").alias("match_key"))
-    judged = attach(addresses.dropna(subset=place), owners.selectExpr("zone_key AS match_key").distinct(), ["match_key"])
+    judged = attach(
+        addresses.dropna(subset=place), owners.selectExpr("zone_key AS match_key").distinct(), ["match_key"]
+    )
     findings = (
         points_in_polygons(judged.select(place).distinct(), index_shapes(zones), with_rings=True)
         .join(owners, "shape_id")

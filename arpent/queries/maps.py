@@ -15,8 +15,7 @@ from arpent.plans.boundaries import CODE, BoundaryBuild
 from arpent.plans.cleaning import compactness, tidy_boundaries
 from arpent.plans.map_tiles import ZOOM, map_tiles, write_tiles
 from arpent.sources.geojson import write_feature_collections
-from arpent.sources.tables import Sources
-from arpent.storage import Versions, materialize, work_folder
+from arpent.storage import job_output, materialize
 
 
 def boundary_density(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +44,9 @@ def boundary_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     areas = BoundaryBuild.from_folder(spark, folder).first_tier
     pairs = shared_borders(border_sides(areas, "code_postal"))
     for side in "ab":
-        pairs = attach(pairs, areas.select(F.col("code_postal").alias(side), geometry.perimeter().alias(f"length_{side}")), [side])
+        pairs = attach(
+            pairs, areas.select(F.col("code_postal").alias(side), geometry.perimeter().alias(f"length_{side}")), [side]
+        )
     shares = (f"least(shared_length / length_{side}, 1D) AS share_{side}" for side in "ab")
     return pairs.selectExpr("a AS code_a", "b AS code_b", "shared_length", *shares)
 
@@ -53,23 +54,33 @@ def boundary_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 def code_municipality_crosswalk(spark: SparkSession, folder: str, min_area: float = 1e-8) -> DataFrame:
     """Area weights for moving figures between postal codes and municipalities."""
     build = BoundaryBuild.from_folder(spark, folder)
-    pairs = crosswalk(build.boundaries, "struct(code_postal AS code, tier)", build.sources.zones.dropna(subset="code_insee"), "struct(code_insee AS code, 0 AS tier)")
+    pairs = crosswalk(
+        build.boundaries,
+        "struct(code_postal AS code, tier)",
+        build.sources.zones.dropna(subset="code_insee"),
+        "struct(code_insee AS code, 0 AS tier)",
+    )
     return pairs.where(f"shared_area >= {min_area}D").selectExpr(
-        "a.code AS code_postal", "b.code AS code_insee", "a.tier", "shared_area", "share_a AS code_share", "share_b AS municipality_share"
+        "a.code AS code_postal",
+        "b.code AS code_insee",
+        "a.tier",
+        "shared_area",
+        "share_a AS code_share",
+        "share_b AS municipality_share",
     )
 
 
 def boundary_map_tiles(spark: SparkSession, folder: str, zoom: int = ZOOM) -> DataFrame:
     """Cut the boundaries into web map tiles and store them for reading tile by tile."""
     boundaries = BoundaryBuild.from_folder(spark, folder).boundaries
-    return write_tiles(map_tiles(boundaries, zoom), Versions(spark, work_folder(spark, "tiles")))
+    return write_tiles(map_tiles(boundaries, zoom), job_output(spark, "tiles"))
 
 
 def simplify_boundaries(spark: SparkSession, folder: str, tolerance: float = 0.001) -> DataFrame:
     """Thin the zone-based boundaries into a light GeoJSON layer in which neighbours still fit together."""
     areas = BoundaryBuild.from_folder(spark, folder).first_tier
     thinned = materialize(simplify_layer(areas, "code_postal", tolerance))
-    with Versions(spark, work_folder(spark, "light-layer")).new() as output:
+    with job_output(spark, "light-layer").new() as output:
         write_feature_collections(thinned.select(to_feature(CODE, decimals=None).alias("feature")), output)
     return thinned.join(areas.select(*CODE, geometry.area().alias("area_before")), CODE).select(
         *CODE,
@@ -85,9 +96,14 @@ def tidy_cluster_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     build = BoundaryBuild.from_folder(spark, folder)
 
     def measures(moment: str) -> list:
-        named = {"area": geometry.area(), "compactness": compactness(), "polygons": geometry.polygon_count(), "holes": geometry.hole_count()}
+        named = {
+            "area": geometry.area(),
+            "compactness": compactness(),
+            "polygons": geometry.polygon_count(),
+            "holes": geometry.hole_count(),
+        }
         return [measure.alias(f"{name}_{moment}") for name, measure in named.items()]
 
     before = build.boundaries.select(*CODE, "tier", *measures("before"))
-    stored = Versions(spark, work_folder(spark, "tidy-boundaries")).write(tidy_boundaries(build))
+    stored = job_output(spark, "tidy-boundaries").write(tidy_boundaries(build))
     return before.join(stored.select(*CODE, *measures("after"), to_wkt().alias("wkt")), CODE)

@@ -10,7 +10,6 @@ from arpent.operators.coverage import crosswalk, overlaps
 from arpent.operators.partitioning import attach, spread
 from arpent.operators.proximity import nearest_shape
 from arpent.plans.boundaries import CODE, BoundaryBuild
-from arpent.sources.tables import Sources
 from arpent.storage import materialize
 
 # Hull corners are addresses, so a boundary must cover the positions on its border.
@@ -24,6 +23,16 @@ def _covering(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     return points_in_polygons(points, index, with_rings=True)
 
 
+def _best_cover(points: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Each covered position with its number of ``candidates`` and the ``best``: hulls first, then the smallest code."""
+    return (
+        _covering(points.select(POSITION).distinct(), boundaries)
+        .join(boundaries.selectExpr("code_postal AS boundary", "tier"), "boundary")
+        .groupBy(POSITION)
+        .agg(F.expr("int(count(*)) AS candidates"), F.expr("min(struct(-tier, boundary, tier)) AS best"))
+    )
+
+
 def boundary_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The share of its own addresses that each boundary covers (recall), and their share of all it covers (purity)."""
     build = BoundaryBuild.from_folder(spark, folder)
@@ -37,7 +46,9 @@ def boundary_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     )
     counts = build.boundaries.select(*CODE, "tier").join(own, CODE, "left").join(covered, CODE, "left").fillna(0)
     return counts.selectExpr(
-        "*", "try_divide(own_covered, own_addresses) AS recall", "try_divide(own_covered, own_covered + foreign_covered) AS purity"
+        "*",
+        "try_divide(own_covered, own_addresses) AS recall",
+        "try_divide(own_covered, own_covered + foreign_covered) AS purity",
     )
 
 
@@ -45,22 +56,33 @@ def assign_missing_codes(spark: SparkSession, folder: str) -> DataFrame:
     """A code for each address that lacks one, from the boundaries that cover it. Hulls go before zones."""
     build = BoundaryBuild.from_folder(spark, folder)
     uncoded = build.sources.addresses.where("code_postal IS NULL OR code_postal = ''").select("id", *POSITION)
-    choices = (
-        _covering(uncoded.select(POSITION).distinct(), build.boundaries)
-        .join(build.boundaries.selectExpr("code_postal AS boundary", "tier"), "boundary")
-        .groupBy(POSITION)
-        .agg(F.expr("int(count(*)) AS candidates"), F.expr("min(struct(-tier, boundary, tier)) AS best"))
-    )
-    return attach(uncoded, choices, POSITION, "left").selectExpr(
+    return attach(uncoded, _best_cover(uncoded, build.boundaries), POSITION, "left").selectExpr(
         *uncoded.columns, "coalesce(candidates, 0) AS candidates", "best.boundary AS assigned_code", "best.tier"
     )
 
 
+def fallback_point_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each code that is only a point, the area that covers it or else lies nearest, for use on area maps."""
+    boundaries = BoundaryBuild.from_folder(spark, folder).boundaries
+    points = boundaries.where("tier = 3").selectExpr(*CODE, "inline(geom.points) AS (lon, lat)")
+    covered = materialize(_best_cover(points, boundaries))
+    stranded = points.join(covered, POSITION, "left_anti").select(POSITION).distinct()
+    nearest = nearest_shape(
+        materialize(stranded), boundaries.withColumnRenamed("code_postal", "host_code"), "host_code", COVER_MARGIN
+    )
+    hosts = covered.selectExpr(*POSITION, "best.boundary AS host_code", "0D AS distance").unionByName(nearest)
+    return attach(points, hosts, POSITION, "left")
+
+
 def nearest_boundary(spark: SparkSession, folder: str) -> DataFrame:
     """The closest boundary to each address position that none covers."""
     build = BoundaryBuild.from_folder(spark, folder)
-    positions = materialize(build.sources.addresses.dropna(subset=POSITION).groupBy(POSITION).agg(F.expr("count(*) AS address_rows")))
-    stranded = materialize(positions.join(_covering(positions.select(POSITION), build.boundaries), POSITION, "left_anti"))
+    positions = materialize(
+        build.sources.addresses.dropna(subset=POSITION).groupBy(POSITION).agg(F.expr("count(*) AS address_rows"))
+    )
+    stranded = materialize(
+        positions.join(_covering(positions.select(POSITION), build.boundaries), POSITION, "left_anti")
+    )
     nearest = nearest_shape(stranded, build.boundaries, "code_postal", COVER_MARGIN)
     return stranded.join(nearest.withColumnRenamed("code_postal", "nearest_code"), POSITION, "left")
 
@@ -70,7 +92,13 @@ def boundary_overlaps(spark: SparkSession, folder: str, min_area: float = 1e-8)
     boundaries = BoundaryBuild.from_folder(spark, folder).boundaries
     pairs = overlaps(boundaries, "struct(code_postal, tier)").where(f"shared_area >= {min_area}D")
     return pairs.selectExpr(
-        "a.code_postal AS code_a", "b.code_postal AS code_b", "a.tier AS tier_a", "b.tier AS tier_b", "shared_area", "share_a", "share_b"
+        "a.code_postal AS code_a",
+        "b.code_postal AS code_b",
+        "a.tier AS tier_a",
+        "b.tier AS tier_b",
+        "shared_area",
+        "share_a",
+        "share_b",
     )
 
 

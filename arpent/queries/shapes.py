@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from arpent.functions.codes import department
 from arpent.functions.geojson import DEFAULT_DECIMALS, to_feature
-from arpent.functions.geometry import area, bounds, hole_count, is_empty_sql, line_length, perimeter, vertex_count, vertices_sql
+from arpent.functions.geometry import (
+    area,
+    bounds,
+    hole_count,
+    is_empty_sql,
+    line_length,
+    perimeter,
+    vertex_count,
+    vertices_sql,
+)
 from arpent.functions.wkt import to_wkt
 from arpent.operators.coverage import union_polygons
 from arpent.operators.keys import key_violations
@@ -14,7 +23,7 @@ from arpent.operators.partitioning import spread
 from arpent.plans.exports import WKT_DECIMALS
 from arpent.sources.geojson import CLOSING, OPENING, write_feature_collections
 from arpent.sources.tables import read_shapes, read_table, with_geometry
-from arpent.storage import Versions, materialize, work_folder
+from arpent.storage import job_output, materialize
 
 
 def _drawn_areas(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
@@ -23,7 +32,8 @@ def _drawn_areas(spark: SparkSession, folder: str, strict: bool = False) -> Data
 
 def parse_wkt_shapes(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Describe the geometry in each WKT text and flag malformed text, or fail on it if ``strict``."""
-    status = f"CASE WHEN wkt IS NULL THEN 'null' WHEN geom IS NULL THEN 'malformed' WHEN {is_empty_sql()} THEN 'empty' ELSE 'ok' END"
+    status = f"""CASE WHEN wkt IS NULL THEN 'null' WHEN geom IS NULL THEN 'malformed'
+        WHEN {is_empty_sql()} THEN 'empty' ELSE 'ok' END"""
     return _drawn_areas(spark, folder, strict).select(
         "area_id",
         F.expr(f"{status} AS status"),
@@ -55,9 +65,13 @@ def shapes_to_geojson_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def department_feature_collections(spark: SparkSession, folder: str) -> DataFrame:
     """Write one GeoJSON file per department, small enough for a map viewer, and return each document."""
-    features = materialize(shapes_to_geojson_features(spark, folder).withColumn("department", department("code_postal")))
-    with Versions(spark, work_folder(spark, "departments")).new() as output:
-        named = features.selectExpr("coalesce('department-' || url_encode(department), 'uncoded') AS document", "feature")
+    features = materialize(
+        shapes_to_geojson_features(spark, folder).withColumn("department", department("code_postal"))
+    )
+    with job_output(spark, "departments").new() as output:
+        named = features.selectExpr(
+            "coalesce('department-' || url_encode(department), 'uncoded') AS document", "feature"
+        )
         write_feature_collections(named, output, folder_by="document", single_file=True)
     return features.groupBy("department").agg(
         F.expr("count(*) AS features"),
@@ -70,7 +84,9 @@ def department_feature_collections(spark: SparkSession, folder: str) -> DataFram
 
 def boundary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The codes that keep the drawn areas from serving as a boundaries table."""
-    return key_violations(read_table(spark, folder, "drawn_areas"), "code_postal", F.expr("min(area_id) AS first_area_id"))
+    return key_violations(
+        read_table(spark, folder, "drawn_areas"), "code_postal", F.expr("min(area_id) AS first_area_id")
+    )
 
 
 def union_areas_by_code(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,9 +107,11 @@ def union_areas_by_code(spark: SparkSession, folder: str) -> DataFrame:
 def union_all_areas(spark: SparkSession, folder: str, min_area: float = 1e-12) -> DataFrame:
     """Store the union of all drawn areas as separate polygons, and measure the ground that it covers."""
     areas = read_shapes(spark, folder, "drawn_areas")
-    mask = Versions(spark, work_folder(spark, "mask")).write(union_polygons(areas))
+    mask = job_output(spark, "mask").write(union_polygons(areas))
     drawn = with_region_area(areas, "drawn_area").where("drawn_area > 0").select("drawn_area")
-    pieces = mask.select(area().alias("piece"), perimeter().alias("border"), hole_count(min_area=min_area).alias("inner_rings"))
+    pieces = mask.select(
+        area().alias("piece"), perimeter().alias("border"), hole_count(min_area=min_area).alias("inner_rings")
+    )
     return drawn.unionByName(pieces, allowMissingColumns=True).selectExpr(
         "count(drawn_area) AS shapes",
         "sum(drawn_area) AS summed_area",

@@ -21,7 +21,9 @@ def stream_daily_code_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_unknown_code_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each code that the registry lacks once it has enough positions to form a cluster."""
-    return watch_unknown_codes(_feed(spark, folder), read_table(spark, folder, "postal_registry"), work_folder(spark, "alerts"))
+    return watch_unknown_codes(
+        _feed(spark, folder), read_table(spark, folder, "postal_registry"), work_folder(spark, "alerts")
+    )
 
 
 def stream_locate_changes(spark: SparkSession, folder: str) -> DataFrame:

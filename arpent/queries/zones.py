@@ -17,14 +17,19 @@ from arpent.plans.boundaries import BoundaryBuild
 from arpent.plans.cleaning import clean_coverage
 from arpent.session import side_by_side
 from arpent.sources.geopackage import decode_geometry
-from arpent.sources.tables import Sources, read_shapes, read_table
-from arpent.storage import Versions, materialize, work_folder
+from arpent.sources.tables import read_shapes, read_table
+from arpent.storage import job_output, materialize
 
 
 def repair_zone_polygons(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild invalid zone shapes as valid polygons, and leave sound ones as they are."""
     return repair_polygons(read_shapes(spark, folder, "zones")).select(
-        "code_iris", "was_valid", polygon_count().alias("polygons"), hole_count().alias("holes"), area().alias("area"), to_wkt().alias("wkt")
+        "code_iris",
+        "was_valid",
+        polygon_count().alias("polygons"),
+        hole_count().alias("holes"),
+        area().alias("area"),
+        to_wkt().alias("wkt"),
     )
 
 
@@ -45,9 +50,10 @@ def dissolve_municipalities(spark: SparkSession, folder: str, min_area: float =
 
 def erase_areas_from_zones(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each zone once all drawn areas are cut out."""
-    zones, masks = side_by_side(
-        spark, lambda: materialize(with_region_area(read_shapes(spark, folder, "zones"), "area_before")), lambda: read_shapes(spark, folder, "drawn_areas")
+    zones = repair_polygons(read_shapes(spark, folder, "zones")).select(
+        "code_iris", "geom", area().alias("area_before")
     )
+    zones, masks = side_by_side(spark, lambda: materialize(zones), lambda: read_shapes(spark, folder, "drawn_areas"))
     return erase(zones, masks).select(
         "code_iris",
         "area_before",
@@ -67,7 +73,9 @@ def zone_overlaps(spark: SparkSession, folder: str, min_area: float = 1e-8) -> D
 def zone_coverage_gaps(spark: SparkSession, folder: str, min_area: float = 1e-8) -> DataFrame:
     """The enclosed ground that no zone covers, from lakes to slivers."""
     gaps = enclosed_gaps(read_shapes(spark, folder, "zones")).where(area() >= min_area)
-    return gaps.select(area().alias("area"), perimeter().alias("perimeter"), *bounds(vertices_sql()), to_wkt().alias("wkt"))
+    return gaps.select(
+        area().alias("area"), perimeter().alias("perimeter"), *bounds(vertices_sql()), to_wkt().alias("wkt")
+    )
 
 
 def zone_edition_crosswalk(spark: SparkSession, folder: str, min_share: float = 0.05) -> DataFrame:
@@ -79,7 +87,13 @@ def zone_edition_crosswalk(spark: SparkSession, folder: str, min_share: float =
     for side, name in (("a", "successors"), ("b", "predecessors")):
         counted = attach(counted, matches.groupBy(side).agg(F.expr(f"int(count(*)) AS {name}")), [side])
     return counted.selectExpr(
-        "a AS old_iris", "b AS new_iris", "shared_area", "share_a AS old_share", "share_b AS new_share", "successors", "predecessors"
+        "a AS old_iris",
+        "b AS new_iris",
+        "shared_area",
+        "share_a AS old_share",
+        "share_b AS new_share",
+        "successors",
+        "predecessors",
     )
 
 
@@ -96,8 +110,14 @@ def clean_zone_coverage(spark: SparkSession, folder: str) -> DataFrame:
     zones = read_shapes(spark, folder, "zones").selectExpr(name, "code_iris", "geom")
     cleaned = clean_coverage(materialize(union_by_key(zones, ["zone"])), "zone")
     named = cleaned.join(zones.select("zone", "code_iris").distinct(), "zone").drop("zone")
-    return Versions(spark, work_folder(spark, "clean-zones")).write(named).select(
-        "code_iris", "area_before", "overlap_area", "slivers_filled", "sliver_area", area().alias("area_after"), to_wkt().alias("wkt")
+    return job_output(spark, "clean-zones").write(named).select(
+        "code_iris",
+        "area_before",
+        "overlap_area",
+        "slivers_filled",
+        "sliver_area",
+        area().alias("area_after"),
+        to_wkt().alias("wkt"),
     )
 
 
@@ -109,14 +129,18 @@ def _zone_graph(spark: SparkSession, folder: str) -> list[DataFrame]:
         coded = build.labelled_zones.where("code_iris IS NOT NULL")
         return coded.groupBy(F.expr("code_iris AS node")).agg(F.expr("min(code_postal) AS label"))
 
-    return side_by_side(spark, nodes, lambda: materialize(shared_borders(border_sides(_zone_regions(build.sources.zones), "code_iris"))))
+    return side_by_side(
+        spark, nodes, lambda: materialize(shared_borders(border_sides(_zone_regions(build.sources.zones), "code_iris")))
+    )
 
 
 def contiguous_zone_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each code's zones in connected blocks, which shows the codes that have detached territories."""
     nodes, links = _zone_graph(spark, folder)
     nodes = nodes.where("label IS NOT NULL")
-    within_code = links.join(nodes.withColumnRenamed("node", "a"), "a").join(nodes.withColumnRenamed("node", "b"), ["b", "label"])
+    within_code = links.join(nodes.withColumnRenamed("node", "a"), "a").join(
+        nodes.withColumnRenamed("node", "b"), ["b", "label"]
+    )
     members = materialize(
         nodes.join(connected_components(within_code), "node", "left").selectExpr(
             "node AS code_iris", "label AS code_postal", "coalesce(component, node) AS block_iris"
@@ -130,7 +154,9 @@ def contiguous_zone_groups(spark: SparkSession, folder: str) -> DataFrame:
 def fill_unlabelled_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Close blank areas of the map by spreading codes from labelled zones to their neighbours, wave by wave."""
     filled = spread_labels(*_zone_graph(spark, folder))
-    return filled.selectExpr("node AS code_iris", "label AS code_postal", "wave AS fill_round", "int(votes) AS supporters")
+    return filled.selectExpr(
+        "node AS code_iris", "label AS code_postal", "wave AS fill_round", "int(votes) AS supporters"
+    )
 
 
 def split_mixed_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,11 +167,15 @@ def split_mixed_zones(spark: SparkSession, folder: str) -> DataFrame:
     sites = materialize(inside.groupBy("shape_id", "lon", "lat").agg(F.expr("min(code_postal) AS label")))
     counts = sites.groupBy("shape_id", "label").agg(F.expr("count(*) AS sites"))
     mixed = counts.groupBy("shape_id").count().where("count > 1")
-    regions = materialize(zones.select("shape_id", "geom").join(mixed, "shape_id", "left_semi").dropDuplicates(["shape_id"]))
+    regions = materialize(
+        zones.select("shape_id", "geom").join(mixed, "shape_id", "left_semi").dropDuplicates(["shape_id"])
+    )
     pieces = (
         divide_by_nearest_site(regions, sites.join(regions, "shape_id", "left_semi"), "shape_id")
         .join(counts, ["shape_id", "label"])
         .select("shape_id", "label", "sites", area().alias("area"), to_wkt().alias("wkt"))
         .selectExpr("*", "try_divide(area, sum(area) OVER (PARTITION BY shape_id)) AS share")
     )
-    return attach(zones, pieces, ["shape_id"]).selectExpr("code_iris", "label AS code_postal", "sites", "area", "share", "wkt")
+    return attach(zones, pieces, ["shape_id"]).selectExpr(
+        "code_iris", "label AS code_postal", "sites", "area", "share", "wkt"
+    )

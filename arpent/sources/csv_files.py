@@ -76,6 +76,8 @@ def read_csv(
 
 def require_closed_quotes(spark: SparkSession, paths: list[str]) -> None:
     """Fail if a file ends inside quotes, which the CSV reader would take for one very long last value."""
-    quotes = spark.read.text(paths).groupBy("_metadata.file_path").agg(F.expr(f"sum({quote_count_sql('value')}) AS quotes"))
+    quotes = spark.read.text(paths).groupBy("_metadata.file_path").agg(
+        F.expr(f"sum({quote_count_sql('value')}) AS quotes")
+    )
     if damaged := quotes.where("quotes % 2 = 1").take(5):
         raise MalformedFileError(f"A quote is never closed in {', '.join(row.file_path for row in damaged)}")

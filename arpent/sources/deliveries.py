@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType
 from arpent.functions.binding import once
 from arpent.operators.partitioning import attach, union_all
 from arpent.sources.csv_files import SOURCE_FORMATS, SourceFormat, quote_count_sql
-from arpent.sources.folders import folder_value_sql
+from arpent.sources.folders import file_name_sql
 from arpent.sources.tables import with_geometry
 from arpent.storage import materialize
 
@@ -30,7 +30,10 @@ def _parse(lines: DataFrame, source: SourceFormat) -> DataFrame:
         WHEN raw != '' THEN raw END"""
     parsed = lines.withColumn("fields", once(F.expr(f"transform({raw_fields}, raw -> {unquoted})")))
 
-    values = [f"try_cast(get(fields, {i}) AS {field.dataType.simpleString()}) AS {field.name}" for i, field in enumerate(fields)]
+    values = [
+        f"try_cast(get(fields, {i}) AS {field.dataType.simpleString()}) AS {field.name}"
+        for i, field in enumerate(fields)
+    ]
     faults = {"open_quote": f"{quote_count_sql('line_text')} % 2 = 1", "field_count": f"size(fields) != {len(fields)}"}
     if numeric := [i for i, field in enumerate(fields) if field.dataType == DoubleType()]:
         faults["bad_number"] = " OR ".join(f"get(fields, {i}) NOT RLIKE r'{_DECIMAL_NUMBER}'" for i in numeric)
@@ -43,7 +46,7 @@ def _parse(lines: DataFrame, source: SourceFormat) -> DataFrame:
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
-    """The rows of a table of lines (``dataset``, ``line_no``, ``line_text``) that would abort a load, with the ``reason``."""
+    """The lines (``dataset``, ``line_no``, ``line_text``) that would abort a load, with the ``reason``."""
     checked = (
         _parse(lines.where(f"dataset = '{dataset}' AND line_no != 1"), source).drop("record")
         for dataset, source in SOURCE_FORMATS.items()
@@ -85,14 +88,13 @@ def read_delivery(spark: SparkSession, folder: str, dataset: str) -> Delivery:
         "IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text",
     )
     staged = materialize(_parse(lines, SOURCE_FORMATS[dataset]).drop("line_text"))
-    name = f"coalesce({folder_value_sql('path', 'file_name')}, url_decode(replace(substring_index(path, '/', -1), '+', '%2B')))"
     files = materialize(
         staged.groupBy("path")
         .agg(F.expr("min(place) AS header"), F.expr("count(reason) - int(min_by(reason IS NOT NULL, place)) AS faults"))
         .selectExpr(
             "path",
             "header",
-            f"{name} AS file_name",
+            f"{file_name_sql('path')} AS file_name",
             "sum(faults) OVER (PARTITION BY regexp_replace(path, '/volume=[^/]*/[^/]*$', '')) AS faulty_lines",
         )
     )

@@ -1,10 +1,18 @@
-"""Recovers the exact text that Spark wrote into a ``column=value`` folder name."""
+"""Recovers names from the URI of a file that Spark reads."""
+
+
+def _unescaped_sql(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"
 
 
 def folder_value_sql(file_path: str, column: str) -> str:
-    """The value of ``column`` in a file's URI, or null. Partition discovery would turn '01' into the number 1."""
+    """The exact text of a ``column=value`` folder, or null. Partition discovery would turn '01' into a number."""
     value = f"nullif(regexp_extract({file_path}, '.*/{column}=([^/]+)/'), '')"
     # The value was escaped once for the folder name and once more for the URI.
-    for _ in range(2):
-        value = f"url_decode(replace({value}, '+', '%2B'))"
-    return f"replace({value}, '__HIVE_DEFAULT_PARTITION__')"
+    return f"replace({_unescaped_sql(_unescaped_sql(value))}, '__HIVE_DEFAULT_PARTITION__')"
+
+
+def file_name_sql(file_path: str) -> str:
+    """The name of the ``file_name=`` folder that holds the file, or else the file's own."""
+    own_name = _unescaped_sql(f"substring_index({file_path}, '/', -1)")
+    return f"coalesce({folder_value_sql(file_path, 'file_name')}, {own_name})"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from arpent.functions.binding import once
 from arpent.functions.geojson import from_geojson
 from arpent.operators.partitioning import spread
-from arpent.sources.folders import folder_value_sql
+from arpent.sources.folders import file_name_sql
 from arpent.storage import materialize
 
 OPENING, CLOSING = '{"type":"FeatureCollection","features":[', "]}"
@@ -114,16 +114,16 @@ def read_documents(spark: SparkSession, folder: str, properties: Sequence[str])
     # The parser stops at the end of the first value, so a marker after the document exposes trailing rubbish.
     wrapped = """'{"document":' || value || ',"complete":true}'"""
     document = f"from_json({wrapped}, 'document STRUCT<features: ARRAY<STRING>>, complete BOOLEAN', {_STRICT_JSON})"
-    name = f"coalesce({folder_value_sql('_metadata.file_path', 'file_name')}, _metadata.file_name) AS file_name"
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    reason = "CASE WHEN parsed.complete IS NULL THEN 'not_json' WHEN members IS NULL THEN 'no_features' END"
     parsed = materialize(
-        files.select(F.expr(name), once(F.expr(document)).alias("parsed")).selectExpr(
-            "file_name",
-            "CASE WHEN parsed.complete IS NULL THEN 'not_json' WHEN parsed.document.features IS NULL THEN 'no_features' "
-            "END AS reason",
-            "posexplode_outer(parsed.document.features) AS (place, feature)",
-        )
+        spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+        .selectExpr("value", f"{file_name_sql('_metadata.file_path')} AS file_name")
+        .withColumn("parsed", once(F.expr(document)))
+        .selectExpr("*", "parsed.document.features AS members")
+        .selectExpr("file_name", f"{reason} AS reason", "posexplode_outer(members) AS (place, feature)")
+    )
+    features = parsed.where("reason IS NULL AND place IS NOT NULL").selectExpr(
+        "file_name", "place + 1 AS feature_no", "feature"
     )
-    features = parsed.where("reason IS NULL AND place IS NOT NULL").selectExpr("file_name", "place + 1 AS feature_no", "feature")
     unreadable = parsed.where("reason IS NOT NULL").select("file_name", "reason").distinct()
     return Documents(parse_features(features, properties), unreadable)

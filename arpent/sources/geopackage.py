@@ -8,7 +8,7 @@ import itertools
 import logging
 import sqlite3
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from pathlib import Path
@@ -16,13 +16,14 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.kernels import wkb
 from arpent.kernels.columns import SHAPE, kernel_column
 from arpent.operators.partitioning import spread_by
-from arpent.storage import make_folder, qualified, subfolders
+from arpent.schemas import WGS84
+from arpent.storage import make_new_folder, qualified, subfolders
 
 FEATURES_PER_TASK = 20_000
 
@@ -104,30 +105,39 @@ def _path_part(name: str) -> str:
     return escaped if escaped[:1].isalnum() else f"+{escaped}"
 
 
+def _write_file(location: str, layer: str, srid: int, attributes: Sequence[str], rows: Iterable[tuple]) -> None:
+    columns = ["fid INTEGER PRIMARY KEY", "geom GEOMETRY", *(f"{_identifier(name)} TEXT" for name in attributes)]
+    systems = [(str(code), code, "EPSG" if code > 0 else "NONE", code) for code in sorted({-1, 0, WGS84, srid})]
+    with _created(location) as database:
+        database.executescript(f"{_FILE_SETUP} CREATE TABLE zones ({', '.join(columns)});")
+        database.executemany("INSERT INTO gpkg_spatial_ref_sys VALUES (?, ?, ?, ?, 'undefined', NULL)", systems)
+        database.execute(
+            "INSERT INTO gpkg_contents (table_name, data_type, identifier, srs_id) VALUES ('zones', 'features', ?, ?)",
+            (layer, srid),
+        )
+        database.execute("INSERT INTO gpkg_geometry_columns VALUES ('zones', 'geom', 'GEOMETRY', ?, 0, 0)", [srid])
+        database.executemany(f"INSERT INTO zones VALUES ({', '.join('?' * len(columns))})", rows)
+
+
 def write_geopackages(features: DataFrame, root: str, attributes: Sequence[str]) -> None:
-    """Write one file per ``layer_name``, ``srid`` and ``file_name``, from ``feature_id``, a ``geom`` blob and text."""
-    root, file_key = qualified(features.sparkSession, root), ["layer_name", "srid", "file_name"]
-    columns = ", ".join(["fid INTEGER PRIMARY KEY", "geom GEOMETRY", *(f"{_identifier(name)} TEXT" for name in attributes)])
+    """Write a new folder with one file per ``layer_name``, ``srid`` and ``file_name``.
 
-    def write(rows: Iterator[Row]) -> None:
+    Each feature has a ``feature_id``, a ``geom`` blob and the text ``attributes``.
+    """
+    spark, file_key = features.sparkSession, ["layer_name", "srid", "file_name"]
+    root = qualified(spark, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for (layer, srid, name), members in itertools.groupby(rows, key=lambda row: row[:3]):
-            suffix = "" if name.endswith(".gpkg") else "+.gpkg"
-            with _created(f"{root}/{_path_part(layer)}/{srid}/{_path_part(name)}{suffix}") as database:
-                database.executescript(f"{_FILE_SETUP} CREATE TABLE zones ({columns});")
-                database.executemany(
-                    "INSERT INTO gpkg_spatial_ref_sys VALUES (?, ?, ?, ?, 'undefined', NULL)",
-                    [(str(code), code, "EPSG" if code > 0 else "NONE", code) for code in sorted({-1, 0, 4326, srid})],
-                )
-                database.execute(
-                    "INSERT INTO gpkg_contents (table_name, data_type, identifier, srs_id) VALUES (?, 'features', ?, ?)",
-                    ("zones", layer, srid),
-                )
-                database.execute("INSERT INTO gpkg_geometry_columns VALUES ('zones', 'geom', 'GEOMETRY', ?, 0, 0)", [srid])
-                database.executemany(f"INSERT INTO zones VALUES (?, ?{', ?' * len(attributes)})", (row[3:] for row in members))
-
-    make_folder(features.sparkSession, root)
-    rows = features.select(*file_key, "feature_id", "geom", *attributes)
-    spread_by(rows, file_key).sortWithinPartitions(*file_key, "feature_id").foreachPartition(write)
+            location = f"{root}/{_path_part(layer)}/{srid}/{_path_part(name)}"
+            location += "" if name.endswith(".gpkg") else "+.gpkg"
+            _write_file(location, layer, srid, attributes, (row[3:] for row in members))
+            yield pa.record_batch({"path": [location]})
+
+    make_new_folder(spark, root)
+    rows = spread_by(features.select(*file_key, "feature_id", "geom", *attributes), file_key)
+    rows.sortWithinPartitions(*file_key, "feature_id").mapInArrow(write, "path string").count()
 
 
 def _feature_ranges(location: str, size: int) -> Iterator[tuple]:
@@ -181,7 +191,9 @@ def read_geopackages(
             yield from (_read_range(part, attributes, features_per_task) for part in batch.to_pylist())
 
     ranges = files.mapInArrow(plan, ", ".join(map(" ".join, _RANGE_COLUMNS.items())))
-    schema = ", ".join(["feature_id bigint, layer_name string, srid int, geom binary", *(f"{name} string" for name in attributes)])
+    schema = ", ".join(
+        ["feature_id bigint, layer_name string, srid int, geom binary", *(f"{name} string" for name in attributes)]
+    )
     return Layers(spread_by(ranges, ["path", "first_id"]).mapInArrow(read, schema), empty_folders)
 
 

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arpent.functions.binding import once
 from arpent.functions.geometry import fingerprint
@@ -22,7 +21,9 @@ def with_geometry(df: DataFrame, text: str = "wkt", strict: bool = False) -> Dat
     parsed = df.withColumn("geom", once(from_wkt(text)))
     if not strict:
         return parsed
-    return parsed.where(f"assert_true(geom IS NOT NULL OR {text} IS NULL, 'Malformed WKT: ' || left({text}, 200)) IS NULL")
+    return parsed.where(
+        f"assert_true(geom IS NOT NULL OR {text} IS NULL, 'Malformed WKT: ' || left({text}, 200)) IS NULL"
+    )
 
 
 def as_shapes(df: DataFrame) -> DataFrame:

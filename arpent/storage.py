@@ -5,6 +5,7 @@ newest version that was finished, so a stop at any moment leaves either the old
 """
 
 import itertools
+import logging
 import math
 import re
 import tempfile
@@ -15,9 +16,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+OUTPUT_SETTING = "spark.arpent.outputDir"
+
 _FINISHED = "_FINISHED"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
+log = logging.getLogger(__name__)
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -35,8 +40,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
+def make_new_folder(spark: SparkSession, location: str) -> None:
     files, path = _resolve(spark, location)
+    if files.exists(path):
+        raise FileExistsError(location)
     files.mkdirs(path)
 
 
@@ -117,6 +124,7 @@ class Versions:
         yield folder
         files, marker = _resolve(self.spark, f"{folder}/{_FINISHED}")
         files.create(marker, False).close()
+        log.info("Stored %s", folder)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.current())
@@ -126,3 +134,9 @@ class Versions:
         with self.new(number) as folder:
             df.write.parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
+
+
+def job_output(spark: SparkSession, name: str) -> Versions:
+    """Where a ready-made job stores ``name``: below ``spark.arpent.outputDir``, or else in a new work folder."""
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    return Versions(spark, f"{root.rstrip('/')}/{name}" if root else work_folder(spark, name))

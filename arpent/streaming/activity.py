@@ -72,6 +72,10 @@ def watch_unknown_codes(feed: DataFrame, registry: DataFrame, root: str, thresho
     return (
         fold_batches(sightings, root, tally)
         .groupBy("code_postal")
-        .agg(F.expr("sum(positions) AS positions"), F.expr("min(seen_at) AS first_seen_at"), F.expr("max(seen_at) AS alert_at"))
+        .agg(
+            F.expr("sum(positions) AS positions"),
+            F.expr("min(seen_at) AS first_seen_at"),
+            F.expr("max(seen_at) AS alert_at"),
+        )
         .where(f"positions >= {threshold}")
     )

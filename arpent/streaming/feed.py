@@ -17,7 +17,9 @@ FIRST_BATCH_VERSION = 2
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    return spark.readStream.schema(TABLES["address_changes"]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(TABLES["address_changes"]).option(
+        "maxFilesPerTrigger", files_per_batch
+    ).parquet(folder)
 
 
 def replay_feed(changes: DataFrame, folder: str, batches: int = 3) -> DataFrame:
@@ -32,7 +34,7 @@ def job_table(spark: SparkSession, root: str) -> Versions:
 
 
 def drain(stream: DataFrame, root: str, store_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Process all that has arrived since the last run in ``root``, giving each batch and its version to ``store_batch``."""
+    """Give ``store_batch`` each batch that arrived since the last run in ``root``, with its version number."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -10,7 +10,10 @@ from arpent.plans.changes import last_changes
 from arpent.storage import materialize
 from arpent.streaming.feed import FIRST_BATCH_VERSION, drain, job_table
 
-_LOCATED = "change_id bigint, id string, code_postal string, zone_rows int, code_iris string, zone_label string, agrees boolean"
+_LOCATED = (
+    "change_id bigint, id string, code_postal string, "
+    "zone_rows int, code_iris string, zone_label string, agrees boolean"
+)
 _BALLOTS = "id string, changed_at timestamp, change_id bigint, shape_id binary, code_postal string, votes bigint"
 _VOTES = "shape_id binary, code_postal string, votes bigint"
 
@@ -57,7 +60,9 @@ def _new_ballots(journal: DataFrame, batch: DataFrame, index: ShapeIndex) -> Dat
     stamp = ["id", "changed_at", "change_id"]
     history = journal.join(batch, "id", "left_semi")
     newest = history.groupBy("id").agg(F.expr("max(struct(changed_at, change_id)) AS newest"))
-    fresh = newest.join(last_changes(batch), "id", "right").where("newest IS NULL OR struct(changed_at, change_id) > newest")
+    fresh = newest.join(last_changes(batch), "id", "right").where(
+        "newest IS NULL OR struct(changed_at, change_id) > newest"
+    )
     standing = _sum_votes(history, "id").join(fresh.select(stamp), "id")
     cast = points_in_polygons(fresh.where("change_type = 'upsert'").select(*stamp, "code_postal", "lon", "lat"), index)
     return union_all(
@@ -88,7 +93,9 @@ def track_zone_labels(
         return spark.read.schema(_BALLOTS).parquet(*(f"{folder}/ballots" for folder in folders))
 
     def with_start_label(folder: str) -> DataFrame:
-        return materialize(apply_labels(zones, votes_in(folder)).selectExpr(*zones.columns, "code_postal AS code_before"))
+        return materialize(
+            apply_labels(zones, votes_in(folder)).selectExpr(*zones.columns, "code_postal AS code_before")
+        )
 
     def store_labels(folder: str) -> None:
         totals = votes_in(folder).groupBy("shape_id").agg(F.expr("sum(votes) AS total_votes"))

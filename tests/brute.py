@@ -44,21 +44,23 @@ def area_by_cover(shapes):
     areas = defaultdict(float)
     if not edges:
         return areas
-    x0, y0, x1, y1, owner = np.array(edges, dtype=float).T
+    x0, y0, x1, y1, owner = np.array(sorted(edges), dtype=float).T.copy()
     slope = (y1 - y0) / (x1 - x0)
     cuts = {*x0, *x1}
-    for i in range(len(x0)):
+    for i, end in enumerate(np.searchsorted(x0, x1)):
         with np.errstate(all="ignore"):
-            x = x0[i] + (y0 + slope * (x0[i] - x0) - y0[i]) / (slope[i] - slope)
-        cuts.update(x[(x > np.maximum(x0, x0[i])) & (x < np.minimum(x1, x1[i]))])
-    for left, right in itertools.pairwise(sorted(cuts)):
-        across = (x0 <= left) & (x1 >= right)
+            x = x0[i] + (y0[i:end] + slope[i:end] * (x0[i] - x0[i:end]) - y0[i]) / (slope[i] - slope[i:end])
+        cuts.update(x[(x > x0[i:end]) & (x < np.minimum(x1[i:end], x1[i]))])
+    across, entered = np.empty(0, dtype=int), 0
+    for left, right in itertools.pairwise(sorted(map(float, cuts))):
+        arriving = np.arange(entered, entered := np.searchsorted(x0, left, "right"))
+        across = np.append(across[x1[across] > left], arriving)
         heights = y0[across] + slope[across] * (left - x0[across] + (right - left) / 2)
-        inside = frozenset()
-        for (low, shape), (high, _) in itertools.pairwise(sorted(zip(heights.tolist(), owner[across].tolist()))):
-            inside ^= {int(shape)}
-            if inside:
-                areas[inside] += (high - low) * (right - left)
+        order, inside = np.argsort(heights), frozenset()
+        for shape, gap in zip(owner[across][order].astype(int).tolist(), np.diff(heights[order]).tolist()):
+            inside ^= {shape}
+            if inside and gap:
+                areas[inside] += gap * (right - left)
     return areas
 
 
@@ -216,7 +218,9 @@ def dbscan(points, radius, min_points):
 
 def great_circle(lon, lat, other_lon, other_lat):
     lon, lat, other_lon, other_lat = map(np.radians, (lon, lat, other_lon, other_lat))
-    haversine = np.sin((lat - other_lat) / 2) ** 2 + np.cos(lat) * np.cos(other_lat) * np.sin((lon - other_lon) / 2) ** 2
+    haversine = np.sin(
+        (lat - other_lat) / 2
+    ) ** 2 + np.cos(lat) * np.cos(other_lat) * np.sin((lon - other_lon) / 2) ** 2
     return 2 * 6_371_008.8 * np.arcsin(np.sqrt(haversine))
 
 
@@ -244,7 +248,9 @@ def project(lon, lat, crs):
         g, nu, w = e2 / (1 - e2), m(phi) / math.cos(phi), turned * math.cos(phi)
         k, c = math.tan(phi) ** 2, g * math.cos(phi) ** 2
         x = a * nu * (w + (1 - k + c) * w**3 / 6 + (5 - 18 * k + k * k + 72 * c - 58 * g) * w**5 / 120)
-        bend = w**2 / 2 + (5 - k + 9 * c + 4 * c * c) * w**4 / 24 + (61 - 58 * k + k * k + 600 * c - 330 * g) * w**6 / 720
+        bend = w**2 / 2 + (5 - k + 9 * c + 4 * c * c) * w**4 / 24 + (
+            61 - 58 * k + k * k + 600 * c - 330 * g
+        ) * w**6 / 720
         y = a * (arc + nu * math.tan(phi) * bend)
     return crs["false_easting"] + x, crs["false_northing"] + y
 
@@ -284,7 +290,9 @@ def shared_lengths(rings_by_key):
 
 def unproject(x, y, crs, guess=None):
     """The position that ``project`` takes to the given metres, found by successive correction."""
-    lon, lat = guess if guess and math.dist(project(*guess, crs), (x, y)) < 1e5 else (crs["origin_lon"], crs["origin_lat"])
+    lon, lat = (
+        guess if guess and math.dist(project(*guess, crs), (x, y)) < 1e5 else (crs["origin_lon"], crs["origin_lat"])
+    )
     while math.dist(reached := project(lon, lat, crs), (x, y)) > 1e-5:
         lon, lat = lon + (x - reached[0]) / 111_000 / math.cos(math.radians(lat)), lat + (y - reached[1]) / 111_000
     return lon, lat

@@ -123,7 +123,14 @@ def change(number, address, code, change_type="upsert", lon=None, delay_hours=0)
     """A row of the feed, made ``number`` hours into March 2025."""
     made = datetime(2025, 3, 1, tzinfo=UTC) + timedelta(hours=number)
     times = {"changed_at": made, "received_at": made + timedelta(hours=delay_hours)}
-    return times | {"change_id": number, "change_type": change_type, "id": address, "code_postal": code, "lon": lon, "lat": 0.5}
+    return times | {
+        "change_id": number,
+        "change_type": change_type,
+        "id": address,
+        "code_postal": code,
+        "lon": lon,
+        "lat": 0.5,
+    }
 
 
 def run_sql(statement, folder):

@@ -54,8 +54,13 @@ def test_clusters_equal_brute_force(table, result, definitions):
 
 
 def test_hulls_of_uncovered_codes(result, definitions):
-    members = grouped(filled(clustered(result(clusters.clustering_candidates), definitions), "cid"), "code_postal", "cid")
-    assert {(row["code_postal"], row["cid"]): (row["point_count"], row["area"]) for row in result(boundaries.cluster_hulls)} == {
+    members = grouped(
+        filled(clustered(result(clusters.clustering_candidates), definitions), "cid"), "code_postal", "cid"
+    )
+    found = {
+        (row["code_postal"], row["cid"]): (row["point_count"], row["area"]) for row in result(boundaries.cluster_hulls)
+    }
+    assert found == {
         cluster: (len(rows), near(brute.concave_hull_area(positions(rows), 0.8))) for cluster, rows in members.items()
     }
 
@@ -66,7 +71,11 @@ def test_boundaries_from_addresses_alone(result):
     assert outlines.keys() == {code for code, rows in points.items() if filled(rows, "cid")}
     for code, row in outlines.items():
         members = filled(points[code], "cid")
-        assert tuple(row.values())[1:4] == (len(grouped(members, "cid")), len(members), len(points[code]) - len(members))
+        assert tuple(row.values())[1:4] == (
+            len(grouped(members, "cid")),
+            len(members),
+            len(points[code]) - len(members),
+        )
         assert brute.is_valid(brute.polygons_of(row["wkt"]))
         assert re.search("POINT|LINE", row["wkt"]) or covers(row["wkt"], positions(members))
     for row in result(boundaries.build_boundaries):
@@ -86,13 +95,18 @@ def test_parameter_sweep(result, definitions):
 
 def test_core_distance_quantiles(result, definitions):
     measured, unmeasured = defaultdict(list), Counter()
-    for (_, srid), rows in grouped(filled(result(clusters.address_density_clusters), "lon"), "code_postal", "srid").items():
+    for (_, srid), rows in grouped(
+        filled(result(clusters.address_density_clusters), "lon"), "code_postal", "srid"
+    ).items():
         xy = np.array(in_metres(rows, definitions))
         unmeasured[srid] += len(rows) * (len(rows) < 5)
         measured[srid] += [np.partition(np.hypot(*(xy - point).T), 4)[4] for point in xy if len(rows) >= 5]
     assert {row["srid"] for row in result(clusters.approx_core_distance_quantiles)} == measured.keys()
     for row in result(clusters.approx_core_distance_quantiles):
-        assert (row["measured_points"], row["unmeasured_points"]) == (len(measured[row["srid"]]), unmeasured[row["srid"]])
+        assert (row["measured_points"], row["unmeasured_points"]) == (
+            len(measured[row["srid"]]),
+            unmeasured[row["srid"]],
+        )
         for name, level in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             low, high = np.quantile(measured[row["srid"]], [level - 0.005, level + 0.005], method="inverted_cdf")
             # The classic series is useless for a stray point on another continent.
@@ -131,7 +145,10 @@ def test_coordinate_audit(table, result, definitions):
             fault = [["unplaced", "recoverable"], ["no_xy", "mismatch"]][bool(position)][bool(reported)]
             expected[row["id"], row["code_insee"], srid, fault, row["lon"], row["lat"]] += reported or [0, 0]
     found = grouped(result(addresses.address_coordinate_audit), "id", "code_insee", "srid", "fault", "lon", "lat")
-    assert {key: sorted(row[axis] or 0 for row in rows for axis in ("xy_lon", "xy_lat")) for key, rows in found.items()} == {
+    found = {
+        key: sorted(row[axis] or 0 for row in rows for axis in ("xy_lon", "xy_lat")) for key, rows in found.items()
+    }
+    assert found == {
         key: pytest.approx(sorted(values), abs=1e-8, rel=0) for key, values in expected.items()
     }
 
@@ -156,7 +173,9 @@ def test_convex_hulls(table, result):
         assert row["positions"] == len(points) and (row["kind"] == "Point") == (len(points) == 1)
         if row["kind"] == "Polygon":
             (corners,) = brute.rings_of(row["wkt"])
-            assert set(corners) <= set(points) and covers(row["wkt"], points) and row["area"] == near(brute.area([corners]))
+            assert set(corners) <= set(points) and covers(row["wkt"], points) and row["area"] == near(
+                brute.area([corners])
+            )
             assert all(brute.turn(a, b, c) > -1e-15 for a, b in brute.sides([corners]) for c in corners)
         assert row["diameter"] == near(max(math.dist(a, b) for a in corners for b in corners))
 
@@ -196,6 +215,10 @@ def test_learnt_codes_beat_the_commonest_code_on_held_out_addresses(table, resul
     known = filled(table("addresses"), "code_postal", "lon", "lat")
     held_out = [row for row in known if (row["numero"] or "").endswith(("0", "5"))]
     rows = result(addresses.learn_postal_codes)
-    assert bag(tuple(row.values())[:4] for row in rows) == bag((row["id"], row["lon"], row["lat"], row["code_postal"]) for row in held_out)
-    wrong = {column: sum(row[column] != row["code_postal"] for row in rows) for column in ("baseline_code", "predicted_code")}
+    assert bag(tuple(row.values())[:4] for row in rows) == bag(
+        (row["id"], row["lon"], row["lat"], row["code_postal"]) for row in held_out
+    )
+    wrong = {
+        column: sum(row[column] != row["code_postal"] for row in rows) for column in ("baseline_code", "predicted_code")
+    }
     assert wrong["predicted_code"] <= 5 + 0.7 * wrong["baseline_code"]

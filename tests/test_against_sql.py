@@ -29,6 +29,7 @@ STATEMENTS = {
     addresses.isolated_address_codes: addresses_sql.ISOLATED_ADDRESS_CODES,
     addresses.projection_choice_audit: addresses_sql.PROJECTION_CHOICE_AUDIT,
     addresses.registry_address_reconciliation: addresses_sql.REGISTRY_RECONCILIATION,
+    addresses.split_streets: addresses_sql.SPLIT_STREETS,
     addresses.merge_address_changes: addresses_sql.MERGED_ADDRESSES,
     streams.stream_daily_code_activity: streams_sql.DAILY_CODE_ACTIVITY,
     streams.stream_unknown_code_alerts: streams_sql.UNKNOWN_CODE_ALERTS,

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from arpent.queries import boundaries, clusters, maps, quality, zones
+from arpent.queries import addresses, boundaries, files, maps, quality, zones
 from tests import brute
 from tests.helpers import assert_region, bag, filled, grouped, near, positions, shared_areas
 
@@ -55,7 +55,9 @@ def test_each_code_comes_from_its_first_tier(table, result, built):
         elif row["tier"] == 2:
             assert row["area"] == near(assert_region(row["wkt"], [hull["wkt"] for hull in hulls[code]]))
         elif row["tier"] == 3:
-            placed = [(entry["longitude"], entry["latitude"]) for entry in filled(registry[code], "longitude", "latitude")]
+            placed = [
+                (entry["longitude"], entry["latitude"]) for entry in filled(registry[code], "longitude", "latitude")
+            ]
             mean = np.mean(placed, axis=0).tolist() if placed else [None, None]
             assert [row["lon"], row["lat"], row["area"]] == near([*mean, 0 if placed else None])
             fallbacks[code] = near((len(registry[code]), len(placed), *mean))
@@ -73,22 +75,76 @@ def test_completing_a_stored_table_equals_the_build(result, built):
 
 
 def test_exports_hold_the_boundaries(result, built):
-    as_csv, as_json = by_code(result(boundaries.export_boundaries_csv)), by_code(result(boundaries.export_boundaries_geojson))
+    as_csv, as_json = (
+        by_code(result(boundaries.export_boundaries_csv)), by_code(result(boundaries.export_boundaries_geojson))
+    )
     assert as_csv.keys() == as_json.keys() == built.keys()
     for code, row in built.items():
         assert as_csv[code]["geom_state"] == as_json[code]["geom_state"] == row["geom_state"]
         assert as_csv[code]["area"] == near(row["area"])
-        assert as_json[code]["area"] == pytest.approx(row["area"], abs=1e-9 * brute.perimeter(brute.rings_of(row["wkt"])))
+        assert as_json[code]["area"] == pytest.approx(
+            row["area"], abs=1e-9 * brute.perimeter(brute.rings_of(row["wkt"]))
+        )
         assert row["wkt"] is None or row["wkt"].startswith(json.loads(as_json[code]["geometry"])["type"].upper())
 
 
 def test_all_four_published_outputs_agree_with_the_build(result, built):
-    states, total = Counter(row["geom_state"] for row in built.values()), sum(row["area"] or 0 for row in built.values())
+    states, total = (
+        Counter(row["geom_state"] for row in built.values()), sum(row["area"] or 0 for row in built.values())
+    )
     expected = (len(built), len(built), states["null"], states["empty"], pytest.approx(total, rel=1e-6))
     published = {tuple(row.values())[:2]: tuple(row.values())[2:] for row in result(boundaries.publish_release)}
     assert published == dict.fromkeys(itertools.product(("csv", "geojson"), (False, True)), expected)
 
 
+@pytest.fixture
+def built_with(spark, table, make_tables):
+    """Builds the boundaries with some input tables replaced."""
+    names = ("zones", "addresses", "postal_registry", "municipalities", "crs_lookup", "crs_definitions")
+    given = {name: table(name) for name in names}
+    return lambda **others: by_code(
+        boundaries.build_boundaries(spark, make_tables(**given | others)).toArrow().to_pylist()
+    )
+
+
+def test_building_from_layers_equals_building_from_the_prepared_zones(result, built_with):
+    expected, found = built_with(zones=result(files.prepare_zone_table)), by_code(result(boundaries.build_from_layers))
+    found = {code: (row["tier"], row["zone_rows"] > 0, row["geom_state"], row["area"]) for code, row in found.items()}
+    assert found == {
+        code: (row["tier"], row["tier"] == 1, row["geom_state"], near(row["area"])) for code, row in expected.items()
+    }
+
+
+def test_refreshing_reports_the_difference_to_a_rebuild(result, built, built_with):
+    rebuilt, expected = built_with(addresses=result(addresses.merge_address_changes)), {}
+    for code in built | rebuilt:
+        tiers, areas, wkts = (
+            [rows.get(code, {}).get(name) for rows in (built, rebuilt)] for name in ("tier", "area", "wkt")
+        )
+        changed = sum(
+            area for cover, area in brute.area_by_cover(list(map(brute.rings_of, wkts))).items() if len(cover) == 1
+        )
+        kinds = {
+            "added": not tiers[0],
+            "removed": not tiers[1],
+            "tier_changed": tiers[0] != tiers[1],
+            "reshaped": changed >= 1e-8,
+        }
+        if kind := next(filter(kinds.get, kinds), None):
+            expected[code] = (kind, *tiers, *near([*areas, changed]))
+    assert {row["code_postal"]: tuple(row.values())[1:] for row in result(boundaries.refresh_boundaries)} == expected
+
+
+def test_point_codes_are_hosted_by_the_covering_or_nearest_area(result, built, regions):
+    hosted = by_code(result(quality.fallback_point_hosts))
+    assert hosted.keys() == by_code(filled(built.values(), "lon")).keys()
+    points = positions(hosted.values())
+    gaps = {code: brute.distances(points, rings) * ~brute.inside(points, rings) for code, rings in regions.items()}
+    for n, row in enumerate(hosted.values()):
+        least = min(gap[n] for gap in gaps.values())
+        assert (row["distance"], gaps[row["host_code"]][n]) == pytest.approx((least, least), abs=1e-8)
+
+
 def test_accuracy(table, result, built, covering):
     counts = {code: [0, 0, 0] for code in built}
     for row in filled(table("addresses"), "code_postal", "lon", "lat"):
@@ -96,7 +152,15 @@ def test_accuracy(table, result, built, covering):
         for code in covering[row["lon"], row["lat"]]:
             counts[code][1 if code == row["code_postal"] else 2] += 1
     assert bag(result(quality.boundary_accuracy)) == bag(
-        (code, built[code]["tier"], own, hit, alien, hit / own if own else None, hit / (hit + alien) if hit + alien else None)
+        (
+            code,
+            built[code]["tier"],
+            own,
+            hit,
+            alien,
+            hit / own if own else None,
+            hit / (hit + alien) if hit + alien else None,
+        )
         for code, (own, hit, alien) in counts.items()
     )
 
@@ -116,16 +180,31 @@ def test_nearest_boundary(table, result, regions, covering):
     codes = sorted(regions)
     gaps = np.array([brute.distances(list(stranded), regions[code]) for code in codes]).T
     assert {tuple(row.values())[:2]: tuple(row.values())[2:] for row in result(quality.nearest_boundary)} == {
-        point: (count, codes[np.argmax(gap <= gap.min() + 1e-8)], near(gap.min())) for (point, count), gap in zip(stranded.items(), gaps)
+        point: (
+            count,
+            codes[np.argmax(gap <= gap.min() + 1e-8)],
+            near(gap.min()),
+        ) for (point, count), gap in zip(stranded.items(), gaps)
     }
 
 
 def test_overlaps_and_crosswalk(result, built):
     layers = [((0, code), row["wkt"]) for code, row in built.items()]
-    shared = shared_areas(layers + [((1, row["code_insee"]), row["wkt"]) for row in result(zones.dissolve_municipalities)])
-    pairs = {(a, b): (area, area / shared[a, a], area / shared[b, b]) for (a, b), area in shared.items() if a < b and area >= 1e-8}
+    shared = shared_areas(
+        layers + [((1, row["code_insee"]), row["wkt"]) for row in result(zones.dissolve_municipalities)]
+    )
+    pairs = {
+        (a, b): (area, area / shared[a, a], area / shared[b, b])
+        for (a, b), area in shared.items()
+        if a < b and area >= 1e-8
+    }
     assert {tuple(row.values())[:4]: tuple(row.values())[4:] for row in result(quality.boundary_overlaps)} == {
-        (a, b, built[a]["tier"], built[b]["tier"]): near(values) for ((_, a), (layer, b)), values in pairs.items() if not layer
+        (
+            a,
+            b,
+            built[a]["tier"],
+            built[b]["tier"],
+        ): near(values) for ((_, a), (layer, b)), values in pairs.items() if not layer
     }
     assert {tuple(row.values())[:3]: tuple(row.values())[3:] for row in result(maps.code_municipality_crosswalk)} == {
         (a[1], b[1], built[a[1]]["tier"]): near(values) for (a, b), values in pairs.items() if a[0] < b[0]
@@ -157,7 +236,14 @@ def test_coverage_by_department(table, result, built):
         tier, state, area = (built.get(code, {}).get(name) for name in ("tier", "geom_state", "area"))
         tiers = [tier == value for value in (1, 2, 3, None)]
         for department in (code[:2], "ALL"):
-            expected[department] += [1, *tiers, state == "null", state == "empty", bool(tier and not listed[code]), used[code] * (not area)]
+            expected[department] += [
+                1,
+                *tiers,
+                state == "null",
+                state == "empty",
+                bool(tier and not listed[code]),
+                used[code] * (not area),
+            ]
     assert bag(result(quality.coverage_by_department)) == bag((name, *counts) for name, counts in expected.items())
 
 
@@ -167,7 +253,9 @@ def test_true_areas(table, result, built):
     for row in result(maps.boundary_density):
         text = built[row["code_postal"]]["wkt"]
         edges = np.radians(brute.sides(brute.rings_of(text)))
-        simpson = sum((x0 - x1) * (math.sin(y0) + 4 * math.sin((y0 + y1) / 2) + math.sin(y1)) / 6 for (x0, y0), (x1, y1) in edges)
+        simpson = sum(
+            (x0 - x1) * (math.sin(y0) + 4 * math.sin((y0 + y1) / 2) + math.sin(y1)) / 6 for (x0, y0), (x1, y1) in edges
+        )
         area = simpson * 6371.0088**2 if text else None
         count = used[row["code_postal"]]
         assert tuple(row.values())[2:] == near((area, count, count / area if area else None), rel=1e-5)
@@ -181,7 +269,9 @@ def test_label_points(result, built, regions):
         a, b = (np.array(brute.sides(rings)) - corners[0]).transpose(1, 0, 2)
         weights = a[:, 0] * b[:, 1] - a[:, 1] * b[:, 0]
         centre = corners[0] + weights @ (a + b) / (3 * weights.sum())
-        assert list(row.values())[1:7] == pytest.approx([*centre, *corners.min(axis=0), *corners.max(axis=0)], abs=1e-8, rel=0)
+        assert list(row.values())[1:7] == pytest.approx(
+            [*centre, *corners.min(axis=0), *corners.max(axis=0)], abs=1e-8, rel=0
+        )
         largest = max(brute.polygons_of(built[row["code_postal"]]["wkt"]), key=brute.area)
         assert brute.inside([(row["label_lon"], row["label_lat"])], largest).all()
 
@@ -193,7 +283,9 @@ def test_map_tiles_are_valid_pieces_of_the_boundaries(result, built, regions):
         assert sum(row["area"] for row in tiles[code]) == pytest.approx(built[code]["area"], abs=2e-8)
         for row in tiles[code]:
             west, east = ((row["tile_x"] + step) / 4096 * 360 - 180 for step in (0, 1))
-            north, south = (math.degrees(math.atan(math.sinh(math.pi * (1 - (row["tile_y"] + step) / 2048)))) for step in (0, 1))
+            north, south = (
+                math.degrees(math.atan(math.sinh(math.pi * (1 - (row["tile_y"] + step) / 2048)))) for step in (0, 1)
+            )
             inside = brute.area_by_cover([regions[code], [brute.box(west, south, east, north)]])[frozenset({0, 1})]
             piece = json.loads(row["geometry"])
             assert row["area"] == near(inside)
@@ -209,7 +301,9 @@ def douglas_peucker_count(ring):
 
 
 def test_simplified_layer_is_light_close_and_valid(result):
-    before = {row["code_postal"]: brute.rings_of(row["wkt"]) for row in result(boundaries.zone_boundaries) if row["area"]}
+    before = {
+        row["code_postal"]: brute.rings_of(row["wkt"]) for row in result(boundaries.zone_boundaries) if row["area"]
+    }
     thinned = by_code(result(maps.simplify_boundaries))
     after = {code: brute.rings_of(row["wkt"]) for code, row in thinned.items()}
     assert after.keys() == before.keys()

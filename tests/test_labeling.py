@@ -39,7 +39,9 @@ def test_containment_excludes_rings_and_holes(spark, points, broadcast_vertices)
     index = index_shapes(shapes(spark, [*ZONES.items()] * 2), "key", broadcast_vertices=broadcast_vertices)
     found = points_in_polygons(points, index)
     assert bag(found.collect()) == bag(
-        (*point, key) for key, text in ZONES.items() for point in itertools.compress(LATTICE, brute.inside(LATTICE, brute.rings_of(text)))
+        (*point, key) for key, text in ZONES.items() for point in itertools.compress(
+            LATTICE, brute.inside(LATTICE, brute.rings_of(text))
+        )
     )
     plan = plan_of(found)
     assert ("BroadcastHashJoin" in plan) == bool(broadcast_vertices)

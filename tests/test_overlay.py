@@ -49,7 +49,7 @@ def test_unions(spark):
 
 def test_lines_and_points_survive_only_where_uncovered(spark):
     members = [
-        square(0, 0, 2),
+        "POLYGON((0 0,2 0,2 2,8.5 8.5,2 2,0 2,0 0))",
         "MULTILINESTRING((-1 1,4 1),(3 1,5 1),(0 0,0 3))",
         "MULTIPOINT(1 1.5,2 0.5,3.5 1,5 1,9 9,9 9,8 8)",
     ]
@@ -85,12 +85,16 @@ def test_repair(spark):
         None: (None,) * 4,
     }
     repaired = repair_polygons(shapes(spark, zip(cases, cases)))
-    assert {row[0]: row[1:] for row in repaired.select("key", "was_valid", area(), polygon_count(), hole_count()).collect()} == cases
+    assert {
+        row[0]: row[1:] for row in repaired.select("key", "was_valid", area(), polygon_count(), hole_count()).collect()
+    } == cases
     assert bag(texts(repair_polygons(repaired), "key")) == bag(texts(repaired, "key"))
 
 
 def test_erasing(spark):
-    targets = shapes(spark, [("holed", square(0, 0, 4)), ("covered", square(1, 1)), ("touched", square(2, 1)), ("missing", None)] * 2)
+    targets = shapes(
+        spark, [("holed", square(0, 0, 4)), ("covered", square(1, 1)), ("touched", square(2, 1)), ("missing", None)] * 2
+    )
     masks = shapes(spark, zip("abcd", [square(1, 1), "LINESTRING(0 0,9 9)", "POLYGON EMPTY", None]))
     expected = [("holed", 15, 20, 1, 1), ("covered", 0, 0, 0, 0), ("touched", 1, 4, 1, 0), ("missing", *[None] * 4)]
     assert measures(erase(targets, masks), "key") == bag(expected * 2)
@@ -99,7 +103,9 @@ def test_erasing(spark):
 
 def test_erasing_many_masks_and_a_detailed_one(spark):
     circle = [(round(3 + 2 * math.cos(step / 32), 6), round(2 * math.sin(step / 32), 6)) for step in [*range(200), 0]]
-    masks, targets = [*scattered_triangles(80, 3), polygon_text(circle)], [square(-3, -3, 6), square(3, 0), square(4, 1)]
+    masks, targets = (
+        [*scattered_triangles(80, 3), polygon_text(circle)], [square(-3, -3, 6), square(3, 0), square(4, 1)]
+    )
     left = erase(shapes(spark, zip(targets, targets)), shapes(spark, zip(masks, masks)), fan_in=20, mask_vertices=40)
     for target, remainder in texts(left, "key"):
         assert_region(remainder, [target], masks)
@@ -109,17 +115,26 @@ def test_tiled_overlays_equal_a_single_one(spark):
     members = [*scattered_triangles(90, 2, seed=1), *(square(x, y) for x in (4, 5) for y in (0, 1))]
     table = shapes(spark, [(str(n % 30), text) for n, text in enumerate(members)])
     ((whole,),) = texts(union_by_key(table.selectExpr("1 AS key", "geom"), ["key"]))
-    found = sorted(map(tuple, union_polygons(table, size=1, capacity=12).select(area(), perimeter(), hole_count()).collect()))
-    assert found == near(sorted((brute.area(rings), brute.perimeter(rings), len(rings) - 1) for rings in brute.polygons_of(whole)))
+    found = sorted(
+        map(tuple, union_polygons(table, size=1, capacity=12).select(area(), perimeter(), hole_count()).collect())
+    )
+    assert found == near(
+        sorted((brute.area(rings), brute.perimeter(rings), len(rings) - 1) for rings in brute.polygons_of(whole))
+    )
     shared = shared_areas((str(n % 30), text) for n, text in enumerate(members))
     assert {row[:2]: row[2:] for row in overlaps(table, "key", size=1, capacity=12).collect()} == {
-        (a, b): near((common, common / shared[a, a], common / shared[b, b])) for (a, b), common in shared.items() if a < b and common > 1e-12
+        (a, b): near(
+            (common, common / shared[a, a], common / shared[b, b])
+        ) for (a, b), common in shared.items() if a < b and common > 1e-12
     }
 
 
 @pytest.mark.parametrize(("size", "capacity"), [(1, 1000), (16, 8)])
 def test_gaps_are_enclosed_ground_without_its_islands(spark, size, capacity):
-    lake = [polygon_text(box(0, 0, 10, 10), box(1, 1, 9, 9)), polygon_text(box(3, 3, 6, 6), box(4.25, 4.25, 4.75, 4.75))]
+    lake = [
+        polygon_text(box(0, 0, 10, 10), box(1, 1, 9, 9)),
+        polygon_text(box(3, 3, 6, 6), box(4.25, 4.25, 4.75, 4.75)),
+    ]
     pinched = [square(21, 0), square(20, 1), square(22, 1), square(21, 2)]
     bay = ["POLYGON((30 0,39 0,39 9,32 9,32 8,38 8,38 1,31 1,31 9,30 9,30 0))"]
     gaps = enclosed_gaps(shapes(spark, zip(itertools.repeat("k"), [*lake, *pinched, *bay, None])), size, capacity)
@@ -132,12 +147,19 @@ def test_box_join_finds_each_pair_once(spark):
     boxes = [(n, tuple(box)) for n, box in enumerate(np.hstack((corners, corners + sizes)).tolist())]
     table = frame(spark, boxes, "a int, box struct<min_x:double,min_y:double,max_x:double,max_y:double>")
     assert bag(box_join(table.where("a < 90"), table.where("a >= 90").withColumnRenamed("a", "b")).collect()) == bag(
-        (a, b) for a, p in boxes[:90] for b, q in boxes[90:] if p[0] <= q[2] and q[0] <= p[2] and p[1] <= q[3] and q[1] <= p[3]
+        (a, b) for a, p in boxes[
+            :90
+        ] for b, q in boxes[90:] if p[0] <= q[2] and q[0] <= p[2] and p[1] <= q[3] and q[1] <= p[3]
     )
 
 
 def test_shared_borders_need_no_shared_vertices(spark):
-    layer = {"a": "POLYGON((0 0,3 4,0 4,0 0))", "b": "POLYGON((0.3 0.4,1.5 2,3 0,0.3 0.4))", "c": square(3, 4), "d": square(-1, 3, 2)}
+    layer = {
+        "a": "POLYGON((0 0,3 4,0 4,0 0))",
+        "b": "POLYGON((0.3 0.4,1.5 2,3 0,0.3 0.4))",
+        "c": square(3, 4),
+        "d": square(-1, 3, 2),
+    }
     assert bag(shared_borders(border_sides(shapes(spark, layer.items()), "key")).collect()) == bag([("a", "b", 2)])
 
 
@@ -145,11 +167,15 @@ def test_components_of_a_graph_too_large_for_one_task(spark):
     shuffled = np.random.default_rng(3).permutation(300).tolist()
     links = [*itertools.pairwise(shuffled), *((999, n) for n in range(400, 600)), (700, 700)]
     found = connected_components(frame(spark, links, "a bigint, b bigint"), links_per_task=100)
-    assert dict(found.collect()) == dict.fromkeys(shuffled, 0) | dict.fromkeys([*range(400, 600), 999], 400) | {700: 700}
+    assert dict(found.collect()) == dict.fromkeys(shuffled, 0) | dict.fromkeys(
+        [*range(400, 600), 999], 400
+    ) | {700: 700}
 
 
 def test_labels_spread_from_both_ends_of_a_chain(spark):
-    nodes = frame(spark, [*zip("abcdefgz", ["Y", None, None, None, None, None, "X", None])], "node string, label string")
+    nodes = frame(
+        spark, [*zip("abcdefgz", ["Y", None, None, None, None, None, "X", None])], "node string, label string"
+    )
     filled = spread_labels(nodes, frame(spark, list(itertools.pairwise("abcdefg")), "a string, b string"))
     assert bag(filled.collect()) == bag([*zip("bcdef", "YYXXX", [1, 2, 3, 2, 1], [1] * 5), ("z", None, None, None)])
 
@@ -160,7 +186,11 @@ def test_territories_of_lattice_and_random_sites(spark, capacity):
     random = np.random.default_rng(4)
     places = [*itertools.product(map(float, range(7)), repeat=2), *map(tuple, random.uniform(4, 5, (150, 2)).tolist())]
     sites = dict(zip(places, random.choice(list("ABC"), len(places)).tolist()))
-    table = frame(spark, [("k", *place, label) for place, label in sites.items()], "key string, lon double, lat double, label string")
+    table = frame(
+        spark,
+        [("k", *place, label) for place, label in sites.items()],
+        "key string, lon double, lat double, label string",
+    )
     pieces = dict(texts(divide_by_nearest_site(shapes(spark, [("k", region)]), table, "key", capacity), "label"))
     assert sum(brute.area(brute.rings_of(text)) for text in pieces.values()) == near(49 - 0.36)
     for label, text in pieces.items():

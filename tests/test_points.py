@@ -13,11 +13,10 @@ from arpent.operators import projection
 from arpent.operators.centres import geometric_medians, kmeans_sectors
 from arpent.operators.clustering import dbscan
 from arpent.operators.hulls import concave_hulls, convex_hulls
-from arpent.operators.prediction import GridVoteModel
 from arpent.operators.proximity import kth_neighbour_distances, labels_within_radius, nearest_shape
 from arpent.queries.addresses import learn_postal_codes
 from tests import brute
-from tests.helpers import assert_settled, bag, frame, grouped, near, shapes, texts
+from tests.helpers import assert_settled, bag, frame, grouped, shapes, texts
 
 BOTH_WAYS = pytest.mark.parametrize("capacity", [100_000, 3], ids=["in tasks", "by joins"])
 
@@ -59,7 +58,11 @@ def test_clusters_equal_brute_force(spark, capacity):
 
 
 def test_hulls_of_few_points(spark):
-    groups = {"dent": [(0, 0), (10, 0), (9, 4), (1, 4), (5, 1)], "row": [(n, 2 * n) for n in range(5)], "spot": [(0.0, 1), (-0.0, 1)]}
+    groups = {
+        "dent": [(0, 0), (10, 0), (9, 4), (1, 4), (5, 1)],
+        "row": [(n, 2 * n) for n in range(5)],
+        "spot": [(0.0, 1), (-0.0, 1)],
+    }
     hulls = concave_hulls(points_of(spark, groups), ["key"], [0.8, 1]).select("key", "ratio", "geom.kind", area())
     flat = [(key, ratio, kind, 0) for key, kind in (("row", "LineString"), ("spot", "Point")) for ratio in (0.8, 1)]
     assert bag(hulls.collect()) == bag([("dent", 0.8, "Polygon", 31), ("dent", 1, "Polygon", 36), *flat])
@@ -76,13 +79,20 @@ def test_thinning_crowded_groups_changes_no_hull(spark):
         "copies": [(1, 1)] * 900,
     }
     points = points_of(spark, groups)
-    for hulls in (lambda **options: concave_hulls(points, ["key"], [0.4, 0.8], **options), lambda **options: convex_hulls(points, ["key"], **options)):
+    for hulls in (
+        lambda **options: concave_hulls(points, ["key"], [0.4, 0.8], **options),
+        lambda **options: convex_hulls(points, ["key"], **options),
+    ):
         assert bag(texts(hulls(capacity=500), "key")) == bag(texts(hulls(), "key"))
 
 
 def test_kth_neighbour_distances(spark):
     random = np.random.default_rng(7)
-    groups = {"town": [*random.normal(0, 1, (300, 2)), (1e6, 0), *[(2, 2)] * 20], None: random.uniform(0, 9, (5, 2)), "few": [(0, 0)] * 4}
+    groups = {
+        "town": [*random.normal(0, 1, (300, 2)), (1e6, 0), *[(2, 2)] * 20],
+        None: random.uniform(0, 9, (5, 2)),
+        "few": [(0, 0)] * 4,
+    }
     found = kth_neighbour_distances(points_of(spark, groups), ["key"], 4, "lon", "lat", block_points=8)
     assert bag(found.collect()) == bag(
         (key, sorted(math.dist(point, other) for other in points)[4] if len(points) > 4 else None)
@@ -95,16 +105,28 @@ def test_radius_counts_hold_across_the_date_line(spark):
     random = np.random.default_rng(8)
     lon, lat = (random.normal(180, 0.01, 600) + 180) % 360 - 180, random.normal(70, 0.004, 600)
     labels = [["A", "B", None][n % 3] for n in range(600)]
-    points = frame(spark, [*zip(labels, lon.tolist(), lat.tolist())] * 2 + [("A", None, 70.0)], "key string, lon double, lat double")
+    points = frame(
+        spark,
+        [*zip(labels, lon.tolist(), lat.tolist())] * 2 + [("A", None, 70.0)],
+        "key string, lon double, lat double",
+    )
     centres = [(180.0, 70.0), (-179.99, 70.003), (0.0, 0.0)]
     found = labels_within_radius(frame(spark, centres, "lon double, lat double"), points, "key", 500, leaf_items=4)
     assert {row[:3]: row[3] for row in found.collect()} == Counter(
-        (*centre, label) for centre in centres * 2 for label in itertools.compress(labels, brute.great_circle(*centre, lon, lat) <= 500)
+        (*centre, label) for centre in centres * 2 for label in itertools.compress(
+            labels, brute.great_circle(*centre, lon, lat) <= 500
+        )
     )
 
 
 def test_nearest_shape_measures_to_sides_and_prefers_the_smaller_key(spark):
-    layer = shapes(spark, [("b", brute.polygon_text(brute.box(0, 0, 100, 10), brute.box(4, 4, 6, 6))), ("a", brute.polygon_text(brute.box(49, 12, 51, 14)))])
+    layer = shapes(
+        spark,
+        [
+            ("b", brute.polygon_text(brute.box(0, 0, 100, 10), brute.box(4, 4, 6, 6))),
+            ("a", brute.polygon_text(brute.box(49, 12, 51, 14))),
+        ],
+    )
     expected = [(50.0, 11.0, "a", 1), (60.0, 10.5, "b", 0.5), (5.0, 5.25, "b", 0.75), (-180.0, 5.0, "b", 180)]
     places = frame(spark, [row[:2] for row in expected], "lon double, lat double")
     assert bag(nearest_shape(places, layer, "key", 1e-8, leaf_items=2).collect()) == bag(expected)
@@ -112,7 +134,11 @@ def test_nearest_shape_measures_to_sides_and_prefers_the_smaller_key(spark):
 
 def test_medians_are_certified_even_from_a_coarse_summary(spark):
     cloud = np.random.default_rng(9).exponential(1, (400, 2))
-    groups = {"mirrored": [*(cloud + 3), *(3 - cloud)], "heavy": [(1, 1)] * 3 + [(50, 1), (1, 50)], "single": [(0.1, 0.7)] * 3}
+    groups = {
+        "mirrored": [*(cloud + 3), *(3 - cloud)],
+        "heavy": [(1, 1)] * 3 + [(50, 1), (1, 50)],
+        "single": [(0.1, 0.7)] * 3,
+    }
     medians = {row.key: row for row in geometric_medians(points_of(spark, groups), "key", spokes=16).collect()}
     assert medians["mirrored"].mean_distance <= 1.001 * np.hypot(*cloud.T).mean()
     assert medians["heavy"].mean_distance <= 1.001 * 98 / 5
@@ -132,7 +158,9 @@ def test_held_out_codes_never_reach_the_model(spark, make_tables):
 
     training = [house("1", "WEST", 0.1)] * 9 + [house(None, "EAST", 0.2)] * 3
     held_out = [*[house("10", "LEAK", 0.2)] * 20, house("5", "LEAK", 90.0, None)]
-    found = learn_postal_codes(spark, make_tables(addresses=training + held_out)).select("baseline_code", "predicted_code")
+    found = learn_postal_codes(spark, make_tables(addresses=training + held_out)).select(
+        "baseline_code", "predicted_code"
+    )
     assert bag(found.collect()) == {("WEST", "EAST"): 20, (None, "WEST"): 1}
 
 
@@ -140,8 +168,12 @@ def test_projection_control_points_and_round_trips(spark):
     definitions = projection.standard_crs_definitions(spark)
     origins = {(2154, 3.0, 46.5): (700000, 6600000), (2972, -51.0, 0.0): (500000, 0), (2975, 57.0, 0.0): (500000, 1e7)}
     others = [(2154, -60.0, -20.0), (2970, -61.5, 16.2), (4467, -53.1, 80.0), (4471, 41.0, -12.8)]
-    metres = projection.project_points(frame(spark, [*origins, *others], "srid int, lon double, lat double"), definitions)
-    for row in projection.unproject_points(metres, definitions, "easting", "northing", "back_lon", "back_lat").collect():
+    metres = projection.project_points(
+        frame(spark, [*origins, *others], "srid int, lon double, lat double"), definitions
+    )
+    for row in projection.unproject_points(
+        metres, definitions, "easting", "northing", "back_lon", "back_lat"
+    ).collect():
         assert math.dist(row[3:5], origins.get(row[:3], row[3:5])) < 1e-6
         assert math.dist(row[1:3], row[5:]) < 1e-10
 

@@ -12,12 +12,13 @@ from arpent.__main__ import main
 from arpent.functions.geometry import area, state
 from arpent.operators.keys import KeyViolationError
 from arpent.plans.boundaries import BoundaryBuild, Settings, complete_table
-from arpent.plans.changes import AddressTable, refresh_table
+from arpent.plans.changes import AddressTable
 from arpent.plans.exports import CSV, GEOJSON, replace_exports
 from arpent.plans.map_tiles import map_tiles, read_tile, write_tiles
+from arpent.plans.refresh import StoredBuild
 from arpent.plans.release import STAGES, Release, StageFailedError
 from arpent.sources.tables import read_table
-from arpent.storage import Versions
+from arpent.storage import OUTPUT_SETTING, Versions
 from tests.brute import box, polygon_text
 from tests.helpers import bag, change, near, plan_of, snapshot, texts
 
@@ -25,7 +26,10 @@ from tests.helpers import bag, change, near, plan_of, snapshot, texts
 def hamlet(code, lon, municipality="1", houses=5):
     """Houses at the corners and the centre of a square of 0.004 degree."""
     spots = [(0, 0), (0.004, 0), (0.004, 0.004), (0, 0.004), (0.002, 0.002)][:houses]
-    return [{"code_postal": code, "code_insee": municipality, "lon": round(lon + dx, 6), "lat": 44.5 + dy} for dx, dy in spots]
+    return [
+        {"code_postal": code, "code_insee": municipality, "lon": round(lon + dx, 6), "lat": 44.5 + dy}
+        for dx, dy in spots
+    ]
 
 
 COUNTRY = {
@@ -35,8 +39,14 @@ COUNTRY = {
         {"code_insee": "3", "wkt": None},
     ],
     "postal_registry": [
-        *({"code_commune_insee": n, "code_postal": code, "longitude": 9.0, "latitude": 9.0} for n, code in zip("123", ("01000", "GONE", ""))),
-        *({"code_postal": "POINT", "longitude": x, "latitude": y} for x, y in [(0.0, 0.0), (0.0, 0.0), (3.0, 3.0), (9.0, None)]),
+        *(
+            {"code_commune_insee": n, "code_postal": code, "longitude": 9.0, "latitude": 9.0}
+            for n, code in zip("123", ("01000", "GONE", ""))
+        ),
+        *(
+            {"code_postal": "POINT", "longitude": x, "latitude": y}
+            for x, y in [(0.0, 0.0), (0.0, 0.0), (3.0, 3.0), (9.0, None)]
+        ),
         {"code_postal": ' ",'},
     ],
     "municipalities": [{"com": "1", "reg": "11"}, {"com": "twice", "reg": "11"}, {"com": "twice", "reg": None}],
@@ -65,7 +75,9 @@ EXPECTED = {
 
 def assert_boundaries(table, expected=EXPECTED):
     found = table.select("code_postal", "tier", state(), area()).collect()
-    assert sorted(map(tuple, found)) == [(code, tier, kind, near(size)) for code, (tier, kind, size) in sorted(expected.items())]
+    assert sorted(map(tuple, found)) == [
+        (code, tier, kind, near(size)) for code, (tier, kind, size) in sorted(expected.items())
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -103,24 +115,38 @@ def test_completing_twice_changes_nothing(spark, build, tmp_path):
     assert snapshot(tmp_path) == before
 
 
-def test_refreshing_upserts_and_deletes_once(spark, build, tmp_path):
-    table = Versions(spark, str(tmp_path))
-    kept = build.boundaries.where("code_postal IN ('WEST', 'POINT')")
-    table.write(build.first_tier.union(kept).union(kept.where("tier = 2").selectExpr("'OLD'", "tier", "geom")))
-    changed = dict(refresh_table(table, build.boundaries).select("code_postal", "changed_area").collect())
-    areas = {"01000": 24e-6, "GONE": 1e-6, "OLD": 16e-6, "EAST": 16e-6, "OVER": 16e-6, "TWICE": 8e-6, ' ",': 0}
-    assert changed == pytest.approx(areas)
-    assert_boundaries(table.read())
-    before = snapshot(tmp_path)
-    assert refresh_table(table, build.boundaries).isEmpty() and snapshot(tmp_path) == before
+def test_refreshing_equals_a_rebuild_and_happens_once(spark, make_tables, tmp_path):
+    voters = [{"code_postal": "EAST", "lon": 10.5, "lat": 44.5}]
+    zones = [*COUNTRY["zones"], {"wkt": polygon_text(box(10, 44, 11, 45))}]
+    removed, added = [*hamlet("OVER", 3), *voters], [*hamlet("NEW", 1.2), voters[0] | {"code_postal": "POINT"}]
+    kept = [row for row in COUNTRY["addresses"] if row not in removed]
+    before, after = (
+        BoundaryBuild.from_folder(spark, make_tables(**COUNTRY | {"zones": zones, "addresses": kept + rows}), CONVEX)
+        for rows in (removed, added)
+    )
+    stored, touched = (
+        StoredBuild(Versions(spark, str(tmp_path))),
+        read_table(spark, make_tables(addresses=removed + added), "addresses"),
+    )
+    stored.save(before)
+    changed = dict(stored.refresh(after.sources, touched, CONVEX).select("code_postal", "changed_area").collect())
+    assert changed == pytest.approx(
+        {"01000": 24e-6, "GONE": 1e-6, "OVER": 16e-6, "NEW": 16e-6, "EAST": 1 + 16e-6, "POINT": 1}
+    )
+    assert bag(texts(stored.table(), "code_postal", "tier")) == bag(texts(after.boundaries, "code_postal", "tier"))
+    written = snapshot(tmp_path)
+    assert stored.refresh(after.sources, touched, CONVEX).isEmpty() and snapshot(tmp_path) == written
 
 
 def test_a_new_export_supersedes_the_old_one_as_a_whole(spark, build, tmp_path):
+    output = Versions(spark, str(tmp_path))
     for table in (build.boundaries, build.boundaries.where("tier = 3"), build.boundaries.limit(0)):
-        replace_exports(table, str(tmp_path), (CSV, GEOJSON))
+        replace_exports(table, output, (CSV, GEOJSON))
         for export in (CSV, GEOJSON):
-            written = export.read(spark, Versions(spark, str(tmp_path)).current())
-            assert bag(written.select("code_postal", state()).collect()) == bag(table.select("code_postal", state()).collect())
+            written = export.read(spark, output.current())
+            assert bag(written.select("code_postal", state()).collect()) == bag(
+                table.select("code_postal", state()).collect()
+            )
 
 
 def test_one_tile_is_read_without_the_others(spark, build, tmp_path):
@@ -184,12 +210,36 @@ def test_a_damaged_source_file_leaves_no_load(spark, tmp_path, name, record, str
         assert spark.read.parquet(f"{release.output('load').current()}/malformed_zones").first().wkt == "POINT(1"
 
 
+def test_the_command_line_lists_and_runs_jobs(spark, country, tmp_path, capsys):
+    main(["jobs"])
+    assert "label_zones" in capsys.readouterr().out
+    try:
+        main(["run", "label_zones", country, "--output", str(tmp_path)])
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+    for name in ("label_zones", "labelled-zones"):
+        assert Versions(spark, f"{tmp_path}/{name}").read().count() == len(COUNTRY["zones"])
+
+
 def test_merging_ignores_repeats_and_late_changes(spark, make_tables, tmp_path):
-    first = [change(5, "a", "NEW"), change(6, "b", None, "delete"), change(7, "c", "NEW"), change(8, "d", None, "delete")]
+    first = [
+        change(5, "a", "NEW"),
+        change(6, "b", None, "delete"),
+        change(7, "c", "NEW"),
+        change(8, "d", None, "delete"),
+    ]
     late = [change(1, "a", "LATE"), change(2, "b", "LATE"), change(3, "d", "LATE")]
     table = AddressTable(Versions(spark, str(tmp_path)))
-    table.create(read_table(spark, make_tables(addresses=[{"id": name, "code_postal": "OLD"} for name in [*"aabee", None]]), "addresses"))
-    expected = [("a", "NEW", "updated", 5), ("c", "NEW", "inserted", 7), *((name, "OLD", "kept", None) for name in ["e", "e", None])]
+    table.create(
+        read_table(
+            spark, make_tables(addresses=[{"id": name, "code_postal": "OLD"} for name in [*"aabee", None]]), "addresses"
+        )
+    )
+    expected = [
+        ("a", "NEW", "updated", 5),
+        ("c", "NEW", "inserted", 7),
+        *((name, "OLD", "kept", None) for name in ["e", "e", None]),
+    ]
     for feed in (first, first, late):
         merged = table.merge(read_table(spark, make_tables(address_changes=feed), "address_changes"))
         assert bag(merged.select("id", "code_postal", "origin", "change_id").collect()) == bag(expected)

@@ -16,7 +16,10 @@ from tests.brute import box, polygon_text
 from tests.helpers import bag, change, run_sql
 
 TABLES = {
-    "zones": [{"code_iris": name, "wkt": polygon_text(box(x, 0, x + 1, 1))} for name, x in [("west", 0), ("east", 1), (None, 1)]],
+    "zones": [
+        {"code_iris": name, "wkt": polygon_text(box(x, 0, x + 1, 1))}
+        for name, x in [("west", 0), ("east", 1), (None, 1)]
+    ],
     "addresses": [
         {"id": name, "code_postal": code, "lon": lon, "lat": 0.5}
         for name, code, lon in [("a", "A", 0.5), ("a", "A", 0.6), ("b", "B", 0.7), ("c", "B", 1.5), (None, None, 1.5)]
@@ -27,7 +30,12 @@ STREET = [change(30 + n, f"new {n}", "NEW", lon=1.1 + n / 10) for n in range(7)]
 DELIVERIES = [
     [change(10, "a", "B", lon=1.5), change(11, "c", None, "delete"), change(23, "d", None), *STREET[:3]],
     [change(5, "a", "A", lon=0.5, delay_hours=200), change(6, "c", "B", lon=0.5, delay_hours=24), *STREET[2:]],
-    [change(1, "early", "NEW", lon=STREET[6]["lon"]), change(50, "new 0", None, "delete"), change(51, "a", "A", lon=1.0), STREET[0]],
+    [
+        change(1, "early", "NEW", lon=STREET[6]["lon"]),
+        change(50, "new 0", None, "delete"),
+        change(51, "a", "A", lon=1.0),
+        STREET[0],
+    ],
 ]
 JOBS = {
     "activity": (streams_sql.DAILY_CODE_ACTIVITY, track_daily_activity, lambda build: ()),
@@ -42,13 +50,17 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_crash_between_storing_and_committing_a_batch_doubles_nothing(spark, make_tables, tmp_path, monkeypatch, name):
+def test_a_crash_between_storing_and_committing_a_batch_doubles_nothing(
+    spark, make_tables, tmp_path, monkeypatch, name
+):
     statement, job, inputs = JOBS[name]
     folder = make_tables(**TABLES, address_changes=sum(DELIVERIES, []))
     arguments = inputs(BoundaryBuild.from_folder(spark, folder))
 
     def deliver_and_run(changes):
-        read_table(spark, make_tables(address_changes=changes), "address_changes").write.parquet(f"{tmp_path}/feed", "append")
+        read_table(spark, make_tables(address_changes=changes), "address_changes").write.parquet(
+            f"{tmp_path}/feed", "append"
+        )
         return job(read_feed(spark, f"{tmp_path}/feed"), *arguments, f"{tmp_path}/job")
 
     @contextmanager

@@ -57,7 +57,9 @@ def test_wkt_has_one_spelling_that_is_its_own(spark):
 def test_very_long_wkt_survives_unrounded(spark):
     line = "LINESTRING(" + ",".join(f"{i / 7 + 0.01} {-i / 3 - 0.01}" for i in range(50_000)) + ")"
     points = "MULTIPOINT(" + ",".join(f"({i} 0.5)" for i in range(20_000)) + ")"
-    assert dict(shapes(spark, [("a", line), ("b", points)]).select("key", to_wkt()).collect()) == {"a": line, "b": points}
+    assert dict(
+        shapes(spark, [("a", line), ("b", points)]).select("key", to_wkt()).collect()
+    ) == {"a": line, "b": points}
 
 
 def test_strict_parsing_fails_on_malformed_text_only(spark):
@@ -68,7 +70,10 @@ def test_strict_parsing_fails_on_malformed_text_only(spark):
 
 def test_geojson_keeps_the_order_and_nesting_of_members(spark):
     ((text,),) = shapes(spark, [("nested", NESTED)]).select(to_geojson()).collect()
-    inner = [{"type": "MultiPoint", "coordinates": [[5, 6], [], [7, 8]]}, {"type": "GeometryCollection", "geometries": []}]
+    inner = [
+        {"type": "MultiPoint", "coordinates": [[5, 6], [], [7, 8]]},
+        {"type": "GeometryCollection", "geometries": []},
+    ]
     assert json.loads(text)["geometries"] == [
         {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [0, 1], [0, 0]]]},
         {"type": "Point", "coordinates": []},
@@ -79,7 +84,9 @@ def test_geojson_keeps_the_order_and_nesting_of_members(spark):
 
 
 def test_features_spell_out_nulls_and_round_to_nine_decimals(spark):
-    features = shapes(spark, [(None, None), (' "é\\\n', "POINT(0.1234567896 1e-12)")]).select("key", to_feature(["key"]))
+    features = shapes(spark, [(None, None), (' "é\\\n', "POINT(0.1234567896 1e-12)")]).select(
+        "key", to_feature(["key"])
+    )
     for key, text in features.collect():
         geometry = key and {"type": "Point", "coordinates": [0.12345679, 0]}
         assert json.loads(text) == {"type": "Feature", "geometry": geometry, "properties": {"key": key}}
@@ -89,7 +96,12 @@ def test_geojson_round_trips(spark):
     flat = [text for text in RESPELT.values() if "COLLECTION(" not in text and ",EMPTY" not in text]
     flat.append(f"GEOMETRYCOLLECTION(POINT(1 2),LINESTRING(1 2,3 4),POLYGON{TRIANGLE})")
     written = shapes(spark, zip(flat, flat)).select("key", to_geojson(decimals=None)).collect()
-    broken = ["{", '{"type":"Circle"}', '{"type":"Polygon","coordinates":[[1,2]]}', '{"type":"Point","coordinates":[1]}']
+    broken = [
+        "{",
+        '{"type":"Circle"}',
+        '{"type":"Polygon","coordinates":[[1,2]]}',
+        '{"type":"Point","coordinates":[1]}',
+    ]
     read = frame(spark, written + [(None, text) for text in broken], "key string, text string")
     for expected, found in materialize(read.withColumn("geom", from_geojson("text"))).select("key", to_wkt()).collect():
         assert found == expected
@@ -97,7 +109,12 @@ def test_geojson_round_trips(spark):
 
 def test_fingerprints_tell_apart_shapes_with_the_same_vertices(spark):
     ring = TRIANGLE[1:-1]
-    alike = [f"MULTIPOLYGON(({ring},{ring}))", f"MULTIPOLYGON(({ring}),({ring}))", f"MULTILINESTRING({ring},{ring})", None]
+    alike = [
+        f"MULTIPOLYGON(({ring},{ring}))",
+        f"MULTIPOLYGON(({ring}),({ring}))",
+        f"MULTILINESTRING({ring},{ring})",
+        None,
+    ]
     assert shapes(spark, zip(alike * 2, alike * 2)).select(fingerprint()).distinct().count() == len(alike)
 
 
@@ -114,16 +131,31 @@ def test_drawn_areas_read_the_same_in_every_format(table, result):
         vertices, polygons = brute.vertices_of(area["wkt"]), brute.polygons_of(area["wkt"])
         extent = [pick(axis) for pick in (min, max) for axis in zip(*vertices)] or [None] * 4
         assert (parsed["status"], parsed["kind"]) == ("ok" if vertices else "empty", shape["type"])
-        assert list(parsed.values())[5:] == [len(polygons), sum(map(len, polygons)) - len(polygons), len(vertices), *extent]
+        assert list(parsed.values())[5:] == [
+            len(polygons),
+            sum(map(len, polygons)) - len(polygons),
+            len(vertices),
+            *extent,
+        ]
         assert list(feature.values())[2:6] == [shape["type"], len(vertices), *(vertices or [(None, None)])[0]]
 
 
 def test_each_department_gets_one_document_with_all_its_features(result):
-    features = [row | {"department": row["code_postal"] and row["code_postal"][:2]} for row in result(shape_jobs.shapes_to_geojson_features)]
+    features = [
+        row | {"department": row["code_postal"] and row["code_postal"][:2]}
+        for row in result(shape_jobs.shapes_to_geojson_features)
+    ]
     expected = grouped(features, "department")
     assert len(result(shape_jobs.department_feature_collections)) == len(expected)
     for row in result(shape_jobs.department_feature_collections):
         members, document = expected[row["department"]], json.loads(row["collection"])
         drawn, codes = filled(members, "vertices"), grouped(filled(members, "code_postal"), "code_postal")
-        assert sorted(map(str, document["features"])) == sorted(str(json.loads(member["feature"])) for member in members)
-        assert tuple(row.values())[1:5] == (len(members), len(members) - len(drawn), len(codes), sum(m["vertices"] for m in drawn))
+        assert sorted(map(str, document["features"])) == sorted(
+            str(json.loads(member["feature"])) for member in members
+        )
+        assert tuple(row.values())[1:5] == (
+            len(members),
+            len(members) - len(drawn),
+            len(codes),
+            sum(m["vertices"] for m in drawn),
+        )
