@@ -5,7 +5,8 @@ core, and only the few points of sparse cells count their neighbours. Clusters a
 cells, not of the points, so a city costs no more pairs than a village.
 
 A key of ordinary size takes one shuffle and is clustered within a task. For a larger key the same steps run as joins
-and aggregations over its cells.
+and aggregations over its cells. There, a point's position is the struct ``a``, and ``at`` is that of a point that is
+looking for neighbours.
 """
 
 from collections.abc import Sequence

@@ -5,7 +5,7 @@ bounded piece of the map. Areas simply add up over tiles. Polygons are welded ba
 components of the pieces that meet along tile sides.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.geometry import has_polygons, polygon, rectangle, sides
@@ -25,7 +25,7 @@ _SMALLEST_TILE = 2.0**-22
 _OUTSIDE = ""
 
 
-def tile_shape():
+def _tile_shape() -> Column:
     return rectangle("tile_x * tile_size", "tile_y * tile_size", "(tile_x + 1) * tile_size", "(tile_y + 1) * tile_size")
 
 
@@ -93,12 +93,12 @@ def enclosed_gaps(shapes: DataFrame, size: float = TILE_SIZE, capacity: int = TI
     )
     outer = inner.selectExpr(f"inline(array({steps}))").distinct().join(inner, ["tile_x", "tile_y"], "left_anti")
     ground, outside = (
-        tiles.selectExpr("*", f"{size}D AS tile_size").withColumn("geom", tile_shape()) for tiles in (inner, outer)
+        tiles.selectExpr("*", f"{size}D AS tile_size").withColumn("geom", _tile_shape()) for tiles in (inner, outer)
     )
 
     layers = ground.selectExpr("geom", "true AS is_ground").union(distinct_shapes(shapes).selectExpr("geom", "false"))
     pieces = cut_into_tiles(layers, size, capacity)
-    bare = erase_pairs(spread_by(pieces.where("is_ground"), TILE), pieces.where("NOT is_ground"), TILE)
+    bare = erase_pairs(pieces.where("is_ground"), pieces.where("NOT is_ground"), TILE)
     return _weld(_patches(bare).union(outside.selectExpr(f"'{_OUTSIDE}'", "tile_size", "geom")))
 
 
@@ -141,11 +141,10 @@ def overlaps(shapes: DataFrame, key: str, size: float = TILE_SIZE, capacity: int
 
 def crosswalk(first: DataFrame, first_key: str, second: DataFrame, second_key: str) -> DataFrame:
     """Like ``overlaps``, between a key ``a`` of the first layer and a key ``b`` of the second."""
-    owned = union_all(
-        shapes.where(f"{key} IS NOT NULL").selectExpr(f"struct({layer} AS layer, {key} AS key) AS owner", "geom")
-        for layer, (shapes, key) in enumerate(((first, first_key), (second, second_key)))
+    layers = (
+        shapes.where(f"{key} IS NOT NULL").selectExpr(f"{key} AS {side}", "geom")
+        for shapes, key, side in ((first, first_key, "a"), (second, second_key, "b"))
     )
-    pairs = _pair_areas(
-        ground_by_owners(owned), *(f"filter(owners, owner -> owner.layer = {layer})" for layer in (0, 1))
-    )
-    return pairs.withColumns({"a": F.expr("a.key"), "b": F.expr("b.key")})
+    owned = DataFrame.unionByName(*layers, allowMissingColumns=True).selectExpr("struct(a, b) AS owner", "geom")
+    firsts, seconds = (f"filter(owners, owner -> owner.{side} IS NOT NULL)" for side in "ab")
+    return _pair_areas(ground_by_owners(owned), firsts, seconds).withColumns({"a": F.expr("a.a"), "b": F.expr("b.b")})

@@ -18,6 +18,8 @@ from arpent.storage import materialize
 
 POINTS_PER_HULL = 50_000
 _MAX_REFINEMENTS = 12
+# What is left after this many reductions is nearly all corners, which no further step can drop.
+_MAX_REDUCTIONS = 3
 
 
 def _positions(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,7 +40,7 @@ def _wrapped(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 def convex_hulls(points: DataFrame, keys: Sequence[str], capacity: int = POINTS_PER_HULL) -> DataFrame:
     """One row per key with the convex hull of its positions as ``geom``, and their ``diameter``."""
     remaining, ready = _positions(points, keys), []
-    for attempt in range(3):
+    for attempt in range(_MAX_REDUCTIONS):
         calm, crowded = split_crowded(remaining, keys, capacity)
         if crowded is None:
             break

@@ -48,9 +48,8 @@ def with_region_area(df: DataFrame, name: str = "area") -> DataFrame:
 def with_label_point(df: DataFrame) -> DataFrame:
     """Adds ``label_point``, strictly inside the largest polygon of each shape. All shapes must have an area."""
     label_point = kernel_column(overlay.interior_points, XY.simpleString(), "_rings")
-    return df.withColumn(
-        "_rings", once(largest_polygon()["rings"])
-    ).withColumn("label_point", label_point).drop("_rings")
+    largest = df.withColumn("_rings", once(largest_polygon()["rings"]))
+    return largest.withColumn("label_point", label_point).drop("_rings")
 
 
 def union_of(shapes: Column | str) -> Column:
@@ -118,9 +117,8 @@ def _mask_pieces(masks: DataFrame, limit: int) -> DataFrame:
 
 
 def _ring_boxes(shapes: DataFrame, key: str) -> DataFrame:
-    return shapes.selectExpr(key, "explode(flatten(geom.polygons)) AS ring").selectExpr(
-        key, f"{box_sql('ring')} AS box"
-    )
+    rings = shapes.selectExpr(key, "explode(flatten(geom.polygons)) AS ring")
+    return rings.selectExpr(key, f"{box_sql('ring')} AS box")
 
 
 def erase(targets: DataFrame, masks: DataFrame, fan_in: int = FAN_IN, mask_vertices: int = MASK_VERTICES) -> DataFrame:

@@ -1,8 +1,8 @@
 """Predicts a label from a position and an administrative area, by votes in grids of several sizes.
 
-The model is a table of label counts per area and cell. A prediction starts from the area's label shares and lets
-each finer grid pull them towards what it saw, the more so the more rows it saw. A few noisy labels are therefore
-outvoted, while a street with a code of its own still wins on its own ground.
+The model is a table of label counts per area and cell. Each cell around a position votes with its label shares,
+damped where it saw few rows. A few noisy labels are therefore outvoted by the coarse cells, while a street with a code
+of its own still wins the many fine ones.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from arpent.operators.partitioning import attach
 from arpent.storage import materialize
 
 # (cell size in degrees, shift as a share of the size, whether cells are kept apart by area, weight).
+# The first grid has one cell per area; the last three help where the area is unknown or wrong.
 _GRIDS = [
     (1024.0, 0.5, True, 1.0),
     *((2.0**-power, power % 3 / 3, True, 1.0) for power in range(6, 13)),

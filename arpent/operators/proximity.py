@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.geometry import EARTH_RADIUS_M, box_sql, distance_to_side_sql, sides, xy_sql
@@ -100,7 +100,7 @@ def kth_neighbour_distances(
     Neighbours within a point's own block bound the answer, and only blocks within that bound are visited.
     """
 
-    def nearest(seekers: str, others: str):
+    def nearest(seekers: str, others: str) -> Column:
         return kernel_column(neighbours.nearest_distances, "array<array<double>>", F.expr(seekers), others, count=k + 1)
 
     unlimited = "1E12"

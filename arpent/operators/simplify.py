@@ -37,21 +37,22 @@ def _stops(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _arcs(shapes: DataFrame) -> DataFrame:
-    """The arcs of every ring in order, each spelt from its smaller end and marked ``flipped`` if that reversed it."""
-    rings = shapes.selectExpr("owner", "posexplode(geom.polygons) AS (polygon_no, rings)").selectExpr(
-        "owner", "polygon_no", "posexplode(rings) AS (ring_no, ring)"
-    )
-    steps = materialize(
-        rings.selectExpr(
-            *_RING,
-            "inline(transform(sequence(1, size(ring) - 1), i -> struct(i, ring[i - 1], ring[i]))) AS (place, a, b)",
-        )
+def _steps(shapes: DataFrame) -> DataFrame:
+    """The sides (``a``, ``b``) of every ring, split at the neighbours' vertices, in order of ``place``."""
+    numbered_sides = "inline(transform(sequence(1, size(ring) - 1), i -> struct(i, ring[i - 1], ring[i])))"
+    return (
+        shapes.selectExpr("owner", "posexplode(geom.polygons) AS (polygon_no, rings)")
+        .selectExpr("owner", "polygon_no", "posexplode(rings) AS (ring_no, ring)")
+        .selectExpr(*_RING, f"{numbered_sides} AS (side_no, a, b)")
         .join(_stops(shapes), ["a", "b"], "left")
-        .selectExpr(*_RING, "place", "a AS start", "array(a) || coalesce(stops, array()) || array(b) AS path")
-        .select(*_RING, "place", "start", sides("path"))
-        .selectExpr(*_RING, "place", "hypot(a.x - start.x, a.y - start.y) AS along", "a", "b")
+        .selectExpr(*_RING, "side_no", "a AS start", "array(a) || coalesce(stops, array()) || array(b) AS path")
+        .select(*_RING, "side_no", "start", sides("path"))
+        .selectExpr(*_RING, "struct(side_no, hypot(a.x - start.x, a.y - start.y) AS along) AS place", "a", "b")
     )
+
+
+def _arcs(steps: DataFrame) -> DataFrame:
+    """The arcs of every ring in order, each spelt from its smaller end and marked ``flipped`` if that reversed it."""
     junctions = (
         steps.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         .groupBy("a")
@@ -61,21 +62,16 @@ def _arcs(shapes: DataFrame) -> DataFrame:
     walks = (
         steps.join(junctions, "a", "left")
         .groupBy(*_RING)
-        .agg(F.expr(f"{_in_order('struct(a, is_junction)', 'place, along')} AS walk"))
+        .agg(F.expr(f"{_in_order('struct(a, is_junction)', 'place')} AS walk"))
     )
     junction_places = "filter(transform(walk, (step, i) -> IF(step.is_junction, i + 1, NULL)), i -> i IS NOT NULL)"
+    smallest_vertex = "array(int(array_position(ring, array_min(ring))))"
+    next_cuts = "slice(cuts, 2, size(cuts)) || array(cuts[0] + size(ring))"
+    arc = "transform(sequence(i, j), k -> ring[(k - 1) % size(ring)])"
     return (
         walks.selectExpr(*_RING, "walk.a AS ring", f"{junction_places} AS cuts")
-        .selectExpr(
-            *_RING, "ring", "IF(size(cuts) > 0, cuts, array(int(array_position(ring, array_min(ring))))) AS cuts"
-        )
-        .selectExpr(
-            *_RING, "ring || ring AS twice", "cuts", "slice(cuts, 2, size(cuts)) || array(cuts[0] + size(ring)) AS ends"
-        )
-        .selectExpr(
-            *_RING,
-            "posexplode(zip_with(cuts, ends, (i, j) -> transform(sequence(i, j), k -> twice[k - 1]))) AS (place, arc)",
-        )
+        .selectExpr(*_RING, "ring", f"IF(size(cuts) > 0, cuts, {smallest_vertex}) AS cuts")
+        .selectExpr(*_RING, f"posexplode(zip_with(cuts, {next_cuts}, (i, j) -> {arc})) AS (place, arc)")
         .selectExpr(*_RING, "place", "least(arc, reverse(arc)) AS arc", "reverse(arc) < arc AS flipped")
         .selectExpr("*", "struct(arc[0].x, arc[0].y, arc[1].x AS next_x, arc[1].y AS next_y) AS arc_id")
     )
@@ -115,7 +111,8 @@ def simplify_layer(shapes: DataFrame, key: str, tolerance: float) -> DataFrame:
     # A crossing that two neighbours each computed may differ in its last digits.
     rounded = xy_sql("rint(v.x * 1E12) / 1E12", "rint(v.y * 1E12) / 1E12")
     polygons = f"transform(geom.polygons, rings -> transform(rings, ring -> transform(ring, v -> {rounded})))"
-    arcs = materialize(_arcs(shapes.selectExpr(f"{key} AS owner", f"struct({polygons} AS polygons) AS geom")))
+    steps = materialize(_steps(shapes.selectExpr(f"{key} AS owner", f"struct({polygons} AS polygons) AS geom")))
+    arcs = materialize(_arcs(steps))
     thin = kernel_column(
         thinning.thin_arcs,
         "array<struct<x:double,y:double>>",

@@ -97,11 +97,8 @@ def export_boundaries_geojson(spark: SparkSession, folder: str, single_file: boo
 
 
 def _exported(spark: SparkSession, folder: str, export: Export, text: str) -> DataFrame:
-    written = replace_exports(
-        BoundaryBuild.from_folder(spark, folder).boundaries,
-        job_output(spark, f"export-{export.file_format}"),
-        (export,),
-    )
+    boundaries = BoundaryBuild.from_folder(spark, folder).boundaries
+    written = replace_exports(boundaries, job_output(spark, f"export-{export.file_format}"), (export,))
     return export.read(spark, written).select(*CODE, state().alias("geom_state"), area().alias("area"), text)
 
 
@@ -149,6 +146,5 @@ def refresh_boundaries(spark: SparkSession, folder: str, min_changed_area: float
     kind = f"""CASE WHEN tier_before IS NULL THEN 'added' WHEN tier_after IS NULL THEN 'removed'
         WHEN tier_before != tier_after THEN 'tier_changed'
         WHEN changed_area >= {min_changed_area}D THEN 'reshaped' END"""
-    return differing.selectExpr(*CODE, f"{kind} AS change_kind", *differing.columns[1:]).where(
-        "change_kind IS NOT NULL"
-    )
+    report = differing.selectExpr(*CODE, f"{kind} AS change_kind", *differing.columns[1:])
+    return report.where("change_kind IS NOT NULL")

@@ -46,12 +46,10 @@ def address_only_boundaries(spark: SparkSession, folder: str, settings: Settings
 
 
 def cluster_parameter_sweep(
-    spark: SparkSession, folder: str, radii_m: Sequence[int] = (
-        500,
-        1000,
-        2000,
-        4000,
-    ), minimums: Sequence[int] = (3, 5, 10)
+    spark: SparkSession,
+    folder: str,
+    radii_m: Sequence[int] = (500, 1000, 2000, 4000),
+    minimums: Sequence[int] = (3, 5, 10),
 ) -> DataFrame:
     """For each radius and minimum, how many codes without a zone would get an outline. All run in one pass."""
     build, setting = BoundaryBuild.from_folder(spark, folder), ["radius_m", "min_points"]

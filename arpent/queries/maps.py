@@ -1,6 +1,6 @@
 """Map layers and planning tables made from the boundaries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions import geometry
@@ -54,15 +54,10 @@ def boundary_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 def code_municipality_crosswalk(spark: SparkSession, folder: str, min_area: float = 1e-8) -> DataFrame:
     """Area weights for moving figures between postal codes and municipalities."""
     build = BoundaryBuild.from_folder(spark, folder)
-    pairs = crosswalk(
-        build.boundaries,
-        "struct(code_postal AS code, tier)",
-        build.sources.zones.dropna(subset="code_insee"),
-        "struct(code_insee AS code, 0 AS tier)",
-    )
+    pairs = crosswalk(build.boundaries, "struct(code_postal, tier)", build.sources.zones, "code_insee")
     return pairs.where(f"shared_area >= {min_area}D").selectExpr(
-        "a.code AS code_postal",
-        "b.code AS code_insee",
+        "a.code_postal",
+        "b AS code_insee",
         "a.tier",
         "shared_area",
         "share_a AS code_share",
@@ -95,7 +90,7 @@ def tidy_cluster_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """All boundaries with compact hulls and no overlaps, and how each one's shape changed."""
     build = BoundaryBuild.from_folder(spark, folder)
 
-    def measures(moment: str) -> list:
+    def measures(moment: str) -> list[Column]:
         named = {
             "area": geometry.area(),
             "compactness": compactness(),

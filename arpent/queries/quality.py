@@ -115,10 +115,10 @@ def boundary_fragmentation(spark: SparkSession, folder: str, min_area: float = 1
         )
         for table, moment in ((build.boundaries, "after"), (build.first_tier, "before"))
     )
-    cuts = crosswalk(build.first_tier, "struct(code_postal, 0 AS cid)", build.hulls, "struct(code_postal, cid)")
+    cuts = crosswalk(build.first_tier, "code_postal", build.hulls, "struct(code_postal, cid)")
     cutters = (
         cuts.where(f"shared_area >= {min_area}D")
-        .groupBy("a.code_postal")
+        .groupBy(F.expr("a AS code_postal"))
         .agg(F.expr("sort_array(collect_set(b.code_postal)) AS cutting_codes"))
     )
     return before.where("area_before > 0").join(after, CODE).join(cutters, CODE, "left").selectExpr(

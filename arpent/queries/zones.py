@@ -9,7 +9,7 @@ from arpent.operators.adjacency import border_sides, shared_borders, spread_labe
 from arpent.operators.components import connected_components
 from arpent.operators.containment import index_shapes, points_in_polygons
 from arpent.operators.coverage import crosswalk, enclosed_gaps, overlaps
-from arpent.operators.overlay import erase, repair_polygons, union_by_key, with_region_area
+from arpent.operators.overlay import erase, repair_polygons, union_by_key
 from arpent.operators.partitioning import attach, spread
 from arpent.operators.projection import shapes_to_wgs84
 from arpent.operators.territories import divide_by_nearest_site
@@ -138,9 +138,8 @@ def contiguous_zone_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each code's zones in connected blocks, which shows the codes that have detached territories."""
     nodes, links = _zone_graph(spark, folder)
     nodes = nodes.where("label IS NOT NULL")
-    within_code = links.join(nodes.withColumnRenamed("node", "a"), "a").join(
-        nodes.withColumnRenamed("node", "b"), ["b", "label"]
-    )
+    one, other = (nodes.withColumnRenamed("node", end) for end in "ab")
+    within_code = links.join(one, "a").join(other, ["b", "label"])
     members = materialize(
         nodes.join(connected_components(within_code), "node", "left").selectExpr(
             "node AS code_iris", "label AS code_postal", "coalesce(component, node) AS block_iris"
