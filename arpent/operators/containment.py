@@ -1,7 +1,7 @@
 """The point-in-polygon join, as two equi-joins that never leave the JVM.
 
 Points first meet the shapes that share their grid cell. Each shape chooses a cell size that suits it, so city
-blocks and whole forests both get a few dozen cells. Each shape is also divided into plots, low and wide, that hold a
+blocks and whole forests both get a few cells. Each shape is also divided into plots, low and wide, that hold a
 handful of its sides. A candidate meets only its own plot and counts the sides that a ray to the east crosses
 (Hormann and Agathos, 2001); what the ray would cross beyond the plot is summed up in advance. The work per point
 therefore does not grow with the size of a shape, and a busy shape is spread over its cells and plots.
@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.geometry import along_ring_sql, box_sql, distance_to_side_sql, has_polygons, sides, sum_sql
+from arpent.operators.partitioning import attach
 from arpent.session import side_by_side
 from arpent.storage import materialize
 
 BROADCAST_VERTICES = 1_000_000
 
+# Every point is looked up once per cell size in use, so sizes lie far apart: a ring spans a quarter to eight cells.
+_LEVEL_RATIO = 32
 # Far enough to absorb rounding on a slanted side; sides along an axis are compared exactly.
 _ON_SIDE = 1e-13
 _RING_WIDTH, _RING_HEIGHT = (f"(array_max(ring.{axis}) - array_min(ring.{axis}))" for axis in "xy")
@@ -42,7 +45,7 @@ class ShapeIndex:
 
 
 def _slab_sql(value: str, level: int | str) -> str:
-    return f"floor(({value}) / pow(8, {level}))"
+    return f"floor(({value}) / pow({_LEVEL_RATIO}, {level}))"
 
 
 def _cell_sql(level: int | str, column: str, row: str) -> str:
@@ -110,7 +113,9 @@ def _plots(shapes: DataFrame, key: str, margin: float) -> DataFrame:
     # An odd count means that the empty plots up to the western neighbour lie inside the shape.
     filled = walled.selectExpr("*", "explode(sequence(IF(passed % 2 = 1, neighbour + 1, place), place)) AS plot")
     return filled.selectExpr(
-        f"struct({key}, band, plot) AS _plot",
+        key,
+        "band AS _band",
+        "plot AS _plot",
         "IF(plot = place, sides, array()) AS _sides",
         "(passed - IF(plot = place, below, 0)) % 2 = 1 AS _odd_beyond",
     )
@@ -128,7 +133,7 @@ def index_shapes(
     ringed = (
         shapes.where(has_polygons())
         .selectExpr(key, "flatten(geom.polygons) AS rings")
-        .selectExpr("*", f"int(floor(log(8, {span} + {2 * margin + 1e-5}D))) AS level")
+        .selectExpr("*", f"int(floor(log({_LEVEL_RATIO}, 4 * ({span} + {2 * margin + 1e-5}D)))) AS level")
     )
     vertices = dict(ringed.groupBy("level").agg(F.expr("sum(size(flatten(rings)))")).collect())
     strategy = "broadcast" if sum(vertices.values()) <= broadcast_vertices else "merge"
@@ -146,15 +151,15 @@ def points_in_polygons(
     """
     cells = ", ".join(_cell_sql(level, _slab_sql(x, level), _slab_sql(y, level)) for level in index.levels)
     margin, columns = f"{index.margin}D", [*points.columns, index.key]
-    candidates = (
+    boxed = (
         points.where(f"{x} IS NOT NULL AND {y} IS NOT NULL")
         .selectExpr("*", f"explode(array({cells})) AS _cell")
         .join(index.cells.hint(index.join_strategy), "_cell")
         .where(f"{x} >= _box.min_x - {margin} AND {x} <= _box.max_x + {margin}")
         .where(f"{y} >= _box.min_y - {margin} AND {y} <= _box.max_y + {margin}")
-        .selectExpr(*columns, f"struct({index.key}, floor({y} / _height) band, floor({x} / _width) plot) AS _plot")
-        .join(index.plots.hint(index.join_strategy), "_plot")
+        .selectExpr(*columns, f"floor({y} / _height) AS _band", f"floor({x} / _width) AS _plot")
     )
+    candidates = attach(boxed, index.plots.hint(index.join_strategy), [index.key, "_band", "_plot"])
     turn = f"(_s.b.x - _s.a.x) * ({y} - _s.a.y) - (_s.b.y - _s.a.y) * ({x} - _s.a.x)"
     crosses = f"(_s.a.y <= {y} AND {y} < _s.b.y AND {turn} > 0)"
     enclosed = f"aggregate(_sides, _odd_beyond, (_odd, _s) -> _odd != ({crosses} != (_s.flip <= {y})))"

@@ -37,12 +37,15 @@ def spread_by(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a per-key summary back to its rows, with null as a key value like any other.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. Joining on one
-    packed column, instead of the columns that the summary was grouped by, makes sure that they do.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. Joining on a packed
+    key, instead of the columns that the summary was grouped by, makes sure that they do. Its hash goes first because
+    a number sorts much faster than a struct.
     """
-    packed = f"struct({', '.join(keys)}) AS _key"
-    right = summary.selectExpr(packed, *(name for name in summary.columns if name not in keys))
-    return rows.selectExpr("*", packed).join(right, "_key", how).drop("_key")
+    if unlike := [key for key in keys if dict(rows.dtypes)[key] != dict(summary.dtypes)[key]]:
+        raise TypeError(f"The keys {unlike} must have the same type on both sides")
+    packed = f"xxhash64({', '.join(keys)}) AS _hash", f"struct({', '.join(keys)}) AS _key"
+    right = summary.selectExpr(*packed, *(name for name in summary.columns if name not in keys))
+    return rows.selectExpr("*", *packed).join(right, ["_hash", "_key"], how).drop("_hash", "_key")
 
 
 def split_crowded(
