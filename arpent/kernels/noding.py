@@ -1,7 +1,7 @@
 """Splits segments until they meet only at their ends.
 
 A vertex that lies within the snap distance of a segment is put on it, and vertices within twice that distance
-merge. The distance is far above the rounding error of a double and far below any surveyed detail, so rounding
+merge. The distance is far above the rounding error of a double and far below any detail of a map, so rounding
 opens no cracks, and plain floating-point tests on the result are reliable.
 
 Many independent overlays share one call; ``job`` tells them apart.

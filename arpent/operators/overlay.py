@@ -25,6 +25,7 @@ from arpent.kernels.columns import SHAPE, kernel_column
 from arpent.operators.box_join import box_join
 from arpent.operators.partitioning import attach, split_crowded, spread_by, union_all, with_blocks
 from arpent.schemas import XY
+from arpent.session import side_by_side
 from arpent.storage import materialize
 
 FAN_IN = 256
@@ -124,6 +125,10 @@ def _ring_boxes(shapes: DataFrame, key: str) -> DataFrame:
 def erase(targets: DataFrame, masks: DataFrame, fan_in: int = FAN_IN, mask_vertices: int = MASK_VERTICES) -> DataFrame:
     """Every valid target minus the regions of all masks. A covered target stays, as EMPTY."""
     targets = targets.withColumn("target_id", fingerprint())
-    pieces = materialize(_mask_pieces(masks, mask_vertices))
-    nearby = box_join(_ring_boxes(targets, "target_id").distinct(), _ring_boxes(pieces, "mask_id")).distinct()
+    pieces, target_boxes = side_by_side(
+        targets.sparkSession,
+        lambda: materialize(_mask_pieces(masks, mask_vertices)),
+        lambda: materialize(_ring_boxes(targets, "target_id").distinct()),
+    )
+    nearby = box_join(target_boxes, _ring_boxes(pieces, "mask_id")).distinct()
     return erase_pairs(targets, materialize(nearby).join(pieces, "mask_id"), ["target_id"], fan_in).drop("target_id")

@@ -16,15 +16,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Share rows from a few small files among the cores ahead of costly per-row work. Large inputs stay put."""
+def spread(df: DataFrame, splittable: bool = True) -> DataFrame:
+    """Share rows from a few files among the cores ahead of costly per-row work, unless the scan already does."""
     spark, files = df.sparkSession, df.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if len(files) >= cores:
         return df
     size = sum(file_size(spark, file) for file in files)
     tasks = min(cores, size // _TINY_INPUT_BYTES_PER_CORE)
-    return df.repartition(tasks) if len(files) < tasks and size < cores * _SMALL_INPUT_BYTES_PER_CORE else df
+    scan_is_shared = splittable and size >= cores * _SMALL_INPUT_BYTES_PER_CORE
+    return df if scan_is_shared or tasks <= len(files) else df.repartition(tasks)
 
 
 def spread_by(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

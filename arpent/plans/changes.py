@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.operators.partitioning import attach
+from arpent.operators.partitioning import attach, union_all
 from arpent.schemas import ADDRESS_VALUES
 from arpent.storage import Versions, exists
 
@@ -21,9 +21,8 @@ def apply_changes(addresses: DataFrame, last: DataFrame) -> DataFrame:
     """The addresses without the rows of changed ids, plus one row per upsert. ``last`` has one change per id."""
     # Rows without an id cannot match, and would all meet in one partition of the join.
     kept = attach(addresses.where("id IS NOT NULL"), last.select("id"), ["id"], "left_anti")
-    return kept.union(addresses.where("id IS NULL")).union(
-        last.where("change_type = 'upsert'").select(addresses.columns)
-    )
+    upserts = last.where("change_type = 'upsert'").select(addresses.columns)
+    return union_all([kept, addresses.where("id IS NULL"), upserts])
 
 
 def touched_addresses(addresses: DataFrame, last: DataFrame) -> DataFrame:
@@ -55,6 +54,8 @@ class AddressTable:
         if exists(spark, ledger):
             earlier = spark.read.parquet(ledger)
             changes = changes.union(earlier.select(changes.columns))
+            if last_changes(changes).join(earlier, "change_id", "left_anti").isEmpty():
+                return self.read()
             original_ids = original_ids.union(earlier.where("origin = 'updated'").select("id"))
         known = original_ids.join(changes, "id", "left_semi").distinct().selectExpr("id", "'updated' AS origin")
         applied = last_changes(changes).join(known, "id", "left").fillna("inserted", "origin")

@@ -29,7 +29,7 @@ def compactness(geom: str = "geom") -> Column:
 
 def remove_overlaps(shapes: DataFrame, key: str) -> DataFrame:
     """Gives contested ground to the smallest claimant, so that enclaves survive. Shapes have one row per key."""
-    contests = overlaps(shapes, key).selectExpr("a", "b", "round(share_a - share_b, 9) >= 0 AS a_wins")
+    contests = overlaps(shapes, key).selectExpr("a", "b", "round(share_a / share_b, 9) >= 1 AS a_wins")
     lost = contests.selectExpr(f"IF(a_wins, b, a) AS {key}", "IF(a_wins, a, b) AS winner")
     return erase_pairs(shapes, materialize(lost).join(shapes.selectExpr(f"{key} AS winner", "geom"), "winner"), [key])
 
@@ -37,10 +37,9 @@ def remove_overlaps(shapes: DataFrame, key: str) -> DataFrame:
 def _longest_neighbours(scraps: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     """The scraps that border a shape, each with the key of the one that it shares most border with."""
     scraps = scraps.withColumn("scrap", F.hex(fingerprint()))
-    edges = border_sides(scraps, "struct(0 AS layer, scrap AS name)").union(
-        border_sides(shapes, f"struct(1 AS layer, {key} AS name)")
-    )
-    borders = shared_borders(edges, min_length=0).where("a.layer = 0 AND b.layer = 1")
+    scrap_sides = border_sides(scraps, "struct(0 AS layer, scrap AS name)")
+    shape_sides = border_sides(shapes, f"struct(1 AS layer, {key} AS name)")
+    borders = shared_borders(scrap_sides.union(shape_sides), min_length=0).where("a.layer = 0 AND b.layer = 1")
     takers = borders.groupBy(F.expr("a.name AS scrap")).agg(
         F.expr(f"min_by(b.name, (round(-shared_length, 12), b.name)) AS {key}")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arpent.functions.geometry import fingerprint, position
 from arpent.operators.partitioning import spread
 from arpent.session import side_by_side
-from arpent.sources.csv_files import SOURCE_FORMATS, read_csv, require_closed_quotes, write_csv
+from arpent.sources.csv_files import SOURCE_FORMATS, SourceFormat, read_csv, require_closed_quotes, write_csv
 from arpent.sources.tables import Sources, with_geometry
 from arpent.storage import materialize
 
@@ -21,17 +21,11 @@ log = logging.getLogger(__name__)
 
 def write_source_files(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Lay the four source tables out in their shipping format, as ``<folder>/<table>.csv``."""
-    writes = (
-        partial(
-            write_csv,
-            spread(tables[source.table]),
-            f"{folder}/{source.table}.csv",
-            source.separator,
-            source.compression,
-        )
-        for source in SOURCE_FORMATS.values()
-    )
-    side_by_side(tables["zones"].sparkSession, *writes)
+
+    def write(source: SourceFormat) -> None:
+        write_csv(spread(tables[source.table]), f"{folder}/{source.table}.csv", source.separator, source.compression)
+
+    side_by_side(tables["zones"].sparkSession, *(partial(write, source) for source in SOURCE_FORMATS.values()))
 
 
 def _store_zones(zones: DataFrame, folder: str, strict: bool) -> None:
@@ -55,7 +49,7 @@ def load_sources(
     paths = {name: f"{source_folder}/{name}.{{csv,csv.gz}}" for name in SOURCE_TABLES}
     paths["zones"] = zone_file or paths["zones"]
     tables = {
-        source.table: read_csv(spark, paths[source.table], source.schema, source.separator)
+        source.table: spread(read_csv(spark, paths[source.table], source.schema, source.separator), splittable=False)
         for source in SOURCE_FORMATS.values()
     }
     ready = {

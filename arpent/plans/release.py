@@ -4,9 +4,12 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from arpent.functions.geometry import area
 from arpent.operators.keys import require_keys
 from arpent.operators.labeling import label_zones
+from arpent.operators.partitioning import union_all
 from arpent.operators.projection import standard_crs_definitions, standard_crs_lookup
 from arpent.plans.boundaries import BoundaryBuild, Settings, merge_zones
 from arpent.plans.exports import ALL_EXPORTS, Export, write_exports
@@ -83,6 +86,28 @@ class Release:
         definitions = standard_crs_definitions(self.spark) if self.crs_definitions is None else self.crs_definitions
         return loaded_sources(self.spark, self.output("load").current(), definitions)
 
+    def describe(self, reused: dict[str, bool]) -> DataFrame:
+        """The rows, postal codes and total area of each stage, after a whole run that returned ``reused``."""
+        sources = self.sources()
+        coded = [table.select("code_postal") for table in (sources.addresses, sources.postal_registry)]
+        uncoded = [table.selectExpr("string(NULL) AS code_postal") for table in (sources.zones, sources.municipalities)]
+        outputs = {
+            "load": union_all(coded + uncoded),
+            **{stage: self.output(stage).read() for stage in ("label", "dissolve", "complete")},
+            "export": self.exports[0].read(self.spark, self.output("export").current()),
+        }
+        no_area, total_area = F.expr("double(NULL)"), F.zeroifnull(F.sum(area()))
+        return union_all(
+            output.select(
+                F.lit(stage).alias("stage"),
+                F.lit(reused[stage]).alias("reused"),
+                F.expr("count(*) AS row_count"),
+                F.expr("count(DISTINCT code_postal) AS codes"),
+                (no_area if stage in ("load", "label") else total_area).alias("total_area"),
+            )
+            for stage, output in outputs.items()
+        )
+
     def _load(self, folder: str) -> None:
         lookup = standard_crs_lookup(self.spark) if self.crs_lookup is None else self.crs_lookup
         load_sources(self.source_folder, folder, lookup, self.strict_wkt, self.zone_file)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arpent.functions.binding import once
 from arpent.functions.geojson import from_geojson
-from arpent.operators.partitioning import spread
+from arpent.operators.partitioning import spread, spread_by
 from arpent.sources.folders import file_name_sql
 from arpent.storage import materialize
 
@@ -126,4 +126,4 @@ def read_documents(spark: SparkSession, folder: str, properties: Sequence[str])
         "file_name", "place + 1 AS feature_no", "feature"
     )
     unreadable = parsed.where("reason IS NOT NULL").select("file_name", "reason").distinct()
-    return Documents(parse_features(features, properties), unreadable)
+    return Documents(parse_features(spread_by(features), properties), unreadable)

@@ -2,6 +2,7 @@
 
 import io
 import itertools
+import struct
 from collections import Counter, defaultdict
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -141,3 +142,15 @@ def run_sql(statement, folder):
     relation = database.sql(statement)
     columns = relation.columns
     return [dict(zip(columns, row)) for row in relation.fetchall()]
+
+
+def blob(ring, order="<", envelope=False):
+    """A GeoPackage blob of a polygon with one ring."""
+    flags = (order == "<") | envelope << 1
+    header = b"GP\0" + bytes([flags]) + struct.pack(f"{order}i", 2154) + bytes(32 * envelope)
+    return header + struct.pack(f"{order}BIII{2 * len(ring)}d", order == "<", 3, 1, len(ring), *np.ravel(ring))
+
+
+def feature(number, layer="main", **values):
+    square = blob(brute.box(700000, 6600000, 700100, 6600100))
+    return {"feature_id": number, "layer_name": layer, "file_name": "zones.gpkg", "srid": 2154, "geom": square} | values

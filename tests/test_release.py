@@ -17,10 +17,11 @@ from arpent.plans.exports import CSV, GEOJSON, replace_exports
 from arpent.plans.map_tiles import map_tiles, read_tile, write_tiles
 from arpent.plans.refresh import StoredBuild
 from arpent.plans.release import STAGES, Release, StageFailedError
+from arpent.sources.geopackage import write_geopackages
 from arpent.sources.tables import read_table
 from arpent.storage import OUTPUT_SETTING, Versions
 from tests.brute import box, polygon_text
-from tests.helpers import bag, change, near, plan_of, snapshot, texts
+from tests.helpers import bag, change, feature, near, plan_of, snapshot, texts
 
 
 def hamlet(code, lon, municipality="1", houses=5):
@@ -210,6 +211,17 @@ def test_a_damaged_source_file_leaves_no_load(spark, tmp_path, name, record, str
         assert spark.read.parquet(f"{release.output('load').current()}/malformed_zones").first().wkt == "POINT(1"
 
 
+def test_a_release_can_take_its_zones_from_layers(spark, country, make_tables, tmp_path):
+    layers = read_table(
+        spark, make_tables(zone_layers=[feature(1, code_iris="north"), feature(2, "isles")]), "zone_layers"
+    )
+    write_geopackages(layers, f"{tmp_path}/layers", ["code_iris"])
+    release = Release.from_tables(spark, country)
+    main(["release", release.source_folder, release.result_folder, "--layers", f"{tmp_path}/layers", "--stage", "load"])
+    corners = release.sources().zones.selectExpr("code_iris", "geom.polygons[0][0][0].x", "geom.polygons[0][0][0].y")
+    assert bag(corners.collect()) == bag([("north", 3.0, 46.5), (None, 3.0, 46.5)])
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, country, tmp_path, capsys):
     main(["jobs"])
     assert "label_zones" in capsys.readouterr().out
@@ -243,3 +255,4 @@ def test_merging_ignores_repeats_and_late_changes(spark, make_tables, tmp_path):
     for feed in (first, first, late):
         merged = table.merge(read_table(spark, make_tables(address_changes=feed), "address_changes"))
         assert bag(merged.select("id", "code_postal", "origin", "change_id").collect()) == bag(expected)
+        assert table.versions.number() == 2
