@@ -104,16 +104,26 @@ def erase_pairs(targets: DataFrame, masks: DataFrame, keys: Sequence[str], fan_i
     return cut.withColumn("geom", F.coalesce("_rest", "geom")).drop("parts", "_rest")
 
 
-def _mask_pieces(masks: DataFrame, limit: int) -> DataFrame:
-    """Distinct masks, with detailed ones cut up so that a target receives only what lies near it."""
-    masks = distinct_shapes(masks.where(has_polygons())).withColumn("vertices", vertex_count())
+def _mask_pieces(masks: DataFrame, fan_in: int, limit: int) -> DataFrame:
+    """Distinct pieces that cover what the masks cover, so that a target receives little more than what it needs.
+
+    Piles of masks of like size on one spot are united once for all targets, and detailed masks are cut up.
+    """
+    boxed = ["geom", f"{box_sql(vertices_sql())} AS box"]
     span = "greatest(box.max_x - box.min_x, box.max_y - box.min_y, 1E-6)"
-    detailed = (
-        masks.where(f"vertices > {limit}")
-        .selectExpr("*", f"{box_sql(vertices_sql())} AS box")
-        .selectExpr("geom", f"pow(2, floor(log2({span} / least(2 * vertices / {limit}, 128)))) AS tile_size")
+    placed = (
+        masks.where(has_polygons())
+        .selectExpr(*boxed)
+        .selectExpr("*", f"pow(2, ceil(log2({span}))) AS size")
+        .selectExpr("geom", "struct(size, floor(box.min_x / size) AS x, floor(box.min_y / size) AS y) AS spot")
     )
-    pieces = masks.where(f"vertices <= {limit}").select("geom").union(cut_by_grid(detailed).select("geom"))
+    scattered, piled = split_crowded(placed, ["spot"], fan_in)
+    if piled is not None:
+        scattered = scattered.unionByName(materialize(union_by_key(piled, ["spot"], fan_in)))
+    distinct = distinct_shapes(scattered).selectExpr(*boxed).withColumn("vertices", vertex_count())
+    tile_size = f"pow(2, floor(log2({span} / least(2 * vertices / {limit}, 128)))) AS tile_size"
+    cut = cut_by_grid(distinct.where(f"vertices > {limit}").selectExpr("geom", tile_size))
+    pieces = distinct.where(f"vertices <= {limit}").select("geom").union(cut.select("geom"))
     return pieces.select("geom", fingerprint().alias("mask_id"))
 
 
@@ -127,7 +137,7 @@ def erase(targets: DataFrame, masks: DataFrame, fan_in: int = FAN_IN, mask_verti
     targets = targets.withColumn("target_id", fingerprint())
     pieces, target_boxes = side_by_side(
         targets.sparkSession,
-        lambda: materialize(_mask_pieces(masks, mask_vertices)),
+        lambda: materialize(_mask_pieces(masks, fan_in, mask_vertices)),
         lambda: materialize(_ring_boxes(targets, "target_id").distinct()),
     )
     nearby = box_join(target_boxes, _ring_boxes(pieces, "mask_id")).distinct()

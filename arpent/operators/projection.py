@@ -177,6 +177,5 @@ def shapes_to_wgs84(df: DataFrame, definitions: DataFrame) -> DataFrame:
         layout="geom.layout",
     )
     converted = once(F.expr(f"IF(geom IS NULL OR _crs IS NULL, NULL, {shape})"))
-    return df.join(
-        projection_constants(definitions), "srid", "left"
-    ).withColumn("geom", converted).selectExpr(*df.columns)
+    defined = df.join(projection_constants(definitions), "srid", "left")
+    return defined.withColumn("geom", converted).selectExpr(*df.columns)

@@ -62,9 +62,8 @@ def points_to_cluster(addresses: DataFrame, municipalities: DataFrame, crs_looku
 def cluster_points(points: DataFrame, crs_definitions: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Adds ``point_role`` and ``cid``, clustering each code in metres."""
     projected = project_points(points, crs_definitions)
-    return dbscan(
-        projected, CODE, settings.radius_m, settings.min_points, separate_by=["srid"]
-    ).drop("easting", "northing")
+    clustered = dbscan(projected, CODE, settings.radius_m, settings.min_points, separate_by=["srid"])
+    return clustered.drop("easting", "northing")
 
 
 def outline_clusters(clustered: DataFrame, hull_ratio: float) -> DataFrame:

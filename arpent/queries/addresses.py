@@ -193,9 +193,8 @@ def locality_concave_hulls(spark: SparkSession, folder: str, ratios: Sequence[fl
 
 def code_median_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each code's geometric median: a central point that far-off addresses cannot drag away."""
-    return geometric_medians(
-        _placed(spark, folder, "code_postal"), "code_postal"
-    ).withColumnRenamed("points", "address_rows")
+    medians = geometric_medians(_placed(spark, folder, "code_postal"), "code_postal")
+    return medians.withColumnRenamed("points", "address_rows")
 
 
 def learn_code_sectors(

@@ -17,9 +17,8 @@ FIRST_BATCH_VERSION = 2
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    return spark.readStream.schema(TABLES["address_changes"]).option(
-        "maxFilesPerTrigger", files_per_batch
-    ).parquet(folder)
+    reader = spark.readStream.schema(TABLES["address_changes"]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def replay_feed(changes: DataFrame, folder: str, batches: int = 3) -> DataFrame:

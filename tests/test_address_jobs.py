@@ -95,9 +95,8 @@ def test_parameter_sweep(result, definitions):
 
 def test_core_distance_quantiles(result, definitions):
     measured, unmeasured = defaultdict(list), Counter()
-    for (_, srid), rows in grouped(
-        filled(result(clusters.address_density_clusters), "lon"), "code_postal", "srid"
-    ).items():
+    placed = filled(result(clusters.address_density_clusters), "lon")
+    for (_, srid), rows in grouped(placed, "code_postal", "srid").items():
         xy = np.array(in_metres(rows, definitions))
         unmeasured[srid] += len(rows) * (len(rows) < 5)
         measured[srid] += [np.partition(np.hypot(*(xy - point).T), 4)[4] for point in xy if len(rows) >= 5]

@@ -101,11 +101,10 @@ def test_erasing(spark):
     assert measures(erase(targets, masks.limit(0)), "key") == measures(targets, "key")
 
 
-def test_erasing_many_masks_and_a_detailed_one(spark):
+def test_erasing_many_masks_a_pile_and_a_detailed_one(spark):
     circle = [(round(3 + 2 * math.cos(step / 32), 6), round(2 * math.sin(step / 32), 6)) for step in [*range(200), 0]]
-    masks, targets = (
-        [*scattered_triangles(80, 3), polygon_text(circle)], [square(-3, -3, 6), square(3, 0), square(4, 1)]
-    )
+    masks = [*scattered_triangles(80, 3), *scattered_triangles(40, 0), polygon_text(circle)]
+    targets = [square(-3, -3, 6), square(3, 0), square(4, 1)]
     left = erase(shapes(spark, zip(targets, targets)), shapes(spark, zip(masks, masks)), fan_in=20, mask_vertices=40)
     for target, remainder in texts(left, "key"):
         assert_region(remainder, [target], masks)

@@ -171,9 +171,8 @@ def test_projection_control_points_and_round_trips(spark):
     metres = projection.project_points(
         frame(spark, [*origins, *others], "srid int, lon double, lat double"), definitions
     )
-    for row in projection.unproject_points(
-        metres, definitions, "easting", "northing", "back_lon", "back_lat"
-    ).collect():
+    round_trips = projection.unproject_points(metres, definitions, "easting", "northing", "back_lon", "back_lat")
+    for row in round_trips.collect():
         assert math.dist(row[3:5], origins.get(row[:3], row[3:5])) < 1e-6
         assert math.dist(row[1:3], row[5:]) < 1e-10
 
