@@ -13,7 +13,7 @@ from arpent.kernels import overlay
 from arpent.kernels.columns import kernel_column
 from arpent.operators.adjacency import ON_LINE, shared_borders
 from arpent.operators.components import connected_components
-from arpent.operators.overlay import cut_by_grid, distinct_shapes, erase_pairs, union_by_key
+from arpent.operators.overlay import FAN_IN, cut_by_grid, distinct_shapes, erase_pairs, union_by_key
 from arpent.operators.partitioning import attach, split_crowded, spread_by, union_all
 from arpent.storage import materialize
 
@@ -102,9 +102,14 @@ def enclosed_gaps(shapes: DataFrame, size: float = TILE_SIZE, capacity: int = TI
     return _weld(_patches(bare).union(outside.selectExpr(f"'{_OUTSIDE}'", "tile_size", "geom")))
 
 
-def ground_by_owners(shapes: DataFrame, size: float = TILE_SIZE, capacity: int = TILE_VERTICES) -> DataFrame:
+def ground_by_owners(
+    shapes: DataFrame, size: float = TILE_SIZE, capacity: int = TILE_VERTICES, fan_in: int = FAN_IN
+) -> DataFrame:
     """The ``area`` covered by exactly each sorted set of ``owners``. An ``owner`` may have many overlapping rows."""
     pieces = cut_into_tiles(distinct_shapes(shapes, ["owner"]).drop("shape_id"), size, capacity)
+    pieces, piled = split_crowded(pieces, [*TILE, "owner"], fan_in)
+    if piled is not None:
+        pieces = pieces.unionByName(union_by_key(piled, [*TILE, "owner"], fan_in))
     faces = kernel_column(overlay.covered_faces, "array<struct<shapes:array<int>,area:double>>", F.expr("pieces.geom"))
     owners = "sort_array(array_distinct(transform(face.shapes, i -> pieces[i].owner)))"
     return (

@@ -1,11 +1,14 @@
 import functools
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from arpent.__main__ import jobs
 from arpent.operators.projection import standard_crs_definitions, standard_crs_lookup
 from arpent.plans.boundaries import BoundaryBuild, Settings
 from arpent.schemas import TABLES
@@ -46,17 +49,29 @@ def table(folder):
 
 
 @pytest.fixture(scope="session")
-def result(spark, folder):
-    """The rows that a job returns on the input tables. Jobs run once, and share one build of the boundaries."""
+def result(spark, folder, request):
+    """The rows that a job returns on the input tables.
+
+    Jobs run once and share one build of the boundaries. Those that the selected tests name run up front, a few at
+    a time, since a single one leaves most cores idle.
+    """
     shared_build = functools.cache(functools.partial(BoundaryBuild.from_folder, spark, folder))
+    outcomes = {}
 
-    @functools.cache
-    def run(job):
-        with pytest.MonkeyPatch.context() as patch:
+    def run(wanted):
+        with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
             patch.setattr(BoundaryBuild, "from_folder", lambda _, __, settings=Settings(): shared_build(settings))
-            return job(spark, folder).toArrow().to_pylist()
+            for job in wanted:
+                if job not in outcomes:
+                    outcomes[job] = pool.submit(lambda job: job(spark, folder).toArrow().to_pylist(), job)
+
+    def rows(job):
+        run([job])
+        return outcomes[job].result()
 
-    return run
+    selected = " ".join(item.name + inspect.getsource(item.function) for item in request.session.items)
+    run([job for name, job in jobs().items() if name in selected])
+    return rows
 
 
 @pytest.fixture(scope="session")

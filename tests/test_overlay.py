@@ -10,7 +10,7 @@ from arpent.functions.geometry import area, hole_count, line_length, perimeter,
 from arpent.operators.adjacency import border_sides, shared_borders, spread_labels
 from arpent.operators.box_join import box_join
 from arpent.operators.components import connected_components
-from arpent.operators.coverage import enclosed_gaps, overlaps, union_polygons
+from arpent.operators.coverage import enclosed_gaps, ground_by_owners, overlaps, union_polygons
 from arpent.operators.overlay import erase, gather_shapes, repair_polygons, union_by_key
 from arpent.operators.simplify import simplify_layer
 from arpent.operators.territories import divide_by_nearest_site
@@ -128,6 +128,16 @@ def test_tiled_overlays_equal_a_single_one(spark):
     }
 
 
+def test_an_owner_with_a_pile_of_shapes_counts_its_ground_once(spark):
+    pile, other = scattered_triangles(60, 0), square(0.5, 0.5)
+    table = shapes(spark, [("other", other), *(("pile", text) for text in pile)]).selectExpr("key AS owner", "geom")
+    shared = shared_areas([("other", other), *(("pile", text) for text in pile)])
+    common = shared["other", "pile"]
+    expected = {("other", "pile"): common} | {(owner,): shared[owner, owner] - common for owner in ("other", "pile")}
+    found = {tuple(row.owners): row.area for row in ground_by_owners(table, size=2, fan_in=20).collect()}
+    assert found == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(("size", "capacity"), [(1, 1000), (16, 8)])
 def test_gaps_are_enclosed_ground_without_its_islands(spark, size, capacity):
     lake = [
