@@ -1,4 +1,17 @@
-"""Well-known text to geometry and back."""
+"""Well-known text to geometry and back.
+
+Reading reduces a text step by step, so that only short strings need a grammar::
+
+    text     geometrycollection ( multipoint (1 2, 3 4), polygon empty )
+    tidy     GEOMETRYCOLLECTION(MULTIPOINT((1 2),(3 4)),POLYGON e)
+    outline  GEOMETRYCOLLECTION(MULTIPOINT(p,p),POLYGON e)
+    nesting  cg,g)
+    layout   GeometryCollection(MultiPoint(0,0),Polygon EMPTY)
+
+Anything malformed survives into the nesting and fails its check. Coordinates are then taken from the tidy text.
+Writing puts them back into the layout. Repetitions in the patterns are possessive, because Java's ordinary ones
+recurse and would overflow the stack on a long ring.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

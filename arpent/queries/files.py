@@ -59,9 +59,8 @@ def read_address_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_registry_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all sound registry files, where latitude comes before longitude."""
-    return _delivered(spark, folder, "registry").selectExpr(
-        "*", "latitude IS NOT NULL AND longitude IS NOT NULL AS has_position"
-    )
+    records = _delivered(spark, folder, "registry")
+    return records.selectExpr("*", "latitude IS NOT NULL AND longitude IS NOT NULL AS has_position")
 
 
 def read_municipality_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,9 +101,8 @@ def prepare_zone_table(spark: SparkSession, folder: str) -> DataFrame:
 def layers_to_geojson(spark: SparkSession, folder: str) -> DataFrame:
     """Convert each regional layer to a GeoJSON layer in degrees, and return what the files hold."""
     output = job_output(spark, "geojson-layers")
-    layers.write_geojson_layers(
-        read_table(spark, folder, "zone_layers"), read_table(spark, folder, "crs_definitions"), output
-    )
+    features, definitions = (read_table(spark, folder, name) for name in ("zone_layers", "crs_definitions"))
+    layers.write_geojson_layers(features, definitions, output)
     corners = "flatten(transform(flatten(geom.polygons), ring -> slice(ring, 2, size(ring)))) AS corners"
     means = (
         f"try_divide(aggregate(corners.{axis}, 0D, (total, value) -> total + value), size(corners)) AS mean_{name}"

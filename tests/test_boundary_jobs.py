@@ -75,9 +75,8 @@ def test_completing_a_stored_table_equals_the_build(result, built):
 
 
 def test_exports_hold_the_boundaries(result, built):
-    as_csv, as_json = (
-        by_code(result(boundaries.export_boundaries_csv)), by_code(result(boundaries.export_boundaries_geojson))
-    )
+    as_csv = by_code(result(boundaries.export_boundaries_csv))
+    as_json = by_code(result(boundaries.export_boundaries_geojson))
     assert as_csv.keys() == as_json.keys() == built.keys()
     for code, row in built.items():
         assert as_csv[code]["geom_state"] == as_json[code]["geom_state"] == row["geom_state"]
@@ -89,9 +88,8 @@ def test_exports_hold_the_boundaries(result, built):
 
 
 def test_all_four_published_outputs_agree_with_the_build(result, built):
-    states, total = (
-        Counter(row["geom_state"] for row in built.values()), sum(row["area"] or 0 for row in built.values())
-    )
+    states = Counter(row["geom_state"] for row in built.values())
+    total = sum(row["area"] or 0 for row in built.values())
     expected = (len(built), len(built), states["null"], states["empty"], pytest.approx(total, rel=1e-6))
     published = {tuple(row.values())[:2]: tuple(row.values())[2:] for row in result(boundaries.publish_release)}
     assert published == dict.fromkeys(itertools.product(("csv", "geojson"), (False, True)), expected)
@@ -313,7 +311,10 @@ def test_simplified_layer_is_light_close_and_valid(result):
         assert brute.distances(np.concatenate(before[code]), rings).max() <= 0.001 + 1e-12
         assert brute.distances(np.array(brute.sides(rings)).mean(axis=1), before[code]).max() <= 0.001 + 1e-12
     for a, b in brute.shared_lengths(before):
-        assert set(map(frozenset, brute.sides(after[a]))) & set(map(frozenset, brute.sides(after[b])))
+        common = set(map(frozenset, brute.sides(after[a]))) & set(map(frozenset, brute.sides(after[b])))
+        middles = np.array(brute.sides(before[a])).mean(axis=1)
+        once_shared = middles[brute.distances(middles, before[b]) < 1e-11]
+        assert common and (brute.distances(once_shared, common) <= 0.001 + 1e-12).all()
     alone = sum(max(4, douglas_peucker_count(ring)) for rings in before.values() for ring in rings)
     assert sum(row["vertices"] for row in thinned.values()) <= 2 * alone
 

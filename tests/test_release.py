@@ -125,10 +125,8 @@ def test_refreshing_equals_a_rebuild_and_happens_once(spark, make_tables, tmp_pa
         BoundaryBuild.from_folder(spark, make_tables(**COUNTRY | {"zones": zones, "addresses": kept + rows}), CONVEX)
         for rows in (removed, added)
     )
-    stored, touched = (
-        StoredBuild(Versions(spark, str(tmp_path))),
-        read_table(spark, make_tables(addresses=removed + added), "addresses"),
-    )
+    stored = StoredBuild(Versions(spark, str(tmp_path)))
+    touched = read_table(spark, make_tables(addresses=removed + added), "addresses")
     stored.save(before)
     changed = dict(stored.refresh(after.sources, touched, CONVEX).select("code_postal", "changed_area").collect())
     assert changed == pytest.approx(
