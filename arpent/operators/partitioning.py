@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from arpent.storage import file_size
+from arpent.storage import file_size, materialize
 
 _SMALL_INPUT_BYTES_PER_CORE = 32 << 20
 _TINY_INPUT_BYTES_PER_CORE = 64 << 10
@@ -59,6 +59,26 @@ def split_crowded(
     return attach(df, crowded, keys, "left_anti"), attach(df, crowded, keys)
 
 
+def with_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Adds ``name``: the sum of ``amount`` over the earlier rows of the same keys. An amount of 1 ranks them from 0.
+
+    The rows are cut into sorted ranges, and each range starts from the total of those before it, so no task needs
+    a whole group. The ranges are stored because their bounds are sampled and would differ on a second reading.
+    """
+    ranged = materialize(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = ranged.selectExpr("*", f"bigint({amount}) AS _amount", "true AS _is_row")
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_amount")
+
+    totals = ranged.groupBy(*keys, "_range").agg(F.sum("_amount").alias("_amount"))
+    across = Window.partitionBy(*keys).orderBy("_range")
+    within = Window.partitionBy(*keys, "_range").orderBy("_is_row", *order)
+    carried = totals.withColumns({"_amount": before(across), "_is_row": F.lit(False)})
+    summed = ranged.unionByName(carried, allowMissingColumns=True).withColumn(name, before(within))
+    return summed.where("_is_row").select(*df.columns, name)
+
+
 def with_blocks(df: DataFrame, keys: Sequence[str], x: str, y: str, size: int) -> DataFrame:
     """Adds ``block``, which divides each group into sets of at most ``size`` rows that lie close together."""
     extents = df.groupBy(*keys).agg(

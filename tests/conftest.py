@@ -37,6 +37,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keeps every shuffle partition apart, as a large input would."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def folder(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
