@@ -1,7 +1,7 @@
 """Intermediate and stored tables on the cluster's shared file system.
 
-Nothing is overwritten or deleted in place. An output is replaced by adding a version, and readers take the
-newest version that was finished, so a stop at any moment leaves either the old content or the new.
+An output is replaced by adding a version, and readers take the newest version that was finished, so a stop at any
+moment leaves either the old content or the new. Only scratch folders that this application made are ever deleted.
 """
 
 import itertools
@@ -10,8 +10,9 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ OUTPUT_SETTING = "spark.arpent.outputDir"
 
 _FINISHED = "_FINISHED"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
+_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +62,41 @@ def subfolders(spark: SparkSession, location: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(path) if entry.isDirectory())
 
 
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    files, path = _resolve(spark, location)
+    if not files.exists(path):
+        return None
+    with closing(files.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file."""
+    files, path = _resolve(spark, location)
+    with closing(files.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def put_in_place(spark: SparkSession, draft: str, location: str) -> None:
+    """Give the finished file that matches ``draft`` its final name, so that readers see the old file or the new."""
+    (files, pattern), (_, target) = _resolve(spark, draft), _resolve(spark, location)
+    (source,) = (entry.getPath() for entry in files.globStatus(pattern))
+    # A plain rename replaces a file on a mounted file system. Others must be told to.
+    if not files.rename(source, target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(source, target, overwrite)
+
+
+def listing_digest(spark: SparkSession, locations: Sequence[str]) -> str:
+    """A short text that changes when a file at the ``locations`` is added, removed or written again."""
+    listing = spark.read.format("binaryFile").load(list(locations), recursiveFileLookup=True)
+    count, checksum = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{count} files, {checksum}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -76,17 +113,42 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/arpent-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """A new folder that lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+
+    It lies in the shared folder, or hidden ``within`` another one.
+    """
+    location = f"{within}/_{purpose}-{uuid.uuid4().hex}" if within else work_folder(spark, purpose)
+    make_new_folder(spark, location)
+    files, path = _resolve(spark, location)
+    files.deleteOnExit(path)
+    if (made := _scope.get()) is not None:
+        made.append(location)
+    return location
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders made within the block when it ends. What must outlive it has to be stored elsewhere."""
+    made: list[str] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for files, path in (_resolve(spark, location) for location in made):
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a shared Parquet table that lasts until the application ends.
+    """Compute ``df`` once into a Parquet table in a scratch folder.
 
     This cuts the lineage, survives the loss of executors, and gives the planner the table's true size.
     """
-    spark = df.sparkSession
-    location = work_folder(spark, "step")
+    location = f"{scratch_folder(df.sparkSession, 'step')}/rows"
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(location)
-    files, path = _resolve(spark, location)
-    files.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
 @dataclass(frozen=True)
@@ -122,8 +184,7 @@ class Versions:
         """Give a folder to write to, which becomes current only if the block ends without an error."""
         folder = f"{self.root}/v{number or self.number() + 1:06d}-{uuid.uuid4().hex[:12]}"
         yield folder
-        files, marker = _resolve(self.spark, f"{folder}/{_FINISHED}")
-        files.create(marker, False).close()
+        write_note(self.spark, f"{folder}/{_FINISHED}", "")
         log.info("Stored %s", folder)
 
     def read(self) -> DataFrame:
@@ -140,3 +201,8 @@ def job_output(spark: SparkSession, name: str) -> Versions:
     """Where a ready-made job stores ``name``: below ``spark.arpent.outputDir``, or else in a new work folder."""
     root = spark.conf.get(OUTPUT_SETTING, None)
     return Versions(spark, f"{root.rstrip('/')}/{name}" if root else work_folder(spark, name))
+
+
+def job_input(spark: SparkSession, name: str) -> str:
+    """Where a job that can resume lays out its input: below ``spark.arpent.outputDir``, or else in a scratch folder."""
+    return job_output(spark, name).root if spark.conf.get(OUTPUT_SETTING, None) else scratch_folder(spark, name)

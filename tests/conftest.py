@@ -1,6 +1,8 @@
 import functools
 import inspect
+import json
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -38,11 +40,45 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def uncoalesced(spark):
+def configure(spark):
+    """Changes settings of the session for one test."""
+    earlier = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def uncoalesced(configure):
     """Keeps every shuffle partition apart, as a large input would."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def watch(monkeypatch, tmp_path):
+    """Makes a kernel note a measure of each value of its first argument. Gives a function that lists those."""
+
+    def start(module, name, measure):
+        kernel = getattr(module, name)
+
+        def watched(values, *others, **options):
+            noted = [measure(value) for value in values.drop_null()]
+            (tmp_path / f"{name}-{uuid.uuid4()}").write_text(json.dumps(noted))
+            return kernel(values, *others, **options)
+
+        monkeypatch.setattr(module, name, watched)
+        return lambda: [value for file in tmp_path.glob(f"{name}-*") for value in json.loads(file.read_text())]
+
+    return start
 
 
 @pytest.fixture(scope="session")
