@@ -75,6 +75,14 @@ def vertices_sql(geom: str = "geom") -> str:
     return f"concat({geom}.points, flatten({geom}.lines), flatten(flatten({geom}.polygons)))"
 
 
+def first_vertex(geom: str = "geom") -> Column:
+    """The coordinate pair that is written first, or null without any."""
+    return F.expr(
+        f"""CASE regexp_extract({geom}.layout, '([012])') WHEN '1' THEN {geom}.lines[0][0]
+        WHEN '2' THEN {geom}.polygons[0][0][0] ELSE get({vertices_sql(geom)}, 0) END"""
+    )
+
+
 def vertex_count(geom: str = "geom") -> Column:
     """All coordinate pairs, closing ones included."""
     return F.expr(f"array_size({vertices_sql(geom)})")

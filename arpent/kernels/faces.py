@@ -59,8 +59,8 @@ class Faces:
         shift = self._snap[self.job[a]] / 4 / np.hypot(dx, dy)
         return self.job[a], self.x[a] + dx / 2 - dy * shift, self.y[a] + dy / 2 + dx * shift
 
-    def _enclosed(self, probes: tuple[np.ndarray, ...], edge: np.ndarray, shape: np.ndarray):
-        """Sorted (probe, shape) pairs where an odd number of the shape's edges pass below the probe."""
+    def _passing_below(self, probes: tuple[np.ndarray, ...], edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each probe with the place, in ``edge``, of each edge that passes below it."""
         job, x, y = probes
         order = np.lexsort((x, job))
         # NumPy orders complex numbers by their real part first, which makes them a two-part search key.
@@ -71,10 +71,22 @@ class Faces:
         a, b = a[hit], b[hit]
         probe = order[vertex_place[a] + place]
         below = (self.x[b] - self.x[a]) * (y[probe] - self.y[a]) > (self.y[b] - self.y[a]) * (x[probe] - self.x[a])
+        return probe[below], hit[below]
+
+    def _enclosed(self, probes: tuple[np.ndarray, ...], edge: np.ndarray, shape: np.ndarray):
+        """Sorted (probe, shape) pairs where an odd number of the shape's edges pass below the probe."""
+        probe, hit = self._passing_below(probes, edge)
         shapes = shape.max(initial=0) + 1
-        pairs, crossings = np.unique(probe[below] * shapes + shape[hit[below]], return_counts=True)
+        pairs, crossings = np.unique(probe * shapes + shape[hit], return_counts=True)
         return np.divmod(pairs[crossings % 2 == 1], shapes)
 
+    def windings(self, count_of_source: np.ndarray) -> np.ndarray:
+        """How often the segments run counter-clockwise around each face, given how often each source counts."""
+        real, segments = self.edge_of_segment >= 0, self.segments
+        eastwards = (count_of_source[segments.source] * np.sign(segments.head - segments.tail))[real]
+        face, hit = self._passing_below(self._beside(self._first_side), self.edge_of_segment[real])
+        return np.bincount(face, eastwards[hit], len(self.face_job))
+
     def cover(self, shape_of_source: np.ndarray, vertices: np.ndarray | None = None):
         """Sorted (face, shape) pairs by the even-odd rule, or such pairs for lone ``vertices``.
 

@@ -6,10 +6,22 @@ import pyarrow.compute as pc
 
 from arpent.kernels.arrays import distinct, expand, offsets, run_sizes, run_starts
 from arpent.kernels.faces import Faces, ring_segments
-from arpent.kernels.paths import Paths, join_paths, nest, null_where, read_paths, structs, unnest, write_geometry
+from arpent.kernels.noding import Segments
+from arpent.kernels.paths import (
+    Paths,
+    join_paths,
+    nest,
+    null_where,
+    numbers,
+    read_paths,
+    structs,
+    unnest,
+    write_geometry,
+)
 
 # Uniting a few shapes at a time discards covered edges before they can all cross each other.
 _SHAPES_PER_PASS = 16
+_FACES_PER_PASS = 2048
 
 
 def _loose_lines(faces: Faces, is_line: np.ndarray, is_free: np.ndarray) -> Paths:
@@ -69,6 +81,17 @@ def union(groups: pa.Array) -> pa.Array:
             return null_where(geoms, missing)
 
 
+def trace(side_lists: pa.Array) -> pa.Array:
+    """The ground that each list of sides winds around, each running ``count`` times from ``a`` to ``b``."""
+    sides, sizes = unnest(side_lists)
+    x, y = np.concatenate([numbers(pc.struct_field(sides, end), "x", "y") for end in "ab"], axis=1)
+    side = np.arange(len(sides))
+    faces = Faces(Segments(np.tile(expand(sizes)[0], 2), x, y, side, side + len(side), side))
+    outline, is_shell, _ = faces.outline(np.where(faces.windings(*numbers(sides, "count")) > 0, faces.face_job, -1))
+    traced = write_geometry(len(sizes), outline, is_shell)
+    return null_where(traced, side_lists.is_null().to_numpy(zero_copy_only=False))
+
+
 def difference(targets: pa.Array, mask_lists: pa.Array) -> pa.Array:
     """Each target minus its list of masks; null for a null target."""
     masks, sizes = unnest(mask_lists)
@@ -109,17 +132,23 @@ def repair(geoms: pa.Array) -> pa.Array:
     return null_where(result, geoms.is_null().to_numpy(zero_copy_only=False))
 
 
-def covered_faces(groups: pa.Array) -> pa.Array:
-    """For each list of shapes, its covered faces: their signed ``area`` and the list places of their ``shapes``."""
+def shared_ground(groups: pa.Array, owner_lists: pa.Array) -> pa.Array:
+    """For each list of shapes and of their owners, numbered from 0: the ``area`` common to owners ``a`` <= ``b``."""
     geoms, sizes = unnest(groups)
-    row, place = expand(sizes)
-    rings = read_paths(geoms, "polygons")
-    faces = Faces(ring_segments(rings, row))
-    face, shape = faces.cover(rings.owner)
-    starts = run_starts(face)
-    covering = nest(pa.array(place[shape], pa.int32()), run_sizes(starts))
-    found = structs(shapes=covering, area=faces.signed_areas()[face[starts]])
-    return nest(found, np.bincount(faces.face_job[face[starts]], minlength=len(groups)))
+    rings, owners = read_paths(geoms, "polygons"), unnest(owner_lists)[0].to_numpy()
+    faces = Faces(ring_segments(rings, expand(sizes)[0]))
+    (face, shape), areas, found = faces.cover(rings.owner), faces.signed_areas(), []
+    for row, size in enumerate(sizes):
+        shared = np.zeros((size, size))
+        first, end = np.searchsorted(faces.face_job, [row, row + 1])
+        for start in range(first, end, _FACES_PER_PASS):
+            stop = min(start + _FACES_PER_PASS, end)
+            covers, pairs = np.zeros((size, stop - start)), slice(*np.searchsorted(face, [start, stop]))
+            covers[owners[shape[pairs]], face[pairs] - start] = 1
+            shared += covers * areas[start:stop] @ covers.T
+        a, b = np.nonzero(np.triu(shared))
+        found.append(structs(a=a.astype(np.int32), b=b.astype(np.int32), area=shared[a, b]))
+    return nest(pa.concat_arrays(found), np.array([len(pairs) for pairs in found]))
 
 
 def interior_points(polygons: pa.Array) -> pa.Array:

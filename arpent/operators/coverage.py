@@ -1,17 +1,21 @@
 """Overlays of whole layers, tile by tile: their union, their gaps, and the ground that shapes share.
 
 Shapes are cut along a grid that is refined wherever a tile holds too many vertices, so no task sees more than one
-bounded piece of the map. Areas simply add up over tiles. Polygons are welded back together by finding the connected
-components of the pieces that meet along tile sides.
+bounded piece of the map. Measures simply add up over tiles. Polygons are the connected components of the pieces that
+meet along tile sides.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions.geometry import has_polygons, polygon, rectangle, sides
+from arpent.functions.binding import let_sql, once
+from arpent.functions.geometry import area, box_sql, has_polygons, hole_count, perimeter, polygon, rectangle, sides
 from arpent.kernels import overlay
 from arpent.kernels.columns import kernel_column
-from arpent.operators.adjacency import ON_LINE, shared_borders
+from arpent.operators.adjacency import ON_LINE, overlapping_sides
+from arpent.operators.box_join import box_join
 from arpent.operators.components import connected_components
 from arpent.operators.overlay import FAN_IN, cut_by_grid, distinct_shapes, erase_pairs, union_by_key
 from arpent.operators.partitioning import attach, split_crowded, spread_by, union_all
@@ -19,6 +23,7 @@ from arpent.storage import materialize
 
 TILE_SIZE = 0.25
 TILE_VERTICES = 20_000
+WELD_VERTICES = 200_000
 TILE = ["tile_size", "tile_x", "tile_y"]
 
 _SMALLEST_TILE = 2.0**-22
@@ -50,26 +55,88 @@ def _patches(tiles: DataFrame) -> DataFrame:
     return polygons.select(name, "tile_size", polygon("rings").alias("geom"))
 
 
-def _weld(patches: DataFrame) -> DataFrame:
-    """The polygons formed by patches that meet along tile sides, without those that reach the outside."""
-    patches = materialize(patches)
+def _tile_sides(patches: DataFrame) -> DataFrame:
+    """The sides (``a``, ``b``) of patches that run along a side of their tile."""
     on_tile_side = " OR ".join(
         f"greatest(abs(a.{axis} - rint(a.{axis} / tile_size) * tile_size), abs(a.{axis} - b.{axis})) <= {ON_LINE}D"
         for axis in "xy"
     )
-    rings = patches.selectExpr("patch AS owner", "tile_size", "explode(flatten(geom.polygons)) AS ring")
-    seams = rings.select("owner", "tile_size", sides("ring")).where(on_tile_side)
-    groups = materialize(connected_components(shared_borders(seams, min_length=0)).withColumnRenamed("node", "patch"))
-    welded = union_by_key(patches.join(groups.where(f"component != '{_OUTSIDE}'"), "patch"), ["component"])
-    alone = patches.where(f"patch != '{_OUTSIDE}'").join(groups, "patch", "left_anti")
-    polygons = welded.select("geom").union(alone.select("geom")).selectExpr("explode(geom.polygons) AS rings")
-    return polygons.select(polygon("rings").alias("geom"))
+    rings = patches.selectExpr("*", "explode(flatten(geom.polygons)) AS ring").drop("geom")
+    return rings.select("*", sides("ring")).where(on_tile_side).drop("ring")
+
+
+def _spot_sql(vertex: str) -> str:
+    """A vertex on a grid coarse enough that both tiles along a seam agree on it."""
+    return f"struct({', '.join(f'floor({vertex}.{axis} * {2**32} + 0.382) AS {axis}' for axis in 'xy')})"
+
+
+@dataclass(frozen=True)
+class Mosaic:
+    """Polygons held as ``patches`` of one tile each, which share a ``component`` and meet along ``seams``."""
+
+    patches: DataFrame
+    seams: DataFrame
+
+    @classmethod
+    def of(cls, patches: DataFrame) -> "Mosaic":
+        """Joins up the patches, and leaves out those that reach the outside."""
+        patches = materialize(patches)
+        seams = materialize(overlapping_sides(_tile_sides(patches).withColumnRenamed("patch", "owner")))
+        groups = connected_components(seams.selectExpr("item.owner AS a", "other.owner AS b").distinct())
+        joined = patches.join(groups.withColumnRenamed("node", "patch"), "patch", "left")
+        joined = joined.withColumn("component", F.coalesce("component", "patch"))
+        return cls(materialize(joined.where(f"component != '{_OUTSIDE}'")), seams)
+
+    def polygons(self, max_vertices: int | None = None) -> DataFrame:
+        """One valid polygon ``geom`` per ``component``. One of over ``max_vertices`` comes as its patches instead."""
+        fitting, oversized = self.patches, None
+        if max_vertices is not None:
+            fitting, oversized = split_crowded(fitting, ["component"], max_vertices, "size(flatten(geom.polygons[0]))")
+        welded = union_by_key(fitting, ["component"]).selectExpr("component", "explode(geom.polygons) AS rings")
+        whole = welded.select("component", polygon("rings").alias("geom"))
+        return whole if oversized is None else whole.union(oversized.select("component", "geom"))
+
+    def measures(self, min_hole_area: float = 0.0) -> DataFrame:
+        """The ``area``, ``perimeter`` and ``holes`` of each ``component``, summed over its patches and seams.
+
+        Holes follow from Euler's formula: each further patch at a vertex closes a loop, and each stretch of seam
+        fills one. A hole that spans tiles counts whatever its size.
+        """
+        own = self.patches.select(
+            "component",
+            area().alias("area"),
+            perimeter().alias("perimeter"),
+            (hole_count(min_area=min_hole_area) - 1).alias("holes"),
+        )
+        ends = [", ".join(_spot_sql(f"{side}.{end}") for end in "ab") for side in ("item", "other")]
+        has_length = "greatest(least({0}), least({1})) < least(greatest({0}), greatest({1}))".format(*ends)
+        seams = self.seams.join(self.patches, F.expr("item.owner = patch")).selectExpr(
+            "component", "0D AS area", "-2 * overlap AS perimeter", f"-int({has_length}) AS holes"
+        )
+        meetings = self._vertices().groupBy("component", "spot").agg(F.expr("count(DISTINCT patch) - 1 AS holes"))
+        parts = union_all([own, seams, meetings.selectExpr("component", "0D AS area", "0D AS perimeter", "holes")])
+        return parts.groupBy("component").agg(
+            F.expr("sum(area) AS area"), F.expr("sum(perimeter) AS perimeter"), F.expr("1 + sum(holes) AS holes")
+        )
+
+    def _vertices(self) -> DataFrame:
+        """Each patch with the ``spot`` of its own vertices, and of others' vertices that lie on its tile sides."""
+        borders = _tile_sides(self.patches)
+        rim = ", ".join(f"struct(v.x {sign} {ON_LINE}D AS x, v.y {sign} {ON_LINE}D AS y)" for sign in "-+")
+        ends = borders.selectExpr("component", "explode(array(a, b)) AS v").distinct()
+        touched = box_join(
+            ends.selectExpr("*", f"{box_sql(f'array({rim})')} AS box"),
+            borders.selectExpr("component", "patch", f"{box_sql('array(a, b)')} AS box"),
+            ["component"],
+        )
+        own = self.patches.selectExpr("component", "patch", "explode(flatten(geom.polygons[0])) AS v")
+        return own.unionByName(touched).selectExpr("component", "patch", f"{_spot_sql('v')} AS spot")
 
 
-def union_polygons(shapes: DataFrame, size: float = TILE_SIZE, capacity: int = TILE_VERTICES) -> DataFrame:
-    """The union of all regions of a table, one valid polygon ``geom`` per row."""
+def tiled_union(shapes: DataFrame, size: float = TILE_SIZE, capacity: int = TILE_VERTICES) -> Mosaic:
+    """The union of all regions of a table."""
     pieces = cut_into_tiles(distinct_shapes(shapes).select("geom"), size, capacity)
-    return _weld(_patches(union_by_key(pieces, TILE)))
+    return Mosaic.of(_patches(union_by_key(pieces, TILE)))
 
 
 def _spanned_tiles(occupied: DataFrame) -> DataFrame:
@@ -99,57 +166,66 @@ def enclosed_gaps(shapes: DataFrame, size: float = TILE_SIZE, capacity: int = TI
     layers = ground.selectExpr("geom", "true AS is_ground").union(distinct_shapes(shapes).selectExpr("geom", "false"))
     pieces = cut_into_tiles(layers, size, capacity)
     bare = erase_pairs(pieces.where("is_ground"), pieces.where("NOT is_ground"), TILE)
-    return _weld(_patches(bare).union(outside.selectExpr(f"'{_OUTSIDE}'", "tile_size", "geom")))
+    patches = _patches(bare).union(outside.selectExpr(f"'{_OUTSIDE}'", "tile_size", "geom"))
+    return Mosaic.of(patches).polygons().select("geom")
 
 
-def ground_by_owners(
+def shared_ground(
     shapes: DataFrame, size: float = TILE_SIZE, capacity: int = TILE_VERTICES, fan_in: int = FAN_IN
 ) -> DataFrame:
-    """The ``area`` covered by exactly each sorted set of ``owners``. An ``owner`` may have many overlapping rows."""
+    """The ``shared_area`` of owners ``a`` <= ``b``. An ``owner`` may have many overlapping rows, which count once.
+
+    Refining cannot part owners that all cover one spot. A tile with over twice ``fan_in`` pieces therefore deals its
+    owners into blocks, and each pair of blocks is overlaid in a task of its own.
+    """
     pieces = cut_into_tiles(distinct_shapes(shapes, ["owner"]).drop("shape_id"), size, capacity)
-    pieces, piled = split_crowded(pieces, [*TILE, "owner"], fan_in)
-    if piled is not None:
-        pieces = pieces.unionByName(union_by_key(piled, [*TILE, "owner"], fan_in))
-    faces = kernel_column(overlay.covered_faces, "array<struct<shapes:array<int>,area:double>>", F.expr("pieces.geom"))
-    owners = "sort_array(array_distinct(transform(face.shapes, i -> pieces[i].owner)))"
+    pieces, crowded = split_crowded(pieces, TILE, 2 * fan_in)
+    pieces = pieces.selectExpr("*", "0L AS block", "0L AS partner")
+    if crowded is not None:
+        owned = materialize(union_by_key(crowded, [*TILE, "owner"], fan_in))
+        blocks = owned.groupBy(*TILE).agg(F.expr(f"ceil(count(*) / {fan_in}) AS blocks"))
+        dealt = attach(owned, blocks, TILE).selectExpr(
+            *owned.columns, "pmod(xxhash64(owner), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner"
+        )
+        pieces = pieces.unionByName(dealt)
+    task = [*TILE, "blocks"]
+    found = "array<struct<a:int,b:int,area:double>>"
+    numbers = F.expr(let_sql({"owners": "pieces.owner"}, "transform(owners, own -> array_position(owners, own) - 1)"))
+    pair = """struct(pieces[p.a].owner AS a, pieces[p.b].owner AS b, p.area AS area,
+        sort_array(array(pieces[p.a].block, pieces[p.b].block)) = blocks AS counts_here)"""
     return (
-        spread_by(pieces, TILE)
-        .groupBy(*TILE)
-        .agg(F.expr("collect_list(struct(owner, geom)) AS pieces"))
-        .withColumn("faces", faces)
-        .selectExpr(f"inline(transform(faces, face -> struct({owners} AS owners, face.area AS area)))")
-        .groupBy("owners")
-        .agg(F.expr("sum(area) AS area"))
-    )
-
-
-def _pair_areas(ground: DataFrame, firsts: str, seconds: str) -> DataFrame:
-    ground = materialize(ground)
-    totals = ground.selectExpr("explode(owners) AS owner", "area").groupBy("owner").agg(F.expr("sum(area) AS area"))
-    pairs = (
-        ground.selectExpr("*", f"explode({firsts}) AS a")
-        .selectExpr("a", f"explode({seconds}) AS b", "area")
+        spread_by(pieces.withColumn("blocks", F.expr("sort_array(array(block, partner))")), task)
+        .groupBy(*task)
+        .agg(F.expr("sort_array(collect_list(struct(owner, block, geom))) AS pieces"))
+        .withColumn("numbers", once(numbers))
+        .withColumn("found", kernel_column(overlay.shared_ground, found, F.expr("pieces.geom"), "numbers"))
+        .selectExpr(f"inline(transform(found, p -> {pair}))")
+        .where("counts_here")
         .groupBy("a", "b")
         .agg(F.expr("sum(area) AS shared_area"))
     )
+
+
+def _with_shares(ground: DataFrame, wanted: str) -> DataFrame:
+    ground = materialize(ground.where(f"a = b OR {wanted}"))
+    pairs = ground.where("a != b AND shared_area > 0")
     for side in "ab":
-        pairs = attach(pairs, totals.selectExpr(f"owner AS {side}", f"area AS area_{side}"), [side])
+        pairs = attach(pairs, ground.where("a = b").selectExpr(side, f"shared_area AS area_{side}"), [side])
     shares = (f"least(try_divide(shared_area, area_{side}), 1D) AS share_{side}" for side in "ab")
-    return pairs.where("shared_area > 0").selectExpr("a", "b", "shared_area", *shares)
+    return pairs.selectExpr("a", "b", "shared_area", *shares)
 
 
 def overlaps(shapes: DataFrame, key: str, size: float = TILE_SIZE, capacity: int = TILE_VERTICES) -> DataFrame:
     """Keys ``a`` < ``b`` whose regions overlap, with the ``shared_area`` and its share of each one's own area."""
     owned = shapes.where(f"{key} IS NOT NULL").selectExpr(f"{key} AS owner", "geom")
-    return _pair_areas(ground_by_owners(owned, size, capacity), "owners", "filter(owners, owner -> owner > a)")
+    return _with_shares(shared_ground(owned, size, capacity), "true")
 
 
 def crosswalk(first: DataFrame, first_key: str, second: DataFrame, second_key: str) -> DataFrame:
     """Like ``overlaps``, between a key ``a`` of the first layer and a key ``b`` of the second."""
     layers = (
-        shapes.where(f"{key} IS NOT NULL").selectExpr(f"{key} AS {side}", "geom")
+        shapes.where(f"{key} IS NOT NULL").selectExpr(f"'{side}' AS layer", f"{key} AS {side}", "geom")
         for shapes, key, side in ((first, first_key, "a"), (second, second_key, "b"))
     )
-    owned = DataFrame.unionByName(*layers, allowMissingColumns=True).selectExpr("struct(a, b) AS owner", "geom")
-    firsts, seconds = (f"filter(owners, owner -> owner.{side} IS NOT NULL)" for side in "ab")
-    return _pair_areas(ground_by_owners(owned), firsts, seconds).withColumns({"a": F.expr("a.a"), "b": F.expr("b.b")})
+    owned = DataFrame.unionByName(*layers, allowMissingColumns=True).selectExpr("struct(layer, a, b) AS owner", "geom")
+    return _with_shares(shared_ground(owned), "a.layer != b.layer").withColumns({"a": F.col("a.a"), "b": F.col("b.b")})

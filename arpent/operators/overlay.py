@@ -1,17 +1,18 @@
-"""Repair, union by key and erase.
+"""Repair, dissolve, union by key and erase.
 
-Spark brings together the shapes that bear on each other, never more than ``fan_in`` at a time. A larger group is
-reduced as a tree: neighbours are united first, so inner borders vanish early and the last step handles little more
-than the outline that it returns.
+Spark brings together the shapes that bear on each other, never more than ``fan_in`` at a time, and fewer if they are
+detailed. A larger group is reduced as a tree: neighbours are united first, so inner borders vanish early and the last
+step handles little more than the outline that it returns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.binding import once
 from arpent.functions.geometry import (
+    along_ring_sql,
     area,
     box_sql,
     fingerprint,
@@ -20,6 +21,7 @@ from arpent.functions.geometry import (
     vertex_count,
     vertices_sql,
 )
+from arpent.functions.validity import is_plainly_valid
 from arpent.kernels import clipping, overlay
 from arpent.kernels.columns import SHAPE, kernel_column
 from arpent.operators.box_join import box_join
@@ -29,15 +31,24 @@ from arpent.session import side_by_side
 from arpent.storage import materialize
 
 FAN_IN = 256
+VERTICES_PER_SHAPE = 512
 MASK_VERTICES = 2048
 TILE_PIECES = f"array<struct<tile_x:bigint,tile_y:bigint,geom:{SHAPE}>>"
 
 
 def repair_polygons(df: DataFrame) -> DataFrame:
-    """Adds ``was_valid`` and rebuilds invalid shapes as valid polygons over the same even-odd region."""
-    checked = df.withColumn("_repair", kernel_column(overlay.repair, f"struct<geom:{SHAPE},was_valid:boolean>", "geom"))
-    repaired = {"geom": F.expr("IF(_repair.was_valid, geom, _repair.geom)"), "was_valid": F.expr("_repair.was_valid")}
-    return checked.withColumns(repaired).drop("_repair")
+    """Adds ``was_valid`` and rebuilds invalid shapes as valid polygons over the same even-odd region.
+
+    Spark clears the plainly valid shapes itself, and only the others are sent to the overlay.
+    """
+    screened = df.withColumn("_is_plain", once(is_plainly_valid()))
+    doubtful = F.expr("IF(_is_plain, NULL, geom)")
+    checked = screened.withColumn(
+        "_repair", kernel_column(overlay.repair, f"struct<geom:{SHAPE},was_valid:boolean>", doubtful)
+    )
+    was_valid = F.expr("_is_plain OR _repair.was_valid")
+    repaired = {"geom": F.when(was_valid, F.col("geom")).otherwise(F.col("_repair.geom")), "was_valid": was_valid}
+    return checked.withColumns(repaired).drop("_is_plain", "_repair")
 
 
 def with_region_area(df: DataFrame, name: str = "area") -> DataFrame:
@@ -79,22 +90,67 @@ def _listed(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spread_by(shapes, keys).groupBy(*keys).agg(F.expr("sort_array(collect_list(geom)) AS parts"))
 
 
-def gather_shapes(shapes: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:
-    """One row per key with ``parts``: at most ``fan_in`` shapes whose union is that of all the key's shapes."""
-    remaining, gathered = shapes.select(*keys, "geom"), []
+def _united(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _listed(shapes, keys).select(*keys, union_of("parts").alias("geom"))
+
+
+def _dissolved(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Directs each side so that its region lies on the left, cancels opposite ones, and traces what remains."""
+    turning = along_ring_sql("ring", "({a}.x - {b}.x) * (({a}.y - {o}.y) + ({b}.y - {o}.y))")
+    directed = f"struct(ring AS ring, IF(({turning} > 0) = (place = 0), 1, -1) AS way)"
+    rings = f"flatten(transform(geom.polygons, rings -> transform(rings, (ring, place) -> {directed})))"
+    side = "struct(least(ring[i], v) AS a, greatest(ring[i], v) AS b, IF(ring[i] < v, way, -way) AS count)"
+    return (
+        spread_by(repair_polygons(shapes), keys)
+        .selectExpr(*keys, "geom IS NOT NULL AS has_shape", f"inline_outer({rings})")
+        .selectExpr(*keys, "has_shape", f"inline_outer(transform(slice(ring, 2, size(ring)), (v, i) -> {side}))")
+        .groupBy(*keys, "a", "b")
+        .agg(F.expr("sum(count) AS count"), F.expr("bool_or(has_shape) AS has_shape"))
+        .groupBy(*keys)
+        .agg(
+            F.expr("sort_array(collect_list(struct(a, b, count)) FILTER (WHERE count != 0 AND a != b)) AS sides"),
+            F.expr("bool_or(has_shape) AS has_shape"),
+        )
+        .select(*keys, kernel_column(overlay.trace, SHAPE, F.expr("IF(has_shape, sides, NULL)")).alias("geom"))
+    )
+
+
+def _bounded(shapes: DataFrame, keys: Sequence[str], fan_in: int, unite: Callable[..., DataFrame]) -> DataFrame:
+    """Shapes with the same union per key as the given ones, but few enough for one task.
+
+    A detailed shape weighs as much as several plain ones, yet any two fit in a block, so each turn at least halves
+    the shapes of every crowded key.
+    """
+    if fan_in < 2:
+        raise ValueError(f"Uniting needs a fan-in of two or more, not {fan_in}")
+    weight = f"least(greatest(ceil(array_size({vertices_sql()}) / {VERTICES_PER_SHAPE}), 1), {fan_in // 2})"
+    remaining, ready = shapes.select(*keys, "geom"), []
     while True:
-        calm, crowded = split_crowded(remaining, keys, fan_in)
-        gathered.append(calm)
+        calm, crowded = split_crowded(remaining, keys, fan_in, weight)
+        ready.append(calm)
         if crowded is None:
-            return _listed(union_all(gathered), keys)
+            return union_all(ready)
         anchored = materialize(distinct_shapes(crowded, keys).selectExpr("*", f"get({vertices_sql()}, 0) AS anchor"))
-        blocks = _listed(with_blocks(anchored, keys, "anchor.x", "anchor.y", fan_in), [*keys, "block"])
-        remaining = materialize(blocks.select(*keys, union_of("parts").alias("geom")))
+        blocks = with_blocks(anchored, keys, "anchor.x", "anchor.y", fan_in, weight).select(*keys, "block", "geom")
+        united = materialize(unite(blocks, [*keys, "block"]).drop("block"))
+        if len(ready) > 1 and united.count() >= remaining.count():
+            raise RuntimeError("A turn of the union did not reduce the number of shapes")
+        remaining = united
+
+
+def gather_shapes(shapes: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:
+    """One row per key with ``parts``: at most ``fan_in`` shapes whose union is that of all the key's shapes."""
+    return _listed(_bounded(shapes, keys, fan_in, _united), keys)
 
 
 def union_by_key(shapes: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:
-    """One valid ``geom`` per key: the union of its shapes, or null if it has none. Shared borders vanish."""
-    return gather_shapes(shapes, keys, fan_in).select(*keys, union_of("parts").alias("geom"))
+    """One valid ``geom`` per key: the union of its shapes of any kind, or null if it has none."""
+    return _united(_bounded(shapes, keys, fan_in, _united), keys)
+
+
+def dissolve(shapes: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:
+    """Like ``union_by_key`` for regions that mostly share their borders, which an aggregation removes beforehand."""
+    return _dissolved(_bounded(shapes, keys, fan_in, _dissolved), keys)
 
 
 def erase_pairs(targets: DataFrame, masks: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:

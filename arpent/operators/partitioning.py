@@ -79,8 +79,12 @@ def with_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return summed.where("_is_row").select(*df.columns, name)
 
 
-def with_blocks(df: DataFrame, keys: Sequence[str], x: str, y: str, size: int) -> DataFrame:
-    """Adds ``block``, which divides each group into sets of at most ``size`` rows that lie close together."""
+def with_blocks(df: DataFrame, keys: Sequence[str], x: str, y: str, size: int, weight: str = "1") -> DataFrame:
+    """Adds ``block``, which divides each group into as few sets of nearby rows as hold a ``weight`` of ``size`` each.
+
+    Blocks follow from a row's rank within its group, so they are the same however the rows are partitioned. Only a
+    block's last row can take it over the size.
+    """
     extents = df.groupBy(*keys).agg(
         F.expr(
             f"struct(min({x}) AS x, min({y}) AS y, greatest(max({x}) - min({x}), max({y}) - min({y}), 1E-9) AS span)"
@@ -95,7 +99,5 @@ def with_blocks(df: DataFrame, keys: Sequence[str], x: str, y: str, size: int) -
     ranked = attach(df, extents, keys).selectExpr(
         *df.columns, f"{spaced[0]} * 2 + {spaced[1]} AS _z", f"xxhash64({', '.join(df.columns)}) AS _tie"
     )
-    # The order is total up to identical rows, so a rerun task numbers its blocks the same way.
-    order = [*keys, "_z", "_tie"]
-    ordered = ranked.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.selectExpr(*df.columns, f"monotonically_increasing_id() DIV {size} AS block")
+    ordered = with_running_total(ranked, keys, ["_z", "_tie"], weight, "_before")
+    return ordered.selectExpr(*df.columns, f"_before DIV {size} AS block")

@@ -8,7 +8,7 @@ from arpent.functions.geojson import DEFAULT_DECIMALS, to_feature
 from arpent.functions.geometry import (
     area,
     bounds,
-    hole_count,
+    first_vertex,
     is_empty_sql,
     line_length,
     perimeter,
@@ -16,7 +16,7 @@ from arpent.functions.geometry import (
     vertices_sql,
 )
 from arpent.functions.wkt import to_wkt
-from arpent.operators.coverage import union_polygons
+from arpent.operators.coverage import WELD_VERTICES, tiled_union
 from arpent.operators.keys import key_violations
 from arpent.operators.overlay import union_by_key, with_region_area
 from arpent.operators.partitioning import spread
@@ -57,8 +57,8 @@ def shapes_to_geojson_features(spark: SparkSession, folder: str) -> DataFrame:
         "code_postal",
         F.expr("geom.kind AS geometry_type"),
         vertex_count().alias("vertices"),
-        F.expr(f"round(get({vertices_sql()}, 0).x, {DEFAULT_DECIMALS}) AS first_lon"),
-        F.expr(f"round(get({vertices_sql()}, 0).y, {DEFAULT_DECIMALS}) AS first_lat"),
+        F.round(first_vertex()["x"], DEFAULT_DECIMALS).alias("first_lon"),
+        F.round(first_vertex()["y"], DEFAULT_DECIMALS).alias("first_lat"),
         to_feature(["code_postal"]).alias("feature"),
     )
 
@@ -105,13 +105,15 @@ def union_areas_by_code(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_all_areas(spark: SparkSession, folder: str, min_area: float = 1e-12) -> DataFrame:
-    """Store the union of all drawn areas as separate polygons, and measure the ground that it covers."""
+    """Store the union of all drawn areas as separate polygons, and measure the ground that it covers.
+
+    A polygon too detailed for one task is stored as adjoining pieces that share a ``component``.
+    """
     areas = read_shapes(spark, folder, "drawn_areas")
-    mask = job_output(spark, "mask").write(union_polygons(areas))
+    mask = tiled_union(areas)
+    job_output(spark, "mask").write(mask.polygons(WELD_VERTICES))
     drawn = with_region_area(areas, "drawn_area").where("drawn_area > 0").select("drawn_area")
-    pieces = mask.select(
-        area().alias("piece"), perimeter().alias("border"), hole_count(min_area=min_area).alias("inner_rings")
-    )
+    pieces = mask.measures(min_area).selectExpr("area AS piece", "perimeter AS border", "holes AS inner_rings")
     return drawn.unionByName(pieces, allowMissingColumns=True).selectExpr(
         "count(drawn_area) AS shapes",
         "sum(drawn_area) AS summed_area",

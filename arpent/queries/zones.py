@@ -9,7 +9,7 @@ from arpent.operators.adjacency import border_sides, shared_borders, spread_labe
 from arpent.operators.components import connected_components
 from arpent.operators.containment import index_shapes, points_in_polygons
 from arpent.operators.coverage import crosswalk, enclosed_gaps, overlaps
-from arpent.operators.overlay import erase, repair_polygons, union_by_key
+from arpent.operators.overlay import dissolve, erase, repair_polygons, union_by_key
 from arpent.operators.partitioning import attach, spread
 from arpent.operators.projection import shapes_to_wgs84
 from arpent.operators.territories import divide_by_nearest_site
@@ -37,7 +37,7 @@ def dissolve_municipalities(spark: SparkSession, folder: str, min_area: float =
     """One outline per municipality, merged from its zones."""
     zones = read_shapes(spark, folder, "zones").where("code_insee IS NOT NULL")
     counts = zones.groupBy("code_insee").agg(F.expr("count(*) AS zone_rows"))
-    return union_by_key(zones, ["code_insee"]).join(counts, "code_insee").select(
+    return dissolve(zones, ["code_insee"]).join(counts, "code_insee").select(
         "code_insee",
         "zone_rows",
         area().alias("area"),
