@@ -16,6 +16,9 @@ from arpent.kernels.paths import Paths, join_paths, nest, numbers, read_paths, s
 # Maps each directed side of a counter-clockwise triangle to the triangle's third corner.
 Triangles = dict[tuple[int, int], int]
 
+# Far more than the rounding error of a circle's distance to the sides of a tile.
+_MARGIN = 1e-12
+
 
 def _as_integers(x: np.ndarray, y: np.ndarray) -> tuple[list[int], list[int], int]:
     """Exact offsets from the first point, in units of one over the returned scale."""
@@ -96,25 +99,91 @@ def _hull_geometry(x: np.ndarray, y: np.ndarray, outlines: list[np.ndarray]) ->
     return write_geometry(len(sizes), rings.take(~flat), None, lines.take(flat & (sizes > 1)), rings.take(sizes == 1))
 
 
-def concave_hulls(groups: pa.Array, closest: pa.Array, ratios: Sequence[float]) -> pa.Array:
-    """One hull per ratio for each sorted list of distinct points.
+class _Mesh:
+    """The Delaunay triangles of distinct points, with the ``length`` of every side."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray):
+        self.x, self.y, self._exact = x, y, _as_integers(x, y)
+        self.apex = _triangulate(*self._exact[:2], _insertion_order(x, y))
+        positions = list(zip(x.tolist(), y.tolist()))
+        self.length = {(a, b): math.dist(positions[a], positions[b]) for a, b in self.apex}
+
+    def centre(self, a: int, b: int) -> tuple[float, float]:
+        """The centre of the circle around the triangle on this side, relative to the first point."""
+        (xs, ys, scale), c = self._exact, self.apex[a, b]
+        bx, by, cx, cy = xs[b] - xs[a], ys[b] - ys[a], xs[c] - xs[a], ys[c] - ys[a]
+        b2, c2, divisor = bx * bx + by * by, cx * cx + cy * cy, 2 * (bx * cy - by * cx)
+        return (
+            (xs[a] * divisor + cy * b2 - by * c2) / (divisor * scale),
+            (ys[a] * divisor + bx * c2 - cx * b2) / (divisor * scale),
+        )
+
+    def survey(self, *tilings: Sequence[int]) -> tuple[np.ndarray, ...]:
+        """Each triangle's corners, its longest side, and how far its circle stays within its tile in each tiling.
+
+        A tiling gives each point a level: its tile has an area of two to that power and is at most twice as wide as
+        high.
+        """
+        corners = np.array([(a, b, c) for (a, b), c in self.apex.items() if a < b and a < c], int).reshape(-1, 3)
+        points = np.column_stack((self.x, self.y))
+        centres = points[0] + np.array([self.centre(a, b) for a, b, _ in corners.tolist()]).reshape(-1, 2)
+        first = points[corners[:, 0]]
+        rooms = []
+        for levels in tilings:
+            size = 2.0 ** ((np.asarray(levels)[corners[:, :1]] + [1, 0]) // 2)
+            within = centres - np.floor(first / size) * size
+            rooms.append(np.minimum(within, size - within).min(axis=1) - np.hypot(*(first - centres).T))
+        sides = points[corners] - points[np.roll(corners, 1, axis=1)]
+        return corners, np.hypot(*sides.T).max(axis=0), *rooms
+
 
-    ``closest`` gives the shortest distance within a group from which points were left out, and is null otherwise.
+def thin_tiles(tiles: pa.Array, surveys: pa.Array, levels: pa.Array, ratio: float) -> pa.Array:
+    """Of each tile's points those that are ``kept``, with the ``shortest`` and ``longest`` true side found so far.
+
+    ``arpent.operators.hulls`` describes the method and the surveys.
     """
+    points, sizes = unnest(tiles)
+    all_x, all_y = numbers(points, "x", "y")
+    kept, extremes = [], []
+    for start, size, survey, level in zip(offsets(sizes), sizes, surveys.to_pylist(), levels.to_pylist()):
+        mesh = _Mesh(all_x[start : start + size], all_y[start : start + size])
+        corners, spans, room, room_before = mesh.survey([level] * size, survey["levels"])
+        longest = spans[(room > _MARGIN) & (room_before <= 2 * _MARGIN)].max(initial=survey["longest"])
+        extremes.append((min(mesh.length.values(), default=math.inf), survey["shortest"], longest))
+        limit, outline = ratio * longest - _MARGIN, [(a, b) for a, b in mesh.apex if (b, a) not in mesh.apex]
+        waiting = [(a, b) for a, b, _ in corners[room <= 3 * _MARGIN].tolist()]
+        waiting += [side for side in outline if mesh.length[side] > limit]
+        reached = set()
+        while waiting:
+            if (side := waiting.pop()) not in reached:
+                for a, b in (side, (side[1], mesh.apex[side]), (mesh.apex[side], side[0])):
+                    reached.add((a, b))
+                    # Another task may divide points on one circle differently, so their triangles go together.
+                    if (b, a) in mesh.apex and (mesh.length[a, b] > limit or mesh.centre(a, b) == mesh.centre(b, a)):
+                        waiting.append((b, a))
+        kept.append(start + np.array(sorted({a for a, _ in [*reached, *outline]}) or range(size)))
+    found, known, longest = np.array(extremes).T
+    members = nest(points.take(np.concatenate(kept)), np.array([len(chosen) for chosen in kept]))
+    return structs(kept=members, shortest=np.minimum(found, known), longest=longest)
+
+
+def concave_hulls(groups: pa.Array, surveys: pa.Array, ratios: Sequence[float]) -> pa.Array:
+    """One hull per ratio for each sorted list of distinct points. Only a list that was thinned has a survey."""
     points, sizes = unnest(groups)
     all_x, all_y = numbers(points, "x", "y")
     outlines = []
-    for start, size, known_shortest in zip(offsets(sizes), sizes, closest.to_pylist()):
-        x, y = all_x[start : start + size], all_y[start : start + size]
-        apex = _triangulate(*_as_integers(x, y)[:2], _insertion_order(x, y))
-        if not apex:
+    for start, size, survey in zip(offsets(sizes), sizes, surveys.to_pylist()):
+        mesh = _Mesh(all_x[start : start + size], all_y[start : start + size])
+        if not mesh.apex:
             outlines += [start + np.unique([0, size - 1])] * len(ratios)
             continue
-        positions = list(zip(x.tolist(), y.tolist()))
-        length = {(a, b): math.dist(positions[a], positions[b]) for a, b in apex}
-        shortest, longest = known_shortest or min(length.values()), max(length.values())
-        limits = [shortest + ratio * (longest - shortest) if ratio < 1 else longest for ratio in ratios]
-        outlines += [start + np.array(_erode(apex, length, limit)) for limit in limits]
+        shortest, longest = min(mesh.length.values()), max(mesh.length.values())
+        if survey:
+            _, spans, room_before = mesh.survey(survey["levels"])
+            shortest = min(shortest, survey["shortest"])
+            longest = spans[room_before <= 2 * _MARGIN].max(initial=survey["longest"])
+        limits = [shortest + ratio * (longest - shortest) if ratio < 1 else math.inf for ratio in ratios]
+        outlines += [start + np.array(_erode(mesh.apex, mesh.length, limit)) for limit in limits]
     return nest(_hull_geometry(all_x, all_y, outlines), np.full(len(sizes), len(ratios)))
 
 
@@ -164,20 +233,9 @@ def _frontiers(x: np.ndarray, y: np.ndarray, team: np.ndarray, reach: float) ->
     x = np.append(x, x[0] + 4 * reach * np.array([-1, -1, 1, 1]))
     y = np.append(y, y[0] + 4 * reach * np.array([-1, 1, -1, 1]))
     teams = [*team.tolist(), -1, -1, -1, -1]
-    xs, ys, scale = _as_integers(x, y)
-    apex = _triangulate(xs, ys, _insertion_order(x, y))
-
-    def centre(a: int, b: int) -> tuple[float, float]:
-        c = apex[a, b]
-        bx, by, cx, cy = xs[b] - xs[a], ys[b] - ys[a], xs[c] - xs[a], ys[c] - ys[a]
-        b2, c2, divisor = bx * bx + by * by, cx * cx + cy * cy, 2 * (bx * cy - by * cx)
-        return (
-            (xs[a] * divisor + cy * b2 - by * c2) / (divisor * scale),
-            (ys[a] * divisor + bx * c2 - cx * b2) / (divisor * scale),
-        )
-
-    sides = [(a, b) for a, b in apex if teams[a] >= 0 and teams[a] != teams[b]]
-    ends = np.array([(centre(a, b), centre(b, a)) for a, b in sides]).reshape(-1, 2)
+    mesh = _Mesh(x, y)
+    sides = [(a, b) for a, b in mesh.apex if teams[a] >= 0 and teams[a] != teams[b]]
+    ends = np.array([(mesh.centre(a, b), mesh.centre(b, a)) for a, b in sides]).reshape(-1, 2)
     return Paths(x[0] + ends[:, 0], y[0] + ends[:, 1], np.full(len(sides), 2), team[[a for a, _ in sides]])
 
 

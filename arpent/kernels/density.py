@@ -35,6 +35,11 @@ class _Members(NamedTuple):
         return place, self.points[self.ends[cells][place] + nth]
 
 
+def _length(step: np.ndarray) -> np.ndarray:
+    """The same arithmetic as in the joins for crowded groups, so that both agree on every pair."""
+    return np.sqrt(step.real * step.real + step.imag * step.imag)
+
+
 def _grid(space: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each point, and for each cell the 5 by 5 block around it, with -1 for unoccupied cells."""
     column, row = (np.floor(axis * CELLS_PER_RADIUS) for axis in (position.real, position.imag))
@@ -49,23 +54,20 @@ def _grid(space: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _in_reach(seekers: np.ndarray, blocks: np.ndarray, members: _Members, position: np.ndarray):
     place, other = members.within(blocks.ravel())
     seeker = seekers[place // blocks.shape[1]]
-    near = abs(position[seeker] - position[other]) <= 1
+    near = _length(position[seeker] - position[other]) <= 1
     return seeker[near], other[near]
 
 
 def _any_in_reach(these: np.ndarray, those: np.ndarray) -> bool:
     """Compares two full cells, starting with the points nearest to the other cell's box."""
     for _ in range(2):
-        gap = abs(
-            these - these.real.clip(those.real.min(), those.real.max()) - 1j * these.imag.clip(
-                those.imag.min(), those.imag.max()
-            )
-        )
+        x, y = these.real.clip(those.real.min(), those.real.max()), these.imag.clip(those.imag.min(), those.imag.max())
+        gap = _length(these - x - 1j * y)
         these, those = those, these[np.argsort(gap)[: np.count_nonzero(gap <= 1)]]
         if not len(those):
             return False
     step = max(1, _PAIRS_PER_STEP // len(those))
-    return any((abs(these[start : start + step, None] - those) <= 1).any() for start in range(0, len(these), step))
+    return any((_length(these[at : at + step, None] - those) <= 1).any() for at in range(0, len(these), step))
 
 
 def _cell_components(around: np.ndarray, cores: _Members, position: np.ndarray) -> np.ndarray:
@@ -75,24 +77,23 @@ def _cell_components(around: np.ndarray, cores: _Members, position: np.ndarray)
     pair, one = cores.within(np.where(direct & (cores.counts[b] > 0), a, -1))
     entry, other = cores.within(b[pair])
     linked = np.zeros(len(a), dtype=bool)
-    linked[pair[entry[abs(position[one[entry]] - position[other]) <= 1]]] = True
+    linked[pair[entry[_length(position[one[entry]] - position[other]) <= 1]]] = True
     listed = position[cores.points]
     for i in np.flatnonzero(~direct):
         linked[i] = _any_in_reach(*(listed[cores.ends[cell] : cores.ends[cell + 1]] for cell in (a[i], b[i])))
     return smallest_connected(len(around), a[linked], b[linked])
 
 
-def cluster(groups: pa.Array, radii: pa.Array, minimums: pa.Array) -> pa.Array:
+def cluster(groups: pa.Array, minimums: pa.Array) -> pa.Array:
     """``is_core`` and ``cid`` for each group's points, which are sorted by ``space``, ``x`` and ``y``.
 
-    Points of different spaces are never neighbours. Clusters are numbered by their first core point.
+    The radius is 1. Points of different spaces are never neighbours. Clusters are numbered by their first core point.
     """
     points, sizes = unnest(groups)
     group = expand(sizes)[0]
     space, x, y = numbers(points, "space", "x", "y")
     count, minimum = len(group), minimums.to_numpy()[group]
-    # In these units the radius is 1, with a hair to spare for points that lie exactly that far apart.
-    position = (x + 1j * y) / (radii.to_numpy()[group] * (1 + 1e-10))
+    position = x + 1j * y
     cell, around = _grid(np.cumsum(run_starts(group, space)), position)
 
     everyone = _Members.of(np.ones(count, dtype=bool), cell)

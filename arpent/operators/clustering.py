@@ -6,7 +6,7 @@ cells, not of the points, so a city costs no more pairs than a village.
 
 A key of ordinary size takes one shuffle and is clustered within a task. For a larger key the same steps run as joins
 and aggregations over its cells. There, a point's position is the struct ``a``, and ``at`` is that of a point that is
-looking for neighbours.
+looking for neighbours. Positions are measured in radii, and both ways apply the same test to the same numbers.
 """
 
 from collections.abc import Sequence
@@ -25,27 +25,26 @@ from arpent.storage import materialize
 POINTS_PER_TASK = 50_000
 
 _DIRECTIONS = ("a.x", "a.y", "a.x + a.y", "a.x - a.y")
+_CELL_SIDE = f"(1 / {density.CELLS_PER_RADIUS}D)"
+# A hair to spare, so that rounding cannot part points that lie exactly one radius apart.
+_RADIUS_SLACK = 1 + 1e-10
 
 
-def _cell_side_sql(radius: str) -> str:
-    return f"({radius} / {density.CELLS_PER_RADIUS}D)"
-
-
-def _near(seekers: DataFrame, others: DataFrame, groups: list[str], radius: str) -> DataFrame:
+def _near(seekers: DataFrame, others: DataFrame, groups: list[str]) -> DataFrame:
     """Each distinct seeker position, as ``at``, with every other point within the radius."""
     probes = seekers.selectExpr(*groups, "a AS at").distinct()
     for axis in "xy":
-        first, last = (f"floor((at.{axis} {sign} {radius}) / {_cell_side_sql(radius)})" for sign in "-+")
+        first, last = (f"floor((at.{axis} {sign} 1) / {_CELL_SIDE})" for sign in "-+")
         probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS _{axis}")
     probes = probes.selectExpr(*groups, "at", f"{xy_sql('_x', '_y')} AS cell")
-    return attach(others, probes.hint("merge"), [*groups, "cell"]).where(f"{distance_sql('a', 'at')} <= {radius}")
+    return attach(others, probes.hint("merge"), [*groups, "cell"]).where(f"{distance_sql('a', 'at')} <= 1")
 
 
-def _with_core_flags(points: DataFrame, groups: list[str], radius: str, min_points: str) -> DataFrame:
+def _with_core_flags(points: DataFrame, groups: list[str], min_points: str) -> DataFrame:
     placed = points.selectExpr(*groups, "cell", "a")
     sparse_cells = placed.groupBy(*groups, "cell").count().where(f"count < {min_points}")
     sparse = attach(placed, sparse_cells, [*groups, "cell"], "left_semi")
-    lonely = _near(sparse, placed, groups, radius).groupBy(*groups, "at").count().where(f"count < {min_points}")
+    lonely = _near(sparse, placed, groups).groupBy(*groups, "at").count().where(f"count < {min_points}")
     flagged = attach(points, lonely.withColumnsRenamed({"at": "a", "count": "_few"}), [*groups, "a"], "left")
     return flagged.selectExpr(*points.columns, "_few IS NULL AS is_core")
 
@@ -54,7 +53,7 @@ def _gap_sql(low: str, high: str, other_low: str, other_high: str) -> str:
     return norm_sql([f"greatest({low}.{k} - {other_high}.{k}, {other_low}.{k} - {high}.{k}, 0D)" for k in "xy"])
 
 
-def _cell_pairs(cores: DataFrame, groups: list[str], radius: str) -> DataFrame:
+def _cell_pairs(cores: DataFrame, groups: list[str]) -> DataFrame:
     """Pairs of cells that may be linked, each cell with itself included. ``sure`` ones have outposts in reach."""
     outposts = ", ".join(
         xy_sql(f"{end}_by(a.x, {direction})", f"{end}_by(a.y, {direction})")
@@ -69,32 +68,32 @@ def _cell_pairs(cores: DataFrame, groups: list[str], radius: str) -> DataFrame:
     visitors = cells.selectExpr(*groups, "one AS two", f"explode(array({around})) AS cell")
     return (
         attach(visitors, cells, [*groups, "cell"])
-        .where(f"{_gap_sql('one.low', 'one.high', 'two.low', 'two.high')} <= {radius}")
+        .where(f"{_gap_sql('one.low', 'one.high', 'two.low', 'two.high')} <= 1")
         .selectExpr(
             *groups,
             "greatest(one, two) AS large",
             "least(one, two) AS small",
-            f"exists(one.outposts, p -> exists(two.outposts, q -> {distance_sql('p', 'q')} <= {radius})) AS sure",
+            f"exists(one.outposts, p -> exists(two.outposts, q -> {distance_sql('p', 'q')} <= 1)) AS sure",
         )
     )
 
 
-def _cell_links(cores: DataFrame, pairs: DataFrame, groups: list[str], radius: str, leaf_items: int) -> DataFrame:
+def _cell_links(cores: DataFrame, pairs: DataFrame, groups: list[str], leaf_items: int) -> DataFrame:
     """The pairs of cells (``source``, ``target``) that hold two core points within the radius."""
     ends = [*groups, "large.cell AS source", "small.cell AS target"]
 
     def facing(doubtful: DataFrame) -> DataFrame:
         wanted = doubtful.selectExpr(*ends, "large.cell AS cell", "small.low", "small.high")
-        met = attach(cores, wanted, [*groups, "cell"]).where(f"{_gap_sql('a', 'a', 'low', 'high')} <= {radius}")
+        met = attach(cores, wanted, [*groups, "cell"]).where(f"{_gap_sql('a', 'a', 'low', 'high')} <= 1")
         return met.selectExpr(*groups, "source", "target", "a AS at", "target AS cell")
 
-    in_reach = f"{distance_sql('a', 'at')} <= {radius}"
+    in_reach = f"{distance_sql('a', 'at')} <= 1"
     easy = facing(pairs.where(f"NOT sure AND small.points <= {leaf_items}"))
     links = [pairs.where("sure").selectExpr(*ends), attach(easy, cores, [*groups, "cell"]).where(in_reach)]
     hard = pairs.where(f"NOT sure AND small.points > {leaf_items}")
     if not hard.isEmpty():
-        boxes, members = Pyramid(cores.drop("cell"), _cell_side_sql(radius), groups, leaf_items=leaf_items).search(
-            facing(hard), radius, settled=f"sampled <= {radius}"
+        boxes, members = Pyramid(cores.drop("cell"), _CELL_SIDE, groups, leaf_items=leaf_items).search(
+            facing(hard), "1D", settled="sampled <= 1"
         )
         links += [
             boxes.where("settled"),
@@ -104,19 +103,19 @@ def _cell_links(cores: DataFrame, pairs: DataFrame, groups: list[str], radius: s
 
 
 def _cluster_by_joins(
-    points: DataFrame, keys: list[str], separate_by: list[str], radius: str, min_points: str, leaf_items: int
+    points: DataFrame, keys: list[str], separate_by: list[str], min_points: str, leaf_items: int
 ) -> DataFrame:
     groups = keys + separate_by
-    cell = xy_sql(*(f"floor(a.{axis} / {_cell_side_sql(radius)})" for axis in "xy"))
+    cell = xy_sql(*(f"floor(a.{axis} / {_CELL_SIDE})" for axis in "xy"))
     gridded = materialize(points.selectExpr(*groups, "_row", "a", f"{cell} AS cell"))
-    flagged = materialize(_with_core_flags(gridded, groups, radius, min_points))
+    flagged = materialize(_with_core_flags(gridded, groups, min_points))
     cores = flagged.where("is_core").selectExpr(*groups, "cell", "a")
 
     def node(of: str) -> str:
         return f"to_json(array({', '.join(f'string({part})' for part in (*groups, f'{of}.x', f'{of}.y'))}))"
 
-    pairs = materialize(_cell_pairs(cores, groups, radius))
-    links = _cell_links(cores, pairs, groups, radius, leaf_items)
+    pairs = materialize(_cell_pairs(cores, groups))
+    links = _cell_links(cores, pairs, groups, leaf_items)
     components = connected_components(links.selectExpr(f"{node('source')} AS a", f"{node('target')} AS b"))
     cells = (
         pairs.where("large.cell = small.cell")
@@ -129,18 +128,18 @@ def _cluster_by_joins(
     cell_ids = materialize(numbered.selectExpr(*groups, "cell", "cid"))
 
     members, others = attach(flagged.where("is_core"), cell_ids, [*groups, "cell"]), flagged.where("NOT is_core")
-    reached = _near(others, members.selectExpr(*groups, "cell", "a", "cid"), groups, radius)
+    reached = _near(others, members.selectExpr(*groups, "cell", "a", "cid"), groups)
     lowest = reached.groupBy(*groups, "at").agg(F.expr("min(cid) AS cid")).withColumnRenamed("at", "a")
     return members.unionByName(attach(others, lowest, [*groups, "a"], "left")).select("_row", "is_core", "cid")
 
 
 def _cluster_in_tasks(
-    points: DataFrame, keys: list[str], separate_by: list[str], radius: str, min_points: str
+    points: DataFrame, keys: list[str], separate_by: list[str], min_points: str
 ) -> DataFrame:
     space = ", ".join(separate_by) or "0"
     member = f"struct(struct({space}) AS rank, struct(xxhash64({space}) AS space, a.x, a.y) AS point, _row)"
     roles = kernel_column(
-        density.cluster, "array<struct<is_core:boolean,cid:int>>", *map(F.expr, ("members.point", radius, min_points))
+        density.cluster, "array<struct<is_core:boolean,cid:int>>", F.expr("members.point"), F.expr(min_points)
     )
     return (
         spread_by(points, keys)
@@ -169,8 +168,9 @@ def dbscan(
     ``separate_by`` and then by their smallest core point; a border point takes the lowest one in reach.
     ``radius`` and ``min_points`` are numbers or the names of key columns.
     """
-    arguments = list(keys), list(separate_by), f"double({radius})", str(min_points)
-    position = f"IF({x} IS NULL OR {y} IS NULL, NULL, {xy_sql(f'{x} + 0D', f'{y} + 0D')})"
+    arguments = list(keys), list(separate_by), str(min_points)
+    in_radii = (f"{axis} / ({radius} * {_RADIUS_SLACK}D) + 0D" for axis in (x, y))
+    position = f"IF({x} IS NULL OR {y} IS NULL, NULL, {xy_sql(*in_radii)})"
     points = materialize(points.selectExpr(*keys, *separate_by, "struct(*) AS _row", f"{position} AS a"))
     calm, crowded = split_crowded(points.where("a IS NOT NULL"), keys, capacity)
     parts = [

@@ -1,7 +1,14 @@
 """Convex and concave hulls of groups of positions, planar in degrees.
 
-A group of more than ``capacity`` rows is first reduced by Spark to the points that can bear on its hull, so the
-result is the same as if one task had seen them all.
+A group of more than ``capacity`` rows is first thinned, by many tasks, to the points that can bear on its hull, so
+the result is the same as if one task had seen them all.
+
+For a concave hull each task triangulates one tile. A triangle whose circle lies within the tile is a triangle of the
+whole group (Isenburg et al., 2006), and erosion can enter it only through a long side. The task keeps the corners of
+the other triangles and of those that long sides lead to. Tiles are then merged and thinned again until one is left.
+
+Dropping points leaves false triangles behind, but their circles lie within the tile that dropped them. So each point
+carries a survey: the level of its last tile, and the shortest and longest true side that were found there.
 """
 
 from collections.abc import Sequence
@@ -9,15 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions.geometry import area, vertices_sql, xy_sql
+from arpent.functions.geometry import has_polygons, vertices_sql, xy_sql
 from arpent.kernels import delaunay
 from arpent.kernels.columns import SHAPE, kernel_column
 from arpent.operators.partitioning import attach, split_crowded, spread_by, union_all
-from arpent.operators.proximity import kth_neighbour_distances
+from arpent.schemas import XY
 from arpent.storage import materialize
 
 POINTS_PER_HULL = 50_000
-_MAX_REFINEMENTS = 12
+# A tile's area is two to the power of its level. The top one is 512 degrees wide; none is as small as the bottom one.
+_TOP_LEVEL, _BOTTOM_LEVEL = 18, -200
+_LEVELS_PER_SPLIT = 10
 # What is left after this many reductions is nearly all corners, which no further step can drop.
 _MAX_REDUCTIONS = 3
 
@@ -65,45 +74,70 @@ def rounded_hulls(points: DataFrame, keys: Sequence[str], rim: float) -> DataFra
     return _wrapped(circles, keys).drop("diameter")
 
 
-def _exposed(points: DataFrame, keys: Sequence[str], ratio: float, capacity: int) -> DataFrame:
-    """A subset of distinct points that has the same Delaunay triangles wherever a side is long enough to erode.
-
-    The erosion limit is at least ``ratio`` times the longest side of the convex hull; call a thirteenth of that the
-    pitch. In a grid no coarser than the pitch, a point whose four cells two steps away diagonally are all occupied
-    touches no empty circle wider than ten pitches, so it is a corner of no large triangle. Such points are left
-    out, except for one in each cell of the coarsest grid, which stops their absence from opening new large circles.
-    """
-    longest = "array_max(transform(corners, (p, i) -> hypot(p.x - get(corners, i + 1).x, p.y - get(corners, i + 1).y)))"
-    refinements = f"int(greatest(0, least({_MAX_REFINEMENTS}, 2 + ceil(log2(pitch / sqrt(area / count))))))"
-    outlines = materialize(
-        attach(convex_hulls(points, keys, capacity), points.groupBy(*keys).count(), keys)
-        .select(*keys, "count", area().alias("area"), F.expr(f"{vertices_sql()} AS corners"))
-        .selectExpr("*", f"{ratio}D * {longest} / 13 AS pitch")
-    )
-    line_ends = outlines.where("area = 0").selectExpr(*keys, "inline(corners) AS (lon, lat)")
-    grids = outlines.where("area > 0").selectExpr(
-        *keys, "IF(pitch > 1E-10, pitch, NULL) AS pitch", f"{refinements} AS finest"
+def _tile_sql(level: str) -> str:
+    width, height = (f"pow(2, {rounding}({level} / 2))" for rounding in ("ceil", "floor"))
+    return f"struct({level} AS level, floor(lon / {width}) AS x, floor(lat / {height}) AS y)"
+
+
+def _in_small_tiles(points: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
+    """Adds a ``level`` at which the tile of each point holds at most ``capacity`` points of its group."""
+    placed, crowded, level = [], points, _TOP_LEVEL - _LEVELS_PER_SPLIT
+    while crowded is not None:
+        level -= _LEVELS_PER_SPLIT
+        tiled = materialize(crowded.selectExpr(*points.columns, f"{_tile_sql(str(level))} AS tile"))
+        calm, crowded = split_crowded(tiled, [*keys, "tile"], capacity)
+        placed.append(calm)
+    return union_all(placed).select(*points.columns, "tile.level")
+
+
+def _thinned_once(points: DataFrame, keys: Sequence[str], ratio: float, capacity: int) -> DataFrame:
+    """Merges the points' tiles into the largest that hold at most ``capacity``, and thins each of those."""
+    points, small, large = points.selectExpr("*", f"{_tile_sql('level')} AS tile"), [*keys, "tile"], [*keys, "around"]
+    tiles = points.groupBy(*small).agg(F.expr("count(*) AS points"), F.expr("min(struct(lon, lat)) AS member"))
+    above = tiles.selectExpr("*", "member.*", f"explode(sequence(tile.level, {_TOP_LEVEL})) AS level")
+    above = materialize(above.selectExpr(*small, "points", f"{_tile_sql('level')} AS around"))
+    fitting = above.groupBy(*large).agg(F.expr("sum(points) AS total")).where(f"total <= {capacity}")
+    merged = attach(above, fitting, large).groupBy(*small).agg(F.expr("max(around) AS around"))
+
+    returns = f"struct<kept:array<{XY.simpleString()}>,shortest:double,longest:double>"
+    thinned = kernel_column(delaunay.thin_tiles, returns, "members", "survey", F.col("around.level"), ratio=ratio)
+    return _surveyed(attach(points, merged, small), large).withColumn("thinned", thinned).selectExpr(
+        *keys,
+        "inline(thinned.kept) AS (lon, lat)",
+        "around.level",
+        "around.level AS surveyed",
+        "thinned.shortest",
+        "thinned.longest",
     )
-    fine = [f"floor({value} / pitch * pow(2, finest)) AS {axis}" for value, axis in (("lon", "i"), ("lat", "j"))]
-    gridded = materialize(attach(points, grids, keys).selectExpr(*keys, "lon", "lat", "finest", *fine))
-    placed = gridded.where("i IS NOT NULL")
-
-    cell = [*keys, "shift", "u", "v"]
-    ancestors = (
-        placed.select(*keys, "finest", "i", "j")
-        .distinct()
-        .selectExpr("*", "explode(sequence(0, finest)) AS shift")
-        .selectExpr("*", "shiftright(i, shift) AS u", "shiftright(j, shift) AS v")
+
+
+def _surveyed(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    listed = spread_by(points, keys).groupBy(*keys).agg(
+        F.expr(f"sort_array(collect_list(struct({xy_sql('lon', 'lat')} AS at, surveyed))) AS points"),
+        F.expr("min(shortest) AS shortest"),
+        F.expr("max(longest) AS longest"),
     )
-    diagonal = ", ".join(f"struct(u + {du} AS u, v + {dv} AS v)" for du in (-2, 2) for dv in (-2, 2))
-    support = ancestors.select(*cell).distinct().selectExpr(*keys, "shift", f"inline(array({diagonal}))")
-    surrounded = support.groupBy(*cell).count().where("count = 4")
-    buried = attach(ancestors, surrounded, cell, "left_semi").select(*keys, "i", "j").distinct()
+    survey = "struct(points.surveyed AS levels, shortest, longest) AS survey"
+    return listed.selectExpr(*keys, "points.at AS members", survey)
+
+
+def _thinned(points: DataFrame, keys: Sequence[str], ratio: float, capacity: int) -> DataFrame:
+    """Each group's remaining ``members`` and their ``survey``.
 
-    coarsest = placed.groupBy(*keys, F.expr("shiftright(i, finest)"), F.expr("shiftright(j, finest)"))
-    delegates = coarsest.agg(F.expr("min(struct(lon, lat)) AS first")).selectExpr(*keys, "first.*")
-    kept = [attach(placed, buried, [*keys, "i", "j"], "left_anti"), delegates, line_ends, gridded.where("i IS NULL")]
-    return union_all(part.select(*keys, "lon", "lat") for part in kept)
+    Where a turn can drop nothing, the outline itself needs more points than the capacity. A straight row is then
+    replaced by its ends, and for any other group the capacity doubles.
+    """
+    unsurveyed = f"{_BOTTOM_LEVEL} AS surveyed", "double('Infinity') AS shortest", "0D AS longest"
+    crowded, ready = _in_small_tiles(points, keys, capacity).selectExpr("*", *unsurveyed), []
+    while crowded is not None:
+        remaining = materialize(_thinned_once(crowded, keys, ratio, capacity))
+        if remaining.count() == crowded.count():
+            rows = materialize(convex_hulls(remaining, keys, capacity).where(~has_polygons()))
+            ready.append(rows.selectExpr(*keys, f"{vertices_sql()} AS members", "NULL AS survey"))
+            remaining, capacity = attach(remaining, rows, keys, "left_anti"), 2 * capacity
+        calm, crowded = split_crowded(remaining, keys, capacity)
+        ready.append(_surveyed(calm, keys))
+    return union_all(ready)
 
 
 def concave_hulls(
@@ -118,14 +152,9 @@ def concave_hulls(
     if not ratios or not all(0 <= ratio <= 1 for ratio in ratios):
         raise ValueError(f"Hull ratios must lie between 0 and 1, not {ratios}")
     calm, crowded = split_crowded(_positions(points, keys), keys, capacity)
-    groups = _listed(calm, keys).selectExpr("*", "double(NULL) AS closest")
+    groups = _listed(calm, keys).selectExpr("*", "NULL AS survey")
     if crowded is not None:
-        crowded = materialize(crowded.drop("group_size").distinct())
-        gaps = kth_neighbour_distances(crowded, keys, 1, "lon", "lat")
-        closest = gaps.groupBy(*keys).agg(F.expr("min(distance) AS closest"))
-        groups = groups.unionByName(
-            attach(_listed(_exposed(crowded, keys, min(ratios), capacity), keys), closest, keys)
-        )
-    hulls = kernel_column(delaunay.concave_hulls, f"array<{SHAPE}>", "members", "closest", ratios=list(ratios))
+        groups = groups.unionByName(_thinned(crowded.drop("group_size").distinct(), keys, min(ratios), capacity))
+    hulls = kernel_column(delaunay.concave_hulls, f"array<{SHAPE}>", "members", "survey", ratios=list(ratios))
     by_ratio = f"inline(arrays_zip(array({', '.join(f'{ratio}D' for ratio in ratios)}), hulls)) AS (ratio, geom)"
     return groups.withColumn("hulls", hulls).selectExpr(*keys, by_ratio)

@@ -5,16 +5,19 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
 from arpent.functions.geometry import area
+from arpent.kernels import delaunay
 from arpent.operators import projection
 from arpent.operators.centres import geometric_medians, kmeans_sectors
 from arpent.operators.clustering import dbscan
 from arpent.operators.hulls import concave_hulls, convex_hulls
 from arpent.operators.proximity import kth_neighbour_distances, labels_within_radius, nearest_shape
 from arpent.queries.addresses import learn_postal_codes
+from arpent.storage import materialize
 from tests import brute
 from tests.helpers import assert_settled, bag, frame, grouped, shapes, texts
 
@@ -57,6 +60,16 @@ def test_clusters_equal_brute_force(spark, capacity):
     assert bag(found.collect()) == bag(expected)
 
 
+def test_both_ways_of_clustering_agree_on_pairs_a_hair_from_the_radius(spark):
+    lengths = 2000 * (1 + np.concatenate([np.linspace(-2e-10, 2e-10, 21), 1e-10 + np.linspace(-1e-12, 1e-12, 60)]))
+    start = np.array([700_000, 6_600_000])
+    pairs = {str(n): [start, start + length * np.array([math.cos(n), math.sin(n)])] for n, length in enumerate(lengths)}
+    in_tasks, by_joins = (
+        dbscan(points_of(spark, pairs), ["key"], 2000, 2, "lon", "lat", capacity=capacity).collect() for capacity in (2, 1)
+    )
+    assert sorted(in_tasks) == sorted(by_joins) and {row.point_role for row in in_tasks} == {"core", "noise"}
+
+
 def test_hulls_of_few_points(spark):
     groups = {
         "dent": [(0, 0), (10, 0), (9, 4), (1, 4), (5, 1)],
@@ -75,6 +88,7 @@ def test_thinning_crowded_groups_changes_no_hull(spark):
         "square": cloud[:4000],
         "around a lake": cloud[(radius > 0.4) & (radius < 1)],
         None: cloud[(radius > 0.5) & ((cloud[:, 0] < 0) | (abs(cloud[:, 1]) > 0.45))],
+        "notched lattice": [(x, y) for x in range(50) for y in range(50) if not (20 < x < 24 and y > 10)],
         "row": [(n, 3) for n in range(900)],
         "copies": [(1, 1)] * 900,
     }
@@ -86,6 +100,21 @@ def test_thinning_crowded_groups_changes_no_hull(spark):
         assert bag(texts(hulls(capacity=500), "key")) == bag(texts(hulls(), "key"))
 
 
+def test_no_task_gets_more_than_the_capacity_of_a_dense_city_or_of_its_streets(spark, watch):
+    random = np.random.default_rng(12)
+    cloud = random.uniform(-1, 1, (255_000, 2))
+    streets = np.where(np.arange(255_000)[:, None] % 2 == [0, 1], cloud, cloud.round(1) + random.normal(0, 1e-4, cloud.shape))
+    groups = (
+        spark.createDataFrame(pa.table(dict(zip(("lon", "lat"), (0.1 * at[np.hypot(*at.T) < 1] + [0.03, 44]).T))))
+        for at in (cloud, streets)
+    )
+    points = materialize(next(groups).selectExpr("*", "'disc' AS key").union(next(groups).selectExpr("*", "'streets'")))
+    whole = texts(concave_hulls(points, ["key"], capacity=1_000_000), "key")
+    sizes = [watch(delaunay, kernel, len) for kernel in ("thin_tiles", "concave_hulls")]
+    assert bag(texts(concave_hulls(points, ["key"]), "key")) == bag(whole)
+    assert all(0 < max(noted()) <= 50_000 for noted in sizes)
+
+
 def test_kth_neighbour_distances(spark):
     random = np.random.default_rng(7)
     groups = {
