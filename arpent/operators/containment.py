@@ -17,7 +17,9 @@ from arpent.operators.partitioning import attach
 from arpent.session import side_by_side
 from arpent.storage import materialize
 
-BROADCAST_VERTICES = 1_000_000
+BROADCAST_ENTRIES = 500_000
+# Hull corners are addresses, so a boundary must cover the positions on its border.
+COVER_MARGIN = 1e-8
 
 # Every point is looked up once per cell size in use, so sizes lie far apart: a ring spans a quarter to eight cells.
 _LEVEL_RATIO = 32
@@ -121,13 +123,29 @@ def _plots(shapes: DataFrame, key: str, margin: float) -> DataFrame:
     )
 
 
+def _entries_sql(margin: float) -> str:
+    """No fewer than a shape's cells, its plots and the sides listed in them, each of which takes about 100 bytes."""
+
+    def covered(low: str, high: str, sizes: tuple[str, str]) -> str:
+        counts = (
+            f"(floor(({high} + {margin}D) / {size}) - floor(({low} - {margin}D) / {size}) + 1)".replace("#", axis)
+            for axis, size in zip("xy", sizes)
+        )
+        return " * ".join(counts)
+
+    plot, cell = ("_width", "_height"), (f"pow({_LEVEL_RATIO}, level)",) * 2
+    boxes = [covered("array_min(ring.#)", "array_max(ring.#)", sizes) for sizes in (cell, plot)]
+    listed = along_ring_sql("ring", covered("least({a}.#, {b}.#)", "greatest({a}.#, {b}.#)", plot))
+    return sum_sql("rings", "ring", " + ".join([*boxes, listed]))
+
+
 def index_shapes(
-    shapes: DataFrame, key: str = "shape_id", margin: float = 0.0, broadcast_vertices: int = BROADCAST_VERTICES
+    shapes: DataFrame, key: str = "shape_id", margin: float = 0.0, broadcast_entries: int = BROADCAST_ENTRIES
 ) -> ShapeIndex:
     """Index the ``geom`` of each ``key``; rows with equal keys must hold equal shapes and count once.
 
-    Positions within ``margin`` of a ring count as lying on it. The index is broadcast if the shapes have at most
-    ``broadcast_vertices``, and joined by shuffle otherwise.
+    Positions within ``margin`` of a ring count as lying on it. The entries of the index are counted before it is
+    built. It is broadcast if there are at most ``broadcast_entries``, and joined by shuffle otherwise.
     """
     span = f"array_max(transform(rings, ring -> greatest({_RING_WIDTH}, {_RING_HEIGHT})))"
     ringed = (
@@ -135,11 +153,11 @@ def index_shapes(
         .selectExpr(key, "flatten(geom.polygons) AS rings")
         .selectExpr("*", f"int(floor(log({_LEVEL_RATIO}, 4 * ({span} + {2 * margin + 1e-5}D)))) AS level")
     )
-    vertices = dict(ringed.groupBy("level").agg(F.expr("sum(size(flatten(rings)))")).collect())
-    strategy = "broadcast" if sum(vertices.values()) <= broadcast_vertices else "merge"
+    entries = dict(_with_plot_sizes(ringed, margin).groupBy("level").agg(F.sum(F.expr(_entries_sql(margin)))).collect())
+    strategy = "broadcast" if sum(entries.values()) <= broadcast_entries else "merge"
     distinct = _with_plot_sizes(ringed.dropDuplicates([key]), margin)
     cells, plots = _cells(distinct, key, margin), _plots(distinct, key, margin)
-    return ShapeIndex(key, cells, plots, sorted(vertices) or [0], margin, strategy)
+    return ShapeIndex(key, cells, plots, sorted(entries) or [0], margin, strategy)
 
 
 def points_in_polygons(

@@ -34,9 +34,9 @@ def points(spark):
     return materialize(frame(spark, [*LATTICE, (None, 1.0), (1.0, None)], "lon double, lat double"))
 
 
-@pytest.mark.parametrize("broadcast_vertices", [0, 1000])
-def test_containment_excludes_rings_and_holes(spark, points, broadcast_vertices):
-    index = index_shapes(shapes(spark, [*ZONES.items()] * 2), "key", broadcast_vertices=broadcast_vertices)
+@pytest.mark.parametrize("broadcast_entries", [0, 100_000])
+def test_containment_excludes_rings_and_holes(spark, points, broadcast_entries):
+    index = index_shapes(shapes(spark, [*ZONES.items()] * 2), "key", broadcast_entries=broadcast_entries)
     found = points_in_polygons(points, index)
     assert bag(found.collect()) == bag(
         (*point, key) for key, text in ZONES.items() for point in itertools.compress(
@@ -44,7 +44,7 @@ def test_containment_excludes_rings_and_holes(spark, points, broadcast_vertices)
         )
     )
     plan = plan_of(found)
-    assert ("BroadcastHashJoin" in plan) == bool(broadcast_vertices)
+    assert ("BroadcastHashJoin" in plan) == bool(broadcast_entries)
     assert not any(step in plan for step in ("Python", "Cartesian", "NestedLoop"))
 
 

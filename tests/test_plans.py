@@ -1,33 +1,21 @@
 """Properties of the physical plans and of the storage that the jobs rely on at scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from arpent.functions.geometry import rectangle
 from arpent.operators.containment import index_shapes, points_in_polygons
 from arpent.operators.labeling import label_zones
 from arpent.operators.overlay import repair_polygons
 from arpent.operators.partitioning import attach, with_blocks
+from arpent.session import side_by_side
 from arpent.sources.deliveries import read_delivery
 from arpent.sources.tables import Sources
-from arpent.storage import materialize
+from arpent.storage import materialize, scratch_scope
 from tests.brute import box, polygon_text
-from tests.helpers import plan_of, shapes
-
-
-@pytest.fixture
-def configure(spark):
-    """Changes settings of the session for one test."""
-    earlier = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            earlier[name] = spark.conf.get(name)
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+from tests.helpers import bag, plan_of, shapes
 
 
 @pytest.fixture(scope="module")
@@ -50,13 +38,22 @@ def test_hot_partitions_of_joins_can_be_split(spark, crowded_points, configure):
         }
     )
     zones = shapes(spark, [(f"{x} {y}", polygon_text(box(x, y, x + 1, y + 1))) for x in range(10) for y in range(10)])
-    located = points_in_polygons(crowded_points, index_shapes(zones, "key", broadcast_vertices=0))
+    located = points_in_polygons(crowded_points, index_shapes(zones, "key", broadcast_entries=0))
     counted = attach(crowded_points, crowded_points.groupBy("lon", "lat").count(), ["lon", "lat"])
     for joined, joins in ((located, 2), (counted, 1)):
         joined.collect()
         assert len(re.findall(r"\(\d+\) SortMergeJoin\(skew=true\)", plan_of(joined))) == joins
 
 
+def test_an_index_of_few_vertices_but_many_cells_is_not_broadcast(spark, crowded_points):
+    corners = spark.range(10_000).selectExpr("id AS key", "id % 100 / 4 AS x", "id DIV 100 / 4 AS y")
+    squares = materialize(corners.select("key", rectangle("x", "y", "x + 0.24D", "y + 0.24D").alias("geom")))
+    shuffled = points_in_polygons(crowded_points, index_shapes(squares, "key"))
+    broadcast = points_in_polygons(crowded_points, index_shapes(squares.where("key < 4000"), "key"))
+    assert "Broadcast" not in plan_of(shuffled) and "Broadcast" in plan_of(broadcast)
+    assert bag(shuffled.collect()) == bag(broadcast.collect())
+
+
 def test_blocks_stay_small_even_among_copies(crowded_points):
     blocks = with_blocks(crowded_points.selectExpr("'k' AS key", "lon", "lat"), ["key"], "lon", "lat", 100)
     assert blocks.groupBy("block").count().selectExpr("max(count)", "sum(count)").first()[:] == (100, 60_000)
@@ -88,3 +85,12 @@ def test_only_the_first_split_of_a_file_has_a_header(spark, tmp_path, configure)
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, crowded_points):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in crowded_points.inputFiles())
+
+
+def test_a_scope_frees_its_own_tables_and_no_others(spark, crowded_points):
+    with scratch_scope(spark):
+        made = side_by_side(spark, *[lambda: materialize(spark.range(3))] * 2)
+        files = [Path.from_uri(file) for table in made for file in table.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert crowded_points.count() == 60_000
