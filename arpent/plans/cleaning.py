@@ -9,15 +9,12 @@ from arpent.functions.geometry import area, fingerprint, perimeter
 from arpent.operators.adjacency import border_sides, shared_borders
 from arpent.operators.coverage import enclosed_gaps, overlaps
 from arpent.operators.hulls import rounded_hulls
-from arpent.operators.labeling import winners
 from arpent.operators.overlay import erase_pairs, union_by_key
-from arpent.operators.partitioning import attach
 from arpent.plans.boundaries import CODE, BoundaryBuild, cluster_points, third_tier
 from arpent.session import side_by_side
 from arpent.storage import materialize
 
 SLIVER_WIDTH = 2e-4
-SLIVER_COMPACTNESS = 0.3
 SETTLEMENT_GAP_M = 500.0
 PATCH_RIM = 5e-4
 
@@ -46,15 +43,13 @@ def _longest_neighbours(scraps: DataFrame, shapes: DataFrame, key: str) -> DataF
     return scraps.join(takers, "scrap").drop("scrap")
 
 
-def clean_coverage(
-    shapes: DataFrame, key: str, max_width: float = SLIVER_WIDTH, max_compactness: float = SLIVER_COMPACTNESS
-) -> DataFrame:
+def clean_coverage(shapes: DataFrame, key: str, max_width: float = SLIVER_WIDTH) -> DataFrame:
     """The layer, one row per key, without overlaps and slivers, and the area that each key gave up and took over.
 
-    An enclosed gap is a sliver if its mean width is at most ``max_width`` degrees or if it is as drawn out as
-    ``max_compactness``. It goes to the neighbour with the longest common border. Other gaps are lakes and stay.
+    An enclosed gap is a sliver if its mean width is at most ``max_width`` degrees, about 20 m by default. It goes to
+    the neighbour with the longest common border. Wider gaps are lakes and stay, however long they are.
     """
-    is_sliver = (2 * area() / perimeter() <= max_width) | (compactness() <= max_compactness)
+    is_sliver = 2 * area() / perimeter() <= max_width
     trimmed, slivers = side_by_side(
         shapes.sparkSession,
         lambda: materialize(remove_overlaps(shapes.select(key, "geom", area().alias("area_before")), key)),
@@ -70,21 +65,18 @@ def clean_coverage(
 
 
 def _settlements(build: BoundaryBuild, gap_m: float) -> DataFrame:
-    """The clustered points that belong to a settlement, numbered within their code by ``cid``."""
+    """The clustered points, with their settlement numbered within their code by ``cid``."""
     members = build.clustered.where("cid IS NOT NULL").drop("cid", "point_role")
     chained = replace(build.settings, radius_m=gap_m, min_points=1)
-    points = materialize(cluster_points(members, build.sources.crs_definitions, chained))
-    sizes = points.groupBy(*CODE, "cid").agg(F.expr("count(*) AS votes"))
-    kept = sizes.where(f"votes >= {build.settings.min_points}").union(winners(sizes, CODE, label="cid"))
-    return attach(points, kept, [*CODE, "cid"], "left_semi")
+    return materialize(cluster_points(members, build.sources.crs_definitions, chained))
 
 
 def tidy_boundaries(build: BoundaryBuild, gap_m: float = SETTLEMENT_GAP_M, rim: float = PATCH_RIM) -> DataFrame:
     """The codes and tiers of a build, with compact hulls and no two areas overlapping.
 
     A few scattered addresses can stretch a hull across several neighbours. Each cluster is therefore split into
-    settlements wherever its addresses are more than ``gap_m`` apart. Those as large as a cluster must be, and always
-    the code's largest, become convex patches with a rounded ``rim``; all other ground returns to the zones.
+    settlements wherever its addresses are more than ``gap_m`` apart. Every settlement, down to a lone address,
+    becomes a convex patch with a rounded ``rim``, and the empty ground between them returns to the zones.
     """
     patches = rounded_hulls(_settlements(build, gap_m), [*CODE, "cid"], rim)
     second_tier = union_by_key(materialize(patches), CODE).selectExpr("*", "2 AS tier")

@@ -103,8 +103,10 @@ class _Refresh(BoundaryBuild):
     @cached_property
     def labelled_zones(self) -> DataFrame:
         relabelled = self.relabelled.drop("code_before")
-        shapes = relabelled.select("shape_id").distinct()
-        return attach(self.earlier.table("labelled_zones"), shapes, ["shape_id"], "left_anti").unionByName(relabelled)
+        # The same shape may also stand in a row that the registry labelled, which no vote can change.
+        replaced = relabelled.selectExpr("shape_id", "true AS votes").distinct()
+        earlier = self.earlier.table("labelled_zones").selectExpr("*", "label_rule != 'registry' AS votes")
+        return attach(earlier, replaced, ["shape_id", "votes"], "left_anti").drop("votes").unionByName(relabelled)
 
     @cached_property
     def first_tier(self) -> DataFrame:

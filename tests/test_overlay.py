@@ -7,13 +7,17 @@ import numpy as np
 import pytest
 
 from arpent.functions.geometry import area, hole_count, line_length, perimeter, polygon_count
+from arpent.functions.validity import is_plainly_valid
+from arpent.kernels import overlay as overlay_kernels
+from arpent.operators import overlay
 from arpent.operators.adjacency import border_sides, shared_borders, spread_labels
 from arpent.operators.box_join import box_join
 from arpent.operators.components import connected_components
-from arpent.operators.coverage import enclosed_gaps, ground_by_owners, overlaps, union_polygons
-from arpent.operators.overlay import erase, gather_shapes, repair_polygons, union_by_key
+from arpent.operators.coverage import enclosed_gaps, overlaps, shared_ground, tiled_union
+from arpent.operators.overlay import dissolve, erase, gather_shapes, repair_polygons, union_by_key
 from arpent.operators.simplify import simplify_layer
 from arpent.operators.territories import divide_by_nearest_site
+from arpent.plans.cleaning import clean_coverage
 from tests import brute
 from tests.brute import box, polygon_text
 from tests.helpers import assert_nearest, assert_region, bag, frame, near, shapes, shared_areas, texts
@@ -33,7 +37,8 @@ def measures(df, *keys):
     return bag(df.select(*keys, area(), perimeter(), polygon_count(), hole_count()).collect())
 
 
-def test_unions(spark):
+@pytest.mark.parametrize("unite", [union_by_key, dissolve])
+def test_unions(spark, unite):
     groups = {
         "ring": [square(x, y) for x in range(3) for y in range(3) if (x, y) != (1, 1)],
         "corner": [square(0, 0), square(1, 1)],
@@ -42,7 +47,7 @@ def test_unions(spark):
         "empty": ["POLYGON EMPTY", None],
         None: [None],
     }
-    united = union_by_key(shapes(spark, [(key, text) for key, members in groups.items() for text in members]), ["key"])
+    united = unite(shapes(spark, [(key, text) for key, members in groups.items() for text in members]), ["key"])
     expected = [(8, 16, 1, 1), (2, 8, 2, 0), (7, 12, 1, 0), (12, 14, 1, 0), (0, 0, 0, 0), (None,) * 4]
     assert measures(united, "key") == bag((key, *values) for key, values in zip(groups, expected))
 
@@ -72,6 +77,68 @@ def test_a_crowded_key_is_united_a_few_shapes_at_a_time(spark):
     assert_region(united["calm"], [square(5, 5)])
 
 
+def test_a_union_shrinks_by_the_fan_in_on_more_partitions_than_shapes(spark, configure, uncoalesced, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "40"})
+    turns, with_blocks = [], overlay.with_blocks
+    monkeypatch.setattr(overlay, "with_blocks", lambda df, *rest: turns.append(df.count()) or with_blocks(df, *rest))
+    table = shapes(spark, [("k", square(n % 6, n // 6)) for n in range(30)])
+    assert measures(union_by_key(table, ["key"], fan_in=4)) == bag([(30, 22, 1, 0)])
+    assert turns == [30, 8]
+
+
+def test_detailed_shapes_are_gathered_in_smaller_numbers(spark):
+    def disc(x):
+        return polygon_text([(x + math.cos(step / 300), math.sin(step / 300)) for step in [*range(1880), 0]])
+
+    table = shapes(spark, [(key, shape(3 * n)) for key, shape in (("discs", disc), ("points", "POINT({} 0)".format)) for n in range(8)])
+    assert dict(gather_shapes(table, ["key"], fan_in=16).selectExpr("key", "size(parts)").collect()) == {
+        "discs": 2,
+        "points": 8,
+    }
+
+
+def test_dissolving_sends_neither_valid_shapes_nor_shared_borders_to_python(spark, watch):
+    repaired, traced = watch(overlay_kernels, "repair", lambda _: 1), watch(overlay_kernels, "trace", len)
+    grid = [("grid", polygon_text(box(x, y, x + 1, y + 1)[:: (-1) ** x])) for x in range(10) for y in range(10)]
+    table = shapes(spark, [*grid, ("bow tie", "POLYGON((0 0,3 4,3 0,0 4,0 0))")])
+    assert measures(dissolve(table, ["key"]), "key") == bag([("grid", 100, 40, 1, 0), ("bow tie", 6, 18, 2, 0)])
+    assert repaired() == [1] and sorted(traced()) == [6, 40]
+
+
+def test_dissolving_a_crowded_key_counts_overlaps_and_copies_once(spark):
+    members = [*scattered_triangles(60, 2), *[square(0, 0)] * 30, polygon_text(box(5, 5, 9, 9), box(6, 6, 7, 7)), None]
+    ((united,),) = texts(dissolve(shapes(spark, [("k", text) for text in members]), ["key"], fan_in=12))
+    assert_region(united, members)
+
+
+def test_only_valid_shapes_pass_as_plainly_valid(spark):
+    random = np.random.default_rng(11)
+
+    def ring():
+        corners = (random.integers(0, 12, 2) + random.integers(0, random.choice([3, 16]), (random.integers(3, 6), 2)))
+        return f"({','.join(f'{x / 4} {y / 4}' for x, y in [*corners, corners[0]])})"
+
+    def nest(*sizes):
+        return polygon_text(*(box(-size, -size, size, size) for size in sizes)).removeprefix("POLYGON")
+
+    scrambled = [f"MULTIPOLYGON(({joint.join(ring() for _ in range(rings))}))" for joint in (",", "),(") for rings in [1, 2] * 400]
+    spiral = [(turn * math.cos(turn), turn * math.sin(turn)) for turn in np.arange(3, 30, 0.1)]
+    coil = [*spiral, *((0.9 * x, 0.9 * y) for x, y in reversed(spiral)), spiral[0]]
+    known = {
+        polygon_text(coil): True,
+        polygon_text([*coil[:200], (0.0, 0.0), *coil[200:]]): False,
+        f"POLYGON{nest(3, 2)}": True,
+        f"POLYGON{nest(2, 3)}": False,
+        f"POLYGON{nest(3, 2, 1)}": False,
+        f"MULTIPOLYGON({nest(3)},{nest(2)})": False,
+    }
+    given = [*scrambled, *known]
+    plain = dict(shapes(spark, zip(given, given)).select("key", is_plainly_valid()).collect())
+    assert {text: plain[text] for text in known} == known
+    passed, valid = ({text for text in scrambled if test(text)} for test in (plain.get, lambda text: brute.is_valid(brute.polygons_of(text))))
+    assert passed <= valid and len(passed) > 0.9 * len(valid)
+
+
 def test_repair(spark):
     cases = {
         "POLYGON((0 0,2 2,2 0,0 2,0 0))": (False, 2, 2, 0),
@@ -114,12 +181,10 @@ def test_tiled_overlays_equal_a_single_one(spark):
     members = [*scattered_triangles(90, 2, seed=1), *(square(x, y) for x in (4, 5) for y in (0, 1))]
     table = shapes(spark, [(str(n % 30), text) for n, text in enumerate(members)])
     ((whole,),) = texts(union_by_key(table.selectExpr("1 AS key", "geom"), ["key"]))
-    found = sorted(
-        map(tuple, union_polygons(table, size=1, capacity=12).select(area(), perimeter(), hole_count()).collect())
-    )
-    assert found == near(
-        sorted((brute.area(rings), brute.perimeter(rings), len(rings) - 1) for rings in brute.polygons_of(whole))
-    )
+    expected = sorted((brute.area(rings), brute.perimeter(rings), len(rings) - 1) for rings in brute.polygons_of(whole))
+    mosaic = tiled_union(table, size=1, capacity=12)
+    for found in (mosaic.polygons().select(area(), perimeter(), hole_count()), mosaic.measures().drop("component")):
+        assert sorted(map(tuple, found.collect())) == near(expected)
     shared = shared_areas((str(n % 30), text) for n, text in enumerate(members))
     assert {row[:2]: row[2:] for row in overlaps(table, "key", size=1, capacity=12).collect()} == {
         (a, b): near(
@@ -128,13 +193,38 @@ def test_tiled_overlays_equal_a_single_one(spark):
     }
 
 
+def test_an_oversized_polygon_is_measured_without_being_welded(spark):
+    # The holes lie within a tile, across a corner, on the shell, against each other, and with a tip on a tile's side.
+    holes = [box(0.5, 0.5, 1, 1), box(3, 3, 5, 5), [(0, 6), (1, 7), (3, 6.5), (0, 6)], box(5, 5, 7, 7)]
+    holes += [box(6, 0.5, 7, 1.5), [(6, 1), (5, 0.5), (5, 1.5), (6, 1)]]
+    text = polygon_text(box(0, 0, 8, 8), *holes)
+    mosaic = tiled_union(shapes(spark, [("k", text)]), size=2)
+    rings = brute.rings_of(text)
+    assert mosaic.measures().drop("component").first()[:] == near((brute.area(rings), brute.perimeter(rings), 6))
+    pieces = [size for (size,) in mosaic.polygons(max_vertices=50).select(area()).collect()]
+    assert max(pieces) <= 4 and sum(pieces) == near(brute.area(rings))
+
+
+def test_a_spot_with_many_owners_is_overlaid_in_blocks(spark, watch):
+    owned = [(f"{n:02}", square(-n / 64, -n / 128, 1 + n / 32)) for n in range(48)]
+    overlaid = watch(overlay_kernels, "shared_ground", len)
+    found = shared_ground(shapes(spark, owned).selectExpr("key AS owner", "geom"), size=1, fan_in=6).collect()
+    assert {row[:2]: row[2] for row in found} == pytest.approx({p: v for p, v in shared_areas(owned).items() if p[0] <= p[1]})
+    assert max(overlaid()) <= 24
+
+
+def test_cleaning_closes_a_crack_but_not_a_long_lake(spark):
+    land = polygon_text(box(0, 0, 1, 1), box(0.1, 0.1, 0.3, 0.12), box(0.1, 0.6, 0.9, 0.60001))
+    (row,) = clean_coverage(shapes(spark, [("land", land)]), "key").select("slivers_filled", area()).collect()
+    assert row[:] == (1, near(1 - 0.2 * 0.02))
+
+
 def test_an_owner_with_a_pile_of_shapes_counts_its_ground_once(spark):
     pile, other = scattered_triangles(60, 0), square(0.5, 0.5)
     table = shapes(spark, [("other", other), *(("pile", text) for text in pile)]).selectExpr("key AS owner", "geom")
     shared = shared_areas([("other", other), *(("pile", text) for text in pile)])
-    common = shared["other", "pile"]
-    expected = {("other", "pile"): common} | {(owner,): shared[owner, owner] - common for owner in ("other", "pile")}
-    found = {tuple(row.owners): row.area for row in ground_by_owners(table, size=2, fan_in=20).collect()}
+    expected = {pair: common for pair, common in shared.items() if pair[0] <= pair[1]}
+    found = {row[:2]: row[2] for row in shared_ground(table, size=2, fan_in=20).collect()}
     assert found == pytest.approx(expected)
 
 
