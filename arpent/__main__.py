@@ -3,21 +3,21 @@
 import argparse
 import inspect
 import logging
+import zlib
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.operators.projection import standard_crs_definitions
 from arpent.plans.boundaries import Settings
-from arpent.plans.exports import ALL_EXPORTS
-from arpent.plans.layers import prepare_zone_file, zone_file_path
+from arpent.plans.layers import flatten_document, prepare_zone_file, zone_file_path
+from arpent.plans.loading import SOURCE_TABLES, source_paths
 from arpent.plans.release import STAGES, Release
 from arpent.queries import addresses, boundaries, clusters, files, labels, maps, quality, shapes, streams, zones
 from arpent.schemas import ZONE_ATTRIBUTES
 from arpent.session import start_session
 from arpent.sources.geopackage import read_geopackages
-from arpent.storage import OUTPUT_SETTING, Versions, job_output
+from arpent.storage import OUTPUT_SETTING, Versions, job_output, listing_digest
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -31,23 +31,26 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _release(options: argparse.Namespace) -> None:
-    spark, zone_file = start_session(), None
-    if options.layers:
-        features = read_geopackages(spark, options.layers, ZONE_ATTRIBUTES).features
-        prepared = Versions(spark, f"{options.results}/zones")
-        prepare_zone_file(features, standard_crs_definitions(spark), prepared)
-        zone_file = zone_file_path(prepared)
-    release = Release(
-        spark,
-        options.sources,
-        options.results,
-        Settings(options.radius, options.min_points, options.hull_ratio),
-        exports=tuple(replace(export, single_file=options.single_file) for export in ALL_EXPORTS),
-        strict_wkt=options.strict,
-        zone_file=zone_file,
-    )
+    spark = start_session()
+    paths = source_paths(options.sources) if options.sources else {}
+    paths |= {name: path for name in SOURCE_TABLES if (path := getattr(options, name))}
+    if delivered := options.layers or options.zone_document:
+        edition = zlib.crc32(listing_digest(spark, [delivered]).encode())
+        prepared = Versions(spark, f"{options.results}/zones/{edition:08x}")
+        if options.layers:
+            features = read_geopackages(spark, delivered, ZONE_ATTRIBUTES).features
+            prepare_zone_file(features, standard_crs_definitions(spark), prepared)
+        elif not prepared.number():
+            flatten_document(delivered, prepared)
+        paths["zones"] = zone_file_path(prepared)
+    if missing := sorted(set(SOURCE_TABLES) - paths.keys()):
+        raise SystemExit(f"Name a source folder, or a path for each of: {', '.join(missing)}")
+    settings = Settings(options.radius, options.min_points, options.hull_ratio)
+    release = Release(spark, paths, options.results, settings, strict_wkt=options.strict)
     if options.stage:
         release.run_stage(options.stage)
+    elif options.single_file:
+        release.publish()
     else:
         release.run()
     print(release.output(options.stage or STAGES[-1]).current())
@@ -74,15 +77,18 @@ def _parser() -> argparse.ArgumentParser:
     release = commands.add_parser("release", help="build and export the boundaries, resuming after any stop")
     release.set_defaults(command=_release)
     release.add_argument(
-        "sources", help="folder with addresses, zones, postal_registry and municipalities as .csv[.gz]"
+        "sources", nargs="?", help="folder with addresses, zones, postal_registry and municipalities as .csv[.gz]"
     )
     release.add_argument("results", help="folder for the output of every stage")
+    for name in SOURCE_TABLES:
+        release.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help=f"in place of SOURCES/{name}.csv")
     release.add_argument("--layers", help="folder of regional GeoPackage layers, in place of zones.csv")
+    release.add_argument("--zone-document", help="one GeoJSON document of any size, in place of zones.csv")
     release.add_argument("--stage", choices=STAGES, help="run only this stage, even if it is finished")
     release.add_argument("--radius", type=float, default=Settings.radius_m, help="cluster radius in metres")
     release.add_argument("--min-points", type=int, default=Settings.min_points, help="neighbours of a core point")
     release.add_argument("--hull-ratio", type=float, default=Settings.hull_ratio, help="0 is tightest, 1 convex")
-    release.add_argument("--single-file", action="store_true", help="write each export as one file")
+    release.add_argument("--single-file", action="store_true", help="also deliver RESULTS/contours.csv and the like")
     release.add_argument("--strict", action="store_true", help="fail on malformed WKT")
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")

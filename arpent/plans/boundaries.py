@@ -16,12 +16,12 @@ from arpent.operators.clustering import dbscan
 from arpent.operators.hulls import concave_hulls
 from arpent.operators.keys import require_keys
 from arpent.operators.labeling import label_zones
-from arpent.operators.overlay import erase, union_by_key
+from arpent.operators.overlay import dissolve, erase, union_by_key
 from arpent.operators.partitioning import attach, union_all
 from arpent.operators.projection import attach_srid, project_points
 from arpent.session import side_by_side
 from arpent.sources.tables import Sources
-from arpent.storage import Versions, materialize
+from arpent.storage import Versions, materialize, scratch_folder
 
 CODE = ["code_postal"]
 
@@ -47,7 +47,7 @@ def uncovered(df: DataFrame, *covered: DataFrame) -> DataFrame:
 
 def merge_zones(labelled: DataFrame) -> DataFrame:
     """The first tier: one ``geom`` per label, before any hull is cut out."""
-    return union_by_key(labelled.where("code_postal IS NOT NULL"), CODE).selectExpr("code_postal", "1 AS tier", "geom")
+    return dissolve(labelled.where("code_postal IS NOT NULL"), CODE).selectExpr("code_postal", "1 AS tier", "geom")
 
 
 def points_to_cluster(addresses: DataFrame, municipalities: DataFrame, crs_lookup: DataFrame) -> DataFrame:
@@ -151,13 +151,20 @@ class BoundaryBuild:
     @cached_property
     def boundaries(self) -> DataFrame:
         """One row per ``code_postal`` with its ``tier`` and ``geom``. Fails if a code cannot serve as a key."""
+        return self.store(f"{scratch_folder(self.zone_codes.sparkSession, 'boundaries')}/rows")
+
+    def store(self, folder: str) -> DataFrame:
+        """Write the ``boundaries`` straight to a new folder, check their keys, and return the stored table."""
         spark = self.zone_codes.sparkSession
         first_tier, hulls = side_by_side(spark, lambda: self.first_tier, lambda: self.hulls)
-        tiers = side_by_side(
-            spark,
-            lambda: materialize(erase(first_tier, hulls)),
-            lambda: materialize(_lower_tiers(first_tier, hulls, self.sources.postal_registry)),
+        tiers = union_all(
+            side_by_side(
+                spark,
+                lambda: erase(first_tier, hulls),
+                lambda: _lower_tiers(first_tier, hulls, self.sources.postal_registry),
+            )
         )
-        boundaries = union_all(tiers)
-        require_keys(boundaries, "code_postal")
-        return boundaries
+        tiers.write.parquet(folder)
+        stored = spark.read.schema(tiers.schema).parquet(folder)
+        require_keys(stored, "code_postal")
+        return stored

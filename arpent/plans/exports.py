@@ -27,6 +27,11 @@ class Export:
         if self.file_format not in ("csv", "geojson"):
             raise ValueError(f"Boundaries are exported as csv or geojson, not as {self.file_format}")
 
+    @property
+    def file_name(self) -> str:
+        """What the export is called where it is delivered as one file."""
+        return f"contours.{self.file_format}{'.gz' if self.compressed else ''}"
+
     def folder(self, parent: str) -> str:
         return f"{parent}/{self.file_format}{'_gzip' if self.compressed else ''}"
 
@@ -42,12 +47,13 @@ class Export:
             )
 
     def read(self, spark: SparkSession, parent: str) -> DataFrame:
+        return self.read_files(spark, self.folder(parent))
+
+    def read_files(self, spark: SparkSession, path: str) -> DataFrame:
         """The written ``code_postal``, the geometry's text, and the ``geom`` that this text holds."""
         if self.file_format == "csv":
-            return with_geometry(
-                read_csv(spark, self.folder(parent), "code_postal string, wkt_geom string"), "wkt_geom"
-            )
-        return read_feature_lines(spark, self.folder(parent), ["code_postal"]).select("code_postal", "geometry", "geom")
+            return with_geometry(read_csv(spark, path, "code_postal string, wkt_geom string"), "wkt_geom")
+        return read_feature_lines(spark, path, ["code_postal"]).select("code_postal", "geometry", "geom")
 
 
 CSV, GEOJSON = Export("csv"), Export("geojson")

@@ -10,7 +10,7 @@ from arpent.functions.wkt import to_wkt
 from arpent.operators.partitioning import spread
 from arpent.operators.projection import shapes_to_wgs84
 from arpent.schemas import TABLES, ZONE_ATTRIBUTES
-from arpent.sources.csv_files import read_csv, write_csv
+from arpent.sources.csv_files import MalformedFileError, read_csv, write_csv
 from arpent.sources.folders import folder_value_sql
 from arpent.sources.geojson import read_documents, read_feature_lines, write_feature_collections
 from arpent.sources.geopackage import decode_geometry
@@ -54,6 +54,18 @@ def merge_documents(document_folder: str, output: Versions) -> DataFrame:
     return zones
 
 
+def flatten_document(path: str, output: Versions) -> DataFrame:
+    """Turn one FeatureCollection of any size into a new zone file, and read that. A damaged one writes nothing."""
+    documents = read_documents(output.spark, path, ZONE_ATTRIBUTES)
+    if damaged := documents.unreadable.first():
+        raise MalformedFileError(f"{damaged.file_name} is no whole FeatureCollection ({damaged.reason})")
+    if documents.files.isEmpty():
+        raise MalformedFileError(f"{path} is empty")
+    with output.new() as folder:
+        _write_zone_file(documents.features, folder, documents.unreadable, "documents are unreadable")
+    return read_csv(output.spark, zone_file_path(output), TABLES["zones"])
+
+
 def write_geojson_layers(features: DataFrame, crs_definitions: DataFrame, output: Versions) -> None:
     """Write each layer as unrounded GeoJSON in a folder of its own, superseding that layer's earlier output."""
     zones = shapes_to_wgs84(decode_geometry(spread(features)), crs_definitions)

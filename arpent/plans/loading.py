@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from arpent.functions.geometry import fingerprint, position
 from arpent.operators.partitioning import spread
 from arpent.session import side_by_side
-from arpent.sources.csv_files import SOURCE_FORMATS, SourceFormat, read_csv, require_closed_quotes, write_csv
+from arpent.sources.csv_files import SOURCE_FORMATS, SourceFormat, read_csv, write_csv
 from arpent.sources.tables import Sources, with_geometry
 from arpent.storage import materialize
 
 SOURCE_TABLES = [source.table for source in SOURCE_FORMATS.values()]
 
+_POSITIONS = {"addresses": ("lon", "lat"), "postal_registry": ("longitude", "latitude")}
+
 log = logging.getLogger(__name__)
 
 
@@ -37,32 +39,32 @@ def _store_zones(zones: DataFrame, folder: str, strict: bool) -> None:
     parsed.drop("wkt").write.parquet(f"{folder}/zones")
 
 
-def load_sources(
-    source_folder: str, folder: str, crs_lookup: DataFrame, strict: bool = False, zone_file: str | None = None
-) -> None:
-    """Store ``<source_folder>/<table>.csv``, a file or a folder, gzipped or not, as ``<folder>/<table>``.
+def source_paths(folder: str) -> dict[str, str]:
+    """The four sources under their usual names in one folder: ``<table>.csv`` or ``<table>.csv.gz``."""
+    return {name: f"{folder}/{name}.{{csv,csv.gz}}" for name in SOURCE_TABLES}
+
+
+def load_sources(paths: Mapping[str, str], folder: str, crs_lookup: DataFrame, strict: bool = False) -> None:
+    """Store the source at each table's path, a file or a folder, gzipped or not, as ``<folder>/<table>``.
 
     A malformed record fails the load. Malformed WKT does so only if ``strict``, and is otherwise listed in
-    ``<folder>/malformed_zones``. ``zone_file`` names zones that lie outside the source folder.
+    ``<folder>/malformed_zones``.
     """
     spark = crs_lookup.sparkSession
-    paths = {name: f"{source_folder}/{name}.{{csv,csv.gz}}" for name in SOURCE_TABLES}
-    paths["zones"] = zone_file or paths["zones"]
-    tables = {
-        source.table: spread(read_csv(spark, paths[source.table], source.schema, source.separator), splittable=False)
-        for source in SOURCE_FORMATS.values()
-    }
-    ready = {
-        "addresses": tables["addresses"].withColumn("geom", position("lon", "lat")),
-        "postal_registry": tables["postal_registry"].withColumn("geom", position("longitude", "latitude")),
-        "municipalities": tables["municipalities"],
-        "crs_lookup": crs_lookup,
-    }
+
+    def load(source: SourceFormat) -> None:
+        rows = spread(read_csv(spark, paths[source.table], source.schema, source.separator), splittable=False)
+        if source.table in _POSITIONS:
+            rows = rows.withColumn("geom", position(*_POSITIONS[source.table]))
+        if source.table == "zones":
+            _store_zones(rows, folder, strict)
+        else:
+            rows.write.parquet(f"{folder}/{source.table}")
+
     side_by_side(
         spark,
-        partial(require_closed_quotes, spark, list(paths.values())),
-        partial(_store_zones, tables["zones"], folder, strict),
-        *(partial(table.write.parquet, f"{folder}/{name}") for name, table in ready.items()),
+        partial(crs_lookup.write.parquet, f"{folder}/crs_lookup"),
+        *(partial(load, source) for source in SOURCE_FORMATS.values()),
     )
 
 

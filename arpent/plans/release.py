@@ -1,7 +1,9 @@
 """The whole process, from source files to exports, as stages that can be stopped, resumed and run by name."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,47 +15,76 @@ from arpent.operators.partitioning import union_all
 from arpent.operators.projection import standard_crs_definitions, standard_crs_lookup
 from arpent.plans.boundaries import BoundaryBuild, Settings, merge_zones
 from arpent.plans.exports import ALL_EXPORTS, Export, write_exports
-from arpent.plans.loading import SOURCE_TABLES, load_sources, loaded_sources, write_source_files
+from arpent.plans.loading import SOURCE_TABLES, load_sources, loaded_sources, source_paths, write_source_files
 from arpent.sources.tables import Sources, read_table
-from arpent.storage import Versions, work_folder
+from arpent.storage import (
+    Versions,
+    job_input,
+    job_output,
+    listing_digest,
+    put_in_place,
+    read_note,
+    scratch_folder,
+    scratch_scope,
+    write_note,
+)
 
 STAGES = ("load", "label", "dissolve", "complete", "export")
 
+# Small files in the result folder that name the newest export, and the one that the fixed file names show.
+CURRENT, PUBLISHED = "CURRENT", "PUBLISHED"
+_MADE_FROM = "_MADE_FROM"
+
 log = logging.getLogger(__name__)
 
 
 class StageFailedError(RuntimeError):
     """A stage failed. Its output was not published, and no later stage ran."""
 
-    def __init__(self, stage: str):
-        super().__init__(f"The stage '{stage}' failed")
+    def __init__(self, stage: str, cause: Exception):
+        super().__init__(f"The stage '{stage}' failed: {str(cause).strip().partition('\n')[0]}")
         self.stage = stage
 
 
+@contextmanager
+def _failing_as(stage: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        raise StageFailedError(stage, error) from error
+
+
+def _listed(small_table: DataFrame) -> list[str]:
+    return sorted(map(repr, small_table.collect()))
+
+
 @dataclass(frozen=True)
 class Release:
-    """Turns the source files of ``source_folder`` into ``<result_folder>/<stage>``, one stage after another.
+    """Turns the four sources, each read at its own path, into ``<result_folder>/<stage>``, one stage after another.
 
     The two projection tables default to those of France and its overseas regions.
     """
 
     spark: SparkSession
-    source_folder: str
+    source_paths: Mapping[str, str]
     result_folder: str
     settings: Settings = Settings()
     exports: tuple[Export, ...] = ALL_EXPORTS
     strict_wkt: bool = False
-    zone_file: str | None = None
     crs_lookup: DataFrame | None = None
     crs_definitions: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> "Release":
-        """A release in a new work folder, whose source files are a folder's Parquet tables in their shipping format."""
-        root = work_folder(spark, "release")
-        write_source_files({name: read_table(spark, folder, name) for name in SOURCE_TABLES}, f"{root}/sources")
+        """A release into the jobs' output folder, whose sources are Parquet tables put in their shipping format."""
+        shipped = Versions(spark, job_input(spark, "release-sources"))
+        tables = listing_digest(spark, [f"{folder}/{name}.parquet" for name in SOURCE_TABLES])
+        if not shipped.number() or read_note(spark, f"{shipped.current()}/{_MADE_FROM}") != tables:
+            with shipped.new() as files:
+                write_source_files({name: read_table(spark, folder, name) for name in SOURCE_TABLES}, files)
+                write_note(spark, f"{files}/{_MADE_FROM}", tables)
         projections = {name: read_table(spark, folder, name) for name in ("crs_lookup", "crs_definitions")}
-        return cls(spark, f"{root}/sources", f"{root}/results", **projections)
+        return cls(spark, source_paths(shipped.current()), job_output(spark, "release").root, **projections)
 
     def output(self, stage: str) -> Versions:
         if stage not in STAGES:
@@ -61,30 +92,47 @@ class Release:
         return Versions(self.spark, f"{self.result_folder}/{stage}")
 
     def run(self, until: str = STAGES[-1]) -> dict[str, bool]:
-        """Run each stage that is unfinished or older than its input. Returns whether each stage was reused."""
+        """Run each stage that is unfinished, older than its input, or was made from other files or settings.
+
+        Returns whether each stage was reused. The file ``CURRENT`` then names the folder of the newest export.
+        """
         reused, input_version = {}, 0
         for stage in STAGES[: STAGES.index(until) + 1]:
-            reused[stage] = self.output(stage).number() > input_version
+            output, made_from = self.output(stage), self._made_from(stage)
+            is_newer = output.number() > input_version
+            reused[stage] = is_newer and read_note(self.spark, f"{output.current()}/{_MADE_FROM}") == made_from
             if not reused[stage]:
-                self.run_stage(stage)
-            input_version = self.output(stage).number()
+                self._run_stage(stage, made_from)
+            input_version = output.number()
+        self._point_at_export(CURRENT)
         return reused
 
     def run_stage(self, stage: str) -> None:
         """Run one stage on the stored output of the earlier ones."""
-        output = self.output(stage)
-        work = dict(zip(STAGES, (self._load, self._label, self._dissolve, self._complete, self._export)))[stage]
-        log.info("Running the stage '%s'", stage)
-        try:
-            # Versions are numbered across all stages, so that numbers tell which output is the newer.
-            with output.new(max(self.output(other).number() for other in STAGES) + 1) as folder:
-                work(folder)
-        except Exception as error:
-            raise StageFailedError(stage) from error
+        self._run_stage(stage, self._made_from(stage))
+        self._point_at_export(CURRENT)
+
+    def publish(self) -> None:
+        """Run all stages and deliver each export as one file under a name that never changes.
+
+        No file is put in place before all are whole, so a failure leaves the earlier release as it was.
+        """
+        self.run()
+        if read_note(self.spark, f"{self.result_folder}/{PUBLISHED}") == self._newest_export():
+            return
+        exports = tuple(replace(export, single_file=True) for export in self.exports)
+        with _failing_as("export"), scratch_scope(self.spark):
+            drafts = scratch_folder(self.spark, "drafts", within=self.result_folder)
+            write_exports(self.output("complete").read(), drafts, exports)
+            for export in exports:
+                put_in_place(self.spark, f"{export.folder(drafts)}/part-*", self.fixed_path(export))
+        self._point_at_export(PUBLISHED)
+
+    def fixed_path(self, export: Export) -> str:
+        return f"{self.result_folder}/{export.file_name}"
 
     def sources(self) -> Sources:
-        definitions = standard_crs_definitions(self.spark) if self.crs_definitions is None else self.crs_definitions
-        return loaded_sources(self.spark, self.output("load").current(), definitions)
+        return loaded_sources(self.spark, self.output("load").current(), self._definitions())
 
     def describe(self, reused: dict[str, bool]) -> DataFrame:
         """The rows, postal codes and total area of each stage, after a whole run that returned ``reused``."""
@@ -108,9 +156,46 @@ class Release:
             for stage, output in outputs.items()
         )
 
+    def _lookup(self) -> DataFrame:
+        return standard_crs_lookup(self.spark) if self.crs_lookup is None else self.crs_lookup
+
+    def _definitions(self) -> DataFrame:
+        return standard_crs_definitions(self.spark) if self.crs_definitions is None else self.crs_definitions
+
+    def _made_from(self, stage: str) -> str:
+        """All that a stage's output depends on besides the stages before it."""
+        with _failing_as(stage):
+            if stage == "load":
+                paths = [self.source_paths[name] for name in SOURCE_TABLES]
+                return repr((paths, listing_digest(self.spark, paths), self.strict_wkt, _listed(self._lookup())))
+            if stage == "complete":
+                return repr((tuple(map(float, astuple(self.settings))), _listed(self._definitions())))
+            return repr(self.exports) if stage == "export" else ""
+
+    def _run_stage(self, stage: str, made_from: str) -> None:
+        output = self.output(stage)
+        work = dict(zip(STAGES, (self._load, self._label, self._dissolve, self._complete, self._export)))[stage]
+        log.info("Running the stage '%s'", stage)
+        # Versions are numbered across all stages, so that numbers tell which output is the newer.
+        number = max(self.output(other).number() for other in STAGES) + 1
+        with _failing_as(stage), scratch_scope(self.spark), output.new(number) as folder:
+            work(folder)
+            write_note(self.spark, f"{folder}/{_MADE_FROM}", made_from)
+
+    def _newest_export(self) -> str | None:
+        newest = self.output("export").history(limit=1)
+        return newest[0].removeprefix(f"{self.result_folder}/") if newest else None
+
+    def _point_at_export(self, pointer: str) -> None:
+        newest, location = self._newest_export(), f"{self.result_folder}/{pointer}"
+        if newest and read_note(self.spark, location) != newest:
+            with scratch_scope(self.spark):
+                draft = f"{scratch_folder(self.spark, 'drafts', within=self.result_folder)}/{pointer}"
+                write_note(self.spark, draft, newest)
+                put_in_place(self.spark, draft, location)
+
     def _load(self, folder: str) -> None:
-        lookup = standard_crs_lookup(self.spark) if self.crs_lookup is None else self.crs_lookup
-        load_sources(self.source_folder, folder, lookup, self.strict_wkt, self.zone_file)
+        load_sources(self.source_paths, folder, self._lookup(), self.strict_wkt)
 
     def _label(self, folder: str) -> None:
         sources = self.sources()
@@ -122,9 +207,7 @@ class Release:
 
     def _complete(self, folder: str) -> None:
         build = BoundaryBuild(self.sources(), self.settings, existing=self.output("dissolve").read())
-        build.boundaries.write.parquet(folder)
+        build.store(folder)
 
     def _export(self, folder: str) -> None:
-        boundaries = self.output("complete").read()
-        require_keys(boundaries, "code_postal")
-        write_exports(boundaries, folder, self.exports)
+        write_exports(self.output("complete").read(), folder, self.exports)

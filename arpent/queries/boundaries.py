@@ -35,8 +35,8 @@ def _zone_rows(build: BoundaryBuild) -> DataFrame:
 def zone_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the labelled zones into one stored first-tier boundary per postal code."""
     build = BoundaryBuild.from_folder(spark, folder)
-    require_keys(build.first_tier, "code_postal")
-    stored = job_output(spark, "first-tier").write(build.first_tier)
+    require_keys(build.zone_codes.dropna().distinct(), "code_postal")
+    stored = job_output(spark, "first-tier").write(merge_zones(build.labelled_zones))
     return stored.join(_zone_rows(build), CODE).select(
         *CODE, "zone_rows", area().alias("area"), perimeter().alias("perimeter"), to_wkt().alias("wkt")
     )
@@ -60,8 +60,8 @@ def fallback_points(spark: SparkSession, folder: str, settings: Settings = Setti
 
 def build_boundaries(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Build and store one geometry per postal code: from zones, else address clusters, else the registry."""
-    boundaries = BoundaryBuild.from_folder(spark, folder, settings).boundaries
-    stored = job_output(spark, "boundaries").write(boundaries)
+    with job_output(spark, "boundaries").new() as output:
+        stored = BoundaryBuild.from_folder(spark, folder, settings).store(output)
     return stored.select(
         *CODE,
         "tier",

@@ -4,19 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from arpent.functions.geojson import to_feature
 from arpent.functions.geometry import bounds, vertex_count, vertices_sql
 from arpent.functions.wkt import to_wkt
 from arpent.operators.overlay import with_region_area
-from arpent.operators.partitioning import union_all
+from arpent.operators.partitioning import spread, union_all
 from arpent.plans import layers
 from arpent.plans.loading import SOURCE_TABLES
 from arpent.plans.release import Release
 from arpent.schemas import ZONE_ATTRIBUTES
 from arpent.sources.deliveries import faulty_lines, read_delivery, unpack_delivery
-from arpent.sources.geojson import unpack_documents
+from arpent.sources.geojson import unpack_documents, write_feature_collections
 from arpent.sources.geopackage import decode_geometry, read_geopackages, write_geopackages
 from arpent.sources.tables import read_table, with_geometry
-from arpent.storage import job_output, work_folder
+from arpent.storage import job_output, scratch_folder
+
+
+def _layout_folder(spark: SparkSession) -> str:
+    """An unused path for a table laid out as files, which are needed only while the application runs."""
+    return f"{scratch_folder(spark, 'layout')}/files"
 
 
 def _profile(name: str, table: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def malformed_source_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _delivered(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    files = work_folder(spark, dataset)
+    files = _layout_folder(spark)
     unpack_delivery(read_table(spark, folder, "source_lines"), dataset, files)
     delivery = read_delivery(spark, files, dataset)
     job_output(spark, f"rejected-{dataset}-files").write(delivery.rejected)
@@ -76,7 +82,7 @@ def read_zone_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_geopackage_layers(spark: SparkSession, folder: str) -> DataFrame:
     """The features of all regional GeoPackage files, measured in each layer's own metres."""
-    root = work_folder(spark, "geopackages")
+    root = _layout_folder(spark)
     write_geopackages(read_table(spark, folder, "zone_layers"), root, layers.LAYER_ATTRIBUTES)
     return decode_geometry(read_geopackages(spark, root, ZONE_ATTRIBUTES).features).select(
         "feature_id",
@@ -115,15 +121,26 @@ def layers_to_geojson(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_geojson_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Merge GeoJSON documents with differing properties into one flat zone file."""
-    files = work_folder(spark, "documents")
+    files = _layout_folder(spark)
     unpack_documents(read_table(spark, folder, "layer_documents"), files)
     zones = with_region_area(layers.merge_documents(files, job_output(spark, "merged-documents")))
     return zones.select(
         "file_name",
-        "feature_no",
+        F.col("feature_no").cast("int"),
         *ZONE_ATTRIBUTES,
         "geom.kind",
         vertex_count().alias("vertices"),
         "area",
         to_wkt().alias("wkt"),
     )
+
+
+def flatten_national_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn the whole country's zones, delivered as one GeoJSON document on one line, into a zone file."""
+    document, zones = _layout_folder(spark), with_geometry(spread(read_table(spark, folder, "zones")))
+    features = zones.select(to_feature(ZONE_ATTRIBUTES).alias("feature"))
+    write_feature_collections(features, document, single_file=True, line_end=" ")
+    written = layers.flatten_document(document, job_output(spark, "national-zone-file"))
+    return with_region_area(with_geometry(written)).select(
+        *ZONE_ATTRIBUTES, "geom.kind", vertex_count().alias("vertices"), "area", "wkt"
+    )

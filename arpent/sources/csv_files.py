@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from arpent.functions.binding import once
+from arpent.operators.partitioning import spread_by
 from arpent.schemas import TABLES
+from arpent.sources.records import CSV_LINES, split_records
+from arpent.storage import file_size
+
+GZIP_BYTES_PER_TASK = 128 << 20
 
 # Spark keeps null and empty text apart only if null has a spelling of its own. Text never holds these noncharacters.
 _NEVER_IN_TEXT = "\ufffe\uffff"
@@ -55,29 +61,32 @@ def write_csv(df: DataFrame, path: str, separator: str = ",", compression: str |
     )
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, separator: str = ",", multi_line: bool = True
-) -> DataFrame:
-    """Bind the fields to ``schema`` by position; a malformed record fails any job that reads all columns.
+def _records_span_lines(lines: DataFrame) -> bool:
+    """Also fails if a file ends inside quotes, which a parser would take for one very long last value."""
+    files = lines.where(f"{quote_count_sql('value')} % 2 = 1").groupBy("_metadata.file_path").count()
+    spanning, damaged = files.selectExpr("count(*)", "min(file_path) FILTER (WHERE count % 2 = 1)").first()
+    if damaged:
+        raise MalformedFileError(f"A quote is never closed in {damaged}")
+    return spanning > 0
 
-    Without ``multi_line``, values cannot hold line breaks, and a large plain file is shared among several tasks.
-    """
-    return spark.read.schema(schema).csv(
-        path,
-        header=True,
-        sep=separator,
-        escape='"',
-        multiLine=multi_line,
-        mode="FAILFAST",
-        nullValue=_NEVER_IN_TEXT,
-        unescapedQuoteHandling="RAISE_ERROR",
-    )
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, separator: str = ",") -> DataFrame:
+    """Bind the fields to ``schema`` by position; a malformed record fails any job that reads all columns.
 
-def require_closed_quotes(spark: SparkSession, paths: list[str]) -> None:
-    """Fail if a file ends inside quotes, which the CSV reader would take for one very long last value."""
-    quotes = spark.read.text(paths).groupBy("_metadata.file_path").agg(
-        F.expr(f"sum({quote_count_sql('value')}) AS quotes")
-    )
-    if damaged := quotes.where("quotes % 2 = 1").take(5):
-        raise MalformedFileError(f"A quote is never closed in {', '.join(row.file_path for row in damaged)}")
+    Tasks share a large file. Spark's own reader can do that only for plain files with one record per line, so
+    files with quoted line breaks, and large gzipped ones, are cut into records first.
+    """
+    options = {
+        "sep": separator,
+        "escape": '"',
+        "mode": "FAILFAST",
+        "nullValue": _NEVER_IN_TEXT,
+        "unescapedQuoteHandling": "RAISE_ERROR",
+    }
+    lines = spark.read.text(path)
+    packed_sizes = (file_size(spark, file) for file in lines.inputFiles() if file.endswith(".gz"))
+    if not _records_span_lines(lines) and all(size <= GZIP_BYTES_PER_TASK for size in packed_sizes):
+        return spark.read.schema(schema).csv(path, header=True, **options)
+    records = split_records(spark, path, CSV_LINES).where("number > 0").selectExpr(r"btrim(text, '\r\n') AS text")
+    parsed = F.from_csv("text", schema if isinstance(schema, str) else schema.simpleString(), options)
+    return spread_by(records.where("text != ''")).select(once(parsed).alias("record")).select("record.*")

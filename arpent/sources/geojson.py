@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from arpent.functions.binding import once
 from arpent.functions.geojson import from_geojson
-from arpent.operators.partitioning import spread, spread_by
+from arpent.operators.partitioning import attach, spread, spread_by
 from arpent.sources.folders import file_name_sql
+from arpent.sources.records import JSON_MEMBERS, split_records
 from arpent.storage import materialize
 
 OPENING, CLOSING = '{"type":"FeatureCollection","features":[', "]}"
@@ -58,11 +59,13 @@ def write_feature_collections(
     folder_by: str | None = None,
     single_file: bool = False,
     compression: str | None = None,
+    line_end: str = "\n",
 ) -> None:
     """Write a ``feature`` column to a new folder, one Feature per line and one collection per file.
 
     ``folder_by`` names a non-null text column whose values get a subfolder each. ``single_file`` streams each
-    folder's features through one task; otherwise every task writes files of its own.
+    folder's features through one task; otherwise every task writes files of its own. With a space as ``line_end``,
+    each file is a single line.
     """
     if folder_by is None and features.isEmpty():
         features.sparkSession.range(1, numPartitions=1).select(F.lit(OPENING + CLOSING)).write.text(path, compression)
@@ -76,7 +79,7 @@ def write_feature_collections(
         writer = lines.sortWithinPartitions(folder_by, "place").drop("place").write.partitionBy(folder_by)
     else:
         writer = features.mapInArrow(frame, schema).select("value").write
-    writer.option("maxRecordsPerFile", 0).text(path, compression)
+    writer.option("maxRecordsPerFile", 0).text(path, compression, line_end)
 
 
 def parse_features(df: DataFrame, properties: Sequence[str]) -> DataFrame:
@@ -103,27 +106,57 @@ def unpack_documents(documents: DataFrame, folder: str) -> None:
 
 @dataclass(frozen=True)
 class Documents:
-    """The ``features`` of all readable documents, and the names of the ``unreadable`` ones with the reason."""
+    """The ``features`` of all readable documents, and the ``files`` with the ``reason`` why any is unreadable."""
 
     features: DataFrame
-    unreadable: DataFrame
-
-
-def read_documents(spark: SparkSession, folder: str, properties: Sequence[str]) -> Documents:
-    """Read every file below ``folder`` as a FeatureCollection in any layout. ``feature_no`` counts from 1."""
-    # The parser stops at the end of the first value, so a marker after the document exposes trailing rubbish.
-    wrapped = """'{"document":' || value || ',"complete":true}'"""
-    document = f"from_json({wrapped}, 'document STRUCT<features: ARRAY<STRING>>, complete BOOLEAN', {_STRICT_JSON})"
-    reason = "CASE WHEN parsed.complete IS NULL THEN 'not_json' WHEN members IS NULL THEN 'no_features' END"
-    parsed = materialize(
-        spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-        .selectExpr("value", f"{file_name_sql('_metadata.file_path')} AS file_name")
-        .withColumn("parsed", once(F.expr(document)))
-        .selectExpr("*", "parsed.document.features AS members")
-        .selectExpr("file_name", f"{reason} AS reason", "posexplode_outer(members) AS (place, feature)")
+    files: DataFrame
+
+    @property
+    def unreadable(self) -> DataFrame:
+        return self.files.where("reason IS NOT NULL").distinct()
+
+
+def _parsed_sql(text: str, fields: str = "") -> str:
+    """``text`` as the field ``document``. The parser stops after one value, so ``complete`` exposes trailing rubbish."""
+    wrapped = f"""'{{"document":' || {text} || ',"complete":true}}'"""
+    return f"from_json({wrapped}, '{fields} complete BOOLEAN', {_STRICT_JSON})"
+
+
+def _outlines(records: DataFrame) -> DataFrame:
+    """For each file, the ``reason`` why it is unreadable, or else the ``span`` of record numbers of its features.
+
+    What is left of a document without the members of its inner lists and objects is short. It is parsed with the
+    numbers of each list's first and closing record in their place.
+    """
+    stand_in = """CASE mark WHEN '[' THEN '[' || (number + int(is_blank)) || ',' WHEN '{' THEN '{"":'
+        WHEN '' THEN body ELSE number || mark || body END"""
+    files = records.groupBy("path").agg(
+        F.expr(f"sort_array(collect_list(struct(number, is_blank, {stand_in} AS text)) FILTER (WHERE mark != ','))")
+        .alias("frame"),
+        F.expr("bool_and(is_sound) AS is_sound"),
+    )
+    outline = _parsed_sql("array_join(frame.text, '')", "document STRUCT<features: ARRAY<BIGINT>>,")
+    gaps = "filter(frame, (part, i) -> part.is_blank AND get(frame, i + 1).number != part.number + 1)"
+    reason = f"""CASE WHEN NOT is_sound OR size({gaps}) > 0 OR outline.complete IS NULL THEN 'not_json'
+        WHEN outline.document.features IS NULL THEN 'no_features' END"""
+    return files.withColumn("outline", once(F.expr(outline))).selectExpr(
+        "path", f"{file_name_sql('path')} AS file_name", f"{reason} AS reason", "outline.document.features AS span"
     )
-    features = parsed.where("reason IS NULL AND place IS NOT NULL").selectExpr(
-        "file_name", "place + 1 AS feature_no", "feature"
+
+
+def read_documents(spark: SparkSession, path: str, properties: Sequence[str]) -> Documents:
+    """Read every file at or below ``path`` as a FeatureCollection in any layout. ``feature_no`` counts from 1.
+
+    Tasks share a large document, and none holds more of it at once than a feature or a chunk.
+    """
+    is_value, is_member = (f"{_parsed_sql(text)}.complete IS NOT NULL" for text in ("body", "'{' || body || '}'"))
+    records = materialize(
+        spread_by(split_records(spark, path, JSON_MEMBERS))
+        .selectExpr("path", "number", "left(text, int(number > 0)) AS mark", "substr(text, 1 + int(number > 0)) AS body")
+        .selectExpr("*", r"mark IN ('[', '{', ',') AND body RLIKE r'^\s*+$' AS is_blank")
+        .selectExpr("*", f"IF(is_blank, mark != ',', mark IN ('', ']', '}}') OR {is_value} OR {is_member}) AS is_sound")
     )
-    unreadable = parsed.where("reason IS NOT NULL").select("file_name", "reason").distinct()
-    return Documents(parse_features(spread_by(features), properties), unreadable)
+    files = materialize(_outlines(records))
+    features = attach(records, files.where("reason IS NULL"), ["path"]).where("number >= span[0] AND number < span[1]")
+    features = features.selectExpr("file_name", "number - span[0] + 1 AS feature_no", "body AS feature")
+    return Documents(parse_features(features, properties), files.select("file_name", "reason"))

@@ -1,7 +1,7 @@
 """GeoPackage files. They are SQLite files, which tasks open themselves.
 
-On a mounted file system a task reads only its range of features. On any other one it fetches the file through
-PyArrow.
+On a mounted file system a task reads only its range of features. SQLite cannot seek in any other, so there one task
+fetches a file once through PyArrow, and its features are shared out afterwards.
 """
 
 import itertools
@@ -49,7 +49,6 @@ SELECT table_name, column_name, coalesce(identifier, table_name), g.srs_id
 FROM gpkg_contents JOIN gpkg_geometry_columns AS g USING (table_name) WHERE data_type = 'features'
 """
 _RANGE_COLUMNS = {
-    "path": "string",
     "table_name": "string",
     "column_name": "string",
     "layer_name": "string",
@@ -140,27 +139,30 @@ def write_geopackages(features: DataFrame, root: str, attributes: Sequence[str])
     rows.sortWithinPartitions(*file_key, "feature_id").mapInArrow(write, "path string").count()
 
 
-def _feature_ranges(location: str, size: int) -> Iterator[tuple]:
-    with _opened(location) as database:
-        for layer in database.execute(_LAYERS_IN_FILE).fetchall():
-            keys = database.execute(f"SELECT rowid FROM {_identifier(layer[0])} ORDER BY rowid")
-            yield from ((location, *layer, first) for (first,) in itertools.islice(keys, 0, None, size))
+def _feature_ranges(database: sqlite3.Connection, size: int) -> Iterator[dict]:
+    for layer in database.execute(_LAYERS_IN_FILE).fetchall():
+        keys = database.execute(f"SELECT rowid FROM {_identifier(layer[0])} ORDER BY rowid")
+        yield from (dict(zip(_RANGE_COLUMNS, (*layer, first))) for (first,) in itertools.islice(keys, 0, None, size))
 
 
-def _read_range(part: dict, attributes: Sequence[str], size: int) -> pa.RecordBatch:
+def _read_range(database: sqlite3.Connection, part: dict, attributes: Sequence[str], size: int) -> pa.RecordBatch:
     table = _identifier(part["table_name"])
-    with _opened(part["path"]) as database:
-        present = {column[1].lower() for column in database.execute(f"PRAGMA table_info({table})")}
-        values = [f"CAST({_identifier(name)} AS TEXT)" if name.lower() in present else "NULL" for name in attributes]
-        selected = ", ".join(["rowid", "?", "?", f"CAST({_identifier(part['column_name'])} AS BLOB)", *values])
-        rows = database.execute(
-            f"SELECT {selected} FROM {table} WHERE rowid >= ? ORDER BY rowid LIMIT ?",
-            (part["layer_name"], part["srid"], part["first_id"], size),
-        ).fetchall()
+    present = {column[1].lower() for column in database.execute(f"PRAGMA table_info({table})")}
+    values = [f"CAST({_identifier(name)} AS TEXT)" if name.lower() in present else "NULL" for name in attributes]
+    selected = ", ".join(["rowid", "?", "?", f"CAST({_identifier(part['column_name'])} AS BLOB)", *values])
+    rows = database.execute(
+        f"SELECT {selected} FROM {table} WHERE rowid >= ? ORDER BY rowid LIMIT ?",
+        (part["layer_name"], part["srid"], part["first_id"], size),
+    ).fetchall()
     types = {"feature_id": pa.int64(), "layer_name": pa.string(), "srid": pa.int32(), "geom": pa.binary()}
     return pa.record_batch(list(zip(*rows)), pa.schema(types | dict.fromkeys(attributes, pa.string())))
 
 
+def _read_file(location: str, attributes: Sequence[str], size: int) -> Iterator[pa.RecordBatch]:
+    with _opened(location) as database:
+        yield from (_read_range(database, part, attributes, size) for part in _feature_ranges(database, size))
+
+
 @dataclass(frozen=True)
 class Layers:
     """The ``features`` of all files, and the layer folders that hold no file."""
@@ -181,20 +183,27 @@ def read_geopackages(
         log.warning("No GeoPackage file in %s/%s", root, folder)
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for location in batch["path"].to_pylist():
-                if ranges := list(_feature_ranges(location, features_per_task)):
-                    yield pa.record_batch(list(zip(*ranges)), names=list(_RANGE_COLUMNS))
+        for location in (path for batch in batches for path in batch["path"].to_pylist()):
+            with _opened(location) as database:
+                if ranges := [part | {"path": location} for part in _feature_ranges(database, features_per_task)]:
+                    yield pa.RecordBatch.from_pylist(ranges)
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            with _opened(part["path"]) as database:
+                yield _read_range(database, part, attributes, features_per_task)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_read_range(part, attributes, features_per_task) for part in batch.to_pylist())
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for location in (path for batch in batches for path in batch["path"].to_pylist()):
+            yield from _read_file(location, attributes, features_per_task)
 
-    ranges = files.mapInArrow(plan, ", ".join(map(" ".join, _RANGE_COLUMNS.items())))
     schema = ", ".join(
         ["feature_id bigint, layer_name string, srid int, geom binary", *(f"{name} string" for name in attributes)]
     )
-    return Layers(spread_by(ranges, ["path", "first_id"]).mapInArrow(read, schema), empty_folders)
+    if not root.startswith("file:"):
+        return Layers(spread_by(files.mapInArrow(read_files, schema)), empty_folders)
+    ranges = files.mapInArrow(plan, ", ".join([*map(" ".join, _RANGE_COLUMNS.items()), "path string"]))
+    return Layers(spread_by(ranges, ["path", "first_id"]).mapInArrow(read_ranges, schema), empty_folders)
 
 
 def decode_geometry(features: DataFrame) -> DataFrame:
