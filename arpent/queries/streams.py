@@ -1,38 +1,41 @@
-"""The streaming jobs, run over the whole table of address changes in several batches."""
+"""The streaming jobs, run over the whole table of address changes in several batches.
+
+With an output folder, a second call resumes where the first one stopped and takes in only the rows added since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.plans.boundaries import BoundaryBuild
 from arpent.sources.tables import Sources, read_table
-from arpent.storage import work_folder
+from arpent.storage import job_input, job_output
 from arpent.streaming.activity import track_daily_activity, watch_unknown_codes
 from arpent.streaming.feed import replay_feed
 from arpent.streaming.zones import locate_changes, track_zone_labels
 
 
-def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return replay_feed(read_table(spark, folder, "address_changes"), work_folder(spark, "feed"))
+def _feed_and_root(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, str]:
+    feed = replay_feed(read_table(spark, folder, "address_changes"), f"{job_input(spark, name)}/feed")
+    return feed, job_output(spark, name).root
 
 
 def stream_daily_code_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts per day and code, and where they fell, to see which boundaries are going stale."""
-    return track_daily_activity(_feed(spark, folder), work_folder(spark, "daily-activity"))
+    return track_daily_activity(*_feed_and_root(spark, folder, "daily-activity"))
 
 
 def stream_unknown_code_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each code that the registry lacks once it has enough positions to form a cluster."""
-    return watch_unknown_codes(
-        _feed(spark, folder), read_table(spark, folder, "postal_registry"), work_folder(spark, "alerts")
-    )
+    feed, root = _feed_and_root(spark, folder, "alerts")
+    return watch_unknown_codes(feed, read_table(spark, folder, "postal_registry"), root)
 
 
 def stream_locate_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every upsert with its zone, and whether its code agrees with that zone's label."""
-    zones = BoundaryBuild.from_folder(spark, folder).labelled_zones
-    return locate_changes(_feed(spark, folder), zones, work_folder(spark, "located-changes"))
+    feed, root = _feed_and_root(spark, folder, "located-changes")
+    return locate_changes(feed, BoundaryBuild.from_folder(spark, folder).labelled_zones, root)
 
 
 def stream_zone_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every zone's label, kept current while addresses are added, moved, recoded and deleted."""
-    sources, root = Sources.read(spark, folder), work_folder(spark, "zone-labels")
-    return track_zone_labels(_feed(spark, folder), sources.zones, sources.postal_registry, sources.addresses, root)
+    sources, (feed, root) = Sources.read(spark, folder), _feed_and_root(spark, folder, "zone-labels")
+    return track_zone_labels(feed, sources.zones, sources.postal_registry, sources.addresses, root)

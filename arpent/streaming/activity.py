@@ -1,14 +1,21 @@
 """Running summaries of the feed: daily activity per code, and alerts on codes that the registry lacks."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.streaming.feed import fold_batches
+from arpent.storage import Versions
+from arpent.streaming.buckets import BucketedTable
+from arpent.streaming.feed import drain, job_table
 
 LATE_AFTER_HOURS = 24
 ALERT_POSITIONS = 5
 
 _PLACED = "lon IS NOT NULL AND lat IS NOT NULL"
+_POSITION = ["code_postal", "lon", "lat"]
+_TALLY = "code_postal string, positions bigint, earliest array<struct<seen_at: timestamp, lon: double, lat: double>>"
+_ALERTS = "code_postal string, positions bigint, first_seen_at timestamp, alert_at timestamp"
 
 
 def track_daily_activity(feed: DataFrame, root: str) -> DataFrame:
@@ -31,51 +38,72 @@ def track_daily_activity(feed: DataFrame, root: str) -> DataFrame:
             ),
         )
     )
+    table = job_table(feed.sparkSession, root)
+
+    def stored(before: float) -> BucketedTable:
+        return BucketedTable.open(table, before, "days", days.schema, key="change_day")
 
-    def upsert(table: DataFrame, updates: DataFrame) -> DataFrame:
+    def upsert(updates: DataFrame, version: int) -> None:
+        earlier = stored(version)
+        touched = earlier.touched_by(updates)
         # Counts only grow, so the larger one is the newer.
-        return table.unionByName(updates).groupBy(keys).agg(F.expr("max_by(struct(*), upserts) AS day")).select("day.*")
+        newest = earlier.read(touched).unionByName(updates).groupBy(keys).agg(F.expr("max_by(struct(*), upserts) AS day"))
+        with table.new(version) as folder:
+            earlier.write(newest.select("day.*"), folder, touched)
+
+    drain(days, root, upsert, "update")
+    return stored(math.inf).read()
+
 
-    return fold_batches(days, root, upsert)
+def stored_alerts(table: Versions, before: float = math.inf) -> BucketedTable:
+    """The one current alert per code, as each batch leaves it."""
+    return BucketedTable.open(table, before, "alerts", _ALERTS, key="code_postal")
+
+
+def _tallied(tally: DataFrame, sightings: DataFrame, threshold: int) -> DataFrame:
+    """Each code's count of ``positions`` and its ``earliest`` ones, after more sightings."""
+    counts = tally.select("code_postal", "positions").union(sightings.select("code_postal", "positions"))
+    return (
+        tally.selectExpr("code_postal", "inline(earliest)")
+        .unionByName(sightings.drop("positions"))
+        .groupBy(_POSITION)
+        .agg(F.expr("min(seen_at) AS seen_at"))
+        .selectExpr("*", "row_number() OVER (PARTITION BY code_postal ORDER BY seen_at, lon, lat) AS place")
+        .where(f"place <= {threshold}")
+        .groupBy("code_postal")
+        .agg(F.expr("sort_array(collect_list(struct(seen_at, lon, lat))) AS earliest"))
+        .join(counts.groupBy("code_postal").agg(F.expr("sum(positions) AS positions")), "code_postal")
+    )
 
 
 def watch_unknown_codes(feed: DataFrame, registry: DataFrame, root: str, threshold: int = ALERT_POSITIONS) -> DataFrame:
-    """Update and return one alert per unregistered code that has ``threshold`` distinct positions or more.
+    """Update and return one stored alert per unregistered code that has ``threshold`` distinct positions or more.
 
-    The stream's state is keyed by position, so a busy code is spread over all tasks. The stored tally keeps only a
-    code's earliest positions, with its count on the first of them.
+    The stream's state is keyed by position, so a busy code is spread over all tasks. Every sighting may move a time
+    earlier, and the first one of a position also adds to its code's count.
     """
-    position = ["code_postal", "lon", "lat"]
+    table = job_table(feed.sparkSession, root)
     registered = registry.select("code_postal").distinct().selectExpr("*", "true AS registered")
     sightings = (
         feed.where(f"change_type = 'upsert' AND code_postal IS NOT NULL AND {_PLACED}")
         .join(registered, "code_postal", "left")
         .where("registered IS NULL")
-        # This is the time of the batch, which a replay keeps. A position that has seen only one is new.
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(position)
-        .agg(F.expr("min(changed_at) AS seen_at"), F.expr("bigint(min(batch_time) = max(batch_time)) AS positions"))
+        .selectExpr("code_postal", "lon + 0D AS lon", "lat + 0D AS lat", "changed_at AS seen_at")
     )
+    firsts = sightings.dropDuplicates(_POSITION).selectExpr("*", "1L AS positions")
 
-    def tally(table: DataFrame, updates: DataFrame) -> DataFrame:
-        rows = table.unionByName(updates)
-        totals = rows.groupBy("code_postal").agg(F.expr("sum(positions) AS total"))
-        return (
-            rows.groupBy(position)
-            .agg(F.expr("min(seen_at) AS seen_at"))
-            .selectExpr("*", "row_number() OVER (PARTITION BY code_postal ORDER BY seen_at, lon, lat) AS place")
-            .where(f"place <= {threshold}")
-            .join(totals, "code_postal")
-            .selectExpr(*position, "seen_at", "IF(place = 1, total, 0L) AS positions")
-        )
+    def update(batch: DataFrame, version: int) -> None:
+        tally = BucketedTable.open(table, version, "tally", _TALLY, key="code_postal")
+        touched = tally.touched_by(batch)
+        with table.new(version) as folder:
+            tally = tally.write(_tallied(tally.read(touched), batch, threshold), folder, touched)
+            alerts = tally.read(touched).where(f"positions >= {threshold}").selectExpr(
+                "code_postal",
+                "positions",
+                "array_min(earliest.seen_at) AS first_seen_at",
+                "array_max(earliest.seen_at) AS alert_at",
+            )
+            stored_alerts(table, version).write(alerts, folder, touched)
 
-    return (
-        fold_batches(sightings, root, tally)
-        .groupBy("code_postal")
-        .agg(
-            F.expr("sum(positions) AS positions"),
-            F.expr("min(seen_at) AS first_seen_at"),
-            F.expr("max(seen_at) AS alert_at"),
-        )
-        .where(f"positions >= {threshold}")
-    )
+    drain(firsts.union(sightings.selectExpr("*", "0L")), root, update)
+    return stored_alerts(table).read()

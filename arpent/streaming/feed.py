@@ -2,7 +2,8 @@
 
 Batch ``n`` of a job writes version ``n + 2`` of the job's table from the versions before it, leaving version 1 for a
 starting state. A batch that is replayed after a stop writes the same version again, so nothing is lost or doubled.
-No watermark is set, because a change must count however late it comes.
+No watermark is set, because a change must count however late it comes. The state that this needs is kept in RocksDB,
+off the heap, unless the session names another store.
 """
 
 import math
@@ -11,10 +12,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.schemas import TABLES
-from arpent.storage import Versions
+from arpent.storage import Versions, exists, scratch_scope
 
 FIRST_BATCH_VERSION = 2
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     reader = spark.readStream.schema(TABLES["address_changes"]).option("maxFilesPerTrigger", files_per_batch)
@@ -22,9 +30,12 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) ->
 
 
 def replay_feed(changes: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """A table of changes as a stream of about ``batches`` batches, through files in a new ``folder``."""
+    """A table of changes as a stream of about ``batches`` batches, by adding to ``folder`` the rows that it lacks."""
     files = max(batches, changes.rdd.getNumPartitions())
-    changes.repartitionByRange(files, "received_at", "change_id").write.parquet(folder)
+    if resumed := exists(changes.sparkSession, folder):
+        changes = changes.exceptAll(changes.sparkSession.read.schema(changes.schema).parquet(folder))
+    if not (resumed and changes.isEmpty()):
+        changes.repartitionByRange(files, "received_at", "change_id").write.parquet(folder, "append")
     return read_feed(changes.sparkSession, folder, math.ceil(files / batches))
 
 
@@ -40,21 +51,13 @@ def drain(stream: DataFrame, root: str, store_batch: Callable[[DataFrame, int],
         try:
             # Spark commits a batch's state only if every partition was computed.
             batch.write.format("noop").mode("append").save()
-            store_batch(batch, batch_id + FIRST_BATCH_VERSION)
+            with scratch_scope(batch.sparkSession):
+                store_batch(batch, batch_id + FIRST_BATCH_VERSION)
         finally:
             batch.unpersist()
 
+    settings = stream.sparkSession.conf
+    for name, value in _STATE_ON_DISK.items():
+        settings.set(name, settings.get(name, value))
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/checkpoint")
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
-
-
-def fold_batches(updates: DataFrame, root: str, fold: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """Keep a stored table, shaped like the ``updates`` of a streaming aggregate, equal to ``fold(table, batch)``."""
-    spark = updates.sparkSession
-    table = job_table(spark, root)
-
-    def stored(before: float) -> DataFrame:
-        return spark.read.schema(updates.schema).parquet(*table.history(before, limit=1))
-
-    drain(updates, root, lambda batch, version: table.write(fold(stored(version), batch), version), "update")
-    return stored(math.inf)

@@ -1,5 +1,7 @@
 """Follows the feed on the map: the zone of each change, and the zone labels that result."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from arpent.operators.containment import ShapeIndex, index_shapes, points_in_pol
 from arpent.operators.labeling import apply_labels, with_registry_code
 from arpent.operators.partitioning import attach, spread, union_all
 from arpent.plans.changes import last_changes
-from arpent.storage import materialize
-from arpent.streaming.feed import FIRST_BATCH_VERSION, drain, job_table
+from arpent.storage import Versions, materialize
+from arpent.streaming.buckets import BucketedTable
+from arpent.streaming.feed import drain, job_table
 
 _LOCATED = (
     "change_id bigint, id string, code_postal string, "
@@ -16,6 +19,11 @@ _LOCATED = (
 )
 _BALLOTS = "id string, changed_at timestamp, change_id bigint, shape_id binary, code_postal string, votes bigint"
 _VOTES = "shape_id binary, code_postal string, votes bigint"
+_ZONE = ["code_iris", "shape_id", "registry_code"]
+_LABELS = (
+    "code_iris string, shape_id binary, registry_code string, "
+    "code_before string, code_postal string, label_rule string, total_votes bigint"
+)
 
 
 def locate_changes(feed: DataFrame, labelled_zones: DataFrame, root: str) -> DataFrame:
@@ -48,77 +56,68 @@ def locate_changes(feed: DataFrame, labelled_zones: DataFrame, root: str) -> Dat
     return spark.read.schema(_LOCATED).parquet(*table.history())
 
 
-def _sum_votes(ballots: DataFrame, *keys: str) -> DataFrame:
-    return ballots.groupBy(*keys, "shape_id", "code_postal").agg(F.expr("sum(votes) AS votes")).where("votes != 0")
+def _sum_votes(*ballots: DataFrame) -> DataFrame:
+    cast = union_all(rows.select("shape_id", "code_postal", "votes") for rows in ballots)
+    return cast.groupBy("shape_id", "code_postal").agg(F.expr("sum(votes) AS votes")).where("votes != 0")
 
 
-def _new_ballots(journal: DataFrame, batch: DataFrame, index: ShapeIndex) -> DataFrame:
-    """Journal rows for the changes that are newer than anything their id has seen.
-
-    Each takes back the id's standing votes, casts its own, and leaves a row without votes to mark its time.
-    """
+def _new_ballots(standing: DataFrame, batch: DataFrame, index: ShapeIndex) -> DataFrame:
+    """The ballots of the changes that are newer than their id's standing ones. One without votes marks the time."""
     stamp = ["id", "changed_at", "change_id"]
-    history = journal.join(batch, "id", "left_semi")
-    newest = history.groupBy("id").agg(F.expr("max(struct(changed_at, change_id)) AS newest"))
-    fresh = newest.join(last_changes(batch), "id", "right").where(
+    newest = standing.groupBy("id").agg(F.expr("max(struct(changed_at, change_id)) AS newest"))
+    fresh = attach(last_changes(batch), newest, ["id"], "left").where(
         "newest IS NULL OR struct(changed_at, change_id) > newest"
     )
-    standing = _sum_votes(history, "id").join(fresh.select(stamp), "id")
     cast = points_in_polygons(fresh.where("change_type = 'upsert'").select(*stamp, "code_postal", "lon", "lat"), index)
-    return union_all(
-        [
-            standing.selectExpr(*stamp, "shape_id", "code_postal", "-votes AS votes"),
-            cast.selectExpr(*stamp, "shape_id", "code_postal", "1L AS votes"),
-            fresh.selectExpr(*stamp, "NULL AS shape_id", "NULL AS code_postal", "0L AS votes"),
-        ]
+    return cast.selectExpr(*stamp, "shape_id", "code_postal", "1L AS votes").union(
+        fresh.selectExpr(*stamp, "NULL", "NULL", "0L")
     )
 
 
+def _labelled(zones: DataFrame, votes: DataFrame) -> DataFrame:
+    totals = votes.groupBy("shape_id").agg(F.expr("sum(votes) AS total_votes"))
+    return attach(apply_labels(zones, votes), totals, ["shape_id"], "left").fillna(0, "total_votes")
+
+
+def _ledgers(table: Versions, before: float) -> list[BucketedTable]:
+    """Each address's standing ballots, each zone's votes per code, and the zones' labels."""
+    layouts = ("ballots", _BALLOTS, "id"), ("votes", _VOTES, "shape_id"), ("labels", _LABELS, "shape_id")
+    return [BucketedTable.open(table, before, *layout) for layout in layouts]
+
+
 def track_zone_labels(
     feed: DataFrame, zones: DataFrame, registry: DataFrame, addresses: DataFrame, root: str
 ) -> DataFrame:
     """Update and return every zone's label, starting from ``addresses``; ``code_before`` is its label at the start.
 
-    Only the changed addresses are located. A journal of signed votes per id lets a change take back what the id
-    cast earlier.
+    Only the changed addresses are located. A change replaces its id's ballots, and the difference is added to the
+    votes, so a batch reads and rewrites only the buckets of its ids and of the zones whose votes moved.
     """
-    spark = feed.sparkSession
-    table, index = job_table(spark, root), index_shapes(zones).materialized()
-    zones = with_registry_code(zones, registry).select("code_iris", "shape_id", "registry_code")
-
-    def votes_in(folder: str) -> DataFrame:
-        return spark.read.schema(_VOTES).parquet(f"{folder}/votes")
-
-    def ballots_in(*folders: str) -> DataFrame:
-        return spark.read.schema(_BALLOTS).parquet(*(f"{folder}/ballots" for folder in folders))
-
-    def with_start_label(folder: str) -> DataFrame:
-        return materialize(
-            apply_labels(zones, votes_in(folder)).selectExpr(*zones.columns, "code_postal AS code_before")
-        )
-
-    def store_labels(folder: str) -> None:
-        totals = votes_in(folder).groupBy("shape_id").agg(F.expr("sum(votes) AS total_votes"))
-        labels = attach(apply_labels(tracked, votes_in(folder)), totals, ["shape_id"], "left").fillna(0, "total_votes")
-        labels.drop("shape_id", "registry_code").write.parquet(f"{folder}/labels")
-
-    if table.number():
-        tracked = with_start_label(table.current(before=FIRST_BATCH_VERSION))
-    else:
+    table, index = job_table(feed.sparkSession, root), index_shapes(zones).materialized()
+    if not table.number():
+        ballots, votes, labels = _ledgers(table, math.inf)
         with table.new() as start:
             inside = points_in_polygons(spread(addresses.select("id", "code_postal", "lon", "lat")), index)
-            inside.selectExpr("id", "shape_id", "code_postal", "1L AS votes").write.parquet(f"{start}/ballots")
-            _sum_votes(ballots_in(start)).write.parquet(f"{start}/votes")
-            tracked = with_start_label(start)
-            store_labels(start)
+            cast = materialize(inside.selectExpr("id", "shape_id", "code_postal", "1L AS votes"))
+            # No change can name an address without an id, so its votes stand for ever.
+            ballots.write(cast.where("id IS NOT NULL"), start)
+            votes = votes.write(_sum_votes(cast), start)
+            first = _labelled(with_registry_code(zones, registry).select(_ZONE), votes.read())
+            labels.write(first.withColumn("code_before", F.col("code_postal")), start)
 
     def update(batch: DataFrame, version: int) -> None:
-        earlier = table.history(before=version)
+        ballots, votes, labels = _ledgers(table, version)
+        of_ids = ballots.touched_by(batch)
+        standing = ballots.read(of_ids)
+        cast = materialize(_new_ballots(standing.where("change_id IS NOT NULL"), batch, index))
+        replaced, kept = (attach(standing, cast.select("id"), ["id"], how) for how in ("left_semi", "left_anti"))
+        shifts = materialize(_sum_votes(cast, replaced.withColumn("votes", -F.col("votes"))))
+        of_zones = votes.touched_by(shifts)
         with table.new(version) as folder:
-            _new_ballots(ballots_in(*earlier), batch, index).write.parquet(f"{folder}/ballots")
-            changed = ballots_in(folder).select("shape_id", "code_postal", "votes")
-            _sum_votes(votes_in(earlier[0]).union(changed)).write.parquet(f"{folder}/votes")
-            store_labels(folder)
+            ballots.write(kept.unionByName(cast), folder, of_ids)
+            votes = votes.write(_sum_votes(votes.read(of_zones), shifts), folder, of_zones)
+            relabelled = _labelled(labels.read(of_zones).select(*_ZONE, "code_before"), votes.read(of_zones))
+            labels.write(relabelled, folder, of_zones)
 
     drain(feed, root, update)
-    return spark.read.parquet(f"{table.current()}/labels")
+    return _ledgers(table, math.inf)[-1].read().drop("shape_id", "registry_code")

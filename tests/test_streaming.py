@@ -1,16 +1,19 @@
 """The streaming jobs must end up with their SQL's result, through late and repeated deliveries and a crash."""
 
 from contextlib import contextmanager
+from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from arpent.plans.boundaries import BoundaryBuild
-from arpent.queries import streams_sql
+from arpent.queries import streams, streams_sql
 from arpent.sources.tables import read_table
-from arpent.storage import Versions
-from arpent.streaming.activity import track_daily_activity, watch_unknown_codes
-from arpent.streaming.feed import FIRST_BATCH_VERSION, read_feed
+from arpent.storage import OUTPUT_SETTING, Versions
+from arpent.streaming.activity import stored_alerts, track_daily_activity, watch_unknown_codes
+from arpent.streaming.buckets import BUCKETS_SETTING, BucketedTable
+from arpent.streaming.feed import FIRST_BATCH_VERSION, job_table, read_feed
 from arpent.streaming.zones import locate_changes, track_zone_labels
 from tests.brute import box, polygon_text
 from tests.helpers import bag, change, run_sql
@@ -75,3 +78,62 @@ def test_a_crash_between_storing_and_committing_a_batch_doubles_nothing(
         patch.setattr(Versions, "new", store_then_crash)
         deliver_and_run(DELIVERIES[1])
     assert bag(deliver_and_run(DELIVERIES[2]).toArrow().to_pylist()) == bag(run_sql(statement, folder))
+
+
+def test_each_job_gives_the_answers_worked_out_by_hand(spark, make_tables):
+    folder = make_tables(**TABLES, address_changes=[*DELIVERIES[0][:3], *DELIVERIES[1][:2], DELIVERIES[0][0]])
+    day = date(2025, 3, 1)
+    assert bag(streams.stream_daily_code_activity(spark, folder).collect()) == bag(
+        [(day, "A", 1, 1, 0, *[0.5] * 4), (day, "B", 2, 0, 0, 0.5, 0.5, 1.5, 0.5), (day, None, 1, 0, 1, *[None] * 4)]
+    )
+    assert bag(streams.stream_locate_changes(spark, folder).collect()) == bag(
+        [
+            (5, "a", "A", 1, "west", "A", True),
+            (6, "c", "B", 1, "west", "A", False),
+            (10, "a", "B", 2, "east", "B", True),
+            (23, "d", None, 0, None, None, None),
+        ]
+    )
+    assert bag(streams.stream_zone_labels(spark, folder).collect()) == bag(
+        [("west", "A", "B", "vote", 1), ("east", "B", "B", "vote", 2), (None, "B", "B", "vote", 2)]
+    )
+
+
+def test_the_output_folder_holds_the_current_alert_and_lets_the_job_resume(spark, make_tables, tmp_path, configure):
+    configure({OUTPUT_SETTING: str(tmp_path)})
+    table, early = job_table(spark, f"{tmp_path}/alerts"), DELIVERIES[2][0]
+
+    def alerts_after(*changes):
+        streams.stream_unknown_code_alerts(spark, make_tables(**TABLES, address_changes=list(changes)))
+        return bag(stored_alerts(table).read().toArrow().to_pylist())
+
+    feed = [*STREET, change(2, "lone", "FEW", lon=0.5)]
+    assert alerts_after(*feed) == bag([("NEW", 7, STREET[0]["changed_at"], STREET[4]["changed_at"])])
+    batches = table.number()
+    assert alerts_after(*feed, early) == bag([("NEW", 7, early["changed_at"], STREET[3]["changed_at"])])
+    assert table.number() == batches + 1
+    assert list(tmp_path.glob("alerts/checkpoint/state/*/*/*.changelog"))
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_buckets(spark, make_tables, tmp_path, configure, monkeypatch):
+    configure({BUCKETS_SETTING: "16"})
+    folder = make_tables(
+        zones=[{"code_iris": str(x), "wkt": polygon_text(box(x, 0, x + 1, 1))} for x in range(60)],
+        addresses=[{"id": str(x), "code_postal": "OLD", "lon": x + 0.5, "lat": 0.5} for x in range(60)],
+        address_changes=[change(1, "7", "NEW", lon=7.5)],
+    )
+    sources, read = BoundaryBuild.from_folder(spark, folder).sources, BucketedTable.read
+
+    def catch_up():
+        feed = read_feed(spark, f"{tmp_path}/feed")
+        return track_zone_labels(feed, sources.zones, sources.postal_registry, sources.addresses, f"{tmp_path}/job")
+
+    (tmp_path / "feed").mkdir()
+    assert len(catch_up().inputFiles()) > 12
+    read_table(spark, folder, "address_changes").write.parquet(f"{tmp_path}/feed", "append")
+    readings = []
+    monkeypatch.setattr(BucketedTable, "read", lambda *given: readings.append(read(*given)) or readings[-1])
+    assert [row.code_iris for row in catch_up().where("code_postal = 'NEW'").collect()] == ["7"]
+    assert {len(rows.inputFiles()) for rows in readings[:-1]} == {1}
+    written = Path(job_table(spark, f"{tmp_path}/job").current()).glob("*/bucket=*")
+    assert sorted(bucket.parent.name for bucket in written) == ["ballots", "labels", "votes"]
