@@ -7,9 +7,12 @@ from arpent.functions import geometry
 from arpent.functions.geojson import to_feature
 from arpent.functions.wkt import to_wkt
 from arpent.operators.adjacency import border_sides, shared_borders
+from arpent.operators.containment import COVER_MARGIN, index_shapes, points_in_polygons
 from arpent.operators.coverage import crosswalk
-from arpent.operators.overlay import with_label_point
-from arpent.operators.partitioning import attach
+from arpent.operators.grouping import group_neighbours
+from arpent.operators.overlay import dissolve, with_label_point
+from arpent.operators.partitioning import attach, spread
+from arpent.operators.reach import shapes_within_reach
 from arpent.operators.simplify import simplify_layer
 from arpent.plans.boundaries import CODE, BoundaryBuild
 from arpent.plans.cleaning import compactness, tidy_boundaries
@@ -87,7 +90,7 @@ def simplify_boundaries(spark: SparkSession, folder: str, tolerance: float = 0.0
 
 
 def tidy_cluster_boundaries(spark: SparkSession, folder: str) -> DataFrame:
-    """All boundaries with compact hulls and no overlaps, and how each one's shape changed."""
+    """All boundaries with compact hulls and no overlaps, how each one's shape changed, and whom it still covers."""
     build = BoundaryBuild.from_folder(spark, folder)
 
     def measures(moment: str) -> list[Column]:
@@ -101,4 +104,43 @@ def tidy_cluster_boundaries(spark: SparkSession, folder: str) -> DataFrame:
 
     before = build.boundaries.select(*CODE, "tier", *measures("before"))
     stored = job_output(spark, "tidy-boundaries").write(tidy_boundaries(build))
-    return before.join(stored.select(*CODE, *measures("after"), to_wkt().alias("wkt")), CODE)
+    members = build.clustered.where("cid IS NOT NULL").select(*CODE, "lon", "lat")
+
+    def covered(boundaries: DataFrame) -> DataFrame:
+        hulls = boundaries.where("tier = 2").withColumnRenamed("code_postal", "hull")
+        inside = points_in_polygons(members, index_shapes(hulls, "hull", COVER_MARGIN), with_rings=True)
+        return inside.where("hull = code_postal")
+
+    counted = {"members": members, "covered_before": covered(build.boundaries), "covered_after": covered(stored)}
+    report = before.join(stored.select(*CODE, *measures("after"), to_wkt().alias("wkt")), CODE)
+    for name, points in counted.items():
+        report = report.join(points.groupBy(CODE).agg(F.count("*").alias(name)), CODE, "left")
+    return report.fillna(0, list(counted))
+
+
+def codes_within_reach(spark: SparkSession, folder: str, reach_m: float = 5000.0) -> DataFrame:
+    """The pairs of codes whose boundaries lie within five kilometres, for radius searches and catchment areas."""
+    boundaries = BoundaryBuild.from_folder(spark, folder).boundaries
+    return shapes_within_reach(boundaries, "struct(code_postal, tier)", reach_m).selectExpr(
+        "a.code_postal AS code_a", "b.code_postal AS code_b", "a.tier AS tier_a", "b.tier AS tier_b", "distance_m"
+    )
+
+
+def plan_territories(spark: SparkSession, folder: str, max_load: int = 1000) -> DataFrame:
+    """Group neighbouring zone-based areas into territories of limited address load, and store their outlines."""
+    build = BoundaryBuild.from_folder(spark, folder)
+    areas = build.first_tier.where(geometry.has_polygons())
+    index = index_shapes(areas, "code_postal", COVER_MARGIN)
+    held = points_in_polygons(spread(build.sources.addresses.select("lon", "lat")), index, with_rings=True)
+    loads = areas.join(held.groupBy(CODE).count(), CODE, "left").selectExpr(
+        "code_postal AS node", "coalesce(count, 0) AS load"
+    )
+    borders = shared_borders(border_sides(areas, "code_postal")).withColumnRenamed("shared_length", "strength")
+    members = group_neighbours(loads, borders, max_load)
+    territories = members.groupBy("group").agg(
+        F.expr("min(node) AS territory"), F.expr("count(*) AS territory_codes"), F.expr("sum(load) AS territory_load")
+    )
+    plan = attach(members, territories, ["group"]).drop("group")
+    plan = plan.withColumnsRenamed({"node": "code_postal", "load": "address_rows"})
+    job_output(spark, "territories").write(dissolve(materialize(areas.join(plan, CODE)), ["territory"]))
+    return plan

@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from arpent.functions.codes import department
 from arpent.functions.geometry import area, has_polygons, hole_count, largest_polygon, polygon_count, state
-from arpent.operators.containment import index_shapes, points_in_polygons
+from arpent.operators.containment import COVER_MARGIN, index_shapes, points_in_polygons
 from arpent.operators.coverage import crosswalk, overlaps
 from arpent.operators.partitioning import attach, spread
 from arpent.operators.proximity import nearest_shape
 from arpent.plans.boundaries import CODE, BoundaryBuild
 from arpent.storage import materialize
 
-# Hull corners are addresses, so a boundary must cover the positions on its border.
-COVER_MARGIN = 1e-8
 POSITION = ["lon", "lat"]
 
 
@@ -151,3 +149,32 @@ def coverage_by_department(spark: SparkSession, folder: str) -> DataFrame:
     ]
     departments = codes.groupBy(department("code_postal").alias("department")).agg(*map(F.expr, counts))
     return departments.union(codes.selectExpr("'ALL'", *counts))
+
+
+def trace_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every address in the build: where it voted, which hull it shaped, or why it was left out."""
+    build, spot = BoundaryBuild.from_folder(spark, folder), [*CODE, *POSITION]
+    addresses = build.sources.addresses.select("id", *CODE, "code_insee", *POSITION)
+    voting = build.labelled_zones.where("label_rule != 'registry'")
+    ballots = voting.groupBy("shape_id", F.col("code_postal").alias("label")).count()
+    inside = points_in_polygons(addresses.select(spot).distinct(), index_shapes(voting))
+    votes = attach(inside, ballots, ["shape_id"]).groupBy(spot).agg(
+        F.expr("sum(count) AS votes_cast"), F.expr("sum(count) FILTER (WHERE label = code_postal) AS votes_won")
+    )
+    regions = build.sources.municipalities.where("com IS NOT NULL").groupBy(F.col("com").alias("code_insee"))
+    points = build.clustered.where("cid IS NOT NULL").groupBy(spot)
+    facts = [
+        (build.boundaries.select(*CODE, "tier"), CODE),
+        (regions.agg(F.expr("collect_set(struct(reg)) AS regions")), ["code_insee"]),
+        (votes, spot),
+        (points.agg(F.expr("collect_list(struct(reg, cid)) AS points")), spot),
+    ]
+    traced = addresses
+    for known, keys in facts:
+        traced = attach(traced, known, keys, "left")
+    cid = "array_min(filter(points, point -> exists(regions, region -> region.reg <=> point.reg)).cid) AS cid"
+    fate = """CASE WHEN lon IS NULL OR lat IS NULL THEN 'no_position' WHEN code_postal IS NULL THEN 'no_code'
+        WHEN tier = 1 THEN 'zone_code' WHEN regions IS NULL THEN 'unknown_municipality'
+        WHEN cid IS NOT NULL THEN 'clustered' ELSE 'noise' END AS fate"""
+    counts = (f"int(coalesce({name}, 0)) AS {name}" for name in ("votes_cast", "votes_won"))
+    return traced.selectExpr("*", cid).selectExpr(*addresses.columns, *counts, "tier", fate, "cid")

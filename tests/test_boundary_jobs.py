@@ -3,12 +3,13 @@
 import itertools
 import json
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from arpent.queries import addresses, boundaries, files, maps, quality, zones
+from arpent.queries import addresses, boundaries, files, labels, maps, quality, zones
 from tests import brute
 from tests.helpers import assert_region, bag, filled, grouped, near, positions, shared_areas
 
@@ -70,8 +71,12 @@ def test_completing_a_stored_table_equals_the_build(result, built):
     for code, row in completed.items():
         before, after = first.get(code, {}).get("area"), built[code]["area"]
         assert (row["area_before"], row["area_after"]) == near((before, after))
-        change = "kept" if after == near(before) else "cut" if after else "emptied"
-        assert row["outcome"] == {1: change, 2: "hull", 3: "point"}[built[code]["tier"]] or before - after < 1e-10
+        if built[code]["tier"] == 1:
+            loss = (before or 0) - (after or 0)
+            allowed = {"emptied"} if loss and not after else {"cut"} if loss >= 1e-10 else {"kept", "cut" * (loss > 0)}
+            assert row["outcome"] in allowed
+        else:
+            assert row["outcome"] == {2: "hull", 3: "point"}[built[code]["tier"]]
 
 
 def test_exports_hold_the_boundaries(result, built):
@@ -96,25 +101,26 @@ def test_all_four_published_outputs_agree_with_the_build(result, built):
 
 
 @pytest.fixture
-def built_with(spark, table, make_tables):
-    """Builds the boundaries with some input tables replaced."""
+def run_with(spark, table, make_tables):
+    """Runs a job with some input tables replaced."""
     names = ("zones", "addresses", "postal_registry", "municipalities", "crs_lookup", "crs_definitions")
     given = {name: table(name) for name in names}
-    return lambda **others: by_code(
-        boundaries.build_boundaries(spark, make_tables(**given | others)).toArrow().to_pylist()
-    )
+    return lambda job, **others: job(spark, make_tables(**given | others)).toArrow().to_pylist()
 
 
-def test_building_from_layers_equals_building_from_the_prepared_zones(result, built_with):
-    expected, found = built_with(zones=result(files.prepare_zone_table)), by_code(result(boundaries.build_from_layers))
-    found = {code: (row["tier"], row["zone_rows"] > 0, row["geom_state"], row["area"]) for code, row in found.items()}
-    assert found == {
-        code: (row["tier"], row["tier"] == 1, row["geom_state"], near(row["area"])) for code, row in expected.items()
+def test_building_from_layers_equals_building_from_the_prepared_zones(result, run_with):
+    prepared = result(files.prepare_zone_table)
+    zone_rows = Counter(row["code_postal"] for row in run_with(labels.label_zones, zones=prepared))
+    found = by_code(result(boundaries.build_from_layers))
+    assert {code: (row["tier"], row["zone_rows"], row["geom_state"], row["area"]) for code, row in found.items()} == {
+        code: (row["tier"], zone_rows[code], row["geom_state"], near(row["area"]))
+        for code, row in by_code(run_with(boundaries.build_boundaries, zones=prepared)).items()
     }
 
 
-def test_refreshing_reports_the_difference_to_a_rebuild(result, built, built_with):
-    rebuilt, expected = built_with(addresses=result(addresses.merge_address_changes)), {}
+def test_refreshing_reports_the_difference_to_a_rebuild(result, built, run_with):
+    rebuilt = by_code(run_with(boundaries.build_boundaries, addresses=result(addresses.merge_address_changes)))
+    expected = {}
     for code in built | rebuilt:
         tiers, areas, wkts = (
             [rows.get(code, {}).get(name) for rows in (built, rebuilt)] for name in ("tier", "area", "wkt")
@@ -245,6 +251,73 @@ def test_coverage_by_department(table, result, built):
     assert bag(result(quality.coverage_by_department)) == bag((name, *counts) for name, counts in expected.items())
 
 
+def test_every_address_is_traced_and_the_clustered_ones_lie_in_their_hull(table, result):
+    traced, columns = result(quality.trace_addresses), ("id", "code_postal", "code_insee", "lon", "lat")
+    assert bag(map(row.get, columns) for row in traced) == bag(map(row.get, columns) for row in table("addresses"))
+    members = grouped([row for row in traced if row["fate"] == "clustered"], "code_postal", "cid")
+    hulls = {(row["code_postal"], row["cid"]): brute.rings_of(row["wkt"]) for row in result(boundaries.cluster_hulls)}
+    assert members.keys() == hulls.keys() and len(filled(traced, "cid")) == sum(map(len, members.values()))
+    for cluster, rings in hulls.items():
+        points = positions(members[cluster])
+        assert not rings or (brute.inside(points, rings) | (brute.distances(points, rings) < 1e-9)).all()
+
+
+def test_codes_within_reach_equal_a_search_along_every_side(result, built):
+    def paths(row):
+        return brute.rings_of(row["wkt"]) + [
+            brute.vertices_of(part) * (1 + (kind == "POINT"))
+            for kind, parts in re.findall(r"(POINT|LINESTRING)([^A-Z]*)", row["wkt"])
+            for part in re.findall(r"\(([^()]+)\)", parts)
+        ]
+
+    def from_vertices(own, other):
+        points = np.concatenate(own)[:, None]
+        a, b = np.array([side for path in other for side in itertools.pairwise(path)]).transpose(1, 0, 2)
+
+        def gaps(share):
+            return brute.great_circle(*points.T, *(a + share[..., None] * (b - a)).T).T
+
+        low, high = np.zeros((len(points), len(a))), np.ones((len(points), len(a)))
+        for _ in range(16):
+            middle = (low + high) / 2
+            falling = gaps(middle + 1e-6) < gaps(middle - 1e-6)
+            low, high = np.where(falling, middle, low), np.where(falling, high, middle)
+        return min(gaps(low).min(), gaps(high).min())
+
+    outlines = {code: paths(row) for code, row in built.items() if row["geom_state"] == "present"}
+    corners = {code: np.concatenate(parts) for code, parts in outlines.items()}
+    chosen, expected = sorted(outlines)[:: 1 + len(outlines) // 25], {}
+    for a, b in {tuple(sorted((a, b))) for a in chosen for b in outlines if a != b}:
+        if np.maximum(corners[a].min(0) - corners[b].max(0), corners[b].min(0) - corners[a].max(0)).max() < 0.1:
+            rings = {code: brute.rings_of(built[code]["wkt"]) for code in (a, b)}
+            meet = any(brute.inside(corners[own], rings[other]).any() for own, other in ((a, b), (b, a)))
+            meet = meet or brute.area_by_cover(list(rings.values()))[frozenset({0, 1})] > 0
+            gap = 0 if meet else min(from_vertices(outlines[a], outlines[b]), from_vertices(outlines[b], outlines[a]))
+            if gap <= 5000:
+                expected[a, b, built[a]["tier"], built[b]["tier"]] = pytest.approx(gap * (gap >= 1), abs=0.01)
+    found = {tuple(row.values())[:4]: row["distance_m"] for row in result(maps.codes_within_reach)}
+    assert {pair: gap for pair, gap in found.items() if pair[0] in chosen or pair[1] in chosen} == expected
+
+
+def test_territories_are_connected_within_the_limit_and_cannot_be_merged(table, result):
+    plan, points = by_code(result(maps.plan_territories)), positions(table("addresses"))
+    areas = {row["code_postal"]: brute.rings_of(row["wkt"]) for row in result(boundaries.zone_boundaries) if row["area"]}
+    assert {code: row["address_rows"] for code, row in plan.items()} == {
+        code: (brute.inside(points, rings) | (brute.distances(points, rings) <= 1e-8)).sum()
+        for code, rings in areas.items()
+    }
+    borders = [(plan[row["code_a"]], plan[row["code_b"]]) for row in result(maps.boundary_adjacency)]
+    assert all(a["territory"] == b["territory"] or a["territory_load"] + b["territory_load"] > 1000 for a, b in borders)
+    for name, members in grouped(plan.values(), "territory").items():
+        codes, load, reached = by_code(members).keys(), sum(row["address_rows"] for row in members), {name}
+        assert {tuple(row.values())[2:] for row in members} == {(min(codes), len(codes), load)}
+        assert load <= 1000 or len(codes) == 1
+        for border in borders * len(codes):
+            if reached & by_code(border).keys():
+                reached |= by_code(border).keys() & codes
+        assert reached == codes
+
+
 def test_true_areas(table, result, built):
     used = Counter(row["code_postal"] for row in table("addresses"))
     assert by_code(result(maps.boundary_density)).keys() == built.keys()

@@ -13,15 +13,19 @@ from arpent.functions.geometry import area, state
 from arpent.operators.keys import KeyViolationError
 from arpent.plans.boundaries import BoundaryBuild, Settings, complete_table
 from arpent.plans.changes import AddressTable
-from arpent.plans.exports import CSV, GEOJSON, replace_exports
+from arpent.plans.exports import ALL_EXPORTS, CSV, GEOJSON, replace_exports
+from arpent.plans.loading import source_paths
 from arpent.plans.map_tiles import map_tiles, read_tile, write_tiles
 from arpent.plans.refresh import StoredBuild
 from arpent.plans.release import STAGES, Release, StageFailedError
+from arpent.queries.files import load_source_tables
+from arpent.queries.maps import tidy_cluster_boundaries
+from arpent.queries.quality import trace_addresses
 from arpent.sources.geopackage import write_geopackages
 from arpent.sources.tables import read_table
 from arpent.storage import OUTPUT_SETTING, Versions
-from tests.brute import box, polygon_text
-from tests.helpers import bag, change, feature, near, plan_of, snapshot, texts
+from tests.brute import box, inside, polygon_text, rings_of
+from tests.helpers import bag, change, feature, near, plan_of, positions, snapshot, texts
 
 
 def hamlet(code, lon, municipality="1", houses=5):
@@ -137,6 +141,46 @@ def test_refreshing_equals_a_rebuild_and_happens_once(spark, make_tables, tmp_pa
     assert stored.refresh(after.sources, touched, CONVEX).isEmpty() and snapshot(tmp_path) == written
 
 
+def test_a_refresh_keeps_the_registry_twin_of_a_relabelled_zone(spark, make_tables, tmp_path):
+    square = polygon_text(box(0, 44, 1, 45))
+    tables = {
+        "zones": [{"code_insee": "1", "wkt": square}, {"wkt": square}],
+        "postal_registry": [{"code_commune_insee": "1", "code_postal": "A"}],
+    }
+    old, new = ({"code_postal": code, "lon": 0.5, "lat": 44.5} for code in "AB")
+    before, after = (BoundaryBuild.from_folder(spark, make_tables(**tables, addresses=[row])) for row in (old, new))
+    stored = StoredBuild(Versions(spark, str(tmp_path)))
+    stored.save(before)
+    changed = stored.refresh(after.sources, read_table(spark, make_tables(addresses=[old, new]), "addresses"))
+    assert [row.code_postal for row in changed.collect()] == ["B"]
+    assert_boundaries(stored.table(), dict.fromkeys("AB", (1, "present", 1)))
+
+
+def test_tidying_keeps_a_hamlet_of_three_covered(spark, make_tables):
+    members = [*hamlet("WEST", 1.5), *hamlet("WEST", 1.52, houses=3)]
+    report = tidy_cluster_boundaries(spark, make_tables(**COUNTRY | {"addresses": members}))
+    row = report.where("code_postal = 'WEST'").first()
+    assert inside([*positions(members), (1.512, 44.502)], rings_of(row.wkt)).tolist() == [True] * 8 + [False]
+    assert (row.members, row.covered_before, row.covered_after) == (8, 8, 8)
+
+
+def test_every_fate_of_an_address(spark, make_tables):
+    strays = [("01000", 1.1), (None, 10.5), ("VOTE", 10.5), ("VOTE", 10.5), ("VOTE", None), ("WEST", 10.6)]
+    addresses = [{"code_postal": code, "code_insee": "1", "lon": lon, "lat": 44.5} for code, lon in strays]
+    addresses += [*hamlet("WEST", 1.5), *hamlet("WEST", 1.5, "unknown", houses=1)]
+    zones = [*COUNTRY["zones"], *[{"wkt": polygon_text(box(10, 44, 11, 45))}] * 2]
+    traced = trace_addresses(spark, make_tables(**COUNTRY | {"zones": zones, "addresses": addresses}))
+    assert bag(traced.select("code_postal", "votes_cast", "votes_won", "tier", "fate", "cid").collect()) == {
+        ("01000", 0, 0, 1, "zone_code", None): 1,
+        (None, 2, 0, None, "no_code", None): 1,
+        ("VOTE", 2, 2, 1, "zone_code", None): 2,
+        ("VOTE", 0, 0, 1, "no_position", None): 1,
+        ("WEST", 2, 0, 2, "noise", None): 1,
+        ("WEST", 0, 0, 2, "clustered", 0): 5,
+        ("WEST", 0, 0, 2, "unknown_municipality", None): 1,
+    }
+
+
 def test_a_new_export_supersedes_the_old_one_as_a_whole(spark, build, tmp_path):
     output = Versions(spark, str(tmp_path))
     for table in (build.boundaries, build.boundaries.where("tier = 3"), build.boundaries.limit(0)):
@@ -156,6 +200,10 @@ def test_one_tile_is_read_without_the_others(spark, build, tmp_path):
     assert "PartitionFilters: [isnotnull(block_x" in plan_of(tile)
 
 
+def source_folder(release):
+    return str(Path(release.source_paths["zones"]).parent)
+
+
 def test_the_command_line_resumes_a_stopped_release(spark, country, monkeypatch, capsys):
     release = replace(Release.from_tables(spark, country), settings=CONVEX)
 
@@ -169,13 +217,14 @@ def test_the_command_line_resumes_a_stopped_release(spark, country, monkeypatch,
     assert [release.output(stage).number() for stage in STAGES] == [1, 2, 3, 0, 0]
     finished = snapshot(release.result_folder)
 
-    command = ["release", release.source_folder, release.result_folder, "--hull-ratio", "1", "--single-file"]
+    command = ["release", source_folder(release), release.result_folder, "--hull-ratio", "1", "--single-file"]
     main(command)
     published = Path(capsys.readouterr().out.strip())
     assert [release.output(stage).number() for stage in STAGES] == [1, 2, 3, 4, 5]
     assert finished.items() <= snapshot(release.result_folder).items()
     assert_boundaries(release.output("complete").read())
-    content = {path.parent.name: path.read_bytes() for path in published.rglob("part-*")}
+    assert Path(release.result_folder, Path(release.result_folder, "CURRENT").read_text()) == published
+    content = {export.folder("")[1:]: Path(release.fixed_path(export)).read_bytes() for export in ALL_EXPORTS}
     assert {row["code_postal"] for row in csv.DictReader(content["csv"].decode().splitlines())} == EXPECTED.keys()
     assert len(json.loads(content["geojson"])["features"]) == len(EXPECTED)
     assert sorted(gzip.decompress(content["csv_gzip"]).splitlines()) == sorted(content["csv"].splitlines())
@@ -183,6 +232,9 @@ def test_the_command_line_resumes_a_stopped_release(spark, country, monkeypatch,
     finished = snapshot(release.result_folder)
     main(command)
     assert snapshot(release.result_folder) == finished
+    main([*command, "--min-points", "99"])
+    assert [release.output(stage).number() for stage in STAGES] == [1, 2, 3, 6, 7]
+    assert "WEST" not in Path(release.fixed_path(CSV)).read_text() and not list(published.parents[1].glob("_drafts*"))
     release.run_stage("label")
     assert release.run(until="dissolve") == {"load": True, "label": True, "dissolve": False}
 
@@ -200,7 +252,7 @@ def test_the_command_line_resumes_a_stopped_release(spark, country, monkeypatch,
 def test_a_damaged_source_file_leaves_no_load(spark, tmp_path, name, record, strict):
     for table in ("addresses", "zones", "postal_registry", "municipalities"):
         (tmp_path / f"{table}.csv").write_text("header\n" + (record if table == name else ""))
-    release = Release(spark, str(tmp_path), f"{tmp_path}/results", strict_wkt=strict)
+    release = Release(spark, source_paths(str(tmp_path)), f"{tmp_path}/results", strict_wkt=strict)
     with pytest.raises(StageFailedError, match="'load'"):
         release.run()
     assert not any(release.output(stage).number() for stage in STAGES)
@@ -215,11 +267,22 @@ def test_a_release_can_take_its_zones_from_layers(spark, country, make_tables, t
     )
     write_geopackages(layers, f"{tmp_path}/layers", ["code_iris"])
     release = Release.from_tables(spark, country)
-    main(["release", release.source_folder, release.result_folder, "--layers", f"{tmp_path}/layers", "--stage", "load"])
+    main(["release", source_folder(release), release.result_folder, "--layers", f"{tmp_path}/layers", "--stage=load"])
     corners = release.sources().zones.selectExpr("code_iris", "geom.polygons[0][0][0].x", "geom.polygons[0][0][0].y")
     assert bag(corners.collect()) == bag([("north", 3.0, 46.5), (None, 3.0, 46.5)])
 
 
+def test_a_load_goes_to_the_output_folder_and_is_redone_only_for_other_tables(
+    spark, country, make_tables, tmp_path, configure
+):
+    configure({OUTPUT_SETTING: str(tmp_path)})
+    shared = snapshot(spark.conf.get("spark.checkpoint.dir"))
+    for tables, version in ((country, 1), (country, 1), (make_tables(), 2)):
+        load_source_tables(spark, tables)
+        assert Versions(spark, f"{tmp_path}/release/load").number() == version
+    assert snapshot(spark.conf.get("spark.checkpoint.dir")) == shared
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, country, tmp_path, capsys):
     main(["jobs"])
     assert "label_zones" in capsys.readouterr().out
