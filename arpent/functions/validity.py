@@ -64,7 +64,8 @@ def _plainly_nested_sql(polygons: str) -> str:
     holds = f"""{_boxes_meet_sql("own", "other")} AND (own.polygon != other.polygon OR own.place != other.place)
         AND {along_ring_sql("other.ring", crosses)} % 2 = 1"""
     holders = f"transform(filter(loops, other -> {holds}), other -> IF(other.place = 0, other.polygon, -1))"
-    return let_sql({"loops": loops}, f"forall(loops, own -> {holders} = IF(own.place = 0, array(), array(own.polygon)))")
+    expected = "IF(own.place = 0, array(), array(own.polygon))"
+    return let_sql({"loops": loops}, f"forall(loops, own -> {holders} = {expected})")
 
 
 def is_plainly_valid(geom: str = "geom") -> Column:

@@ -29,7 +29,7 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent actions at once, in the caller's job group and scratch scope, and return their results in order."""
+    """Run independent actions at once, in the caller's job group and scratch scope, and list their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

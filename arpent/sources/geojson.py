@@ -117,7 +117,7 @@ class Documents:
 
 
 def _parsed_sql(text: str, fields: str = "") -> str:
-    """``text`` as the field ``document``. The parser stops after one value, so ``complete`` exposes trailing rubbish."""
+    """``text`` as the field ``document``. The parser stops after one value, so ``complete`` exposes any rest."""
     wrapped = f"""'{{"document":' || {text} || ',"complete":true}}'"""
     return f"from_json({wrapped}, '{fields} complete BOOLEAN', {_STRICT_JSON})"
 
@@ -152,7 +152,8 @@ def read_documents(spark: SparkSession, path: str, properties: Sequence[str]) ->
     is_value, is_member = (f"{_parsed_sql(text)}.complete IS NOT NULL" for text in ("body", "'{' || body || '}'"))
     records = materialize(
         spread_by(split_records(spark, path, JSON_MEMBERS))
-        .selectExpr("path", "number", "left(text, int(number > 0)) AS mark", "substr(text, 1 + int(number > 0)) AS body")
+        .selectExpr("*", "IF(number = 0, '', left(text, 1)) AS mark")
+        .selectExpr("path", "number", "mark", "substr(text, 1 + length(mark)) AS body")
         .selectExpr("*", r"mark IN ('[', '{', ',') AND body RLIKE r'^\s*+$' AS is_blank")
         .selectExpr("*", f"IF(is_blank, mark != ',', mark IN ('', ']', '}}') OR {is_value} OR {is_member}) AS is_sound")
     )

@@ -46,8 +46,9 @@ def track_daily_activity(feed: DataFrame, root: str) -> DataFrame:
     def upsert(updates: DataFrame, version: int) -> None:
         earlier = stored(version)
         touched = earlier.touched_by(updates)
+        rows = earlier.read(touched).unionByName(updates)
         # Counts only grow, so the larger one is the newer.
-        newest = earlier.read(touched).unionByName(updates).groupBy(keys).agg(F.expr("max_by(struct(*), upserts) AS day"))
+        newest = rows.groupBy(keys).agg(F.expr("max_by(struct(*), upserts) AS day"))
         with table.new(version) as folder:
             earlier.write(newest.select("day.*"), folder, touched)
 

@@ -28,9 +28,7 @@ class BucketedTable:
     homes: Mapping[int, str]
 
     @classmethod
-    def open(
-        cls, versions: Versions, before: float, name: str, schema: StructType | str, key: str
-    ) -> "BucketedTable":
+    def open(cls, versions: Versions, before: float, name: str, schema: StructType | str, key: str) -> "BucketedTable":
         """The table as the newest version below ``before`` left it, or an empty one.
 
         A new table has as many buckets as ``spark.arpent.streamBuckets`` says, or else one per shuffle partition.
@@ -56,7 +54,8 @@ class BucketedTable:
     def write(self, rows: DataFrame, folder: str, replacing: Collection[int] = ()) -> "BucketedTable":
         """Store ``rows`` in the new version ``folder`` in place of the given buckets, and return the new state."""
         spark, target = self.versions.spark, f"{folder}/{self.name}"
-        rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(target)
+        dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        dealt.write.partitionBy("bucket").parquet(target)
         homes = {bucket: self.homes[bucket] for bucket in self.homes.keys() - replacing}
         homes |= {int(name.removeprefix("bucket=")): folder.rpartition("/")[2] for name in subfolders(spark, target)}
         write_note(spark, f"{target}.json", json.dumps({"count": self.count, "homes": sorted(homes.items())}))

@@ -218,8 +218,8 @@ def test_learnt_codes_beat_the_commonest_code_on_held_out_addresses(table, resul
         (row["id"], row["lon"], row["lat"], row["code_postal"]) for row in held_out
     )
     training = grouped([row for row in known if not (row["numero"] or "").endswith(("0", "5"))], "code_insee")
-    tallies = {key: Counter(row["code_postal"] for row in members) for key, members in training.items() if key is not None}
-    commonest = {key: max(sorted(tally), key=tally.get) for key, tally in tallies.items()}
+    tallies = {key: Counter(row["code_postal"] for row in members) for key, members in training.items()}
+    commonest = {key: max(sorted(tally), key=tally.get) for key, tally in tallies.items() if key is not None}
     assert bag((row["id"], row["baseline_code"]) for row in rows) == bag(
         (row["id"], commonest.get(row["code_insee"])) for row in held_out
     )

@@ -301,7 +301,8 @@ def test_codes_within_reach_equal_a_search_along_every_side(result, built):
 
 def test_territories_are_connected_within_the_limit_and_cannot_be_merged(table, result):
     plan, points = by_code(result(maps.plan_territories)), positions(table("addresses"))
-    areas = {row["code_postal"]: brute.rings_of(row["wkt"]) for row in result(boundaries.zone_boundaries) if row["area"]}
+    first_tier = by_code(result(boundaries.zone_boundaries))
+    areas = {code: brute.rings_of(row["wkt"]) for code, row in first_tier.items() if row["area"]}
     assert {code: row["address_rows"] for code, row in plan.items()} == {
         code: (brute.inside(points, rings) | (brute.distances(points, rings) <= 1e-8)).sum()
         for code, rings in areas.items()

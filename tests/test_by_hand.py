@@ -37,7 +37,12 @@ VILLAGE = {
     ],
 }
 ANSWERS = {
-    labels.zone_vote_counts: [("west", "A", 1, 1 / 6), ("west", "B", 5, 5 / 6), ("east", "C", 1, 0.5), ("east", None, 1, 0.5)],
+    labels.zone_vote_counts: [
+        ("west", "A", 1, 1 / 6),
+        ("west", "B", 5, 5 / 6),
+        ("east", "C", 1, 0.5),
+        ("east", None, 1, 0.5),
+    ],
     labels.zone_majority_codes: [
         ("west", "B", 5, "A", 1, 6, 2, False),
         ("east", "C", 1, None, 1, 2, 2, True),
@@ -75,8 +80,13 @@ def test_a_village(spark, village, job):
 
 
 def test_every_measure_of_drawn_areas(spark, make_tables):
-    frame_and_bar = [polygon_text(box(0, 0, 3, 3), box(1, 1, 2, 2)), polygon_text(box(2, 0, 4, 1))]
-    drawn = [*frame_and_bar, polygon_text(box(4, 1, 5, 2)), "LINESTRING(-2 1.5,3.5 1.5)", "MULTIPOINT(0.5 0.5,-1 1.5,9 9)"]
+    drawn = [
+        polygon_text(box(0, 0, 3, 3), box(1, 1, 2, 2)),
+        polygon_text(box(2, 0, 4, 1)),
+        polygon_text(box(4, 1, 5, 2)),
+        "LINESTRING(-2 1.5,3.5 1.5)",
+        "MULTIPOINT(0.5 0.5,-1 1.5,9 9)",
+    ]
     folder = make_tables(
         drawn_areas=[{"area_id": n, "code_postal": "A", "wkt": text} for n, text in enumerate(drawn)],
         zones=[{"code_iris": "z", "wkt": polygon_text(box(1, 1, 4, 2))}],
@@ -120,7 +130,6 @@ def test_distances_between_shapes(spark, leaf_pairs):
 def test_a_hub_gathers_its_light_neighbours_and_a_heavy_node_stands_alone(spark):
     loads = {"hub": 4, "heavy": 11, "island": 0} | {f"leaf {n}": 0 for n in range(300)}
     links = [("hub", node, 1.0) for node in loads if node not in ("hub", "island")]
-    found = group_neighbours(
-        frame(spark, loads.items(), "node string, load long"), frame(spark, links, "a string, b string, strength double"), 10
-    )
+    nodes = frame(spark, loads.items(), "node string, load long")
+    found = group_neighbours(nodes, frame(spark, links, "a string, b string, strength double"), limit=10)
     assert sorted(map(len, grouped(found.collect(), "group").values())) == [1, 1, 301]

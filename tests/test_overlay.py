@@ -90,11 +90,9 @@ def test_detailed_shapes_are_gathered_in_smaller_numbers(spark):
     def disc(x):
         return polygon_text([(x + math.cos(step / 300), math.sin(step / 300)) for step in [*range(1880), 0]])
 
-    table = shapes(spark, [(key, shape(3 * n)) for key, shape in (("discs", disc), ("points", "POINT({} 0)".format)) for n in range(8)])
-    assert dict(gather_shapes(table, ["key"], fan_in=16).selectExpr("key", "size(parts)").collect()) == {
-        "discs": 2,
-        "points": 8,
-    }
+    table = shapes(spark, [row for n in range(8) for row in (("discs", disc(3 * n)), ("squares", square(3 * n, 0)))])
+    gathered = gather_shapes(table, ["key"], fan_in=16)
+    assert dict(gathered.selectExpr("key", "size(parts)").collect()) == {"discs": 2, "squares": 8}
 
 
 def test_dissolving_sends_neither_valid_shapes_nor_shared_borders_to_python(spark, watch):
@@ -115,13 +113,16 @@ def test_only_valid_shapes_pass_as_plainly_valid(spark):
     random = np.random.default_rng(11)
 
     def ring():
-        corners = (random.integers(0, 12, 2) + random.integers(0, random.choice([3, 16]), (random.integers(3, 6), 2)))
+        corners = random.integers(0, 12, 2) + random.integers(0, random.choice([3, 16]), (random.integers(3, 6), 2))
         return f"({','.join(f'{x / 4} {y / 4}' for x, y in [*corners, corners[0]])})"
 
     def nest(*sizes):
         return polygon_text(*(box(-size, -size, size, size) for size in sizes)).removeprefix("POLYGON")
 
-    scrambled = [f"MULTIPOLYGON(({joint.join(ring() for _ in range(rings))}))" for joint in (",", "),(") for rings in [1, 2] * 400]
+    scrambled = [
+        f"MULTIPOLYGON(({joint.join(ring() for _ in range(rings))}))"
+        for joint, rings in itertools.product((",", "),("), [1, 2] * 400)
+    ]
     spiral = [(turn * math.cos(turn), turn * math.sin(turn)) for turn in np.arange(3, 30, 0.1)]
     coil = [*spiral, *((0.9 * x, 0.9 * y) for x, y in reversed(spiral)), spiral[0]]
     known = {
@@ -135,7 +136,8 @@ def test_only_valid_shapes_pass_as_plainly_valid(spark):
     given = [*scrambled, *known]
     plain = dict(shapes(spark, zip(given, given)).select("key", is_plainly_valid()).collect())
     assert {text: plain[text] for text in known} == known
-    passed, valid = ({text for text in scrambled if test(text)} for test in (plain.get, lambda text: brute.is_valid(brute.polygons_of(text))))
+    passed = set(filter(plain.get, scrambled))
+    valid = {text for text in scrambled if brute.is_valid(brute.polygons_of(text))}
     assert passed <= valid and len(passed) > 0.9 * len(valid)
 
 
@@ -209,7 +211,8 @@ def test_a_spot_with_many_owners_is_overlaid_in_blocks(spark, watch):
     owned = [(f"{n:02}", square(-n / 64, -n / 128, 1 + n / 32)) for n in range(48)]
     overlaid = watch(overlay_kernels, "shared_ground", len)
     found = shared_ground(shapes(spark, owned).selectExpr("key AS owner", "geom"), size=1, fan_in=6).collect()
-    assert {row[:2]: row[2] for row in found} == pytest.approx({p: v for p, v in shared_areas(owned).items() if p[0] <= p[1]})
+    expected = {pair: common for pair, common in shared_areas(owned).items() if pair[0] <= pair[1]}
+    assert {row[:2]: row[2] for row in found} == pytest.approx(expected)
     assert max(overlaid()) <= 24
 
 

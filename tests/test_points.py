@@ -64,9 +64,8 @@ def test_both_ways_of_clustering_agree_on_pairs_a_hair_from_the_radius(spark):
     lengths = 2000 * (1 + np.concatenate([np.linspace(-2e-10, 2e-10, 21), 1e-10 + np.linspace(-1e-12, 1e-12, 60)]))
     start = np.array([700_000, 6_600_000])
     pairs = {str(n): [start, start + length * np.array([math.cos(n), math.sin(n)])] for n, length in enumerate(lengths)}
-    in_tasks, by_joins = (
-        dbscan(points_of(spark, pairs), ["key"], 2000, 2, "lon", "lat", capacity=capacity).collect() for capacity in (2, 1)
-    )
+    points = points_of(spark, pairs)
+    in_tasks, by_joins = (dbscan(points, ["key"], 2000, 2, "lon", "lat", capacity=size).collect() for size in (2, 1))
     assert sorted(in_tasks) == sorted(by_joins) and {row.point_role for row in in_tasks} == {"core", "noise"}
 
 
@@ -103,7 +102,8 @@ def test_thinning_crowded_groups_changes_no_hull(spark):
 def test_no_task_gets_more_than_the_capacity_of_a_dense_city_or_of_its_streets(spark, watch):
     random = np.random.default_rng(12)
     cloud = random.uniform(-1, 1, (255_000, 2))
-    streets = np.where(np.arange(255_000)[:, None] % 2 == [0, 1], cloud, cloud.round(1) + random.normal(0, 1e-4, cloud.shape))
+    kerbs = cloud.round(1) + random.normal(0, 1e-4, cloud.shape)
+    streets = np.where(np.arange(len(cloud))[:, None] % 2 == [0, 1], cloud, kerbs)
     groups = (
         spark.createDataFrame(pa.table(dict(zip(("lon", "lat"), (0.1 * at[np.hypot(*at.T) < 1] + [0.03, 44]).T))))
         for at in (cloud, streets)
