@@ -35,7 +35,10 @@ def test_empty_tables_give_no_rows_by_plans_without_cross_joins(spark, corpus, j
 
 @pytest.mark.parametrize(
     "job, sql",
-    [(queries.repeated_lines, queries_sql.REPEATED_LINES), (queries.embedding_duplicates, queries_sql.EMBEDDING_DUPLICATES)],
+    [
+        (queries.repeated_lines, queries_sql.REPEATED_LINES),
+        (queries.embedding_duplicates, queries_sql.EMBEDDING_DUPLICATES),
+    ],
     ids=["lines", "embeddings"],
 )
 def test_jobs_equal_their_sql(spark, folder, job, sql):

@@ -50,7 +50,8 @@ def test_held_out_documents_of_the_tables_are_right(spark, folder, table):
     truth = {row["doc_id"]: row["lang"] for row in table("documents") if row["lang"] and row["text"]}
     result = document_languages(spark, folder).collect()
     assert all(row.held_out == held_out(row.doc_id) and 0 <= row.score <= 1 for row in result)
-    assert np.mean([row.lang_pred == truth[row.doc_id] for row in result if row.held_out and row.doc_id in truth]) > 0.98
+    judged = [row for row in result if row.held_out and row.doc_id in truth]
+    assert np.mean([row.lang_pred == truth[row.doc_id] for row in judged]) > 0.98
 
 
 def test_held_out_labels_are_never_learned(spark, corpus):

@@ -23,17 +23,15 @@ def without_repeats(given, min_documents, keep_first):
 
 
 @pytest.mark.parametrize("min_documents, keep_first", [(10, False), (2, True), (1, True)])
-def test_lines_that_span_ranges_and_batches_equal_brute_force(spark, documents, uncoalesced, min_documents, keep_first):
+@pytest.mark.usefixtures("uncoalesced")
+def test_lines_that_span_ranges_and_batches_equal_brute_force(documents, configure, min_documents, keep_first):
     rng = random.Random(0)
     pool = ["hot", " HOT\t\r", "É", "é", "", "  "] * 30 + [f"line {i}" for i in range(150)]
     given = [(100 + i, "\n".join(rng.choices(pool, k=rng.randint(1, 30)))) for i in range(200)]
     given += [*ODD_ROWS, *given[:3], (None, "hot\nline 1\nhot"), (999, "\n".join(["hot", "own"] * 2000))]
     docs = documents(given)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
-    try:
-        cleaned = apply_bitmaps(docs, keep_bitmaps(docs, min_documents, keep_first))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    cleaned = apply_bitmaps(docs, keep_bitmaps(docs, min_documents, keep_first))
     result = rows(cleaned, "row.doc_id", "n_lines", "n_dropped", "kept_text")
     assert result == in_order(without_repeats(given, min_documents, keep_first))
 

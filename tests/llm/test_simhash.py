@@ -18,7 +18,7 @@ def fingerprint(text):
 
 def components(values, radius):
     every = np.array(sorted(set(values)), np.uint64)
-    return smallest_reachable({int(value): every[np.bitwise_count(every ^ value) <= radius].tolist() for value in every})
+    return smallest_reachable({int(one): every[np.bitwise_count(every ^ one) <= radius].tolist() for one in every})
 
 
 def assert_groups(spark, folder, given):
@@ -36,7 +36,8 @@ def test_the_tables_equal_brute_force(spark, folder, table):
 
 
 def test_odd_rows_and_near_copies_equal_brute_force(spark, corpus):
-    given = ODD_ROWS + [(100 + i, f"{prose(i % 3, 400)} {prose(i, i % 9)}") for i in range(60)] + [(50, "ONE two three")]
+    near_copies = [(100 + i, f"{prose(i % 3, 400)} {prose(i, i % 9)}") for i in range(60)]
+    given = [*ODD_ROWS, *near_copies, (50, "ONE two three")]
     assert_groups(spark, corpus(documents=given), given)
 
 

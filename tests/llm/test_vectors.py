@@ -33,7 +33,8 @@ def assert_recall(result, given):
     truth, vector = list(true_neighbours(given)), {row[0]: np.array(row[1]) for row in given}
     assert sorted(row[:2] for row in result) == sorted(row[:2] for row in truth)
     assert sorted(result) == sorted(result, key=lambda row: (row[0], -row[3], row[2]))
-    assert all(query != found and score == pytest.approx(vector[query] @ vector[found]) for query, _, found, score in result)
+    for query, _, found, score in result:
+        assert query != found and score == pytest.approx(vector[query] @ vector[found])
     assert len({row[::2] for row in result} & {row[::2] for row in truth}) >= 0.93 * len(truth)
 
 
