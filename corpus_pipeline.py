@@ -12,7 +12,7 @@ from arpent.llm.documents import KEY, repeat_rows
 from arpent.llm.language import fit_language_model, language_of
 from arpent.llm.mixing import apply_mix
 from arpent.operators.partitioning import spread
-from arpent.storage import materialize
+from arpent.storage import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +60,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
