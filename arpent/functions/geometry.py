@@ -75,6 +75,11 @@ def vertices_sql(geom: str = "geom") -> str:
     return f"concat({geom}.points, flatten({geom}.lines), flatten(flatten({geom}.polygons)))"
 
 
+def paths_sql(geom: str = "geom") -> str:
+    """Every ring and line, and every point as a line of no length."""
+    return f"flatten({geom}.polygons) || {geom}.lines || transform({geom}.points, point -> array(point, point))"
+
+
 def first_vertex(geom: str = "geom") -> Column:
     """The coordinate pair that is written first, or null without any."""
     return F.expr(

@@ -1,8 +1,8 @@
 """Repair, dissolve, union by key and erase.
 
 Spark brings together the shapes that bear on each other, never more than ``fan_in`` at a time, and fewer if they are
-detailed. A larger group is reduced as a tree: neighbours are united first, so inner borders vanish early and the last
-step handles little more than the outline that it returns.
+detailed. A larger group is reduced as a tree: neighbours are united first, so inner borders vanish early, and a
+polygon that lies clear of all that is still to be united is set aside and never overlaid again.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,8 +16,10 @@ from arpent.functions.geometry import (
     area,
     box_sql,
     fingerprint,
+    geometry_sql,
     has_polygons,
     largest_polygon,
+    paths_sql,
     vertex_count,
     vertices_sql,
 )
@@ -35,6 +37,9 @@ VERTICES_PER_SHAPE = 512
 MASK_VERTICES = 2048
 TILE_PIECES = f"array<struct<tile_x:bigint,tile_y:bigint,geom:{SHAPE}>>"
 
+# Makes one shape of each key's shapes, which are few enough for a task.
+Unite = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def repair_polygons(df: DataFrame) -> DataFrame:
     """Adds ``was_valid`` and rebuilds invalid shapes as valid polygons over the same even-odd region.
@@ -115,8 +120,28 @@ def _dissolved(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _bounded(shapes: DataFrame, keys: Sequence[str], fan_in: int, unite: Callable[..., DataFrame]) -> DataFrame:
-    """Shapes with the same union per key as the given ones, but few enough for one task.
+def _split_off_loners(shapes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The valid shape of each ``block`` without the polygons that lie clear of other blocks, and their ``rings``."""
+    block, member = ["group", "block"], ["group", "block", "place"]
+    shapes = shapes.withColumn("group", F.struct(*keys))
+    polygons = shapes.selectExpr(*keys, *block, "posexplode(geom.polygons) AS (place, rings)")
+    paths = shapes.selectExpr("group", "block AS other", f"explode({paths_sql()}) AS path")
+    near = box_join(
+        polygons.selectExpr(*member, f"{box_sql('rings[0]')} AS box"),
+        paths.selectExpr("group", "other", f"{box_sql('path')} AS box"),
+        ["group"],
+    )
+    near = materialize(near.where("block != other").select(member).distinct())
+    kept = attach(polygons, near, member).groupBy(block).agg(F.expr("sort_array(collect_list(rings)) AS kept"))
+    rest = F.col("geom").withField("polygons", F.expr("coalesce(kept, array())")).alias("geom")
+    loners = attach(polygons, near, member, "left_anti").select(*keys, "rings")
+    return materialize(attach(shapes, kept, block, "left").select(*keys, rest)), loners
+
+
+def _bounded(
+    shapes: DataFrame, keys: Sequence[str], fan_in: int, unite: Unite, set_aside: bool
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Shapes few enough per key for one task, and any polygons set aside. Together they have the given shapes' union.
 
     A detailed shape weighs as much as several plain ones, yet any two fit in a block, so each turn at least halves
     the shapes of every crowded key.
@@ -124,33 +149,48 @@ def _bounded(shapes: DataFrame, keys: Sequence[str], fan_in: int, unite: Callabl
     if fan_in < 2:
         raise ValueError(f"Uniting needs a fan-in of two or more, not {fan_in}")
     weight = f"least(greatest(ceil(array_size({vertices_sql()}) / {VERTICES_PER_SHAPE}), 1), {fan_in // 2})"
-    remaining, ready = shapes.select(*keys, "geom"), []
+    remaining, ready, loners = shapes.select(*keys, "geom"), [], []
     while True:
         calm, crowded = split_crowded(remaining, keys, fan_in, weight)
         ready.append(calm)
         if crowded is None:
-            return union_all(ready)
+            return union_all(ready), loners
         anchored = materialize(distinct_shapes(crowded, keys).selectExpr("*", f"get({vertices_sql()}, 0) AS anchor"))
         blocks = with_blocks(anchored, keys, "anchor.x", "anchor.y", fan_in, weight).select(*keys, "block", "geom")
-        united = materialize(unite(blocks, [*keys, "block"]).drop("block"))
+        united = materialize(unite(blocks, [*keys, "block"]))
         if len(ready) > 1 and united.count() >= remaining.count():
             raise RuntimeError("A turn of the union did not reduce the number of shapes")
-        remaining = united
+        remaining = united.drop("block")
+        if set_aside:
+            remaining, apart = _split_off_loners(united, keys)
+            loners.append(apart)
+
+
+def _reduced(shapes: DataFrame, keys: Sequence[str], fan_in: int, unite: Unite) -> DataFrame:
+    few, loners = _bounded(shapes, keys, fan_in, unite, set_aside=True)
+    if not loners:
+        return unite(few, keys)
+    apart = union_all(loners).groupBy(*keys).agg(F.expr("collect_list(rings) AS apart"))
+    kind = """CASE WHEN size(geom.points) + size(geom.lines) > 0 THEN 'GeometryCollection'
+        WHEN size(geom.polygons) + size(apart) > 1 THEN 'MultiPolygon' ELSE 'Polygon' END"""
+    whole = F.expr(geometry_sql(kind, "geom.points", "geom.lines", "sort_array(geom.polygons || apart)"))
+    joined = attach(unite(few, keys), apart, keys, "left")
+    return joined.select(*keys, F.when(F.isnull("apart"), F.col("geom")).otherwise(whole).alias("geom"))
 
 
 def gather_shapes(shapes: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:
     """One row per key with ``parts``: at most ``fan_in`` shapes whose union is that of all the key's shapes."""
-    return _listed(_bounded(shapes, keys, fan_in, _united), keys)
+    return _listed(_bounded(shapes, keys, fan_in, _united, set_aside=False)[0], keys)
 
 
 def union_by_key(shapes: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:
     """One valid ``geom`` per key: the union of its shapes of any kind, or null if it has none."""
-    return _united(_bounded(shapes, keys, fan_in, _united), keys)
+    return _reduced(shapes, keys, fan_in, _united)
 
 
 def dissolve(shapes: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:
     """Like ``union_by_key`` for regions that mostly share their borders, which an aggregation removes beforehand."""
-    return _dissolved(_bounded(shapes, keys, fan_in, _dissolved), keys)
+    return _reduced(shapes, keys, fan_in, _dissolved)
 
 
 def erase_pairs(targets: DataFrame, masks: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:

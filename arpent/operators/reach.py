@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.binding import let_sql
-from arpent.functions.geometry import EARTH_RADIUS_M, sides, xy_sql
+from arpent.functions.geometry import EARTH_RADIUS_M, paths_sql, sides, xy_sql
 from arpent.operators.containment import index_shapes, points_in_polygons
 from arpent.operators.partitioning import attach, union_all
 from arpent.operators.pyramid import distance_sql, norm_sql
@@ -132,8 +132,7 @@ def shapes_within_reach(shapes: DataFrame, key: str, reach_m: float, leaf_pairs:
     Shapes have one row per key. Those that overlap, or are less than a metre apart, are at distance 0.
     """
     shapes = shapes.selectExpr(f"{key} AS owner", "geom")
-    every_path = "flatten(geom.polygons) || geom.lines || transform(geom.points, point -> array(point, point))"
-    paths = shapes.selectExpr("owner", f"explode({every_path}) AS path")
+    paths = shapes.selectExpr("owner", f"explode({paths_sql()}) AS path")
     starts = paths.selectExpr("owner AS visitor", "path[0].x AS lon", "path[0].y AS lat")
     enclosed = points_in_polygons(starts, index_shapes(shapes, "owner")).where("visitor != owner")
     enclosed = enclosed.selectExpr("least(visitor, owner) AS a", "greatest(visitor, owner) AS b", "0D AS gap")

@@ -86,6 +86,16 @@ def test_a_union_shrinks_by_the_fan_in_on_more_partitions_than_shapes(spark, con
     assert turns == [30, 8]
 
 
+def test_polygons_that_lie_apart_are_overlaid_only_once(spark, watch):
+    members = [*(square(2 * (n % 20), 2 * (n // 20)) for n in range(400)), "LINESTRING(0.5 0.5,0.5 50)"]
+    overlaid = watch(overlay_kernels, "union", lambda parts: sum(len(part["polygons"]) for part in parts))
+    united = union_by_key(shapes(spark, [("k", text) for text in members]), ["key"], fan_in=32)
+    assert united.select("geom.kind", area(), polygon_count(), line_length()).collect() == [
+        ("GeometryCollection", 400, 400, 30)
+    ]
+    assert max(overlaid()) <= 32
+
+
 def test_detailed_shapes_are_gathered_in_smaller_numbers(spark):
     def disc(x):
         return polygon_text([(x + math.cos(step / 300), math.sin(step / 300)) for step in [*range(1880), 0]])
