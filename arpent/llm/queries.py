@@ -14,7 +14,7 @@ from arpent.llm.toxicity import fit_toxicity_model, toxicity_of
 from arpent.operators.partitioning import spread
 
 
-def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+def _table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spread(spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
@@ -25,7 +25,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes of each document, with its source's size and target."""
-    plan = recipe.plan_mix(read_corpus_table(spark, folder))
+    plan = recipe.plan_mix(_table(spark, folder))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
@@ -38,7 +38,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
-    return scan_secrets(read_corpus_table(spark, folder)).select(
+    return scan_secrets(_table(spark, folder)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in STRONG_KINDS),
         F.sha2(listed(of_kind(*STRONG_KINDS)), 256).alias("base_sha256"),
@@ -48,7 +48,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, from a model that saw none of the quarter marked ``held_out``."""
-    docs, held_out = read_corpus_table(spark, folder), _in_fold(2, 4)
+    docs, held_out = _table(spark, folder), _in_fold(2, 4)
     model = fit_language_model(docs.where(~held_out))
     judged = docs.select("doc_id", held_out.alias("held_out"), language_of(model).alias("verdict"))
     return judged.selectExpr("doc_id", "held_out", "verdict.lang AS lang_pred", "verdict.score", "verdict.ambiguous")
@@ -56,37 +56,37 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near copies."""
-    return recipe.find_near_copies(read_corpus_table(spark, folder)).selectExpr(
+    return recipe.find_near_copies(_table(spark, folder)).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "kept"
     )
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's number of near copies with the same label, and the one that stands for its group."""
-    return embedding_groups(read_corpus_table(spark, folder, "embeddings"), threshold=0.98, within="label")
+    return embedding_groups(_table(spark, folder, "embeddings"), threshold=0.98, within="label")
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses as boilerplate, and a checksum of the text that remains."""
-    return recipe.strip_boilerplate(read_corpus_table(spark, folder)).selectExpr(
+    return recipe.strip_boilerplate(_table(spark, folder)).selectExpr(
         "row.doc_id", "n_lines", "n_dropped", "sha2(coalesce(kept_text, ''), 256) AS kept_sha256"
     )
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in the training sequences."""
-    return recipe.pack(read_corpus_table(spark, folder))
+    return recipe.pack(_table(spark, folder))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds 512 tokens."""
-    counts = count_tokens(read_corpus_table(spark, folder), read_tokenizer("byte_bpe_50k.json"))
+    counts = count_tokens(_table(spark, folder), read_tokenizer("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being toxic, from a model that saw no label of the fifth marked ``held_out``."""
-    docs, held_out = read_corpus_table(spark, folder), _in_fold(0, 5)
+    docs, held_out = _table(spark, folder), _in_fold(0, 5)
     model = fit_toxicity_model(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_of(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -94,5 +94,5 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 largest inner products of every vector whose id is divisible by 20."""
-    vectors = read_corpus_table(spark, folder, "embeddings")
+    vectors = _table(spark, folder, "embeddings")
     return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)

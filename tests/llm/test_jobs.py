@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from arpent.llm import queries, queries_sql
+from arpent.llm.__main__ import main
 from tests.llm.samples import in_order, rows
 
 NATIVE = [queries.source_mix, queries.secret_spans]
@@ -46,3 +47,8 @@ def test_jobs_equal_their_sql(spark, folder, job, sql):
         for name in ("documents", "embeddings"):
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         assert rows(job(spark, folder)) == in_order(database.sql(sql).fetchall())
+
+
+def test_the_command_line_stores_the_result_of_a_job(spark, corpus, tmp_path):
+    main(["token_counts", corpus(documents=[(1, "two words")]), f"{tmp_path}/counts"])
+    assert rows(spark.read.parquet(f"{tmp_path}/counts")) == [(1, 9, 2, False)]
