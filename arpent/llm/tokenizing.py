@@ -1,6 +1,5 @@
 """Getting a tokenizer to the executors, and encoding texts with each distinct word tokenized once."""
 
-import itertools
 import json
 import os
 from collections.abc import Iterator
@@ -15,11 +14,14 @@ from arpent.kernels.arrays import offsets
 from arpent.llm.documents import stretches
 
 _BYTES_PER_CALL = 1 << 16
-_BYTES_PER_STEP = 1 << 20
+_WORDS_PER_CALL = 128
+_WORDS_PER_STEP = 1 << 17
 _BYTES_PER_DICTIONARY = 48 << 20
 
 # The published split pattern of word-level BPE vocabularies. Nothing that it keeps holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Letters that stay letters when normalized, and so form one pre-token that no following punctuation can join.
+_PLAIN_WORD = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿΑ-ΡΣ-ώЀ-џ]+)(?P<rest>[[:punct:]]*)$"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -45,8 +47,8 @@ def words_stand_alone(definition: str) -> bool:
     first = settings["pre_tokenizer"] or {}
     first = first.get("pretokenizers", [first])[0]
     keeps_words = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-    splits = first == keeps_words or first.get("type") in ("Whitespace", "WhitespaceSplit")
-    return splits and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+    spaceless = all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+    return first == keeps_words and spaceless and bool(settings["model"].get("end_of_word_suffix"))
 
 
 def encodings(tokenizer: Tokenizer, strings: pa.Array) -> Iterator:
@@ -60,20 +62,42 @@ def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     return (np.array(encoding.ids, np.uint32) for encoding in encodings(tokenizer, texts))
 
 
+def _in_a_row(ids: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``chosen`` ones of the lists that begin at ``starts``, one after another, and where each now begins."""
+    placed = offsets(starts[chosen + 1] - starts[chosen])
+    return ids[np.repeat(starts[chosen] - placed[:-1], np.diff(placed)) + np.arange(placed[-1])], placed
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``words`` in a row, and where each word's begin.
+
+    Most words are a stem of letters and perhaps some punctuation. Distinct stems go to the library many to a call,
+    and its end-of-word pieces tell them apart again. Only the distinct rests need a call each.
+    """
+    stems, rests = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    stems, rests = stems.dictionary_encode(), pc.coalesce(rests, words).dictionary_encode()
+    calls = np.append(np.arange(0, len(stems.dictionary), _WORDS_PER_CALL), len(stems.dictionary))
+    joined = pc.binary_join(pa.LargeListArray.from_arrays(calls, stems.dictionary), pa.scalar(" ", words.type))
+    stem_ids = np.concatenate([np.empty(0, np.uint32), *encode_whole(tokenizer, joined)])
+    rest_ids = list(encode_whole(tokenizer, rests.dictionary))
+
+    suffix = tokenizer.model.end_of_word_suffix
+    final = [number for piece, number in tokenizer.get_vocab().items() if piece.endswith(suffix)]
+    stem_sizes = np.diff(np.flatnonzero(np.isin(stem_ids, final)), prepend=-1)
+    # The first list is empty and stands for a missing stem.
+    starts = offsets(np.concatenate([[0], stem_sizes, [len(ids) for ids in rest_ids]]))
+    parts = [1 + pc.fill_null(stems.indices, -1).to_numpy(), 1 + len(stem_sizes) + rests.indices.to_numpy()]
+    ids, starts = _in_a_row(np.concatenate([stem_ids, *rest_ids]), starts, np.column_stack(parts).ravel())
+    return ids, starts[::2]
+
+
 def encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     """The same as ``encode_whole`` where ``words_stand_alone``, and several times faster because words repeat."""
     for rows in stretches(pc.binary_length(texts), _BYTES_PER_DICTIONARY):
-        split = pc.ascii_split_whitespace(texts[rows])
-        counts, uses = split.value_lengths(), split.flatten().dictionary_encode()
-        del split
-        sizes = []
-        each = (sizes.append(len(encoding)) or encoding.ids for encoding in encodings(tokenizer, uses.dictionary))
-        ids = np.fromiter(itertools.chain.from_iterable(each), np.uint32)
-        sizes = np.array(sizes, np.int32)
-        starts, first_use = offsets(sizes), offsets(counts.to_numpy())
-        for step in stretches(counts, _BYTES_PER_STEP // 8):
-            bounds = first_use[step.start : step.stop + 1]
-            word = uses.indices[bounds[0] : bounds[-1]].to_numpy()
-            placed = offsets(sizes[word])
-            joined = ids[np.repeat(starts[word] - placed[:-1], np.diff(placed)) + np.arange(placed[-1])]
-            yield from np.split(joined, placed[bounds[1:-1] - bounds[0]])
+        words = pc.ascii_split_whitespace(texts[rows])
+        counts, words = words.value_lengths(), words.flatten().dictionary_encode()
+        known, first_word = _encode_words(tokenizer, words.dictionary), offsets(counts.to_numpy())
+        for step in stretches(counts, _WORDS_PER_STEP):
+            bounds = first_word[step.start : step.stop + 1]
+            ids, starts = _in_a_row(*known, words.indices[bounds[0] : bounds[-1]].to_numpy())
+            yield from np.split(ids, starts[bounds[1:-1] - bounds[0]])

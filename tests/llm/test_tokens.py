@@ -3,15 +3,16 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from arpent.llm.packing import assemble_sequences, pack_documents, plan_slots
 from arpent.llm.queries import packed_sequences, token_counts
 from arpent.llm.token_counts import count_tokens, piece_counts, pre_tokens_of
-from arpent.llm.tokenizing import read_tokenizer, words_stand_alone
+from arpent.llm.tokenizing import encode_by_words, read_tokenizer, words_stand_alone
 from tests.llm.samples import ODD_ROWS, in_order, prose, rows
 
 BYTE_LEVEL, WORD_LEVEL = read_tokenizer("byte_bpe_50k.json"), read_tokenizer("word_bpe_49k.json")
@@ -77,6 +78,13 @@ def test_pieces_hold_the_library_ids_and_fill_sequences_by_best_fit(spark, case,
     assert filled((r.sequence_id, r.offset, r.length) for r in result) == best_fit([r.length for r in result], 4096)
 
 
+@settings(deadline=None, max_examples=30)
+@given(st.lists(st.text("aZéßÿΣςЖİ'st.,!<|1 \n\u0301\u00a0\u0958"), min_size=1, max_size=50))
+def test_encoding_by_words_equals_encoding_whole_texts(texts):
+    found = encode_by_words(Tokenizer.from_str(WORD_LEVEL), pa.array(texts))
+    assert [ids.tolist() for ids in found] == [ids for *_, ids in encoded(WORD_LEVEL, list(enumerate(texts)))]
+
+
 def test_assembled_sequences_decode_to_their_documents(documents):
     assert words_stand_alone(WORD_LEVEL) and not words_stand_alone(BYTE_LEVEL)
     texts = [prose(i, i % 9, "south") + "\n" for i in range(50)]
