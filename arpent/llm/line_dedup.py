@@ -84,7 +84,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     A document that loses every line has an empty text; a null text stays null.
     """
-    rows = attach(docs.select(*key_columns(), F.struct("*").alias("row")), materialize(bitmaps), KEY, "left")
+    rows = attach(docs.select(*key_columns(), F.struct("*").alias("row")), bitmaps, KEY, "left")
     rows = rows.selectExpr("row", "runs", f"{_LINES.format('row.text')} AS lines")
     drops = "flatten(transform(runs, (run, i) -> array_repeat(i % 2 = 1, run)))"
     kept = rf"array_join(zip_with(lines, {drops}, (line, dropped) -> if(dropped, NULL, line)), '\n')"
