@@ -22,9 +22,10 @@ def repeat_rows(docs: DataFrame, wanted: DataFrame, also_by: Sequence[str] = ())
     ``wanted`` holds ``KEY``, the columns ``also_by`` and ``copies``, which add up over its rows. Where ``docs``
     repeats a document, its rows share the copies evenly.
     """
-    wanted = wanted.where("copies > 0").groupBy(F.struct(*KEY, *also_by).alias("key"))
-    wanted = wanted.agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    rows = docs.select(F.struct(*key_columns(), *also_by).alias("key"), F.struct("*").alias("row")).join(wanted, "key")
+    # One plain key serves both the join and the window, so the texts are shuffled only once.
+    key = F.concat_ws(" ", "digest", "doc_id", *also_by).alias("key")
+    wanted = wanted.where("copies > 0").groupBy(key).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    rows = docs.select(*key_columns(), *also_by, F.struct("*").alias("row")).select(key, "row").join(wanted, "key")
     rows = rows.withColumn("turn", F.row_number().over(Window.partitionBy("key").orderBy("key")))
     return rows.selectExpr(
         "row", "explode(array_repeat(0, if(turn <= rows, int((copies + rows - turn) DIV rows), 0)))"
