@@ -82,9 +82,9 @@ def union(groups: pa.Array) -> pa.Array:
 
 
 def trace(side_lists: pa.Array) -> pa.Array:
-    """The ground that each list of sides winds around, each running ``count`` times from ``a`` to ``b``."""
+    """The ground that each list of sides winds around, each running ``count`` times from end 1 to end 2."""
     sides, sizes = unnest(side_lists)
-    x, y = np.concatenate([numbers(pc.struct_field(sides, end), "x", "y") for end in "ab"], axis=1)
+    x, y = np.concatenate([numbers(sides, f"x{end}", f"y{end}") for end in "12"], axis=1)
     side = np.arange(len(sides))
     faces = Faces(Segments(np.tile(expand(sizes)[0], 2), x, y, side, side + len(side), side))
     outline, is_shell, _ = faces.outline(np.where(faces.windings(*numbers(sides, "count")) > 0, faces.face_job, -1))

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions.geometry import sides
+from arpent.functions.geometry import box_sql, sides, xy_sql
 from arpent.kernels.noding import SNAP_DISTANCE
+from arpent.operators.box_join import box_join
 from arpent.operators.labeling import winners
+from arpent.operators.partitioning import split_crowded
 from arpent.storage import materialize
 
 MIN_SHARED_LENGTH = 1e-6
 ON_LINE = 4 * SNAP_DISTANCE
 
+_SIDES_PER_LINE = 64
 _STRIP = 2.0**-8
 _SPOT = 2.0**-18
 # An odd fraction, because real vertices favour round numbers.
@@ -59,11 +62,16 @@ def _by_line(edges: DataFrame) -> DataFrame:
 
 def overlapping_sides(edges: DataFrame) -> DataFrame:
     """Each pair of sides that run along each other: ``item``, ``other`` of a greater owner, and their ``overlap``."""
-    keyed = _by_line(edges)
+    calm, crowded = split_crowded(_by_line(edges), ["line"], _SIDES_PER_LINE)
+    pairs = calm.join(calm.withColumnRenamed("item", "other").hint("merge"), "line")
+    if crowded is not None:
+        # Many short sides follow each other along such a line, and only those whose boxes meet can overlap.
+        corners = (xy_sql(*(f"item.{end}.{k} {sign} {ON_LINE}D" for k in "xy")) for end in "ab" for sign in "-+")
+        boxed = materialize(crowded.selectExpr("line", "item", f"{box_sql(f'array({', '.join(corners)})')} AS box"))
+        pairs = pairs.unionByName(box_join(boxed, boxed.withColumnRenamed("item", "other"), ["line"]))
     feet = f"{along_sql('item', 'other.a')}, {along_sql('item', 'other.b')}"
     return (
-        keyed.join(keyed.withColumnRenamed("item", "other").hint("merge"), "line")
-        .where(f"item.owner < other.owner AND ({_in_line_sql('item', 'other')} OR {_in_line_sql('other', 'item')})")
+        pairs.where(f"item.owner < other.owner AND ({_in_line_sql('item', 'other')} OR {_in_line_sql('other', 'item')})")
         .selectExpr("item", "other", f"least(greatest({feet}), item.length) - greatest(least({feet}), 0D) AS overlap")
         .where(f"overlap > {ON_LINE}D")
         .distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.geometry import along_ring_sql, box_sql, distance_to_side_sql, has_polygons, sides, sum_sql
-from arpent.operators.partitioning import attach
+from arpent.operators.partitioning import attach, spread_by
 from arpent.session import side_by_side
 from arpent.storage import materialize
 
@@ -105,6 +105,7 @@ def _plots(shapes: DataFrame, key: str, margin: float) -> DataFrame:
         .selectExpr(key, "_height", "_width", "IF(a.y <= b.y, a, b) AS a", "IF(a.y <= b.y, b, a) AS b")
         .selectExpr("*", f"explode({bands}) AS band")
         .selectExpr("*", f"explode(sequence({first}, {last})) AS place")
+        .repartition(key, "band")
         .groupBy(key, "band", "place")
         .agg(
             F.expr(f"collect_list(struct(a, b, CASE {joints} ELSE double('Infinity') END AS flip)) AS sides"),
@@ -153,9 +154,10 @@ def index_shapes(
         .selectExpr(key, "flatten(geom.polygons) AS rings")
         .selectExpr("*", f"int(floor(log({_LEVEL_RATIO}, 4 * ({span} + {2 * margin + 1e-5}D)))) AS level")
     )
-    entries = dict(_with_plot_sizes(ringed, margin).groupBy("level").agg(F.sum(F.expr(_entries_sql(margin)))).collect())
+    sized = _with_plot_sizes(spread_by(ringed, [key]).dropDuplicates([key]), margin)
+    distinct = materialize(sized.withColumn("entries", F.expr(_entries_sql(margin))))
+    entries = dict(distinct.groupBy("level").sum("entries").collect())
     strategy = "broadcast" if sum(entries.values()) <= broadcast_entries else "merge"
-    distinct = _with_plot_sizes(ringed.dropDuplicates([key]), margin)
     cells, plots = _cells(distinct, key, margin), _plots(distinct, key, margin)
     return ShapeIndex(key, cells, plots, sorted(entries) or [0], margin, strategy)
 

@@ -29,7 +29,6 @@ from arpent.kernels.columns import SHAPE, kernel_column
 from arpent.operators.box_join import box_join
 from arpent.operators.partitioning import attach, split_crowded, spread_by, union_all, with_blocks
 from arpent.schemas import XY
-from arpent.session import side_by_side
 from arpent.storage import materialize
 
 FAN_IN = 256
@@ -104,16 +103,20 @@ def _dissolved(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     turning = along_ring_sql("ring", "({a}.x - {b}.x) * (({a}.y - {o}.y) + ({b}.y - {o}.y))")
     directed = f"struct(ring AS ring, IF(({turning} > 0) = (place = 0), 1, -1) AS way)"
     rings = f"flatten(transform(geom.polygons, rings -> transform(rings, (ring, place) -> {directed})))"
-    side = "struct(least(ring[i], v) AS a, greatest(ring[i], v) AS b, IF(ring[i] < v, way, -way) AS count)"
+    forward, backward = (
+        f"struct({a}.x AS x1, {a}.y AS y1, {b}.x AS x2, {b}.y AS y2, {count} AS count)"
+        for a, b, count in (("ring[i]", "v", "way"), ("v", "ring[i]", "-way"))
+    )
+    sides = f"transform(slice(ring, 2, size(ring)), (v, i) -> IF(ring[i] < v, {forward}, {backward}))"
     return (
         spread_by(repair_polygons(shapes), keys)
         .selectExpr(*keys, "geom IS NOT NULL AS has_shape", f"inline_outer({rings})")
-        .selectExpr(*keys, "has_shape", f"inline_outer(transform(slice(ring, 2, size(ring)), (v, i) -> {side}))")
-        .groupBy(*keys, "a", "b")
+        .selectExpr(*keys, "has_shape", f"inline_outer({sides})")
+        .groupBy(*keys, "x1", "y1", "x2", "y2")
         .agg(F.expr("sum(count) AS count"), F.expr("bool_or(has_shape) AS has_shape"))
         .groupBy(*keys)
         .agg(
-            F.expr("sort_array(collect_list(struct(a, b, count)) FILTER (WHERE count != 0 AND a != b)) AS sides"),
+            F.expr("collect_list(struct(x1, y1, x2, y2, count)) FILTER (WHERE count != 0) AS sides"),
             F.expr("bool_or(has_shape) AS has_shape"),
         )
         .select(*keys, kernel_column(overlay.trace, SHAPE, F.expr("IF(has_shape, sides, NULL)")).alias("geom"))
@@ -231,10 +234,6 @@ def _ring_boxes(shapes: DataFrame, key: str) -> DataFrame:
 def erase(targets: DataFrame, masks: DataFrame, fan_in: int = FAN_IN, mask_vertices: int = MASK_VERTICES) -> DataFrame:
     """Every valid target minus the regions of all masks. A covered target stays, as EMPTY."""
     targets = targets.withColumn("target_id", fingerprint())
-    pieces, target_boxes = side_by_side(
-        targets.sparkSession,
-        lambda: materialize(_mask_pieces(masks, fan_in, mask_vertices)),
-        lambda: materialize(_ring_boxes(targets, "target_id").distinct()),
-    )
-    nearby = box_join(target_boxes, _ring_boxes(pieces, "mask_id")).distinct()
-    return erase_pairs(targets, materialize(nearby).join(pieces, "mask_id"), ["target_id"], fan_in).drop("target_id")
+    pieces = materialize(_mask_pieces(masks, fan_in, mask_vertices))
+    nearby = box_join(_ring_boxes(targets, "target_id"), _ring_boxes(pieces, "mask_id")).distinct()
+    return erase_pairs(targets, materialize(nearby.join(pieces, "mask_id")), ["target_id"], fan_in).drop("target_id")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from arpent.storage import file_size, materialize
 
+# Fewer crowded keys than this travel with the plan, so that sorting rows out by them needs no shuffle.
+_LISTED_KEYS = 1000
 _SMALL_INPUT_BYTES_PER_CORE = 32 << 20
 _TINY_INPUT_BYTES_PER_CORE = 64 << 10
 
@@ -54,8 +56,10 @@ def split_crowded(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups within ``capacity``, and those of larger groups with their ``group_size``, if any."""
     crowded = df.groupBy(*keys).agg(F.expr(f"sum({weight}) AS group_size")).where(f"group_size > {capacity}")
-    if crowded.isEmpty():
+    listed = crowded.limit(_LISTED_KEYS).toArrow()
+    if not len(listed):
         return df, None
+    crowded = df.sparkSession.createDataFrame(listed) if len(listed) < _LISTED_KEYS else materialize(crowded)
     return attach(df, crowded, keys, "left_anti"), attach(df, crowded, keys)
 
 

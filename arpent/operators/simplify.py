@@ -16,6 +16,7 @@ from arpent.operators.box_join import box_join
 from arpent.operators.partitioning import spread_by
 from arpent.storage import materialize
 
+_RUN_VERTICES = 32
 _RING = ["owner", "polygon_no", "ring_no"]
 
 
@@ -91,9 +92,11 @@ def _obstacles(arcs: DataFrame) -> DataFrame:
         f"struct({length_sql('arc')} AS length, size(arc) AS size, arc_id) AS rank",
     )
     hosts = boxed.selectExpr("owner", "arc_id", "box", "box AS frame", "ends", "rank")
+    # A guest travels in short runs, so that a host receives little more than the vertices within its box.
+    runs = f"transform(sequence(1, size(arc), {_RUN_VERTICES}), first -> slice(arc, first, {_RUN_VERTICES}))"
     guests = boxed.selectExpr(
-        "owner", "arc_id AS guest_id", "box", "ends AS guest_ends", "arc AS guest", "rank AS guest_rank"
-    )
+        "owner", "arc_id AS guest_id", "ends AS guest_ends", "rank AS guest_rank", f"explode({runs}) AS guest"
+    ).selectExpr("*", f"{box_sql('guest')} AS box")
     within = " AND ".join(f"v.{axis} >= frame.min_{axis} AND v.{axis} <= frame.max_{axis}" for axis in "xy")
     return (
         box_join(hosts, guests, ["owner"])

@@ -84,7 +84,8 @@ def registry_centroids(registry: DataFrame) -> DataFrame:
 
 def third_tier(registry: DataFrame, *covered: DataFrame) -> DataFrame:
     """A point, or null without any position, for each registry code that no ``covered`` table has."""
-    centroids = registry_centroids(uncovered(registry, *covered))
+    codes = union_all(table.select(CODE) for table in covered)
+    centroids = registry_centroids(registry.where("code_postal IS NOT NULL")).join(codes, CODE, "left_anti")
     return centroids.select("code_postal", F.lit(3).alias("tier"), point("lon", "lat").alias("geom"))
 
 

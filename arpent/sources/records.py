@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from arpent.operators.partitioning import with_running_total
 from arpent.storage import materialize
 
-CHUNK_BYTES = 1 << 15
+# Parquet is read some thousands of rows at a time, so a chunk must be small.
+CHUNK_BYTES = 1 << 13
 
 _CHUNK = ["path", "block", "place"]
 

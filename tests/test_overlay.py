@@ -275,6 +275,15 @@ def test_shared_borders_need_no_shared_vertices(spark):
     assert bag(shared_borders(border_sides(shapes(spark, layer.items()), "key")).collect()) == bag([("a", "b", 2)])
 
 
+def test_a_finely_divided_straight_border_is_measured_without_pairing_all_its_sides(spark):
+    def along(count):
+        return [(0.003 * step / count, 0.004 * step / count) for step in range(count + 1)]
+
+    layer = {"a": [*along(30_000), (0, 0.004), (0.0, 0.0)], "b": [*along(20_011), (0.003, 0), (0.0, 0.0)]}
+    table = shapes(spark, [(key, polygon_text(ring)) for key, ring in layer.items()])
+    assert shared_borders(border_sides(table, "key")).collect() == [("a", "b", near(0.005))]
+
+
 def test_components_of_a_graph_too_large_for_one_task(spark):
     shuffled = np.random.default_rng(3).permutation(300).tolist()
     links = [*itertools.pairwise(shuffled), *((999, n) for n in range(400, 600)), (700, 700)]
