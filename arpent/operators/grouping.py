@@ -10,9 +10,15 @@ from arpent.storage import materialize
 
 
 def _moves(arrows: DataFrame, turn: int) -> DataFrame:
-    """The groups that join a ``host`` in this turn. Hosts are the groups that outrank all their open neighbours."""
-    outranks = f"(xxhash64({turn}, own), own) > (xxhash64({turn}, other), other)"
-    hosts = arrows.groupBy("own").agg(F.expr(f"bool_and({outranks}) AS hosts")).where("hosts")
+    """The groups that join a ``host`` in this turn.
+
+    Hosts are the groups that outrank all their open neighbours. Ranks are random, except that a group with far more
+    neighbours comes first: a hub that had to join one of its leaves would need a turn for each.
+    """
+    rank = f"struct(floor(log(8, count(*))) AS reach, xxhash64({turn}, own) AS luck, own AS name)"
+    ranks = arrows.groupBy("own").agg(F.expr(f"{rank} AS rank"))
+    rivals = attach(arrows, ranks.toDF("other", "rank"), ["other"]).groupBy("own").agg(F.expr("max(rank) AS rival"))
+    hosts = ranks.join(rivals, "own").where("rank > rival")
     offers = attach(arrows, hosts.selectExpr("own AS other"), ["other"])
     chosen = offers.groupBy("own").agg(F.expr("max(struct(round(strength, 12), other, own_load, other_load)) AS best"))
     queued = "sum(best.own_load) OVER (PARTITION BY best.other ORDER BY best.own_load, own) + best.other_load"
@@ -24,7 +30,7 @@ def group_neighbours(nodes: DataFrame, links: DataFrame, limit: int) -> DataFram
 
     Every group is connected, none of several nodes has a load over ``limit``, and no two linked groups would fit
     together. In each turn, groups join the host that they are most strongly linked with, lightest first while
-    there is room. A share of all open links closes each time, so the turns grow only with the logarithm of the graph.
+    there is room. All hosts grow at once, so a map needs few turns whatever its size.
     """
     members = materialize(nodes.withColumn("group", F.col("node")))
     arrows = links.selectExpr("inline(array((a AS own, b AS other), (b AS own, a AS other)))", "strength")

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from arpent.operators.grouping import group_neighbours
+from arpent.operators import grouping
 from arpent.operators.reach import shapes_within_reach
 from arpent.queries import addresses, labels, zones
 from arpent.queries import shapes as shape_jobs
@@ -127,9 +127,11 @@ def test_distances_between_shapes(spark, leaf_pairs):
     assert {row[:2]: row[2] / METRES_PER_DEGREE for row in found} == pytest.approx(degrees, rel=1e-8)
 
 
-def test_a_hub_gathers_its_light_neighbours_and_a_heavy_node_stands_alone(spark):
+def test_a_hub_gathers_its_light_neighbours_at_once_and_a_heavy_node_stands_alone(spark, monkeypatch):
+    turns, moves = [], grouping._moves
+    monkeypatch.setattr(grouping, "_moves", lambda arrows, turn: turns.append(turn) or moves(arrows, turn))
     loads = {"hub": 4, "heavy": 11, "island": 0} | {f"leaf {n}": 0 for n in range(300)}
     links = [("hub", node, 1.0) for node in loads if node not in ("hub", "island")]
     nodes = frame(spark, loads.items(), "node string, load long")
-    found = group_neighbours(nodes, frame(spark, links, "a string, b string, strength double"), limit=10)
-    assert sorted(map(len, grouped(found.collect(), "group").values())) == [1, 1, 301]
+    found = grouping.group_neighbours(nodes, frame(spark, links, "a string, b string, strength double"), limit=10)
+    assert sorted(map(len, grouped(found.collect(), "group").values())) == [1, 1, 301] and turns == [0]
