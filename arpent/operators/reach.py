@@ -10,10 +10,9 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions.binding import let_sql
 from arpent.functions.geometry import EARTH_RADIUS_M, paths_sql, sides, xy_sql
 from arpent.operators.containment import index_shapes, points_in_polygons
-from arpent.operators.partitioning import attach, union_all
+from arpent.operators.partitioning import attach, spread_by, union_all
 from arpent.operators.pyramid import distance_sql, norm_sql
 from arpent.storage import materialize
 
@@ -66,28 +65,24 @@ def _boxes(segments: DataFrame, depth: int) -> DataFrame:
     return nodes.groupBy("parent", "node").agg(F.expr(box)).drop("node")
 
 
-def _segment_gap_sql(one: str, other: str) -> str:
-    """The straight distance between two segments: zero if they cross, and otherwise reached at an end of one."""
-
-    def to_segment(point: str, segment: str) -> str:
-        along, squared = (
-            " + ".join(f"({end}.{k} - {segment}.p.{k}) * ({segment}.q.{k} - {segment}.p.{k})" for k in "xyz")
-            for end in (point, f"{segment}.q")
-        )
-        steps = {
-            "share": f"greatest(0D, least(1D, ({along}) / greatest({squared}, 1E-300)))",
-            "foot": _between_sql(f"{segment}.a", f"{segment}.b", "share"),
-            "nearest": _in_space_sql("foot"),
-        }
-        return let_sql(steps, distance_sql(point, "nearest", "xyz"))
+def _segment_gaps(pairs: DataFrame) -> DataFrame:
+    """The straight distance from each end of the segments ``one`` and ``other`` to its partner; 0 if they cross."""
 
     def straddles(segment: str, line: str) -> str:
         dx, dy = f"({line}.b.x - {line}.a.x)", f"({line}.b.y - {line}.a.y)"
         turns = [f"{dx} * ({segment}.{k}.y - {line}.a.y) - {dy} * ({segment}.{k}.x - {line}.a.x)" for k in "ab"]
         return f"least({', '.join(turns)}) < -1E-15 AND greatest({', '.join(turns)}) > 1E-15"
 
-    gaps = (to_segment(f"{own}.{end}", facing) for own, facing in ((one, other), (other, one)) for end in "pq")
-    return f"IF({straddles(one, other)} AND {straddles(other, one)}, 0D, least({', '.join(gaps)}))"
+    views = (f"({own}.{k} AS tip, {facing} AS s)" for own, facing in (("one", "other"), ("other", "one")) for k in "pq")
+    along, squared = (" + ".join(f"({at}.{k} - s.p.{k}) * (s.q.{k} - s.p.{k})" for k in "xyz") for at in ("tip", "s.q"))
+    return (
+        pairs.selectExpr("*", f"{straddles('one', 'other')} AND {straddles('other', 'one')} AS crossing")
+        .selectExpr(*_PAIR, "crossing", f"inline(array({', '.join(views)}))")
+        .selectExpr("*", f"greatest(0D, least(1D, ({along}) / greatest({squared}, 1E-300))) AS share")
+        .selectExpr("*", f"{_between_sql('s.a', 's.b', 'share')} AS foot")
+        .selectExpr("*", f"{_in_space_sql('foot')} AS nearest")
+        .selectExpr(*_PAIR, f"IF(crossing, 0D, {distance_sql('tip', 'nearest', 'xyz')}) AS gap")
+    )
 
 
 def _border_gaps(paths: DataFrame, reach_m: float, leaf_pairs: int) -> DataFrame:
@@ -113,11 +108,11 @@ def _border_gaps(paths: DataFrame, reach_m: float, leaf_pairs: int) -> DataFrame
         bounds = pairs.groupBy(_PAIR).agg(F.expr("min(least(gap, bound)) AS bound"))
         pairs = attach(pairs.drop("bound"), bounds, _PAIR).where(f"{in_reach} AND bound >= {TOUCHING_M}D")
         is_leaf = F.expr(f"one.segments * other.segments <= {leaf_pairs} OR {depth == _DEPTH}")
-        leaves, pairs = pairs.where(is_leaf), pairs.where(~is_leaf)
+        leaves, pairs = spread_by(pairs.where(is_leaf)), pairs.where(~is_leaf)
         for side in ("one", "other"):
             members = segments.selectExpr(f"{_node_sql(depth)} AS node", f"segment AS {side}")
             leaves = attach(leaves.withColumn("node", F.col(f"{side}.node")).drop(side), members, ["node"])
-        found.append(leaves.selectExpr(*_PAIR, f"{_segment_gap_sql('one', 'other')} AS gap"))
+        found.append(_segment_gaps(leaves))
         if pairs.isEmpty():
             break
         for side in ("one", "other"):
@@ -126,7 +121,7 @@ def _border_gaps(paths: DataFrame, reach_m: float, leaf_pairs: int) -> DataFrame
     return union_all(found)
 
 
-def shapes_within_reach(shapes: DataFrame, key: str, reach_m: float, leaf_pairs: int = 256) -> DataFrame:
+def shapes_within_reach(shapes: DataFrame, key: str, reach_m: float, leaf_pairs: int = 16) -> DataFrame:
     """Keys ``a`` < ``b`` whose shapes come within ``reach_m`` along a great circle, with that ``distance_m``.
 
     Shapes have one row per key. Those that overlap, or are less than a metre apart, are at distance 0.

@@ -108,7 +108,7 @@ def test_the_first_pair_of_a_feature_follows_the_written_order(spark, make_table
     assert found.collect() == list(firsts.values())
 
 
-@pytest.mark.parametrize("leaf_pairs", [256, 1])
+@pytest.mark.parametrize("leaf_pairs", [16, 1])
 def test_distances_between_shapes(spark, leaf_pairs):
     layer = {
         "moat": polygon_text(box(-0.2, -0.2, 0.2, 0.2), box(-0.05, -0.02, 0.05, 0.05)),
