@@ -71,7 +71,8 @@ def overlapping_sides(edges: DataFrame) -> DataFrame:
         pairs = pairs.unionByName(box_join(boxed, boxed.withColumnRenamed("item", "other"), ["line"]))
     feet = f"{along_sql('item', 'other.a')}, {along_sql('item', 'other.b')}"
     return (
-        pairs.where(f"item.owner < other.owner AND ({_in_line_sql('item', 'other')} OR {_in_line_sql('other', 'item')})")
+        pairs.where("item.owner < other.owner")
+        .where(f"{_in_line_sql('item', 'other')} OR {_in_line_sql('other', 'item')}")
         .selectExpr("item", "other", f"least(greatest({feet}), item.length) - greatest(least({feet}), 0D) AS overlap")
         .where(f"overlap > {ON_LINE}D")
         .distinct()
