@@ -118,7 +118,8 @@ def fit_toxicity_model(
     text are left out, a repeated or contradicting label is one more example, and both classes weigh the same.
 
     A few abusive words drown among the rest of a text, so only the ``subwords`` buckets with the strongest evidence
-    get an embedding, and each learns at a rate in proportion to it. With nothing to tell the classes apart, every
+    get an embedding, and each learns at a rate in proportion to it. There are never more embeddings than examples,
+    or a small sample would be learned by heart from chance subwords. With nothing to tell the classes apart, every
     text gets the smoothed share of toxic rows, which is a third without any rows.
     """
     marks = labels.select("doc_id", (F.col(label).cast("int") != 0).cast("int").alias("label"))
@@ -127,7 +128,7 @@ def fit_toxicity_model(
     texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
     evidence = _evidence(texts, toxic)
     buckets = np.flatnonzero(evidence > 0)
-    buckets = np.sort(buckets[np.argsort(-evidence[buckets], kind="stable")[:subwords]])
+    buckets = np.sort(buckets[np.argsort(-evidence[buckets], kind="stable")[: min(subwords, len(toxic))]])
     embeddings = np.zeros((len(buckets), dimensions))
     output = np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2))
     if not len(buckets):
