@@ -75,16 +75,30 @@ def _largest(values: np.ndarray, count: int) -> np.ndarray:
 
 
 def _filed(vectors: DataFrame, hashes: CrossPolytopes, probes: int) -> DataFrame:
-    """A row for each vector, table and probed bucket."""
+    """A stored copy of the ``vectors`` with the ``buckets`` that each probes, table after table."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, matrix in by_dimension(batches, max(1, 512 // probes)):
             yield batch.append_column("buckets", as_lists(hashes.buckets(matrix, probes).reshape(len(batch), -1)))
 
     schema = vectors.withColumn("buckets", F.lit(None).cast("array<long>")).schema.toNullable()
-    filed = materialize(vectors.mapInArrow(file, schema))
-    filed = filed.selectExpr("*", f"size(buckets) DIV {hashes.tables} AS probes").selectExpr("*", "posexplode(buckets)")
-    return filed.selectExpr(*vectors.columns, "int(pos DIV probes) AS table", "col AS bucket")
+    return materialize(vectors.mapInArrow(file, schema))
+
+
+def _rank_copies(index: DataFrame, k: int) -> DataFrame:
+    """Settles the ties among exact copies once for all queries, so that many copies cost a query no more than a few.
+
+    Copies share every bucket and every score, and ties go to the smaller id. So only the first ``k`` can win a place,
+    and one more where the query itself is among them. Spark applies this limit on both sides of the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return index.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
+def _in_own_buckets(filed: DataFrame, tables: int) -> DataFrame:
+    """A row for each vector, table and probed bucket."""
+    probed = filed.selectExpr("*", f"size(buckets) DIV {tables} AS probes").selectExpr("*", "posexplode(buckets)")
+    return probed.selectExpr(*filed.drop("buckets").columns, "int(pos DIV probes) AS table", "col AS bucket")
 
 
 def _in_one_bucket(vectors: DataFrame) -> DataFrame:
@@ -197,7 +211,9 @@ def nearest_neighbours(
     truth = _search(_in_one_bucket(sample), _in_one_bucket(rows), k, block_size)
     probes = _probes_needed(sample, rows, truth, hashes, recall)
 
-    found = materialize(_search(_filed(queries, hashes, probes), _filed(rows, hashes, 1), k, block_size))
+    asking, index = _filed(queries, hashes, probes), _filed(rows, hashes, 1)
+    contenders = materialize(_rank_copies(index, k))
+    found = materialize(_search(_in_own_buckets(asking, tables), _in_own_buckets(contenders, tables), k, block_size))
     served = found.where(F.col("rank") == k).select("query_id")
     short = materialize(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
     if short.isEmpty():

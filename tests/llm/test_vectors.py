@@ -92,6 +92,15 @@ def test_recall_with_unequal_norms_and_crowded_buckets(embeddings):
     assert rows(exact_neighbours(queries, vectors, block_size=16)) == in_order(true_neighbours(given))
 
 
+def test_many_copies_of_one_vector_rank_as_in_brute_force(embeddings):
+    vectors = np.random.default_rng(0).normal(size=(900, 8)).astype(np.float32)
+    vectors[::3] = 10 * vectors[0]
+    given = list(enumerate(vectors.tolist()))
+    table = embeddings(given)
+    found = nearest_neighbours(table.where("vec_id % 60 = 0"), table, block_size=16)
+    assert rows(found) == in_order(row for row in true_neighbours(given) if row[0] % 60 == 0)
+
+
 def test_a_small_odd_table_returns_all_candidates(spark, corpus):
     usable = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [0.5, 3.0]), (3, [0.5, -3.0]), (20, [0.0, 1.0])]
     others = [(40 + 20 * i, vector) for i, vector in enumerate(UNUSABLE)] + [(None, [9.0, 9.0]), (5, [1.0, 1.0, 1.0])]
