@@ -6,7 +6,7 @@ The packing is planned on the histogram of lengths, whose size depends on the se
 
 import bisect
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -100,6 +100,21 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return slots
 
 
+def bin_slots(histogram: Mapping[int, int], capacity: int) -> pa.Table:
+    """The planned runs of slots, each listed under every ``bin`` of ``stride`` ranks that it serves.
+
+    A common short length may fill gaps in thousands of runs. It gets as many bins, so that its pieces meet about
+    two runs each in the join instead of all of them.
+    """
+    slots, listed = plan_slots(histogram, capacity), []
+    runs = Counter(run.length for run in slots)
+    for run in slots:
+        stride, last_rank = -(-histogram[run.length] // runs[run.length]), run.first_rank + run.sequences * run.each - 1
+        listed += [(*run, stride, number) for number in range(run.first_rank // stride, last_rank // stride + 1)]
+    names = [*Slots._fields, "stride", "bin"]
+    return pa.table(dict(zip(names, np.array(listed, np.int64).reshape(-1, len(names)).T)))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to the pieces of ``cut_pieces``. Sequences are filled from 0 without gaps.
 
@@ -107,12 +122,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     pieces = materialize(pieces)
     # There are at most ``capacity`` lengths, and each splits only a few runs of sequences: both tables are bounded.
-    slots = plan_slots(dict(pieces.groupBy("length").count().collect()), capacity)
-    columns = np.array(slots, np.int64).reshape(-1, len(Slots._fields)).T
-    plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Slots._fields, columns))))
+    plan = pieces.sparkSession.createDataFrame(bin_slots(dict(pieces.groupBy("length").count().collect()), capacity))
+    strides = plan.where("first_rank = 0 AND bin = 0").select("length", "stride")
 
     ranked = with_running_total(pieces, ["length"], ["doc_id", "piece", "ids_crc32"], "1", "rank")
-    placed = ranked.join(F.broadcast(plan), "length").withColumn("slot", F.expr("rank - first_rank"))
+    binned = ranked.join(F.broadcast(strides), "length").selectExpr(*ranked.columns, "rank DIV stride AS bin")
+    placed = binned.join(F.broadcast(plan), ["length", "bin"]).withColumn("slot", F.expr("rank - first_rank"))
     return placed.where("slot >= 0 AND slot < sequences * each").selectExpr(
         *pieces.columns, "first_sequence + slot DIV each AS sequence_id", "offset + slot % each * length AS offset"
     )

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from arpent.llm.packing import assemble_sequences, pack_documents, plan_slots
+from arpent.llm.packing import assemble_sequences, bin_slots, pack_documents, plan_slots
 from arpent.llm.queries import packed_sequences, token_counts
 from arpent.llm.token_counts import count_tokens, piece_counts, pre_tokens_of
 from arpent.llm.tokenizing import encode_by_words, read_tokenizer, words_stand_alone
@@ -65,6 +65,13 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert len(plan_slots({length: 10**13 // length for length in range(1, 4097)}, 4096)) < 10 * 4096
 
 
+def test_pieces_of_a_hot_length_meet_few_runs_of_slots():
+    histogram = {length: 1000 for length in range(2049, 4096)} | {1: 10**9}
+    listed = [run for run in bin_slots(histogram, 4096).to_pylist() if run["length"] == 1]
+    assert len({run["first_rank"] for run in listed}) > 1000
+    assert sum(run["stride"] for run in listed) < 3 * histogram[1]
+
+
 def test_pieces_hold_the_library_ids_and_fill_sequences_by_best_fit(spark, case, uncoalesced):
     folder, docs = case
     expected = [
