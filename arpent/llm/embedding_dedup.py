@@ -17,6 +17,7 @@ from arpent.operators.partitioning import attach
 from arpent.storage import materialize
 
 _MAX_TABLES = 128
+_BUCKET = ["scope", "dimension", "table", "signature"]
 
 
 def table_shape(vectors: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -80,6 +81,13 @@ def _verify(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield pa.record_batch({"node": node, "root": root, "links": links}).filter(links > 0)
 
 
+def repeated_buckets(members: DataFrame) -> DataFrame:
+    """The buckets whose members' ``signatures`` all agree in some earlier table, where every pair has met already."""
+    homes = members.selectExpr(*_BUCKET, "posexplode(slice(signatures, 1, table)) AS (earlier, home)")
+    compared = homes.groupBy(*_BUCKET, "earlier").agg(F.expr("min(home) = max(home) AS together"))
+    return compared.where("together").select(*_BUCKET).distinct()
+
+
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.98,
@@ -93,7 +101,8 @@ def embedding_groups(
 
     Vectors link if their cosine in double precision is at least ``threshold`` and, if ``within`` names a column,
     its values are equal and not null. No link is false, and one is missed with a chance below ``miss_rate``. Exact
-    copies are hashed once, crowded buckets are compared in blocks, and pairs are counted without being listed.
+    copies are hashed once, and pairs are counted without being listed. A crowded bucket is compared in blocks, and
+    not again in the tables after one that held it whole.
 
     Vectors of different lengths never link. One that is null, zero or has a null or non-finite component links with
     nothing. Repeated rows link with each other. A row with a null id links like any other but is never kept.
@@ -109,13 +118,14 @@ def embedding_groups(
     schema = nodes.withColumn("signatures", F.lit(None).cast("array<int>")).schema.toNullable()
     nodes = materialize(nodes.mapInArrow(partial(_sign, tables, bits, seed), schema))
 
-    bucket = ["scope", "dimension", "table", "signature"]
     members = nodes.selectExpr(
         "node", "scope", "size(embedding) AS dimension", "posexplode(signatures) AS (table, signature)"
     )
     member = ["node", "copies", "embedding", "signatures"]
-    dealt = deal_blocks(members, bucket, "node", block_size).join(nodes.select(*member), "node")
-    pairs = block_pairs(dealt, bucket, F.struct(*member))
+    dealt = materialize(deal_blocks(members, _BUCKET, "node", block_size))
+    crowded = dealt.where("blocks > 1").join(nodes.select("node", "signatures"), "node")
+    dealt = attach(dealt, materialize(repeated_buckets(crowded)), _BUCKET, "left_anti")
+    pairs = block_pairs(dealt.join(nodes.select(*member), "node"), _BUCKET, F.struct(*member))
     found = materialize(pairs.mapInArrow(partial(_verify, threshold), "node long, root long, links long"))
 
     links = found.where("node != root").selectExpr("least(node, root) AS a", "greatest(node, root) AS b").distinct()

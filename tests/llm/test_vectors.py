@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from arpent.llm.embedding_dedup import embedding_groups, table_shape
+from arpent.llm.embedding_dedup import embedding_groups, repeated_buckets, table_shape
 from arpent.llm.neighbours import CrossPolytopes, exact_neighbours, hadamard, nearest_neighbours
 from arpent.llm.queries import embedding_duplicates, nearest_embeddings
 from tests.llm.samples import in_order, rows, smallest_reachable
@@ -50,6 +50,21 @@ def test_links_and_components_equal_brute_force(embeddings, limits):
     assert rows(embedding_groups(given, within="label", **limits)) == in_order(expected)
 
 
+def test_a_tight_cloud_is_counted_in_full(embeddings):
+    rng = np.random.default_rng(0)
+    cloud = rng.normal(size=24) + rng.normal(size=(150, 24)) * 0.02
+    result = embedding_groups(embeddings(list(enumerate(cloud.tolist()))), block_size=16)
+    assert rows(result) == in_order((i, 149, 0, i == 0) for i in range(150))
+
+
+def test_a_bucket_is_repeated_only_if_one_earlier_table_held_it_whole(spark):
+    signatures = [[1, 4, 6, 7], [1, 5, 6, 7], [2, 5, 6, 7]]
+    members = spark.createDataFrame(zip(signatures), "signatures array<int>").selectExpr(
+        "*", "0 AS scope", "2 AS dimension", "posexplode(signatures) AS (table, signature)"
+    )
+    assert rows(repeated_buckets(members), "table", "signature") == [(1, 4), (3, 7)]
+
+
 def test_odd_vectors_link_as_documented(spark, corpus):
     unusable = [(10 + i, vector, 0) for i, vector in enumerate(UNUSABLE * 2)]
     given = [(1, [1, 2], 0), (1, [1, 2], 0), (2, [1e30, 2e30], 0), (None, [2, 4], 0), (3, [1, 2, 0], 0)]
