@@ -23,6 +23,7 @@ _BUCKET_BITS = 21
 _BUCKETS = 1 << _BUCKET_BITS
 _NGRAM_LENGTHS = range(3, 7)
 _BYTES_PER_STEP = 1 << 20
+_SLOW_PACE = 0.05
 
 
 @dataclass(frozen=True)
@@ -118,9 +119,9 @@ def fit_toxicity_model(
     text are left out, a repeated or contradicting label is one more example, and both classes weigh the same.
 
     A few abusive words drown among the rest of a text, so only the ``subwords`` buckets with the strongest evidence
-    get an embedding, and each learns at a rate in proportion to it. There are never more embeddings than examples,
-    or a small sample would be learned by heart from chance subwords. With nothing to tell the classes apart, every
-    text gets the smoothed share of toxic rows, which is a third without any rows.
+    get an embedding, and each learns at a rate in proportion to it. Only as many as there are examples learn at full
+    pace, or a small sample would be learned by heart from chance subwords. With nothing to tell the classes apart,
+    every text gets the smoothed share of toxic rows, which is a third without any rows.
     """
     marks = labels.select("doc_id", (F.col(label).cast("int") != 0).cast("int").alias("label"))
     drawn = docs.select("doc_id", "text").join(F.broadcast(draw_evenly(marks, max_rows)), "doc_id")
@@ -128,7 +129,7 @@ def fit_toxicity_model(
     texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
     evidence = _evidence(texts, toxic)
     buckets = np.flatnonzero(evidence > 0)
-    buckets = np.sort(buckets[np.argsort(-evidence[buckets], kind="stable")[: min(subwords, len(toxic))]])
+    buckets = np.sort(buckets[np.argsort(-evidence[buckets], kind="stable")[:subwords]])
     embeddings = np.zeros((len(buckets), dimensions))
     output = np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2))
     if not len(buckets):
@@ -149,8 +150,10 @@ def fit_toxicity_model(
         by_bucket = np.stack([np.bincount(row, each[text] * share, len(buckets)) for each in error.T], 1)
         return [by_bucket @ output.T, embeddings.T @ by_bucket, error.sum(0)]
 
+    rank = np.argsort(np.argsort(-evidence[buckets], kind="stable"))
+    pace = evidence[buckets] / evidence.max() * np.where(rank < len(toxic), 1, _SLOW_PACE)
     # A subword is a tiny share of its text, so its embedding has to move far to count.
-    bias, rates = np.zeros(2), [50 * (evidence[buckets] / evidence.max())[:, None], 0.01, 0.1]
+    bias, rates = np.zeros(2), [50 * pace[:, None], 0.01, 0.1]
     minimize(gradients, [embeddings, output, bias], rates, steps)
     return ToxicityModel(buckets, embeddings, output, bias)
 
