@@ -1,28 +1,30 @@
 """Which shapes lie within some metres of each other on the sphere.
 
-Borders are cut into short segments and boxed, shape by shape, in a grid of cubes around the globe, which has no seam
-and no pole. Pairs of boxes are refined from the top down. A pair is dropped once it is farther apart than two
-vertices of the same shapes are known to be, so segments are compared only around each closest approach.
+Borders are cut into short segments and sorted into a grid of cubes around the globe, which has no seam and no pole.
+A cube's segments form blocks of bounded size, and each pair of neighbouring blocks is measured within a task. Only
+blocks and the gaps between shapes are shuffled, never pairs of segments.
 """
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions.geometry import EARTH_RADIUS_M, paths_sql, sides, xy_sql
+from arpent.functions.geometry import EARTH_RADIUS_M, paths_sql, xy_sql
+from arpent.kernels.columns import kernel_column
+from arpent.kernels.gaps import piece_gaps
 from arpent.operators.containment import index_shapes, points_in_polygons
-from arpent.operators.partitioning import attach, spread_by, union_all
-from arpent.operators.pyramid import distance_sql, norm_sql
+from arpent.operators.partitioning import spread, spread_by
 from arpent.storage import materialize
 
 TOUCHING_M = 1.0
+BLOCK_SEGMENTS = 4096
 
 _SEGMENT_DEGREES = 0.002
 _SEGMENT_M = 320
-# How far a segment, which is straight in degrees, can stray from the box of its ends.
-_BULGE_M = 0.05
-_DEPTH = 6
+# Each shape weighs as much as this many segments, which bounds the pairs of shapes that two blocks can yield.
+_SHAPE_WEIGHT = 16
 _PAIR = ["a", "b"]
 
 
@@ -43,94 +45,78 @@ def _between_sql(a: str, b: str, share: str) -> str:
 
 
 def _segments(paths: DataFrame, cell_size: float) -> DataFrame:
-    """Each short ``segment``, from ``a`` to ``b`` in degrees and from ``p`` to ``q`` in space, with its finest cell."""
+    """Each short segment from ``a`` to ``b``, with the ``side_no`` and ``step`` where it lies and its ``cell``."""
+    sides = paths.selectExpr("owner", "path_no", "posexplode(arrays_zip(path, slice(path, 2, size(path))))")
+    sides = sides.selectExpr("owner", "path_no", "pos", "col.*").toDF("owner", "path_no", "side_no", "a", "b")
     steps = f"greatest(ceil(greatest(abs(b.x - a.x), abs(b.y - a.y)) / {_SEGMENT_DEGREES}D), 1) AS steps"
-    cut = paths.select("owner", sides("path")).selectExpr("*", steps).selectExpr("*", "explode(sequence(1, steps))")
-    ends = (f"{_between_sql('a', 'b', f'({step}) / steps')} AS {end}" for end, step in zip("ab", ("col - 1", "col")))
-    segment = f"struct(a, b, {_in_space_sql('a')} AS p, {_in_space_sql('b')} AS q) AS segment"
-    cell = _each_axis_sql(f"floor(segment.p.{{0}} / {cell_size / 4**_DEPTH}D)")
-    return cut.selectExpr("owner", *ends).selectExpr("owner", segment).selectExpr("*", f"{cell} AS cell")
+    cut = sides.where("b IS NOT NULL").selectExpr("*", steps).selectExpr("*", "explode(sequence(1, steps)) AS step")
+    ends = (f"{_between_sql('a', 'b', f'({step}) / steps')} AS {end}" for end, step in zip("ab", ("step - 1", "step")))
+    cell = _each_axis_sql(f"floor({_in_space_sql('a')}.{{0}} / {cell_size}D)")
+    return cut.selectExpr("owner", "path_no", "side_no", "step", *ends).selectExpr("*", f"{cell} AS cell")
 
 
-def _node_sql(depth: int) -> str:
-    return f"struct(owner, {_each_axis_sql(f'shiftright(cell.{{0}}, {2 * (_DEPTH - depth)})')} AS cell)"
-
-
-def _boxes(segments: DataFrame, depth: int) -> DataFrame:
-    """A ``box`` for each shape and cell of one depth, with the node of its ``parent``."""
-    low = _each_axis_sql("min(least(segment.p.{0}, segment.q.{0}))")
-    high = _each_axis_sql("max(greatest(segment.p.{0}, segment.q.{0}))")
-    nodes = segments.selectExpr("segment", f"{_node_sql(depth)} AS node", f"{_node_sql(depth - 1)} AS parent")
-    box = f"struct(node, count(*) AS segments, min(segment.p) AS vertex, {low} AS low, {high} AS high) AS box"
-    return nodes.groupBy("parent", "node").agg(F.expr(box)).drop("node")
-
-
-def _segment_gaps(pairs: DataFrame) -> DataFrame:
-    """The straight distance from each end of the segments ``one`` and ``other`` to its partner; 0 if they cross."""
-
-    def straddles(segment: str, line: str) -> str:
-        dx, dy = f"({line}.b.x - {line}.a.x)", f"({line}.b.y - {line}.a.y)"
-        turns = [f"{dx} * ({segment}.{k}.y - {line}.a.y) - {dy} * ({segment}.{k}.x - {line}.a.x)" for k in "ab"]
-        return f"least({', '.join(turns)}) < -1E-15 AND greatest({', '.join(turns)}) > 1E-15"
-
-    views = (f"({own}.{k} AS tip, {facing} AS s)" for own, facing in (("one", "other"), ("other", "one")) for k in "pq")
-    along, squared = (" + ".join(f"({at}.{k} - s.p.{k}) * (s.q.{k} - s.p.{k})" for k in "xyz") for at in ("tip", "s.q"))
+def _blocks(segments: DataFrame, size: int) -> DataFrame:
+    """Each ``block`` of a cell with its ``owners`` and their ``pieces``: the ends of their segments, in order."""
+    in_order = "PARTITION BY cell ORDER BY owner, path_no, side_no, step"
+    weighed = segments.selectExpr("*", f"IF(lag(owner) OVER ({in_order}) = owner, 1, {_SHAPE_WEIGHT}) AS weight")
     return (
-        pairs.selectExpr("*", f"{straddles('one', 'other')} AND {straddles('other', 'one')} AS crossing")
-        .selectExpr(*_PAIR, "crossing", f"inline(array({', '.join(views)}))")
-        .selectExpr("*", f"greatest(0D, least(1D, ({along}) / greatest({squared}, 1E-300))) AS share")
-        .selectExpr("*", f"{_between_sql('s.a', 's.b', 'share')} AS foot")
-        .selectExpr("*", f"{_in_space_sql('foot')} AS nearest")
-        .selectExpr(*_PAIR, f"IF(crossing, 0D, {distance_sql('tip', 'nearest', 'xyz')}) AS gap")
+        weighed.selectExpr("*", f"sum(weight) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS place")
+        .groupBy("cell", F.expr(f"place DIV {size} AS number"), "owner")
+        .agg(F.expr("flatten(sort_array(collect_list((place, array(a.x, a.y, b.x, b.y) AS ends))).ends) AS piece"))
+        .groupBy("cell", "number")
+        .agg(F.expr("collect_list(struct(owner, piece)) AS owned"))
+        .selectExpr("struct(cell, number) AS block", "owned.owner AS owners", "owned.piece AS pieces")
     )
 
 
-def _border_gaps(paths: DataFrame, reach_m: float, leaf_pairs: int) -> DataFrame:
+def _border_gaps(paths: DataFrame, reach_m: float, leaf_pairs: int, block_segments: int) -> DataFrame:
     """Straight distances between the borders of owners ``a`` < ``b``, among them the least if it is within reach."""
-    segments = materialize(_segments(paths, reach_m + 2 * _SEGMENT_M))
-    top = materialize(_boxes(segments, 0))
+    blocks = materialize(_blocks(_segments(paths, 2 * (reach_m + _SEGMENT_M)), block_segments))
     around = ", ".join(
-        f"struct({', '.join(f'box.node.cell.{axis} + {step} AS {axis}' for axis, step in zip('xyz', steps))})"
+        f"struct({', '.join(f'block.cell.{axis} + {step} AS {axis}' for axis, step in zip('xyz', steps))})"
         for steps in itertools.product((-1, 0, 1), repeat=3)
     )
-    pairs = (
-        top.selectExpr("box.node.owner AS a", "box AS one", f"explode(array({around})) AS cell")
-        .join(top.selectExpr("box.node.owner AS b", "box AS other", "box.node.cell"), "cell")
+    meetings = (
+        blocks.selectExpr("block", f"explode(array({around})) AS cell")
+        .join(blocks.selectExpr("block AS partner", "block.cell").hint("merge"), "cell")
+        .where("block <= partner")
+        .join(blocks.hint("merge"), "block")
+    )
+    partners = blocks.toDF("partner", "others", "other_pieces").hint("merge")
+    found = kernel_column(
+        piece_gaps,
+        "array<struct<i:int,j:int,gap:double>>",
+        "pieces",
+        "other_pieces",
+        F.expr("block = partner"),
+        reach=reach_m,
+        touching=TOUCHING_M,
+        radius=EARTH_RADIUS_M,
+        fan=max(2, math.isqrt(leaf_pairs)),
+    )
+    return (
+        spread_by(meetings, ["partner"])
+        .join(partners, "partner")
+        .select("owners", "others", found.alias("found"))
+        .selectExpr("owners", "others", "inline(found)")
+        .selectExpr("least(owners[i], others[j]) AS a", "greatest(owners[i], others[j]) AS b", "gap")
         .where("a < b")
-        .selectExpr("*", f"{reach_m}D AS bound")
     )
-    apart = norm_sql([f"greatest(one.low.{k} - other.high.{k}, other.low.{k} - one.high.{k}, 0D)" for k in "xyz"])
-    in_reach, found = f"{apart} - {2 * _BULGE_M}D <= bound", []
-    for depth in range(_DEPTH + 1):
-        sampled = f"{distance_sql('one.vertex', 'other.vertex', 'xyz')} AS gap"
-        pairs = materialize(pairs.where(in_reach).selectExpr(*_PAIR, "one", "other", "bound", sampled))
-        found.append(pairs.select(*_PAIR, "gap"))
-        bounds = pairs.groupBy(_PAIR).agg(F.expr("min(least(gap, bound)) AS bound"))
-        pairs = attach(pairs.drop("bound"), bounds, _PAIR).where(f"{in_reach} AND bound >= {TOUCHING_M}D")
-        is_leaf = F.expr(f"one.segments * other.segments <= {leaf_pairs} OR {depth == _DEPTH}")
-        leaves, pairs = spread_by(pairs.where(is_leaf)), pairs.where(~is_leaf)
-        for side in ("one", "other"):
-            members = segments.selectExpr(f"{_node_sql(depth)} AS node", f"segment AS {side}")
-            leaves = attach(leaves.withColumn("node", F.col(f"{side}.node")).drop(side), members, ["node"])
-        found.append(_segment_gaps(leaves))
-        if pairs.isEmpty():
-            break
-        for side in ("one", "other"):
-            children = _boxes(segments, depth + 1).withColumnRenamed("box", side)
-            pairs = attach(pairs.withColumn("parent", F.col(f"{side}.node")).drop(side), children, ["parent"])
-    return union_all(found)
-
-
-def shapes_within_reach(shapes: DataFrame, key: str, reach_m: float, leaf_pairs: int = 16) -> DataFrame:
+
+
+def shapes_within_reach(
+    shapes: DataFrame, key: str, reach_m: float, leaf_pairs: int = 16, block_segments: int = BLOCK_SEGMENTS
+) -> DataFrame:
     """Keys ``a`` < ``b`` whose shapes come within ``reach_m`` along a great circle, with that ``distance_m``.
 
-    Shapes have one row per key. Those that overlap, or are less than a metre apart, are at distance 0.
+    Shapes have one row per key. Those that overlap, or are less than a metre apart, are at distance 0. Two of the
+    smallest boxes that a task rules out whole hold about ``leaf_pairs`` pairs of segments.
     """
     shapes = shapes.selectExpr(f"{key} AS owner", "geom")
-    paths = shapes.selectExpr("owner", f"explode({paths_sql()}) AS path")
+    paths = spread(shapes).selectExpr("owner", f"posexplode({paths_sql()}) AS (path_no, path)")
     starts = paths.selectExpr("owner AS visitor", "path[0].x AS lon", "path[0].y AS lat")
     enclosed = points_in_polygons(starts, index_shapes(shapes, "owner")).where("visitor != owner")
     enclosed = enclosed.selectExpr("least(visitor, owner) AS a", "greatest(visitor, owner) AS b", "0D AS gap")
     arc = f"{2 * EARTH_RADIUS_M}D * asin(min(gap) / {2 * EARTH_RADIUS_M}D)"
-    gaps = _border_gaps(paths, reach_m, leaf_pairs).union(enclosed).groupBy(_PAIR)
+    gaps = _border_gaps(paths, reach_m, leaf_pairs, block_segments).union(enclosed).groupBy(_PAIR)
     return gaps.agg(F.expr(f"IF(min(gap) < {TOUCHING_M}D, 0D, {arc}) AS distance_m")).where(f"distance_m <= {reach_m}D")
