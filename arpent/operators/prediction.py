@@ -26,18 +26,34 @@ _GRIDS = [
 _PRIOR_ROWS = 1.0
 
 
-def _in_cells(rows: DataFrame, area: str) -> DataFrame:
-    cells = ", ".join(
-        f"struct(xxhash64({grid}, {area if by_area else 'NULL'}, floor(lon / {size}D + {shift}D), "
+def _votes_sql(share: str = "share") -> str:
+    """Whole numbers add up the same in any order, which keeps ties, and so predictions, reproducible."""
+    return f"bigint(1E9 * weight * {share})"
+
+
+def _cell_sql(grid: int, area: str) -> str:
+    size, shift, by_area, weight = _GRIDS[grid]
+    return (
+        f"struct({grid} AS grid, xxhash64({grid}, {area if by_area else 'NULL'}, floor(lon / {size}D + {shift}D), "
         f"floor(lat / {size}D + {shift}D)) AS cell, {weight}D * int({area} IS NOT NULL OR {not by_area}) AS weight)"
-        for grid, (size, shift, by_area, weight) in enumerate(_GRIDS)
     )
+
+
+def _in_cells(rows: DataFrame, area: str, first_grid: int = 0) -> DataFrame:
+    cells = ", ".join(_cell_sql(grid, area) for grid in range(first_grid, len(_GRIDS)))
     return rows.selectExpr("*", f"inline(array({cells}))").where("weight > 0")
 
 
+def _in_area_cell(rows: DataFrame, area: str) -> DataFrame:
+    return rows.selectExpr("*", f"inline(array({_cell_sql(0, area)}))")
+
+
 @dataclass(frozen=True)
 class GridVoteModel:
-    """The smoothed ``share`` of each label in each ``cell``, and the label to give where no cell has been seen."""
+    """The smoothed ``share`` of each label in each ``cell``, and the label to give where no cell has been seen.
+
+    Each label also has its ``place`` within the cell, and the ``next_share`` below its own.
+    """
 
     shares: DataFrame
     area: str
@@ -46,21 +62,52 @@ class GridVoteModel:
     @classmethod
     def fit(cls, rows: DataFrame, label: str, area: str) -> "GridVoteModel":
         rows = rows.selectExpr("lon", "lat", area, f"{label} AS label")
-        counts = materialize(_in_cells(rows, area).groupBy("cell", "label").count())
-        totals = counts.groupBy("cell").agg(F.expr("sum(count) AS total"))
-        shares = counts.join(totals, "cell").selectExpr("cell", "label", f"count / (total + {_PRIOR_ROWS}D) AS share")
+        ranked = "OVER (PARTITION BY cell ORDER BY count DESC, label NULLS LAST)"
+        total = f"(sum(count) OVER (PARTITION BY cell) + {_PRIOR_ROWS}D)"
+        counts = _in_cells(rows, area).groupBy("cell", "label")
+        shares = counts.agg(F.expr("count(*) AS count"), F.expr("any(grid = 0) AS is_area")).selectExpr(
+            "cell",
+            "is_area",
+            "label",
+            f"row_number() {ranked} AS place",
+            f"lead(count, 1, 0) {ranked} / {total} AS next_share",
+            f"count / {total} AS share",
+        )
         commonest = rows.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-        return cls(shares, area, commonest.label if commonest else None)
+        return cls(materialize(shares), area, commonest.label if commonest else None)
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Adds the predicted label as ``column``. Equal inputs get equal predictions."""
         inputs = ["lon", "lat", self.area]
-        cells = _in_cells(rows.select(inputs).distinct(), self.area)
-        # Whole numbers add up the same in any order, which keeps ties, and so predictions, reproducible.
-        votes = (
-            attach(cells, self.shares, ["cell"])
-            .groupBy(*inputs, "label")
-            .agg(F.expr("sum(bigint(1E9 * weight * share)) AS votes"))
+        polled = materialize(self._poll(rows.select(inputs).distinct()))
+        recounted = winners(self._recount(polled.where("NOT is_sure").select(inputs)), inputs, label="label")
+        elected = polled.where("is_sure").select(*inputs, "label").union(recounted.select(*inputs, "label"))
+        predicted = attach(rows, elected.toDF(*inputs, column), inputs, "left")
+        return predicted.withColumn(column, F.coalesce(column, F.lit(self.commonest)))
+
+    def _poll(self, places: DataFrame) -> DataFrame:
+        """The likely ``label`` from each cell's leader alone. It ``is_sure`` if no rival could gather as many votes.
+
+        At best, a rival comes second wherever that label leads, and first everywhere else.
+        """
+        led = _in_cells(places, self.area).join(self.shares.where("place = 1"), "cell")
+        return (
+            led.groupBy(*places.columns, "label")
+            .agg(F.expr(f"sum({_votes_sql()}) AS votes"), F.expr(f"sum({_votes_sql('next_share')}) AS contested"))
+            .groupBy(places.columns)
+            .agg(F.expr("max((2 * votes - contested AS edge, label)) AS best"), F.expr("sum(votes) AS votes"))
+            .selectExpr(*places.columns, "best.label", "best.edge > votes AS is_sure")
         )
-        elected = winners(votes, inputs, label="label").selectExpr(*inputs, f"label AS {column}")
-        return attach(rows, elected, inputs, "left").withColumn(column, F.coalesce(column, F.lit(self.commonest)))
+
+    def _recount(self, places: DataFrame) -> DataFrame:
+        """All ``votes`` of each label that can win: those seen near the place, and the leader of its area.
+
+        A large area holds any number of other labels, but none of them has more votes than that leader.
+        """
+        voter, of_areas = [*places.columns, "label"], self.shares.where("is_area")
+        near = _in_cells(places, self.area, first_grid=1).join(self.shares, "cell")
+        leaders = _in_area_cell(places, self.area).join(of_areas.where("place = 1"), "cell")
+        ballots = near.selectExpr(*voter, f"{_votes_sql()} AS votes").union(leaders.selectExpr(*voter, "0L"))
+        running = _in_area_cell(ballots.groupBy(voter).agg(F.expr("sum(votes) AS votes")), self.area)
+        counted = attach(running, of_areas.select("cell", "label", "share"), ["cell", "label"], "left")
+        return counted.selectExpr(*voter, f"votes + coalesce({_votes_sql()}, 0) AS votes")
