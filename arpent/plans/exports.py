@@ -1,6 +1,7 @@
 """The published forms of a boundaries table."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,12 +9,14 @@ from arpent.functions.geojson import to_feature
 from arpent.functions.wkt import to_wkt
 from arpent.session import side_by_side
 from arpent.sources.csv_files import read_csv, write_csv
-from arpent.sources.geojson import read_feature_lines, write_feature_collections
+from arpent.sources.geojson import feature_lines, read_feature_lines, write_feature_collections
 from arpent.sources.tables import with_geometry
-from arpent.storage import Versions
+from arpent.storage import Versions, materialize, scratch_scope
 
 WKT_DECIMALS = 15
 
+_CSV_COLUMNS = "code_postal string, wkt_geom string"
+
 
 @dataclass(frozen=True)
 class Export:
@@ -35,16 +38,27 @@ class Export:
     def folder(self, parent: str) -> str:
         return f"{parent}/{self.file_format}{'_gzip' if self.compressed else ''}"
 
+    def records(self, boundaries: DataFrame) -> DataFrame:
+        """The boundaries spelt out as text, which is the costly part and the same for all exports of a format."""
+        if self.file_format == "csv":
+            return boundaries.select("code_postal", to_wkt(decimals=WKT_DECIMALS).alias("wkt_geom"))
+        return boundaries.select(to_feature(["code_postal"]).alias("feature"))
+
     def write(self, boundaries: DataFrame, parent: str) -> None:
-        compression = "gzip" if self.compressed else None
+        self.write_records(self.records(boundaries), parent)
+
+    def write_records(self, records: DataFrame, parent: str) -> None:
+        folder, compression = self.folder(parent), "gzip" if self.compressed else None
         if self.file_format == "csv":
-            rows = boundaries.select("code_postal", to_wkt(decimals=WKT_DECIMALS).alias("wkt_geom"))
-            write_csv(rows.repartition(1) if self.single_file else rows, self.folder(parent), compression=compression)
+            write_csv(records.repartition(1) if self.single_file else records, folder, compression=compression)
         else:
-            features = boundaries.select(to_feature(["code_postal"]).alias("feature"))
-            write_feature_collections(
-                features, self.folder(parent), single_file=self.single_file, compression=compression
-            )
+            write_feature_collections(records, folder, single_file=self.single_file, compression=compression)
+
+    def read_records(self, spark: SparkSession, parent: str) -> DataFrame:
+        """The written ``records``, without parsing their geometry."""
+        if self.file_format == "csv":
+            return read_csv(spark, self.folder(parent), _CSV_COLUMNS)
+        return feature_lines(spark, self.folder(parent)).select("feature")
 
     def read(self, spark: SparkSession, parent: str) -> DataFrame:
         return self.read_files(spark, self.folder(parent))
@@ -52,7 +66,7 @@ class Export:
     def read_files(self, spark: SparkSession, path: str) -> DataFrame:
         """The written ``code_postal``, the geometry's text, and the ``geom`` that this text holds."""
         if self.file_format == "csv":
-            return with_geometry(read_csv(spark, path, "code_postal string, wkt_geom string"), "wkt_geom")
+            return with_geometry(read_csv(spark, path, _CSV_COLUMNS), "wkt_geom")
         return read_feature_lines(spark, path, ["code_postal"]).select("code_postal", "geometry", "geom")
 
 
@@ -61,9 +75,17 @@ ALL_EXPORTS = (CSV, GEOJSON, Export("csv", compressed=True), Export("geojson", c
 
 
 def write_exports(boundaries: DataFrame, parent: str, exports: tuple[Export, ...]) -> None:
-    side_by_side(
-        boundaries.sparkSession, *(lambda export=export: export.write(boundaries, parent) for export in exports)
-    )
+    """Write the exports below ``parent``, spelling the boundaries out once per format."""
+    spark = boundaries.sparkSession
+
+    def write_format(file_format: str) -> None:
+        alike = [export for export in exports if export.file_format == file_format]
+        records = alike[0].records(boundaries)
+        records = materialize(records) if len(alike) > 1 else records
+        side_by_side(spark, *(partial(export.write_records, records, parent) for export in alike))
+
+    with scratch_scope(spark):
+        side_by_side(spark, *(partial(write_format, name) for name in {export.file_format for export in exports}))
 
 
 def replace_exports(boundaries: DataFrame, output: Versions, exports: tuple[Export, ...] = ALL_EXPORTS) -> str:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from arpent.operators.projection import standard_crs_definitions, standard_crs_l
 from arpent.plans.boundaries import BoundaryBuild, Settings, merge_zones
 from arpent.plans.exports import ALL_EXPORTS, Export, write_exports
 from arpent.plans.loading import SOURCE_TABLES, load_sources, loaded_sources, source_paths, write_source_files
+from arpent.session import side_by_side
 from arpent.sources.tables import Sources, read_table
 from arpent.storage import (
     Versions,
@@ -123,7 +125,12 @@ class Release:
         exports = tuple(replace(export, single_file=True) for export in self.exports)
         with _failing_as("export"), scratch_scope(self.spark):
             drafts = scratch_folder(self.spark, "drafts", within=self.result_folder)
-            write_exports(self.output("complete").read(), drafts, exports)
+            stored = self.output("export").current()
+
+            def gather(export: Export) -> None:
+                export.write_records(export.read_records(self.spark, stored), drafts)
+
+            side_by_side(self.spark, *(partial(gather, export) for export in exports))
             for export in exports:
                 put_in_place(self.spark, f"{export.folder(drafts)}/part-*", self.fixed_path(export))
         self._point_at_export(PUBLISHED)

@@ -93,10 +93,15 @@ def parse_features(df: DataFrame, properties: Sequence[str]) -> DataFrame:
     )
 
 
-def read_feature_lines(spark: SparkSession, paths: str | list[str], properties: Sequence[str]) -> DataFrame:
-    """The Features that ``write_feature_collections`` wrote, with their ``path``. Tasks can share one large file."""
+def feature_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``path`` and ``feature`` text of what ``write_feature_collections`` wrote. Tasks can share one large file."""
     lines = spark.read.text(paths).selectExpr("_metadata.file_path AS path", "trim(LEADING ',' FROM value) AS feature")
-    return parse_features(lines.where("""startswith(feature, '{"type":"Feature",')"""), properties)
+    return lines.where("""startswith(feature, '{"type":"Feature",')""")
+
+
+def read_feature_lines(spark: SparkSession, paths: str | list[str], properties: Sequence[str]) -> DataFrame:
+    """The parsed Features that ``write_feature_collections`` wrote, with their ``path``."""
+    return parse_features(feature_lines(spark, paths), properties)
 
 
 def unpack_documents(documents: DataFrame, folder: str) -> None:
