@@ -12,8 +12,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions.geometry import along_ring_sql, box_sql, distance_to_side_sql, has_polygons, sides, sum_sql
-from arpent.operators.partitioning import attach, spread_by
+from arpent.functions.geometry import (
+    along_ring_sql,
+    box_sql,
+    distance_to_side_sql,
+    has_polygons,
+    sides,
+    sum_sql,
+    xy_sql,
+)
+from arpent.operators.partitioning import spread_by
 from arpent.session import side_by_side
 from arpent.storage import materialize
 
@@ -25,6 +33,7 @@ COVER_MARGIN = 1e-8
 _LEVEL_RATIO = 32
 # Far enough to absorb rounding on a slanted side; sides along an axis are compared exactly.
 _ON_SIDE = 1e-13
+_PLOT = ["_hash", "_plot"]
 _RING_WIDTH, _RING_HEIGHT = (f"(array_max(ring.{axis}) - array_min(ring.{axis}))" for axis in "xy")
 
 
@@ -56,6 +65,12 @@ def _cell_sql(level: int | str, column: str, row: str) -> str:
     return f"shiftleft(bigint({level}), 58) | shiftleft({column} & {mask}, 29) | ({row} & {mask})"
 
 
+def _plot_sql(key: str, band: str, plot: str) -> list[str]:
+    """The columns that name a plot. The hash goes first because a number sorts much faster than a struct."""
+    name = f"struct({key} AS shape, {band} AS band, {plot} AS plot)"
+    return [f"xxhash64({name}) AS _hash", f"{name} AS _plot"]
+
+
 def _with_plot_sizes(shapes: DataFrame, margin: float) -> DataFrame:
     """Plots are two mean sides high and at least 16 wide, and a shape has no more of them than vertices."""
     vertices, padding = "size(flatten(rings))", f"{margin + 1e-9}D"
@@ -91,24 +106,24 @@ def _plots(shapes: DataFrame, key: str, margin: float) -> DataFrame:
     def slab(value: str, sign: str, size: str) -> str:
         return f"floor(({value} {sign} {margin}D) / {size})"
 
-    bands = f"sequence({slab('a.y', '-', '_height')}, {slab('b.y', '+', '_height')})"
-    first, last = slab("least(a.x, b.x)", "-", "_width"), slab("greatest(a.x, b.x)", "+", "_width")
-    ends_below = "int(floor(a.y / _height) < band) + int(floor(b.y / _height) < band)"
+    bands = f"sequence({slab('ay', '-', '_height')}, {slab('by', '+', '_height')})"
+    first, last = slab("least(ax, bx)", "-", "_width"), slab("greatest(ax, bx)", "+", "_width")
+    ends_below = "int(floor(ay / _height) < band) + int(floor(by / _height) < band)"
     joints = " ".join(
-        f"WHEN {slab(f'{end}.x', '-', '_width')} > place AND floor({end}.y / _height) = band THEN {end}.y"
-        for end in "ab"
+        f"WHEN {slab(f'{end}x', '-', '_width')} > place AND floor({end}y / _height) = band THEN {end}y" for end in "ab"
     )
+    northwards = (f"IF(a.y <= b.y, {end}.{k}, {other}.{k}) AS {end}{k}" for end, other in ("ab", "ba") for k in "xy")
     westwards = f"OVER (PARTITION BY {key}, band ORDER BY place DESC)"
     walled = (
         shapes.selectExpr(key, "_height", "_width", "explode(rings) AS ring")
         .select(key, "_height", "_width", sides("ring"))
-        .selectExpr(key, "_height", "_width", "IF(a.y <= b.y, a, b) AS a", "IF(a.y <= b.y, b, a) AS b")
+        .selectExpr(key, "_height", "_width", *northwards)
         .selectExpr("*", f"explode({bands}) AS band")
         .selectExpr("*", f"explode(sequence({first}, {last})) AS place")
         .repartition(key, "band")
         .groupBy(key, "band", "place")
         .agg(
-            F.expr(f"collect_list(struct(a, b, CASE {joints} ELSE double('Infinity') END AS flip)) AS sides"),
+            F.expr(f"collect_list(struct(ax, ay, bx, by, CASE {joints} ELSE double('Infinity') END AS flip)) AS sides"),
             F.expr(f"sum(IF(place = {first}, {ends_below}, 0)) AS below"),
         )
         .selectExpr("*", f"sum(below) {westwards} AS passed", f"lead(place) {westwards} AS neighbour")
@@ -116,9 +131,7 @@ def _plots(shapes: DataFrame, key: str, margin: float) -> DataFrame:
     # An odd count means that the empty plots up to the western neighbour lie inside the shape.
     filled = walled.selectExpr("*", "explode(sequence(IF(passed % 2 = 1, neighbour + 1, place), place)) AS plot")
     return filled.selectExpr(
-        key,
-        "band AS _band",
-        "plot AS _plot",
+        *_plot_sql(key, "band", "plot"),
         "IF(plot = place, sides, array()) AS _sides",
         "(passed - IF(plot = place, below, 0)) % 2 = 1 AS _odd_beyond",
     )
@@ -170,25 +183,25 @@ def points_in_polygons(
     ``with_rings`` also matches the points on a ring, and tells them apart in the column ``on_ring``.
     """
     cells = ", ".join(_cell_sql(level, _slab_sql(x, level), _slab_sql(y, level)) for level in index.levels)
-    margin, columns = f"{index.margin}D", [*points.columns, index.key]
+    margin, columns = f"{index.margin}D", [*points.columns, f"_plot.shape AS {index.key}"]
     boxed = (
         points.where(f"{x} IS NOT NULL AND {y} IS NOT NULL")
         .selectExpr("*", f"explode(array({cells})) AS _cell")
         .join(index.cells.hint(index.join_strategy), "_cell")
         .where(f"{x} >= _box.min_x - {margin} AND {x} <= _box.max_x + {margin}")
         .where(f"{y} >= _box.min_y - {margin} AND {y} <= _box.max_y + {margin}")
-        .selectExpr(*columns, f"floor({y} / _height) AS _band", f"floor({x} / _width) AS _plot")
+        .selectExpr(*points.columns, *_plot_sql(index.key, f"floor({y} / _height)", f"floor({x} / _width)"))
     )
-    candidates = attach(boxed, index.plots.hint(index.join_strategy), [index.key, "_band", "_plot"])
-    turn = f"(_s.b.x - _s.a.x) * ({y} - _s.a.y) - (_s.b.y - _s.a.y) * ({x} - _s.a.x)"
-    crosses = f"(_s.a.y <= {y} AND {y} < _s.b.y AND {turn} > 0)"
+    candidates = boxed.join(index.plots.hint(index.join_strategy), _PLOT)
+    turn = f"(_s.bx - _s.ax) * ({y} - _s.ay) - (_s.by - _s.ay) * ({x} - _s.ax)"
+    crosses = f"(_s.ay <= {y} AND {y} < _s.by AND {turn} > 0)"
     enclosed = f"aggregate(_sides, _odd_beyond, (_odd, _s) -> _odd != ({crosses} != (_s.flip <= {y})))"
     if index.margin:
-        touches = f"{distance_to_side_sql(x, y, '_s.a', '_s.b')} <= {margin}"
+        touches = f"{distance_to_side_sql(x, y, xy_sql('_s.ax', '_s.ay'), xy_sql('_s.bx', '_s.by'))} <= {margin}"
     else:
-        touches = f"abs({turn}) <= {_ON_SIDE}D * hypot(_s.b.x - _s.a.x, _s.b.y - _s.a.y)"
-    on_ring = f"""exists(_sides, _s -> _s.a.y - {margin} <= {y} AND {y} <= _s.b.y + {margin}
-        AND least(_s.a.x, _s.b.x) - {margin} <= {x} AND {x} <= greatest(_s.a.x, _s.b.x) + {margin} AND {touches})"""
+        touches = f"abs({turn}) <= {_ON_SIDE}D * hypot(_s.bx - _s.ax, _s.by - _s.ay)"
+    on_ring = f"""exists(_sides, _s -> _s.ay - {margin} <= {y} AND {y} <= _s.by + {margin}
+        AND least(_s.ax, _s.bx) - {margin} <= {x} AND {x} <= greatest(_s.ax, _s.bx) + {margin} AND {touches})"""
     if with_rings:
         return candidates.where(f"{enclosed} OR {on_ring}").selectExpr(*columns, f"{on_ring} AS on_ring")
     return candidates.where(f"{enclosed} AND NOT {on_ring}").selectExpr(*columns)
