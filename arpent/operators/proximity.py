@@ -10,7 +10,7 @@ from arpent.functions.geometry import EARTH_RADIUS_M, box_sql, distance_to_side_
 from arpent.kernels import neighbours
 from arpent.kernels.columns import kernel_column
 from arpent.operators.box_join import box_join
-from arpent.operators.partitioning import attach, spread_by, with_blocks
+from arpent.operators.partitioning import attach, spread_by, union_all, with_blocks
 from arpent.operators.pyramid import LEAF_ITEMS, Pyramid, distance_sql
 from arpent.storage import materialize
 
@@ -27,27 +27,42 @@ def _chord(metres: float) -> float:
     return 2 * EARTH_RADIUS_M * math.sin(metres / (2 * EARTH_RADIUS_M))
 
 
+def _cube_sql(slabs: Sequence[str]) -> str:
+    """A cube as one number. Far-apart cubes may share it, which only adds candidates."""
+    return " | ".join(f"shiftleft({slab} & {2**21 - 1}, {21 * place})" for place, slab in enumerate(slabs))
+
+
 def labels_within_radius(
     centres: DataFrame, points: DataFrame, label: str, radius_m: float, leaf_items: int = LEAF_ITEMS
 ) -> DataFrame:
-    """For each distinct centre (``lon``, ``lat``) and ``label``, the number of ``points`` within a great circle."""
+    """For each distinct centre (``lon``, ``lat``) and ``label``, the number of ``points`` within a great circle.
+
+    A centre visits the cubes that its circle touches. It meets the points of a sparse cube one by one, and only
+    crowded cubes are searched box by box.
+    """
     reach = f"{_chord(radius_m)}D"
+    within, counted = f"{distance_sql('a', 'at', 'xyz')} <= {reach}", ["lon", "lat", label, "points"]
     weighted = points.where("lon IS NOT NULL AND lat IS NOT NULL").groupBy("lon", "lat", label).count()
-    items = materialize(weighted.selectExpr(f"{_ON_SPHERE} AS a", label, "count AS points"))
+    items = materialize(weighted).selectExpr(f"{_ON_SPHERE} AS a", label, "count AS points")
+    items = items.withColumn("cube", F.expr(_cube_sql([f"floor(a.{axis} / (2 * {reach}))" for axis in "xyz"])))
     probes = centres.select("lon", "lat").distinct().selectExpr("*", f"{_ON_SPHERE} AS at")
     for axis in "xyz":
         first, last = (f"floor((at.{axis} {sign} {reach}) / (2 * {reach}))" for sign in "-+")
         probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
-    boxes, members = Pyramid(items, f"2 * {reach}", axes="xyz", leaf_items=leaf_items).search(
-        probes.selectExpr("lon", "lat", "at", "struct(x, y, z) AS cell"),
-        reach,
-        settled=f"farthest <= {reach}",
-    )
-    totals = members.groupBy("depth", "cell", label).agg(F.expr("sum(points) AS points"))
-    whole = attach(boxes.where("settled"), totals, ["depth", "cell"])
-    single = attach(boxes.where("NOT settled"), members, ["depth", "cell"])
-    found = whole.unionByName(single.where(f"{distance_sql('a', 'at', 'xyz')} <= {reach}").drop("a"))
-    return found.groupBy("lon", "lat", label).agg(F.expr("sum(points) AS points"))
+    probes = probes.selectExpr("lon", "lat", "struct(x, y, z) AS cell", f"{_cube_sql('xyz')} AS cube")
+    sizes = materialize(items.groupBy("cube").agg(F.expr(f"count(*) > {leaf_items} AS is_dense")))
+    probes = materialize(probes.join(sizes, "cube")).selectExpr("*", f"{_ON_SPHERE} AS at")
+    found, dense = [probes.where("NOT is_dense").join(items, "cube").where(within)], probes.where("is_dense")
+    if not dense.isEmpty():
+        packed = materialize(items.join(materialize(dense.select("cube").distinct()), "cube").drop("cube"))
+        boxes, members = Pyramid(packed, f"2 * {reach}", axes="xyz", leaf_items=leaf_items).search(
+            dense.select("lon", "lat", "at", "cell"), reach, settled=f"farthest <= {reach}"
+        )
+        totals = members.groupBy("depth", "cell", label).agg(F.expr("sum(points) AS points"))
+        found.append(attach(boxes.where("settled"), totals, ["depth", "cell"]))
+        found.append(attach(boxes.where("NOT settled"), members, ["depth", "cell"]).where(within))
+    nearby = union_all(rows.select(counted) for rows in found)
+    return nearby.groupBy("lon", "lat", label).agg(F.expr("sum(points) AS points"))
 
 
 def possibly_isolated(points: DataFrame, label: str, radius_m: float) -> DataFrame:

@@ -101,16 +101,21 @@ def isolated_address_codes(
     points = materialize(_placed(spark, folder, "code_postal").distinct())
     suspects = materialize(possibly_isolated(points, "code_postal", radius_m))
     nearby = labels_within_radius(suspects, points.withColumnRenamed("code_postal", "other"), "other", radius_m)
-    foreign = "FILTER (WHERE other != code_postal)"
+    # Any number of codes may share a position, so each is held against the position's two leaders and not against all.
+    ranked = (
+        "OVER (PARTITION BY lon, lat ORDER BY points DESC, other "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    )
+    first, second = (f"nth_value(struct(other, points), {place}) {ranked}" for place in (1, 2))
     return (
-        suspects.join(nearby, ["lon", "lat"])
-        .groupBy(points.columns)
-        .agg(
-            F.expr("sum(points) - 1 AS neighbours"),
-            F.expr(f"sum(points) {foreign} AS strangers"),
-            F.expr(f"min(struct(-points, other, points)) {foreign} AS leader"),
+        nearby.selectExpr(
+            "*",
+            "other AS code_postal",
+            f"sum(points) {ranked} - 1 AS neighbours",
+            f"IF(({first}).other = other, {second}, {first}) AS leader",
         )
-        .where(f"neighbours = strangers AND neighbours >= {min_neighbours}")
+        .where(f"points = 1 AND neighbours >= {max(min_neighbours, 1)}")
+        .join(suspects, points.columns, "left_semi")
         .selectExpr(*points.columns, "neighbours", "leader.other AS suggested_code", "leader.points AS suggested_votes")
     )
 
