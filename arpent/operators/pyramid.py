@@ -4,6 +4,7 @@ Each step joins the probes to the bounding boxes of the occupied sub-cells of th
 Most boxes are then accepted or ruled out whole, so a probe meets single items only in small, undecided boxes.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from arpent.storage import materialize
 
 LEAF_ITEMS = 128
 _MAX_DEPTH = 11
+# Up to this many cells are broadcast, so that the items of all others are dropped before any shuffle.
+_LISTED_CELLS = 200_000
 
 
 def distance_sql(a: str, b: str, axes: str = "xy") -> str:
@@ -43,13 +46,13 @@ class Pyramid:
         slabs = (f"floor(a.{axis} / ({self.cell_size}) * pow(8, {depth})) AS {axis}" for axis in self.axes)
         return f"struct({', '.join(slabs)})"
 
-    def _boxes(self, depth: int) -> DataFrame:
+    def _boxes(self, items: DataFrame, depth: int) -> DataFrame:
         def corner(template: str) -> str:
             fields = (f"{template.format(axis=axis, b=self.far_end)} AS {axis}" for axis in self.axes)
             return f"struct({', '.join(fields)})"
 
         return (
-            self.items.groupBy(*self.keys, F.expr(f"{self._cell_sql(depth)} AS child"))
+            items.groupBy(*self.keys, F.expr(f"{self._cell_sql(depth)} AS child"))
             .agg(
                 F.expr("count(*) AS _items"),
                 F.expr(corner("min(least(a.{axis}, {b}.{axis}))") + " AS _low"),
@@ -59,13 +62,19 @@ class Pyramid:
             .selectExpr("*", corner("shiftright(child.{axis}, 3)") + " AS cell")
         )
 
-    def _meet(self, probes: DataFrame, depth: int) -> DataFrame:
+    def _meet(self, probes: DataFrame, boxes: DataFrame) -> DataFrame:
         nearest = norm_sql([f"greatest(_low.{k} - at.{k}, at.{k} - _high.{k}, 0D)" for k in self.axes])
         farthest = norm_sql([f"greatest(at.{k} - _low.{k}, _high.{k} - at.{k})" for k in self.axes])
         sampled = distance_sql("at", "_sample", self.axes)
-        met = attach(probes, self._boxes(depth), [*self.keys, "cell"])
+        met = attach(probes, boxes, [*self.keys, "cell"])
         return met.selectExpr("*", f"{nearest} AS nearest", f"{farthest} AS farthest", f"{sampled} AS sampled")
 
+    def _within(self, cells: DataFrame | None, depth: int) -> DataFrame:
+        """The items in a few ``cells`` of one depth, or else all, with that ``depth`` and their ``cell``."""
+        place = [*self.keys, "cell"]
+        placed = self.items.selectExpr("*", f"{depth} AS depth", f"{self._cell_sql(depth)} AS cell")
+        return placed if cells is None else attach(placed, F.broadcast(cells.select(place)), place, "left_semi")
+
     def search(
         self, probes: DataFrame, reach: str, settled: str = "false", from_nearest: bool = False
     ) -> tuple[DataFrame, DataFrame]:
@@ -74,24 +83,33 @@ class Pyramid:
         With ``from_nearest``, the reach is added to the distance of the nearest item seen so far. A box is opened
         until it is small or ``settled``: a condition on the probe's ``farthest`` distance to it, or on its
         ``sampled`` distance to one real item. Returns the probes with the ``depth`` and ``cell`` of their final
-        boxes, and the items with the same two columns.
+        boxes, and the items, at least those of these boxes, with the same two columns.
         """
         columns, seeker = [name for name in probes.columns if name != "cell"], [*self.keys, "at"]
-        finished = []
+        finished, members, items = [], [], self.items
         for depth in range(1, _MAX_DEPTH + 1):
+            boxes = self._boxes(items, depth)
             if from_nearest:
-                seen = self._meet(probes, depth).groupBy(seeker).agg(F.expr("min(sampled) AS _base"))
-                probes = spread_by(probes.join(seen, seeker))
+                boxes = materialize(boxes)
+                seen = self._meet(probes, boxes).groupBy(seeker).agg(F.expr("min(sampled) AS _base"))
+                probes = spread_by(probes, seeker).join(seen, seeker)
             else:
                 probes = probes.selectExpr("*", "0D AS _base")
-            met = self._meet(probes, depth).where(f"nearest <= _base + {reach}")
+            met = self._meet(probes, boxes).where(f"nearest <= _base + {reach}")
             crowded = f"NOT ({settled}) AND _items > {self.leaf_items} AND {depth} < {_MAX_DEPTH} AS crowded"
             met = materialize(
                 met.selectExpr(*columns, "child AS cell", f"{depth} AS depth", f"{settled} AS settled", crowded)
             )
+            visited = materialize(met.select(*self.keys, "cell", "crowded").distinct())
+            counts = Counter(dict(visited.groupBy("crowded").count().collect()))
+            final, opened = (
+                visited.where(F.col("crowded") == state) if counts[state] <= _LISTED_CELLS else None
+                for state in (False, True)
+            )
             finished.append(met.where("NOT crowded").drop("crowded"))
-            probes = met.where("crowded").selectExpr(*columns, "cell")
-            if probes.isEmpty():
+            if counts[False] or not counts[True]:
+                members.append(self._within(final, depth))
+            if not counts[True]:
                 break
-        levels = self.items.selectExpr("*", f"explode(sequence(1, {len(finished)})) AS depth")
-        return union_all(finished), levels.selectExpr("*", f"{self._cell_sql('depth')} AS cell")
+            probes, items = met.where("crowded").selectExpr(*columns, "cell"), self._within(opened, depth)
+        return union_all(finished), union_all(members)
