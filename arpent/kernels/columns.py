@@ -1,6 +1,7 @@
 """Calls a kernel from a DataFrame."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -15,14 +16,22 @@ SHAPE = GEOMETRY.simpleString()
 _SLICE_BYTES = 1 << 20
 
 
+def _slices(batch: Sequence[pa.Array]) -> Iterator[Sequence[pa.Array]]:
+    """Consecutive rows of bounded size, however unevenly the bytes are spread. A larger row stands alone."""
+    rows, size = len(batch[0]), sum(column.nbytes for column in batch)
+    if rows == 1 or size <= _SLICE_BYTES:
+        yield batch
+        return
+    step = math.ceil(rows / math.ceil(size / _SLICE_BYTES))
+    for start in range(0, rows, step):
+        yield from _slices([column.slice(start, step) for column in batch])
+
+
 def kernel_column(kernel: Callable[..., pa.Array], returns: str, *arguments: Column | str, **options) -> Column:
     """``kernel`` applied to Arrow batches of the arguments, as a whole output column of type ``returns``."""
 
     def run(*batch: pa.Array) -> pa.Array:
-        rows = len(batch[0])
-        step = max(1, rows * _SLICE_BYTES // max(1, sum(column.nbytes for column in batch)))
-        slices = ([column.slice(start, step) for column in batch] for start in range(0, rows, step))
-        return pa.concat_arrays([kernel(*columns, **options) for columns in slices])
+        return pa.concat_arrays([kernel(*columns, **options) for columns in _slices(batch)])
 
     run.__name__ = kernel.__name__
     return once(F.arrow_udf(run, returns)(*arguments))

@@ -1,11 +1,16 @@
 """The faces that noded segments enclose, which shapes cover them, and the outlines of chosen faces."""
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
 
 from arpent.kernels.arrays import cycle_leaders, cycle_order, expand, offsets, run_starts
 from arpent.kernels.noding import Segments, node, snap_distances, undirected_edges
 from arpent.kernels.paths import Paths
 
+_PAIRS_PER_PASS = 1 << 18
+
 
 def ring_segments(rings: Paths, job_of_owner: np.ndarray) -> Segments:
     """The sides of the rings, each with its ring as source."""
@@ -59,33 +64,40 @@ class Faces:
         shift = self._snap[self.job[a]] / 4 / np.hypot(dx, dy)
         return self.job[a], self.x[a] + dx / 2 - dy * shift, self.y[a] + dy / 2 + dx * shift
 
-    def _passing_below(self, probes: tuple[np.ndarray, ...], edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each probe with the place, in ``edge``, of each edge that passes below it."""
+    def _passing_below(self, probes: tuple[np.ndarray, ...], edge: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each probe with the place, in ``edge``, of each edge that passes below it.
+
+        Such pairs can far outnumber the edges, so they come for a few whole probes at a time.
+        """
         job, x, y = probes
         order = np.lexsort((x, job))
         # NumPy orders complex numbers by their real part first, which makes them a two-part search key.
         keys = (job + 1j * x)[order]
         vertex_place = np.searchsorted(keys, self.job + 1j * self.x)
         a, b = self.origin[2 * edge], self.origin[2 * edge + 1]
-        hit, place = expand(vertex_place[b] - vertex_place[a])
-        a, b = a[hit], b[hit]
-        probe = order[vertex_place[a] + place]
-        below = (self.x[b] - self.x[a]) * (y[probe] - self.y[a]) > (self.y[b] - self.y[a]) * (x[probe] - self.x[a])
-        return probe[below], hit[below]
+        first, end = vertex_place[a], vertex_place[b]
+        spanning = np.cumsum(np.bincount(first, minlength=len(x) + 1) - np.bincount(end, minlength=len(x) + 1))
+        starts = np.flatnonzero(run_starts(np.cumsum(spanning) // max(_PAIRS_PER_PASS, len(edge))))
+        for start, stop in itertools.pairwise([*starts, len(x)]):
+            hit, place = expand(end.clip(start, stop) - first.clip(start, stop))
+            probe, p, q = order[first[hit].clip(start) + place], a[hit], b[hit]
+            below = (self.x[q] - self.x[p]) * (y[probe] - self.y[p]) > (self.y[q] - self.y[p]) * (x[probe] - self.x[p])
+            yield probe[below], hit[below]
 
     def _enclosed(self, probes: tuple[np.ndarray, ...], edge: np.ndarray, shape: np.ndarray):
         """Sorted (probe, shape) pairs where an odd number of the shape's edges pass below the probe."""
-        probe, hit = self._passing_below(probes, edge)
-        shapes = shape.max(initial=0) + 1
-        pairs, crossings = np.unique(probe * shapes + shape[hit], return_counts=True)
-        return np.divmod(pairs[crossings % 2 == 1], shapes)
+        shapes, odd = shape.max(initial=0) + 1, []
+        for probe, hit in self._passing_below(probes, edge):
+            pairs, crossings = np.unique(probe * shapes + shape[hit], return_counts=True)
+            odd.append(pairs[crossings % 2 == 1])
+        return np.divmod(np.sort(np.concatenate(odd)), shapes)
 
     def windings(self, count_of_source: np.ndarray) -> np.ndarray:
         """How often the segments run counter-clockwise around each face, given how often each source counts."""
         real, segments = self.edge_of_segment >= 0, self.segments
         eastwards = (count_of_source[segments.source] * np.sign(segments.head - segments.tail))[real]
-        face, hit = self._passing_below(self._beside(self._first_side), self.edge_of_segment[real])
-        return np.bincount(face, eastwards[hit], len(self.face_job))
+        passes = self._passing_below(self._beside(self._first_side), self.edge_of_segment[real])
+        return sum(np.bincount(face, eastwards[hit], len(self.face_job)) for face, hit in passes)
 
     def cover(self, shape_of_source: np.ndarray, vertices: np.ndarray | None = None):
         """Sorted (face, shape) pairs by the even-odd rule, or such pairs for lone ``vertices``.
