@@ -166,13 +166,17 @@ def index_shapes(
         shapes.where(has_polygons())
         .selectExpr(key, "flatten(geom.polygons) AS rings")
         .selectExpr("*", f"int(floor(log({_LEVEL_RATIO}, 4 * ({span} + {2 * margin + 1e-5}D)))) AS level")
+        .selectExpr("*", "size(flatten(rings)) - size(rings) AS side_count")
     )
-    sized = _with_plot_sizes(spread_by(ringed, [key]).dropDuplicates([key]), margin)
-    distinct = materialize(sized.withColumn("entries", F.expr(_entries_sql(margin))))
-    entries = dict(distinct.groupBy("level").sum("entries").collect())
-    strategy = "broadcast" if sum(entries.values()) <= broadcast_entries else "merge"
+    distinct = materialize(_with_plot_sizes(spread_by(ringed, [key]).dropDuplicates([key]), margin))
+    side_counts = dict(distinct.groupBy("level").sum("side_count").collect())
+    # Every side is an entry, so a layer with too many sides needs no closer count.
+    entries = sum(side_counts.values())
+    if 0 < entries <= broadcast_entries:
+        (entries,) = distinct.selectExpr(f"sum({_entries_sql(margin)})").first()
+    strategy = "broadcast" if entries <= broadcast_entries else "merge"
     cells, plots = _cells(distinct, key, margin), _plots(distinct, key, margin)
-    return ShapeIndex(key, cells, plots, sorted(entries) or [0], margin, strategy)
+    return ShapeIndex(key, cells, plots, sorted(side_counts) or [0], margin, strategy)
 
 
 def points_in_polygons(
