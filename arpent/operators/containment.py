@@ -8,6 +8,7 @@ therefore does not grow with the size of a shape, and a busy shape is spread ove
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from arpent.functions.geometry import (
 )
 from arpent.operators.partitioning import spread_by
 from arpent.session import side_by_side
-from arpent.storage import materialize
+from arpent.storage import materialize, materialize_for_joins
 
 BROADCAST_ENTRIES = 500_000
 # Hull corners are addresses, so a boundary must cover the positions on its border.
@@ -49,9 +50,10 @@ class ShapeIndex:
     join_strategy: str
 
     def materialized(self) -> "ShapeIndex":
-        """The same index, computed once, for jobs that query it repeatedly."""
+        """The same index, computed once, for jobs that query it repeatedly. Its plots are never shuffled again."""
         spark = self.cells.sparkSession
-        cells, plots = side_by_side(spark, lambda: materialize(self.cells), lambda: materialize(self.plots))
+        store = materialize if self.join_strategy == "broadcast" else partial(materialize_for_joins, keys=_PLOT)
+        cells, plots = side_by_side(spark, lambda: materialize(self.cells), lambda: store(self.plots))
         return replace(self, cells=cells, plots=plots)
 
 

@@ -151,6 +151,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def materialize_for_joins(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``materialize``, in buckets, so that a join on exactly these ``keys`` shuffles only its other side.
+
+    Only a named table can have buckets. The name is given up at once, which leaves the files in place.
+    """
+    spark, name = df.sparkSession, f"arpent_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, "parquet", path=qualified(spark, f"{scratch_folder(spark, 'step')}/rows"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @dataclass(frozen=True)
 class Versions:
     """An output folder whose content is the newest finished ``v<number>-<attempt>`` folder within it."""

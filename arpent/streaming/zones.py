@@ -110,7 +110,9 @@ def track_zone_labels(
         of_ids = ballots.touched_by(batch)
         standing = ballots.read(of_ids)
         cast = materialize(_new_ballots(standing.where("change_id IS NOT NULL"), batch, index))
-        replaced, kept = (attach(standing, cast.select("id"), ["id"], how) for how in ("left_semi", "left_anti"))
+        changed = cast.selectExpr("id AS changed_id", "true AS is_changed").distinct()
+        marked = materialize(standing.join(changed, F.expr("id <=> changed_id"), "left").drop("changed_id"))
+        replaced, kept = marked.where("is_changed"), marked.where("is_changed IS NULL").drop("is_changed")
         shifts = materialize(_sum_votes(cast, replaced.withColumn("votes", -F.col("votes"))))
         of_zones = votes.touched_by(shifts)
         with table.new(version) as folder:

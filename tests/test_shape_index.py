@@ -2,6 +2,7 @@
 
 from arpent.functions.geometry import rectangle
 from arpent.operators import containment
+from tests.helpers import plan_of
 
 
 def squares(spark):
@@ -11,3 +12,11 @@ def squares(spark):
 def test_a_layer_with_too_many_sides_to_broadcast_is_not_counted_closely(spark, monkeypatch):
     monkeypatch.delattr(containment, "_entries_sql")
     assert containment.index_shapes(squares(spark), "id", broadcast_entries=79).join_strategy == "merge"
+
+
+def test_the_plots_of_a_stored_index_are_joined_where_they_lie(spark):
+    index = containment.index_shapes(squares(spark), "id", broadcast_entries=0).materialized()
+    points = spark.range(25).selectExpr("id + 0.5D AS lon", "0.5D AS lat")
+    located = containment.points_in_polygons(points, index)
+    assert sorted(map(tuple, located.collect())) == [(n + 0.5, 0.5, n) for n in range(20)]
+    assert "Bucketed: true" in plan_of(located) and not spark.catalog.listTables(pattern="arpent_*")
