@@ -32,19 +32,35 @@ def along_sql(side: str, vertex: str) -> str:
     return f"(({' + '.join(steps)}) / {side}.length)"
 
 
+def _from_start_sql(template: str, side: str, other: str) -> list[str]:
+    """``template`` for each end of ``other``, at (``x``, ``y``) from the start of a ``side`` of (``dx``, ``dy``)."""
+    steps = {f"d{axis}": f"({side}_b{axis} - {side}_a{axis})" for axis in "xy"}
+    ends = ({axis: f"({other}_{end}{axis} - {side}_a{axis})" for axis in "xy"} for end in "ab")
+    return [template.format(**steps, **end) for end in ends]
+
+
 def _in_line_sql(side: str, other: str) -> str:
-    dx, dy = f"({side}.b.x - {side}.a.x)", f"({side}.b.y - {side}.a.y)"
-    turns = (f"{dx} * ({other}.{end}.y - {side}.a.y) - {dy} * ({other}.{end}.x - {side}.a.x)" for end in "ab")
-    return " AND ".join(f"abs({turn}) <= {ON_LINE}D * {side}.length" for turn in turns)
+    turns = _from_start_sql("{dx} * {y} - {dy} * {x}", side, other)
+    return " AND ".join(f"abs({turn}) <= {ON_LINE}D * {side}_length" for turn in turns)
+
+
+def _packed_sql(side: str) -> str:
+    ends = ", ".join(f"{xy_sql(f'{side}_{end}x', f'{side}_{end}y')} AS {end}" for end in "ab")
+    return f"struct({side}_owner AS owner, {ends}, {side}_length AS length) AS {side}"
+
+
+def _as_other(items: DataFrame) -> DataFrame:
+    return items.toDF(*(name.replace("item_", "other_") for name in items.columns))
 
 
 def _by_line(edges: DataFrame) -> DataFrame:
-    """Each side (``item``) under the keys (``line``) that it shares with any side that runs along it.
+    """Each side (``item_*``) under the keys (``line``) that it shares with any side that runs along it.
 
     A key is a strip across the side's main direction, and the spot where the side's line passes a mark within that
     strip. Sides that merely lie close together almost never share one.
     """
-    item = "struct(owner, a, b, hypot(b.x - a.x, b.y - a.y) AS length) AS item"
+    ends = {f"item_{end}{axis}": F.col(f"{end}.{axis}") for end in "ab" for axis in "xy"}
+    item = {"item_owner": F.col("owner"), **ends, "item_length": F.expr("hypot(b.x - a.x, b.y - a.y)")}
     views = ", ".join(f"'{u}', a.{u}, a.{v}, b.{u} - a.{u}, b.{v} - a.{v}" for u, v in ("xy", "yx"))
     view = f"stack(2, {views}) AS (axis, u, v, du, dv)"
     strips = f"sequence(floor(least(u, u + du) / {_STRIP}D), floor(greatest(u, u + du) / {_STRIP}D))"
@@ -52,30 +68,36 @@ def _by_line(edges: DataFrame) -> DataFrame:
     doubt = f"{4 * ON_LINE}D * (1 + {_STRIP}D / abs(du))"
     spots = ", ".join(f"floor(({passes} {sign} {doubt}) / {_SPOT}D + {_MARK}D)" for sign in "-+")
     return (
-        edges.selectExpr(item, view)
+        edges.withColumns(item)
+        .selectExpr(*item, view)
         .where(f"abs(du) > {ON_LINE / 2}D AND abs(du) >= abs(dv) - {4 * ON_LINE}D")
         .selectExpr("*", f"explode({strips}) AS strip")
         .selectExpr("*", f"explode(sequence({spots})) AS spot")
-        .selectExpr("item", "xxhash64(axis, strip, spot) AS line")
+        .selectExpr(*item, "xxhash64(axis, strip, spot) AS line")
     )
 
 
 def overlapping_sides(edges: DataFrame) -> DataFrame:
-    """Each pair of sides that run along each other: ``item``, ``other`` of a greater owner, and their ``overlap``."""
+    """Each pair of sides that run along each other: ``item``, ``other`` of a greater owner, and their ``overlap``.
+
+    Sides are compared as plain columns. On nested ones, the join's generated code is too long for the JVM to compile.
+    """
     calm, crowded = split_crowded(_by_line(edges), ["line"], _SIDES_PER_LINE)
-    pairs = calm.join(calm.withColumnRenamed("item", "other").hint("merge"), "line")
+    pairs = calm.join(_as_other(calm).hint("merge"), "line")
     if crowded is not None:
         # Many short sides follow each other along such a line, and only those whose boxes meet can overlap.
-        corners = (xy_sql(*(f"item.{end}.{k} {sign} {ON_LINE}D" for k in "xy")) for end in "ab" for sign in "-+")
-        boxed = materialize(crowded.selectExpr("line", "item", f"{box_sql(f'array({', '.join(corners)})')} AS box"))
-        pairs = pairs.unionByName(box_join(boxed, boxed.withColumnRenamed("item", "other"), ["line"]))
-    feet = f"{along_sql('item', 'other.a')}, {along_sql('item', 'other.b')}"
+        corners = (xy_sql(*(f"item_{end}{k} {sign} {ON_LINE}D" for k in "xy")) for end in "ab" for sign in "-+")
+        boxed = materialize(crowded.selectExpr(*calm.columns, f"{box_sql(f'array({', '.join(corners)})')} AS box"))
+        pairs = pairs.unionByName(box_join(boxed, _as_other(boxed), ["line"]))
+    feet = ", ".join(_from_start_sql("({dx} * {x} + {dy} * {y}) / item_length", "item", "other"))
     return (
-        pairs.where("item.owner < other.owner")
+        pairs.drop("line")
+        .where("item_owner < other_owner")
         .where(f"{_in_line_sql('item', 'other')} OR {_in_line_sql('other', 'item')}")
-        .selectExpr("item", "other", f"least(greatest({feet}), item.length) - greatest(least({feet}), 0D) AS overlap")
+        .selectExpr("*", f"least(greatest({feet}), item_length) - greatest(least({feet}), 0D) AS overlap")
         .where(f"overlap > {ON_LINE}D")
         .distinct()
+        .selectExpr(_packed_sql("item"), _packed_sql("other"), "overlap")
     )
 
 
