@@ -185,10 +185,10 @@ def centroid(axis: str, geom: str = "geom") -> Column:
     return F.expr(origin) + F.expr(moments) / area(geom)
 
 
-def sides(ring: str) -> Column:
-    """One row per side of a ring, with its ends as the columns ``a`` and ``b``."""
+def sides(ring: str, outer: bool = False) -> Column:
+    """One row per side of a ring, with its ends as the columns ``a`` and ``b``. ``outer`` keeps a row for no ring."""
     starts, ends = f"slice({ring}, 1, size({ring}) - 1)", f"slice({ring}, 2, size({ring}) - 1)"
-    return F.expr(f"inline(arrays_zip({starts}, {ends})) AS (a, b)")
+    return F.expr(f"{'inline_outer' if outer else 'inline'}(arrays_zip({starts}, {ends})) AS (a, b)")
 
 
 def distance_to_side_sql(x: str, y: str, a: str, b: str) -> str:

@@ -50,7 +50,8 @@ def _any_contact_sql(rings: str) -> str:
         "runs": f"transform(sequence(0, size(sides) - 1, stride), start -> {run})",
     }
     with_side = f"exists(q.members, t -> s.id < t.id AND {_boxes_meet_sql('s', 't')} AND {_sides_touch_sql()})"
-    with_run = f"p.start <= q.start AND {_boxes_meet_sql('p', 'q')} AND exists(p.members, s -> {with_side})"
+    reaching = f"exists(p.members, s -> (p.start = q.start OR {_boxes_meet_sql('s', 'q')}) AND {with_side})"
+    with_run = f"p.start <= q.start AND {_boxes_meet_sql('p', 'q')} AND {reaching}"
     return let_sql(steps, f"exists(runs, p -> exists(runs, q -> {with_run}))")
 
 

@@ -11,6 +11,8 @@ Reading reduces a text step by step, so that only short strings need a grammar::
 Anything malformed survives into the nesting and fails its check. Coordinates are then taken from the tidy text.
 Writing puts them back into the layout. Repetitions in the patterns are possessive, because Java's ordinary ones
 recurse and would overflow the stack on a long ring.
+
+Polygons in the spelling that map tools write need no reducing: one pattern checks them whole.
 """
 
 from pyspark.sql import Column
@@ -29,6 +31,10 @@ _SIMPLE_SHAPE = "|".join(
     ]
     + ["GEOMETRYCOLLECTION e"]
 )
+_PLAIN_PAIR = r"-?+\d{1,20}+\.?+\d{0,40}+ -?+\d{1,20}+\.?+\d{0,40}+"
+_PLAIN_RING = rf"\({_PLAIN_PAIR}(?:, ?+{_PLAIN_PAIR})++\)"
+_PLAIN_RINGS = rf"\({_PLAIN_RING}(?:, ?+{_PLAIN_RING})*+\)"
+_PLAIN_POLYGONS = rf"^(?:POLYGON ?+{_PLAIN_RINGS}|MULTIPOLYGON ?+\({_PLAIN_RINGS}(?:, ?+{_PLAIN_RINGS})*+\))\z"
 _KIND_WORDS = ("Multi", "Point", "LineString", "Polygon", "GeometryCollection")
 
 
@@ -73,10 +79,24 @@ def _path_sql(pairs: str) -> str:
     return f"transform(split({pairs}, ','), pair -> {_vertex_sql('pair')})"
 
 
-def from_wkt(text: str) -> Column:
-    """The geometry of two-dimensional WKT in any case and spacing, or null if it is malformed."""
+def _rings_sql(paths: str) -> str:
+    return rf"transform(split({paths}, r'\),\('), ring -> {_path_sql('ring')})"
+
+
+def _if_closed_sql(shape: str) -> str:
+    closed = "forall(flatten(shape.polygons), ring -> size(ring) >= 4 AND ring[0] = element_at(ring, -1))"
+    return let_sql({"shape": shape}, f"IF({closed}, shape, NULL)")
+
+
+def _plain_polygons_sql(text: str) -> str:
+    body = f"btrim(IF(contains({text}, ', '), replace({text}, ', ', ','), {text}), 'MULTIPOLYGON ()')"
+    polygons = rf"transform(split({body}, r'\)\),\(\('), member -> {_rings_sql('member')})"
+    return _if_closed_sql(geometry_sql(f"IF(startswith({text}, 'M'), 'MultiPolygon', 'Polygon')", polygons=polygons))
+
+
+def _any_shape_sql(text: str) -> str:
     innermost = r"\(([-+.\d][^()]*+)\)"
-    rings = rf"transform(split(member, r'\),\('), ring -> {_path_sql('ring')})"
+    rings = _rings_sql("member")
     spelt = "replace(translate(outline, 'pla', '012'), 'e', 'EMPTY')"
     for word in _KIND_WORDS:
         spelt = f"replace({spelt}, '{word.upper()}', '{word}')"
@@ -87,13 +107,17 @@ def from_wkt(text: str) -> Column:
         polygons=_members_sql("tidy", "POLYGON", r"\(\(([-+.\d][^()]*+(?:\),\([^()]++)*+)\)\)", rings),
         layout=r"IF(spelt RLIKE r'Collection\(|[(,]EMPTY', spelt, NULL)",
     )
-    closed = "forall(flatten(shape.polygons), ring -> size(ring) >= 4 AND ring[0] = element_at(ring, -1))"
     outline = rewrite_sql(
         "tidy", (rf"\({_PAIR}(?:,{_PAIR})++\)", "l"), (rf"\({_PAIR}\)", "p"), (r"(?<!LINESTRING)\(l(?:,l)*+\)", "a")
     )
-    checked = let_sql({"spelt": spelt, "shape": shape}, f"IF({closed}, shape, NULL)")
+    checked = let_sql({"spelt": spelt}, _if_closed_sql(shape))
     steps = {"tidy": _tidy_sql(text), "outline": outline}
-    return F.expr(let_sql(steps, f"IF({_well_nested_sql('outline')}, {checked}, NULL)"))
+    return let_sql(steps, f"IF({_well_nested_sql('outline')}, {checked}, NULL)")
+
+
+def from_wkt(text: str) -> Column:
+    """The geometry of two-dimensional WKT in any case and spacing, or null if it is malformed."""
+    return F.expr(f"IF({text} RLIKE r'{_PLAIN_POLYGONS}', {_plain_polygons_sql(text)}, {_any_shape_sql(text)})")
 
 
 def layout_sql(geom: str) -> str:
@@ -114,10 +138,15 @@ def layout_sql(geom: str) -> str:
 def _number_sql(value: str, decimals: int | None) -> str:
     """Plain decimal digits. Java would switch to an exponent for very small and very large values."""
     unusual = rewrite_sql("format_string('%.40f', number)", (r"\.?0*+$", ""))
-    return let_sql(
+    spelt = let_sql(
         {"number": value if decimals is None else f"round({value}, {decimals})"},
         f"IF(abs(number) >= 1E-3 AND abs(number) < 1E7 AND number != rint(number), string(number), {unusual})",
     )
+    if decimals is None:
+        return spelt
+    # Rounding is costly, and changes nothing in a number that has few enough digits.
+    is_short = f"octet_length(digits) <= {decimals + 2} AND NOT contains(digits, 'E') AND NOT endswith(digits, '.0')"
+    return let_sql({"digits": f"string({value})"}, f"IF({is_short}, digits, {spelt})")
 
 
 def fill_layout_sql(geom: str, layout: str, vertex: str, point: str, sequence: str, decimals: int | None) -> str:

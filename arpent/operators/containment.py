@@ -34,8 +34,9 @@ COVER_MARGIN = 1e-8
 _LEVEL_RATIO = 32
 # Far enough to absorb rounding on a slanted side; sides along an axis are compared exactly.
 _ON_SIDE = 1e-13
-_PLOT = ["_hash", "_plot"]
-_RING_WIDTH, _RING_HEIGHT = (f"(array_max(ring.{axis}) - array_min(ring.{axis}))" for axis in "xy")
+# Spark interprets lambdas but compiles plain expressions, so this many sides of a plot are tested one by one.
+_COMPILED_SIDES = 8
+_RING_WIDTH, _RING_HEIGHT = (f"(box.max_{axis} - box.min_{axis})" for axis in "xy")
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class ShapeIndex:
     def materialized(self) -> "ShapeIndex":
         """The same index, computed once, for jobs that query it repeatedly. Its plots are never shuffled again."""
         spark = self.cells.sparkSession
-        store = materialize if self.join_strategy == "broadcast" else partial(materialize_for_joins, keys=_PLOT)
+        store = materialize if self.join_strategy == "broadcast" else partial(materialize_for_joins, keys=["_hash"])
         cells, plots = side_by_side(spark, lambda: materialize(self.cells), lambda: store(self.plots))
         return replace(self, cells=cells, plots=plots)
 
@@ -68,7 +69,7 @@ def _cell_sql(level: int | str, column: str, row: str) -> str:
 
 
 def _plot_sql(key: str, band: str, plot: str) -> list[str]:
-    """The columns that name a plot. The hash goes first because a number sorts much faster than a struct."""
+    """The columns that name a plot. Only the hash is a join key, because a lone number sorts much faster."""
     name = f"struct({key} AS shape, {band} AS band, {plot} AS plot)"
     return [f"xxhash64({name}) AS _hash", f"{name} AS _plot"]
 
@@ -79,7 +80,7 @@ def _with_plot_sizes(shapes: DataFrame, margin: float) -> DataFrame:
     run, climb = (
         sum_sql("rings", "ring", along_ring_sql("ring", f"abs({{b}}.{axis} - {{a}}.{axis})")) for axis in "xy"
     )
-    ground = sum_sql("rings", "ring", f"{_RING_WIDTH} * {_RING_HEIGHT}")
+    ground = sum_sql("boxes", "box", f"{_RING_WIDTH} * {_RING_HEIGHT}")
     return shapes.selectExpr("*", f"2 * {climb} / {vertices} + {padding} AS _height").selectExpr(
         "*", f"greatest(16 * {run}, {ground} / _height) / {vertices} + {padding} AS _width"
     )
@@ -87,15 +88,14 @@ def _with_plot_sizes(shapes: DataFrame, margin: float) -> DataFrame:
 
 def _cells(shapes: DataFrame, key: str, margin: float) -> DataFrame:
     columns, rows = (
-        f"sequence({_slab_sql(f'array_min(ring.{axis}) - {margin}D', 'level')}, "
-        f"{_slab_sql(f'array_max(ring.{axis}) + {margin}D', 'level')})"
+        f"sequence({_slab_sql(f'box.min_{axis} - {margin}D', 'level')}, "
+        f"{_slab_sql(f'box.max_{axis} + {margin}D', 'level')})"
         for axis in "xy"
     )
     ring_cells = f"flatten(transform({columns}, i -> transform({rows}, j -> {_cell_sql('level', 'i', 'j')})))"
-    cell = f"explode(array_distinct(flatten(transform(rings, ring -> {ring_cells})))) AS _cell"
-    return shapes.selectExpr("*", f"{box_sql('flatten(rings)')} AS _box").selectExpr(
-        key, "_box", "_height", "_width", cell
-    )
+    cell = f"explode(array_distinct(flatten(transform(boxes, box -> {ring_cells})))) AS _cell"
+    box = ", ".join(f"array_{end}(boxes.{end}_{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy")
+    return shapes.selectExpr("*", f"struct({box}) AS _box").selectExpr(key, "_box", "_height", "_width", cell)
 
 
 def _plots(shapes: DataFrame, key: str, margin: float) -> DataFrame:
@@ -155,6 +155,22 @@ def _entries_sql(margin: float) -> str:
     return sum_sql("rings", "ring", " + ".join([*boxes, listed]))
 
 
+def _drop_rare_level(shapes: DataFrame, levels: list[int], margin: float, spare: int) -> tuple[DataFrame, list[int]]:
+    """Give the largest shapes the next finer cells, if that takes no more than ``spare`` of them.
+
+    Otherwise a handful of large shapes would have every point shuffled once more.
+    """
+    finer = levels[-1] - 1
+    if finer not in levels:
+        return shapes, levels
+    size = f"pow({_LEVEL_RATIO}, {finer})"
+    cells = " * ".join(f"(({extent} + {2 * margin}D) / {size} + 2)" for extent in (_RING_WIDTH, _RING_HEIGHT))
+    (needed,) = shapes.where(f"level > {finer}").selectExpr(f"sum({sum_sql('boxes', 'box', cells)})").first()
+    if needed > spare:
+        return shapes, levels
+    return shapes.withColumn("level", F.expr(f"least(level, {finer})")), levels[:-1]
+
+
 def index_shapes(
     shapes: DataFrame, key: str = "shape_id", margin: float = 0.0, broadcast_entries: int = BROADCAST_ENTRIES
 ) -> ShapeIndex:
@@ -163,10 +179,11 @@ def index_shapes(
     Positions within ``margin`` of a ring count as lying on it. The entries of the index are counted before it is
     built. It is broadcast if there are at most ``broadcast_entries``, and joined by shuffle otherwise.
     """
-    span = f"array_max(transform(rings, ring -> greatest({_RING_WIDTH}, {_RING_HEIGHT})))"
+    span = f"array_max(transform(boxes, box -> greatest({_RING_WIDTH}, {_RING_HEIGHT})))"
     ringed = (
         shapes.where(has_polygons())
         .selectExpr(key, "flatten(geom.polygons) AS rings")
+        .selectExpr("*", f"transform(rings, ring -> {box_sql('ring')}) AS boxes")
         .selectExpr("*", f"int(floor(log({_LEVEL_RATIO}, 4 * ({span} + {2 * margin + 1e-5}D)))) AS level")
         .selectExpr("*", "size(flatten(rings)) - size(rings) AS side_count")
     )
@@ -177,8 +194,36 @@ def index_shapes(
     if 0 < entries <= broadcast_entries:
         (entries,) = distinct.selectExpr(f"sum({_entries_sql(margin)})").first()
     strategy = "broadcast" if entries <= broadcast_entries else "merge"
-    cells, plots = _cells(distinct, key, margin), _plots(distinct, key, margin)
-    return ShapeIndex(key, cells, plots, sorted(side_counts) or [0], margin, strategy)
+    levels = sorted(side_counts) or [0]
+    if strategy == "merge":
+        distinct, levels = _drop_rare_level(distinct, levels, margin, entries // _LEVEL_RATIO)
+    return ShapeIndex(key, _cells(distinct, key, margin), _plots(distinct, key, margin), levels, margin, strategy)
+
+
+def _side_tests_sql(side: str, x: str, y: str, margin: float) -> tuple[str, str]:
+    """Whether a side of a plot changes a position's parity, and whether the position lies on it."""
+    ax, ay, bx, by, flip = (f"{side}.{field}" for field in ("ax", "ay", "bx", "by", "flip"))
+    turn = f"({bx} - {ax}) * ({y} - {ay}) - ({by} - {ay}) * ({x} - {ax})"
+    if margin:
+        touches = f"{distance_to_side_sql(x, y, xy_sql(ax, ay), xy_sql(bx, by))} <= {margin}D"
+    else:
+        touches = f"abs({turn}) <= {_ON_SIDE}D * hypot({bx} - {ax}, {by} - {ay})"
+    in_box = f"""{ay} - {margin}D <= {y} AND {y} <= {by} + {margin}D
+        AND least({ax}, {bx}) - {margin}D <= {x} AND {x} <= greatest({ax}, {bx}) + {margin}D"""
+    return f"({ay} <= {y} AND {y} < {by} AND {turn} > 0) != ({flip} <= {y})", f"{in_box} AND {touches}"
+
+
+def _plot_tests_sql(x: str, y: str, margin: float) -> tuple[str, str]:
+    """Whether an odd number of rings enclose a position in a plot, and whether it lies on one."""
+    flips, touches = _side_tests_sql("_s", x, y, margin)
+    has_more, more = f"size(_sides) > {_COMPILED_SIDES}", f"slice(_sides, {_COMPILED_SIDES + 1}, size(_sides))"
+    enclosed = f"IF({has_more}, aggregate({more}, _odd_beyond, (_odd, _s) -> _odd != ({flips})), _odd_beyond)"
+    on_ring = f"{has_more} AND exists({more}, _s -> {touches})"
+    for place in range(_COMPILED_SIDES):
+        flips, touches = _side_tests_sql(f"get(_sides, {place})", x, y, margin)
+        enclosed = f"({enclosed} != IF(size(_sides) > {place}, {flips}, false))"
+        on_ring = f"size(_sides) > {place} AND {touches} OR {on_ring}"
+    return enclosed, f"({on_ring})"
 
 
 def points_in_polygons(
@@ -198,16 +243,10 @@ def points_in_polygons(
         .where(f"{y} >= _box.min_y - {margin} AND {y} <= _box.max_y + {margin}")
         .selectExpr(*points.columns, *_plot_sql(index.key, f"floor({y} / _height)", f"floor({x} / _width)"))
     )
-    candidates = boxed.join(index.plots.hint(index.join_strategy), _PLOT)
-    turn = f"(_s.bx - _s.ax) * ({y} - _s.ay) - (_s.by - _s.ay) * ({x} - _s.ax)"
-    crosses = f"(_s.ay <= {y} AND {y} < _s.by AND {turn} > 0)"
-    enclosed = f"aggregate(_sides, _odd_beyond, (_odd, _s) -> _odd != ({crosses} != (_s.flip <= {y})))"
-    if index.margin:
-        touches = f"{distance_to_side_sql(x, y, xy_sql('_s.ax', '_s.ay'), xy_sql('_s.bx', '_s.by'))} <= {margin}"
-    else:
-        touches = f"abs({turn}) <= {_ON_SIDE}D * hypot(_s.bx - _s.ax, _s.by - _s.ay)"
-    on_ring = f"""exists(_sides, _s -> _s.ay - {margin} <= {y} AND {y} <= _s.by + {margin}
-        AND least(_s.ax, _s.bx) - {margin} <= {x} AND {x} <= greatest(_s.ax, _s.bx) + {margin} AND {touches})"""
+    plots = index.plots.withColumnRenamed("_plot", "_indexed").hint(index.join_strategy)
+    # Spelt as an equality, this guard against equal hashes would become a second key to sort by.
+    candidates = boxed.join(plots, "_hash").where("_plot <= _indexed AND _plot >= _indexed")
+    enclosed, on_ring = _plot_tests_sql(x, y, index.margin)
     if with_rings:
         return candidates.where(f"{enclosed} OR {on_ring}").selectExpr(*columns, f"{on_ring} AS on_ring")
     return candidates.where(f"{enclosed} AND NOT {on_ring}").selectExpr(*columns)

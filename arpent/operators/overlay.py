@@ -20,6 +20,7 @@ from arpent.functions.geometry import (
     has_polygons,
     largest_polygon,
     paths_sql,
+    sides,
     vertex_count,
     vertices_sql,
 )
@@ -103,15 +104,12 @@ def _dissolved(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     turning = along_ring_sql("ring", "({a}.x - {b}.x) * (({a}.y - {o}.y) + ({b}.y - {o}.y))")
     directed = f"struct(ring AS ring, IF(({turning} > 0) = (place = 0), 1, -1) AS way)"
     rings = f"flatten(transform(geom.polygons, rings -> transform(rings, (ring, place) -> {directed})))"
-    forward, backward = (
-        f"struct({a}.x AS x1, {a}.y AS y1, {b}.x AS x2, {b}.y AS y2, {count} AS count)"
-        for a, b, count in (("ring[i]", "v", "way"), ("v", "ring[i]", "-way"))
-    )
-    sides = f"transform(slice(ring, 2, size(ring)), (v, i) -> IF(ring[i] < v, {forward}, {backward}))"
+    ends = (f"IF(a < b, {end}.{k}, {other}.{k}) AS {k}{number}" for end, other, number in ("ab1", "ba2") for k in "xy")
     return (
         spread_by(repair_polygons(shapes), keys)
         .selectExpr(*keys, "geom IS NOT NULL AS has_shape", f"inline_outer({rings})")
-        .selectExpr(*keys, "has_shape", f"inline_outer({sides})")
+        .select(*keys, "has_shape", "way", sides("ring", outer=True))
+        .selectExpr(*keys, "has_shape", *ends, "IF(a < b, way, -way) AS count")
         .groupBy(*keys, "x1", "y1", "x2", "y2")
         .agg(F.expr("sum(count) AS count"), F.expr("bool_or(has_shape) AS has_shape"))
         .groupBy(*keys)

@@ -138,7 +138,8 @@ class BoundaryBuild:
     @cached_property
     def candidates(self) -> DataFrame:
         """The points of the codes that won no zone."""
-        addresses = uncovered(self.sources.addresses, self.zone_codes)
+        # Stored apart from their shapes, the codes show how few they are, which spares the addresses a shuffle.
+        addresses = uncovered(self.sources.addresses, materialize(self.zone_codes.distinct()))
         return points_to_cluster(addresses, self.sources.municipalities, self.sources.crs_lookup)
 
     @cached_property

@@ -17,6 +17,8 @@ from arpent.storage import materialize
 SOURCE_TABLES = [source.table for source in SOURCE_FORMATS.values()]
 
 _POSITIONS = {"addresses": ("lon", "lat"), "postal_registry": ("longitude", "latitude")}
+# These files are only a way into the load. They are packed lightly, and kept small enough for a task to read one whole.
+_LAYOUT_OPTIONS = {"zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 250_000}
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +27,8 @@ def write_source_files(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Lay the four source tables out in their shipping format, as ``<folder>/<table>.csv``."""
 
     def write(source: SourceFormat) -> None:
-        write_csv(spread(tables[source.table]), f"{folder}/{source.table}.csv", source.separator, source.compression)
+        rows, path = spread(tables[source.table]), f"{folder}/{source.table}.csv"
+        write_csv(rows, path, source.separator, source.compression, **_LAYOUT_OPTIONS)
 
     side_by_side(tables["zones"].sparkSession, *(partial(write, source) for source in SOURCE_FORMATS.values()))
 

@@ -47,9 +47,9 @@ def quote_count_sql(text: str) -> str:
     return f"""(octet_length({text}) - octet_length(replace({text}, '"')))"""
 
 
-def write_csv(df: DataFrame, path: str, separator: str = ",", compression: str | None = None) -> None:
+def write_csv(df: DataFrame, path: str, separator: str = ",", compression: str | None = None, **options) -> None:
     """Write a new folder of CSV files, each with a header. Values keep their white space."""
-    df.write.csv(
+    df.write.options(**options).csv(
         path,
         header=True,
         sep=separator,
@@ -63,7 +63,8 @@ def write_csv(df: DataFrame, path: str, separator: str = ",", compression: str |
 
 def _records_span_lines(lines: DataFrame) -> bool:
     """Also fails if a file ends inside quotes, which a parser would take for one very long last value."""
-    files = lines.where(f"{quote_count_sql('value')} % 2 = 1").groupBy("_metadata.file_path").count()
+    quoted = lines.where(F.col("value").contains('"'))
+    files = quoted.where(f"{quote_count_sql('value')} % 2 = 1").groupBy("_metadata.file_path").count()
     spanning, damaged = files.selectExpr("count(*)", "min(file_path) FILTER (WHERE count % 2 = 1)").first()
     if damaged:
         raise MalformedFileError(f"A quote is never closed in {damaged}")
