@@ -250,3 +250,18 @@ def points_in_polygons(
     if with_rings:
         return candidates.where(f"{enclosed} OR {on_ring}").selectExpr(*columns, f"{on_ring} AS on_ring")
     return candidates.where(f"{enclosed} AND NOT {on_ring}").selectExpr(*columns)
+
+
+def shapes_near(points: DataFrame, index: ShapeIndex, x: str = "lon", y: str = "lat") -> DataFrame:
+    """The distinct keys of the shapes that may hold one of the points, by their cells and boxes. No plot is built."""
+    cells = ", ".join(_cell_sql(level, _slab_sql(x, level), _slab_sql(y, level)) for level in index.levels)
+    margin = f"{index.margin}D"
+    return (
+        points.where(f"{x} IS NOT NULL AND {y} IS NOT NULL")
+        .selectExpr(x, y, f"explode(array({cells})) AS _cell")
+        .join(index.cells.hint(index.join_strategy), "_cell")
+        .where(f"{x} BETWEEN _box.min_x - {margin} AND _box.max_x + {margin}")
+        .where(f"{y} BETWEEN _box.min_y - {margin} AND _box.max_y + {margin}")
+        .select(index.key)
+        .distinct()
+    )

@@ -7,14 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.geometry import area
-from arpent.operators.containment import index_shapes, points_in_polygons
+from arpent.operators.containment import index_shapes, shapes_near
 from arpent.operators.labeling import apply_labels, count_votes
 from arpent.operators.overlay import difference_of
 from arpent.operators.partitioning import attach, spread_by
-from arpent.plans.boundaries import CODE, BoundaryBuild, Settings, merge_zones
+from arpent.plans.boundaries import (
+    CODE,
+    BoundaryBuild,
+    Settings,
+    merge_zones,
+    outline_clusters,
+    points_to_cluster,
+    uncovered,
+)
 from arpent.session import side_by_side
 from arpent.sources.tables import Sources
-from arpent.storage import Versions, materialize
+from arpent.storage import Versions, materialize, scratch_folder
 
 _STEPS = ("labelled_zones", "first_tier", "hulls")
 
@@ -39,10 +47,11 @@ class StoredBuild:
         area before and after, and the ``changed_area`` that lies in only one of the two.
         """
         build = _Refresh(sources, settings, earlier=self, touched=materialize(touched.select(*CODE, "lon", "lat")))
-        differing = materialize(_differing(self.table(), build.boundaries))
+        stored = self.table()
+        differing = materialize(_differing(stored, build.boundaries))
         if not (differing.isEmpty() and build.relabelled.isEmpty()):
             upserts = differing.selectExpr(*CODE, "tier_after AS tier", "after AS geom").where("tier IS NOT NULL")
-            self._save(build, _replacing(self.table(), differing, upserts))
+            self._save(build, _replacing(stored, differing, upserts))
         return (
             spread_by(differing)
             .withColumn("lost", difference_of("before", F.array("after")))
@@ -86,36 +95,67 @@ class _Refresh(BoundaryBuild):
     earlier: StoredBuild
     touched: DataFrame
 
+    @cached_property
+    def earlier_zones(self) -> DataFrame:
+        # The same shape may also stand in a row that the registry labelled, which no vote can change.
+        return self.earlier.table("labelled_zones").selectExpr("*", "label_rule != 'registry' AS is_voting")
+
+    @cached_property
+    def stirred(self) -> DataFrame:
+        """The voting zones that may hold a touched address, with their label as ``code_before``."""
+        voting = self.earlier_zones.where("is_voting")
+        zones = attach(voting, shapes_near(self.touched, index_shapes(voting)), ["shape_id"])
+        zones = zones.withColumnRenamed("code_postal", "code_before").drop("label_rule")
+        return materialize(zones.selectExpr("*", "string(NULL) AS registry_code"))
+
+    @cached_property
+    def addresses(self) -> DataFrame:
+        """The current addresses, computed once for the vote and the hulls.
+
+        Those whose code ``keeps_zone``, whatever the vote says, are stored apart, since no hull needs them.
+        """
+        settled = materialize(self._zones_besides(self.stirred).selectExpr(*CODE, "1 AS keeps_zone").distinct())
+        addresses = self.sources.addresses.select(*CODE, "code_insee", "lon", "lat")
+        marked = attach(addresses, settled, CODE, "left").fillna(0, "keeps_zone")
+        folder = f"{scratch_folder(marked.sparkSession, 'addresses')}/rows"
+        marked.write.partitionBy("keeps_zone").parquet(folder)
+        return marked.sparkSession.read.schema(marked.schema).parquet(folder)
+
     @cached_property
     def relabelled(self) -> DataFrame:
         """The zones whose vote now has another winner, with the former one as ``code_before``."""
-        voting = self.earlier.table("labelled_zones").where("label_rule != 'registry'")
-        stirred = points_in_polygons(self.touched, index_shapes(voting)).select("shape_id").distinct()
-        zones = attach(voting, stirred, ["shape_id"]).withColumnRenamed("code_postal", "code_before")
-        zones = materialize(zones.drop("label_rule").selectExpr("*", "string(NULL) AS registry_code"))
-        recounted = apply_labels(zones, count_votes(zones, self.sources.addresses))
+        recounted = apply_labels(self.stirred, count_votes(self.stirred, self.addresses))
         return materialize(recounted.where("NOT code_postal <=> code_before").drop("registry_code"))
 
     @cached_property
     def regrouped_codes(self) -> DataFrame:
-        return self.relabelled.selectExpr("explode(array(code_before, code_postal)) AS code_postal").distinct()
+        return self.relabelled.selectExpr("explode(array(code_before, code_postal)) AS code_postal")
+
+    @cached_property
+    def touched_codes(self) -> DataFrame:
+        return materialize(self.touched.select(CODE).union(self.regrouped_codes).distinct())
 
     @cached_property
     def labelled_zones(self) -> DataFrame:
-        relabelled = self.relabelled.drop("code_before")
-        # The same shape may also stand in a row that the registry labelled, which no vote can change.
-        replaced = relabelled.selectExpr("shape_id", "true AS votes").distinct()
-        earlier = self.earlier.table("labelled_zones").selectExpr("*", "label_rule != 'registry' AS votes")
-        return attach(earlier, replaced, ["shape_id", "votes"], "left_anti").drop("votes").unionByName(relabelled)
+        return self._zones_besides(self.relabelled).unionByName(self.relabelled.drop("code_before")).drop("is_voting")
 
     @cached_property
     def first_tier(self) -> DataFrame:
-        merged = merge_zones(attach(self.labelled_zones, self.regrouped_codes, CODE))
+        merged = merge_zones(materialize(attach(self.labelled_zones, self.regrouped_codes, CODE, "left_semi")))
         return materialize(_replacing(self.earlier.table("first_tier"), self.regrouped_codes, merged))
 
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """The points of the touched codes that won no zone."""
+        zoneless = materialize(uncovered(self.touched_codes, self.zone_codes))
+        addresses = attach(self.addresses.where("keeps_zone = 0"), zoneless, CODE, "left_semi")
+        return points_to_cluster(addresses, self.sources.municipalities, self.sources.crs_lookup)
+
     @cached_property
     def hulls(self) -> DataFrame:
-        codes = materialize(self.touched.select(CODE).union(self.regrouped_codes).distinct())
-        sources = replace(self.sources, addresses=attach(self.sources.addresses, codes, CODE))
-        redrawn = BoundaryBuild(sources, self.settings, existing=self.zone_codes).hulls
-        return materialize(_replacing(self.earlier.table("hulls"), codes, redrawn))
+        redrawn = outline_clusters(self.clustered, self.settings.hull_ratio)
+        return materialize(_replacing(self.earlier.table("hulls"), self.touched_codes, redrawn))
+
+    def _zones_besides(self, recounted: DataFrame) -> DataFrame:
+        keys = ["shape_id", "is_voting"]
+        return attach(self.earlier_zones, recounted.select(keys), keys, "left_anti")

@@ -156,6 +156,36 @@ def test_a_refresh_keeps_the_registry_twin_of_a_relabelled_zone(spark, make_tabl
     assert_boundaries(stored.table(), dict.fromkeys("AB", (1, "present", 1)))
 
 
+def test_a_refresh_computes_the_addresses_once_and_outlines_a_code_that_lost_its_zone(spark, make_tables, tmp_path):
+    zones = [*[{"wkt": polygon_text(box(10, 44, 11, 45))}] * 2, {"wkt": "POLYGON((20 44,21 44,20 45,20 44))"}, {}]
+
+    def at(code, lon):
+        return {"code_postal": code, "code_insee": "1", "lon": lon, "lat": 44.5}
+
+    kept = [*hamlet("OLD", 1.5), *hamlet("STAYS", 3), at("OLD", 10.5), at("STAYS", 20.1), at(None, 10.5), {}]
+    added = [*[at("NEW", 10.6), at("NEAR", 20.9)] * 2, at("NEW", None), at("STAYS", 3.001), at(None, 1.5), {}]
+    before, after = (
+        BoundaryBuild.from_folder(
+            spark, make_tables(zones=zones, municipalities=COUNTRY["municipalities"], addresses=rows), CONVEX
+        )
+        for rows in (kept, kept + added)
+    )
+    computed, addresses = spark.sparkContext.accumulator(0), after.sources.addresses
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    stored = StoredBuild(Versions(spark, str(tmp_path)))
+    stored.save(before)
+    sources = replace(after.sources, addresses=addresses.mapInArrow(counted, addresses.schema))
+    stored.refresh(sources, read_table(spark, make_tables(addresses=added), "addresses"), CONVEX)
+    expected = {"NEW": (1, "present", 1), "OLD": (2, "present", 16e-6), "STAYS": (1, "present", 0.5)}
+    assert_boundaries(stored.table(), expected)
+    assert computed.value == len(kept + added)
+
+
 def test_tidying_keeps_a_hamlet_of_three_covered(spark, make_tables):
     members = [*hamlet("WEST", 1.5), *hamlet("WEST", 1.52, houses=3)]
     report = tidy_cluster_boundaries(spark, make_tables(**COUNTRY | {"addresses": members}))

@@ -1,8 +1,10 @@
 """What it costs to build and to reuse the index of a large layer."""
 
+from dataclasses import replace
+
 from arpent.functions.geometry import rectangle
 from arpent.operators import containment
-from tests.helpers import plan_of
+from tests.helpers import frame, plan_of
 
 
 def squares(spark):
@@ -20,3 +22,10 @@ def test_the_plots_of_a_stored_index_are_joined_where_they_lie(spark):
     located = containment.points_in_polygons(points, index)
     assert sorted(map(tuple, located.collect())) == [(n + 0.5, 0.5, n) for n in range(20)]
     assert "Bucketed: true" in plan_of(located) and not spark.catalog.listTables(pattern="arpent_*")
+
+
+def test_the_shapes_near_points_are_found_without_plots(spark):
+    index = replace(containment.index_shapes(squares(spark), "id", broadcast_entries=0), plots=None)
+    places = [(0.5, 0.5), (0.5, 0.5), (3.0, 0.5), (7.5, 1.5), (9.5, None), (None, None)]
+    found = containment.shapes_near(frame(spark, places, "lon double, lat double"), index)
+    assert sorted(row.id for row in found.collect()) == [0, 2, 3]
