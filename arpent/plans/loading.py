@@ -4,15 +4,16 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from arpent.functions.geometry import fingerprint, position
-from arpent.operators.partitioning import spread
+from arpent.operators.partitioning import attach, spread
+from arpent.schemas import GEOMETRY, TABLES, XY, ZONE_ATTRIBUTES
 from arpent.session import side_by_side
 from arpent.sources.csv_files import SOURCE_FORMATS, SourceFormat, read_csv, write_csv
 from arpent.sources.tables import Sources, with_geometry
-from arpent.storage import materialize
 
 SOURCE_TABLES = [source.table for source in SOURCE_FORMATS.values()]
 
@@ -33,13 +34,23 @@ def write_source_files(tables: Mapping[str, DataFrame], folder: str) -> None:
     side_by_side(tables["zones"].sparkSession, *(partial(write, source) for source in SOURCE_FORMATS.values()))
 
 
+def _loaded_schema(table: str) -> StructType:
+    schema = StructType([field for field in TABLES[table] if field.name != "wkt"])
+    if table in _POSITIONS:
+        return schema.add("geom", StructType([*XY]).add("srid", "integer"))
+    return schema.add("geom", GEOMETRY) if table == "zones" else schema
+
+
 def _store_zones(zones: DataFrame, folder: str, strict: bool) -> None:
-    parsed = materialize(with_geometry(zones, strict=strict).withColumn("wkt", F.expr("IF(geom IS NULL, wkt, NULL)")))
-    malformed = parsed.where("wkt IS NOT NULL").drop("geom")
-    if count := malformed.count():
-        malformed.write.parquet(f"{folder}/malformed_zones")
+    """Malformed WKT is counted during the write. To list any, only the zones left without a shape are parsed again."""
+    faults, is_malformed = Observation(), F.expr("wkt IS NOT NULL AND geom IS NULL")
+    parsed = with_geometry(zones, strict=strict).observe(faults, F.count_if(is_malformed).alias("count")).drop("wkt")
+    parsed.write.parquet(f"{folder}/zones")
+    if count := faults.get["count"]:
+        shapeless = zones.sparkSession.read.schema(parsed.schema).parquet(f"{folder}/zones").where("geom.kind IS NULL")
+        suspects = attach(zones, shapeless.select(ZONE_ATTRIBUTES), ZONE_ATTRIBUTES, "left_semi")
+        with_geometry(suspects).where(is_malformed).drop("geom").write.parquet(f"{folder}/malformed_zones")
         log.warning("%d zones have malformed WKT and no shape; see %s/malformed_zones", count, folder)
-    parsed.drop("wkt").write.parquet(f"{folder}/zones")
 
 
 def source_paths(folder: str) -> dict[str, str]:
@@ -73,6 +84,6 @@ def load_sources(paths: Mapping[str, str], folder: str, crs_lookup: DataFrame, s
 
 def loaded_sources(spark: SparkSession, folder: str, crs_definitions: DataFrame) -> Sources:
     """The tables that ``load_sources`` stored in ``folder``."""
-    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in (*SOURCE_TABLES, "crs_lookup")}
+    tables = {name: spark.read.schema(_loaded_schema(name)).parquet(f"{folder}/{name}") for name in SOURCE_TABLES}
     tables["zones"] = tables["zones"].withColumn("shape_id", fingerprint())
-    return Sources(**tables, crs_definitions=crs_definitions)
+    return Sources(**tables, crs_lookup=spark.read.parquet(f"{folder}/crs_lookup"), crs_definitions=crs_definitions)

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from arpent.functions.geometry import area
 from arpent.operators.keys import require_keys
@@ -17,6 +18,7 @@ from arpent.operators.projection import standard_crs_definitions, standard_crs_l
 from arpent.plans.boundaries import BoundaryBuild, Settings, merge_zones
 from arpent.plans.exports import ALL_EXPORTS, Export, write_exports
 from arpent.plans.loading import SOURCE_TABLES, load_sources, loaded_sources, source_paths, write_source_files
+from arpent.schemas import GEOMETRY, record
 from arpent.session import side_by_side
 from arpent.sources.tables import Sources, read_table
 from arpent.storage import (
@@ -37,6 +39,9 @@ STAGES = ("load", "label", "dissolve", "complete", "export")
 CURRENT, PUBLISHED = "CURRENT", "PUBLISHED"
 _MADE_FROM = "_MADE_FROM"
 
+_LABELLED_SHAPES = record("code_postal geom", geom=GEOMETRY)
+_BOUNDARIES = record("code_postal tier geom", tier=IntegerType(), geom=GEOMETRY)
+
 log = logging.getLogger(__name__)
 
 
@@ -127,10 +132,12 @@ class Release:
             drafts = scratch_folder(self.spark, "drafts", within=self.result_folder)
             stored = self.output("export").current()
 
-            def gather(export: Export) -> None:
-                export.write_records(export.read_records(self.spark, stored), drafts)
+            def gather(file_format: str) -> None:
+                alike = [export for export in exports if export.file_format == file_format]
+                records = alike[0].read_records(self.spark, stored)
+                side_by_side(self.spark, *(partial(export.write_records, records, drafts) for export in alike))
 
-            side_by_side(self.spark, *(partial(gather, export) for export in exports))
+            side_by_side(self.spark, *(partial(gather, name) for name in {export.file_format for export in exports}))
             for export in exports:
                 put_in_place(self.spark, f"{export.folder(drafts)}/part-*", self.fixed_path(export))
         self._point_at_export(PUBLISHED)
@@ -209,12 +216,12 @@ class Release:
         label_zones(sources.zones, sources.postal_registry, sources.addresses).write.parquet(folder)
 
     def _dissolve(self, folder: str) -> None:
-        merge_zones(self.output("label").read()).write.parquet(folder)
-        require_keys(self.spark.read.parquet(folder), "code_postal")
+        merge_zones(self.output("label").read(_LABELLED_SHAPES)).write.parquet(folder)
+        require_keys(self.spark.read.schema(_BOUNDARIES).parquet(folder), "code_postal")
 
     def _complete(self, folder: str) -> None:
-        build = BoundaryBuild(self.sources(), self.settings, existing=self.output("dissolve").read())
+        build = BoundaryBuild(self.sources(), self.settings, existing=self.output("dissolve").read(_BOUNDARIES))
         build.store(folder)
 
     def _export(self, folder: str) -> None:
-        write_exports(self.output("complete").read(), folder, self.exports)
+        write_exports(self.output("complete").read(_BOUNDARIES), folder, self.exports)

@@ -16,6 +16,7 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 OUTPUT_SETTING = "spark.arpent.outputDir"
 
@@ -202,8 +203,10 @@ class Versions:
         write_note(self.spark, f"{folder}/{_FINISHED}", "")
         log.info("Stored %s", folder)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.current())
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The newest version. A known ``schema`` spares Spark the job that looks it up."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.current())
 
     def write(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Store ``df`` as the next version and return the stored table."""

@@ -9,12 +9,13 @@ from arpent.plans.release import Release
 
 
 def test_a_release_spells_its_boundaries_out_once_per_format(spark, make_tables, monkeypatch):
-    for name in ("to_wkt", "to_feature"):
+    for name in ("to_wkt", "to_feature", "read_csv"):
         monkeypatch.setattr(exports, name, Mock(wraps=getattr(exports, name)))
     registry = [{"code_postal": "A", "longitude": 1.5, "latitude": 45.0}, {"code_postal": ""}]
     release = Release.from_tables(spark, make_tables(postal_registry=registry))
     release.publish()
     assert exports.to_wkt.call_count == exports.to_feature.call_count == 1
+    assert exports.read_csv.call_count == 1
     for export in (exports.CSV, exports.GEOJSON):
         path = release.fixed_path(export)
         found = export.read_files(spark, path).selectExpr("code_postal", "geom.points[0].x")
